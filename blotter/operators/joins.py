@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from blotter.cluster import cores, materialize
 
@@ -54,13 +55,27 @@ def salted_join(
     return dealt.drop("_hot").join(copied.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
 
 
+def cogrouped(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int
+) -> PandasCogroupedOps:
+    """Pair up two tables' groups in a fixed number of tasks.
+
+    Left to itself, Spark would merge the partitions by their bytes, however much work a group
+    is. Renaming gives each side columns of its own even if both come from one table.
+    """
+    first, second = (
+        side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (left, right)
+    )
+    return first.cogroup(second)
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The table's measured size as rows in memory."""
     row_bytes = _bytes_of(F.struct(*table.columns), table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _bytes_of(value, data_type: T.DataType):
+def _bytes_of(value: Column, data_type: T.DataType) -> Column:
     """One word for the value, plus whatever it points to."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         content = F.octet_length(value)
