@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -26,7 +27,7 @@ MAX_WIDTH = 10_000
 
 @dataclass(frozen=True)
 class Factor:
-    """A categorical feature: an SQL `expression` of the given type, with fixed or learned levels."""
+    """A categorical feature: an SQL `expression` of some type, with fixed or learned levels."""
 
     name: str
     expression: str
@@ -34,63 +35,82 @@ class Factor:
     levels: Sequence | None = None
 
 
+@dataclass(frozen=True)
+class Factors:
+    """What a design is made of: single factors, and crossed pairs of them by name."""
+
+    singles: Sequence[Factor]
+    crosses: Sequence[Sequence[str]] = ()
+
+    @property
+    def names(self) -> list[str]:
+        return [factor.name for factor in self.singles]
+
+    def values(self) -> list[Column]:
+        return [F.expr(factor.expression).alias(factor.name) for factor in self.singles]
+
+    def as_columns(self) -> Factors:
+        """The same factors in a table whose columns are their `values`."""
+        return replace(self, singles=[replace(own, expression=own.name) for own in self.singles])
+
+
 YEAR = Factor("year", "year(ts)", "int")
 WEEKDAY = Factor("weekday", "day_of_week", levels=WEEKDAYS)
 HOUR = Factor("hour", "hour(ts)", "int")
 DISTRICT = Factor("district", "district")
 MONTH = Factor("month", "month(ts)", "int")
 
-CALENDAR_AND_DISTRICT = (YEAR, WEEKDAY, HOUR, DISTRICT, MONTH)
-DISTRICT_BY_YEAR = (("district", "year"),)
+CALENDAR_AND_DISTRICT = Factors((YEAR, WEEKDAY, HOUR, DISTRICT, MONTH), [("district", "year")])
+WEEKDAY_AND_DISTRICT = Factors((WEEKDAY, DISTRICT))
+
+# For tables that have the columns of `blotter.operators.contexts`.
+PATROL_CONTEXT = Factors(
+    (
+        DISTRICT,
+        Factor("day_part", "day_part"),
+        Factor("month", "month", "int"),
+        Factor("day_decade", "day_decade", "int"),
+    )
+)
 
 
 @dataclass(frozen=True)
 class IndicatorDesign:
-    """A fixed column layout: the blocks of `factors`, then those of the crossed pairs.
+    """A fixed column layout: a block for each single factor, then one for each crossed pair.
 
     A row is encoded as the design column of its 1 in each block, or as NONE, which means all
     zeros, if its level there is null or was not seen in training.
     """
 
-    factors: Sequence[Factor]
-    crosses: Sequence[Sequence[str]]
+    factors: Factors
     levels: dict[str, list]
 
     @classmethod
-    def fit(
-        cls,
-        df: DataFrame,
-        factors: Sequence[Factor] = CALENDAR_AND_DISTRICT,
-        crosses: Sequence[Sequence[str]] = DISTRICT_BY_YEAR,
-    ) -> IndicatorDesign:
+    def fit(cls, df: DataFrame, factors: Factors = CALENDAR_AND_DISTRICT) -> IndicatorDesign:
         """Learn the sorted levels of every block in one pass."""
-        learned = {factor.name: [factor.name] for factor in factors if factor.levels is None}
-        learned |= {"_".join(pair): list(pair) for pair in crosses}
-        found = _combinations(df, factors, learned) if learned else {}
+        blocks = {factor.name: [factor.name] for factor in factors.singles}
+        blocks |= {"_".join(pair): list(pair) for pair in factors.crosses}
+        allowed = {
+            factor.name: F.when(F.col(factor.name).isin(*factor.levels), F.col(factor.name))
+            for factor in factors.singles
+            if factor.levels
+        }
+        counts = count_by(df.select(*factors.values()).withColumns(allowed), *factors.names)
+        found = collect_bounded(facet_counts(counts, blocks), MAX_WIDTH, "indicators")
         levels = {
-            factor.name: [value for (value,) in found[factor.name]]
-            if factor.levels is None
-            else list(factor.levels)
-            for factor in factors
+            block: sorted(itemgetter(*members)(row) for row in found if row.facet == block)
+            for block, members in blocks.items()
         }
-        for first, second in crosses:
-            pairs = found[f"{first}_{second}"]
-            levels[f"{first}_{second}"] = [
-                [a, b] for a, b in pairs if a in levels[first] and b in levels[second]
-            ]
-        return cls(tuple(factors), tuple(crosses), levels)
+        fixed = {factor.name: list(factor.levels) for factor in factors.singles if factor.levels}
+        return cls(factors, levels | fixed)
 
     @classmethod
     def fit_treatment(
-        cls, df: DataFrame, factors: Sequence[Factor] = (WEEKDAY, DISTRICT)
+        cls, df: DataFrame, factors: Factors = WEEKDAY_AND_DISTRICT
     ) -> IndicatorDesign:
-        """A design of full rank: each factor's levels sorted, without the first, its baseline."""
-        levels = cls.fit(df, factors, ()).levels
-        return cls(tuple(factors), (), {name: sorted(found)[1:] for name, found in levels.items()})
-
-    @property
-    def blocks(self) -> list[str]:
-        return list(self.levels)
+        """A design of full rank: each single factor's sorted levels but the first, its baseline."""
+        full = cls.fit(df, Factors(factors.singles))
+        return replace(full, levels={name: sorted(own)[1:] for name, own in full.levels.items()})
 
     @property
     def width(self) -> int:
@@ -99,7 +119,7 @@ class IndicatorDesign:
     @property
     def names(self) -> list[str]:
         return [
-            f"{block}={'|'.join(map(str, level)) if isinstance(level, list) else level}"
+            f"{block}={level}" if block in self.factors.names else f"{block}={level[0]}|{level[1]}"
             for block, levels in self.levels.items()
             for level in levels
         ]
@@ -116,7 +136,7 @@ class IndicatorDesign:
     @property
     def is_crossed(self) -> np.ndarray:
         """Per block: whether it is a crossed pair or a member of one."""
-        members = {name for pair in self.crosses for name in (*pair, "_".join(pair))}
+        members = {name for pair in self.factors.crosses for name in (*pair, "_".join(pair))}
         return np.array([block in members for block in self.levels])
 
     @property
@@ -125,22 +145,17 @@ class IndicatorDesign:
         return plain or self.encoded
 
     def encode(self, df: DataFrame) -> DataFrame:
+        """Find each factor's place among its levels, and from the places each block's column."""
         sizes = [len(levels) for levels in self.levels.values()]
         starts = dict(zip(self.levels, accumulate(sizes, initial=0)))
-        places = {
-            f"_{factor.name}_place": F.coalesce(
-                F.array_position(
-                    array_literal(self.levels[factor.name], factor.kind), F.expr(factor.expression)
-                ).cast("int"),
-                F.lit(0),
-            )
-            for factor in self.factors
-        }
-        columns = [
-            F.when(F.col(place) > 0, F.col(place) + starts[factor.name] - 1).otherwise(NONE)
-            for factor, place in zip(self.factors, places)
-        ]
-        columns += [self._crossed_column(*pair, starts["_".join(pair)]) for pair in self.crosses]
+        places, columns = {}, []
+        for factor in self.factors.singles:
+            levels, name = array_literal(self.levels[factor.name], factor.kind), _place(factor.name)
+            found = F.array_position(levels, F.expr(factor.expression))
+            places[name] = F.coalesce(found.cast("int"), F.lit(0))
+            columns.append(F.expr(f"if({name} > 0, {name} - 1 + {starts[factor.name]}, {NONE})"))
+        for pair in self.factors.crosses:
+            columns.append(self._crossed_column(*pair, starts["_".join(pair)]))
         return df.withColumns(places).withColumns(dict(zip(self.encoded, columns))).drop(*places)
 
     def _crossed_column(self, first: str, second: str, start: int) -> Column:
@@ -149,14 +164,13 @@ class IndicatorDesign:
         table = np.full((len(rows) + 1, len(columns) + 1), NONE)
         for column, (a, b) in enumerate(self.levels[f"{first}_{second}"], start):
             table[rows.index(a) + 1, columns.index(b) + 1] = column
-        slot = F.col(f"_{first}_place") * table.shape[1] + F.col(f"_{second}_place")
+        slot = F.col(_place(first)) * table.shape[1] + F.col(_place(second))
         return array_literal(table.ravel().tolist(), "int")[slot]
 
     def indices(self) -> dict[str, Column]:
         """For encoded rows, the design column of each block's 1; null for all zeros."""
-        return {
-            block: F.nullif(F.col(name), F.lit(NONE)) for block, name in zip(self.levels, self.encoded)
-        }
+        indices = (F.nullif(F.col(name), F.lit(NONE)) for name in self.encoded)
+        return dict(zip(self.levels, indices))
 
     def indicators(self) -> Column:
         """For encoded rows, the whole design row as an array of 0 and 1."""
@@ -192,38 +206,29 @@ class IndicatorDesign:
 
 
 def level_coverage(
-    labelled: DataFrame,
-    unlabelled: DataFrame,
-    factors: Sequence[Factor] = CALENDAR_AND_DISTRICT,
-    crosses: Sequence[Sequence[str]] = DISTRICT_BY_YEAR,
+    labelled: DataFrame, unlabelled: DataFrame, factors: Factors = CALENDAR_AND_DISTRICT
 ) -> DataFrame:
     """Each block's levels as written in the two tables: counts, shares and where they occur."""
-    values = [F.expr(factor.expression).alias(factor.name) for factor in factors]
-    counts = count_by(both_sources(labelled, unlabelled), "source", *values)
-    levels = {factor.name: F.col(factor.name).cast("string") for factor in factors}
-    levels |= {"_".join(pair): token(*map(F.col, pair), separator="|") for pair in crosses}
+    counts = count_by(both_sources(labelled, unlabelled), "source", *factors.values())
+    levels = {name: F.col(name).cast("string") for name in factors.names}
+    levels |= {"_".join(pair): token(*map(F.col, pair), separator="|") for pair in factors.crosses}
     sizes = {"labelled": labelled.count(), "unlabelled": unlabelled.count()}
     n = {name: F.sum(F.when(F.col("source") == name, F.col("n")).otherwise(0)) for name in sizes}
-    status = F.when(n["labelled"] == 0, "unlabelled_only").when(n["unlabelled"] == 0, "labelled_only")
+    status = (
+        F.when(n["labelled"] == 0, "unlabelled_only")
+        .when(n["unlabelled"] == 0, "labelled_only")
+        .otherwise("both")
+    )
     return (
         with_facets(counts, levels)
         .groupBy(F.col("facet").alias("block"), F.col("period").alias("level"))
         .agg(
             *[n[name].alias(f"n_{name}") for name in sizes],
             *[F.try_divide(n[name], F.lit(sizes[name])).alias(f"share_{name}") for name in sizes],
-            status.otherwise("both").alias("status"),
+            status.alias("status"),
         )
     )
 
 
-def _combinations(
-    df: DataFrame, factors: Sequence[Factor], blocks: dict[str, list[str]]
-) -> dict[str, list[tuple]]:
-    """Per block, the sorted combinations of its factors' values that occur without a null."""
-    used = {name for members in blocks.values() for name in members}
-    values = [F.expr(factor.expression).alias(factor.name) for factor in factors if factor.name in used]
-    rows = collect_bounded(facet_counts(count_by(df, *values), blocks), MAX_WIDTH, "indicators")
-    return {
-        block: sorted(tuple(row[name] for name in members) for row in rows if row.facet == block)
-        for block, members in blocks.items()
-    }
+def _place(factor: str) -> str:
+    return f"_{factor}_place"

@@ -26,12 +26,12 @@ _WRITTEN_FORMS = {
 
 
 def without_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, r"\A﻿", "")
+    return F.regexp_replace(line, r"\A\uFEFF", "")
 
 
 def is_header(line: Column, first_name: str) -> Column:
     name = re.escape(first_name)
-    return line.rlike(rf'\A﻿?(?:{name}|"{name}")(?:,|\z)')
+    return line.rlike(rf'\A\uFEFF?(?:{name}|"{name}")(?:,|\z)')
 
 
 def raw_fields(line: Column) -> Column:

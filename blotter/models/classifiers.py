@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.arrays import to_lists
 from blotter.cluster import cores, ship_library
-from blotter.features.design import Design, to_lists
+from blotter.features.design import Design
 from blotter.functions.levels import level_at, level_number
 from blotter.operators.joins import look_up
 

@@ -32,10 +32,9 @@ class Resamples:
     def draws(self) -> list[Column]:
         return [F.expr(f"draws[{index}]") for index in range(self.count)]
 
-    @property
-    def drawn_rows(self) -> DataFrame:
-        """The rows to learn a feature layout from: a single split's training side, else all."""
-        return self.rows.where(self.draws[0] > 0) if self.count == 1 else self.rows
+    def drawn_rows(self, resample: int = 0) -> DataFrame:
+        """The training side of one resample, each row once."""
+        return self.rows.where(F.col("draws")[resample] > 0)
 
     def and_whole(self) -> Resamples:
         """These resamples and, last, one of all rows for the final model."""

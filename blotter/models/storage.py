@@ -16,7 +16,7 @@ import numpy as np
 
 from blotter import files
 from blotter.features.binning import BinnedDesign
-from blotter.features.indicators import Factor, IndicatorDesign
+from blotter.features.indicators import Factor, Factors, IndicatorDesign
 from blotter.features.scaling import Scaler
 from blotter.models.bayes import KernelBayes, QuadraticClassifier
 from blotter.models.classifiers import Classifier, LinearClassifier
@@ -28,7 +28,7 @@ from blotter.sources.outputs import OutputFolder
 
 MODEL = "model"
 
-_DESIGNS = (BinnedDesign, Factor, IndicatorDesign, KernelDesign, Scaler)
+_DESIGNS = (BinnedDesign, Factor, Factors, IndicatorDesign, KernelDesign, Scaler)
 _MODELS = (Booster, KernelBayes, LinearClassifier, MixtureClassifier, Network, QuadraticClassifier)
 _TYPES = {kind.__name__: kind for kind in (*_DESIGNS, *_MODELS)}
 

@@ -13,25 +13,27 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.arrays import as_array, from_lists
 from blotter.cluster import collect_bounded, cores, materialize, ship_library
-from blotter.features.design import Design, as_array, from_lists
-from blotter.features.indicators import IndicatorDesign
+from blotter.features.design import Design
+from blotter.features.indicators import CALENDAR_AND_DISTRICT, Factors, IndicatorDesign
 from blotter.features.labels import MAX_CLASSES
 from blotter.features.matrix import Matrix
 from blotter.functions.draws import uniform
 from blotter.functions.levels import level_number
 from blotter.models.moments import Moments
-from blotter.models.resampling import Resamples
+from blotter.models.resampling import Resamples, whole
 from blotter.operators.counts import count_by
 
 _ENTRIES_PER_BLOCK = 30_000
@@ -44,7 +46,7 @@ _FAN_IN = 32
 
 @dataclass
 class Block:
-    """Some cells. An *entry* is one cell and class, with its rows per resample."""
+    """Some cells. An *entry* is rows of one cell and class, counted per resample."""
 
     design: Design
     n_classes: int
@@ -64,61 +66,70 @@ class Block:
         counts = np.bincount(self.cell[entries], self.drawn[resample, entries], len(self.codes))
         return counts.astype(float, copy=False)
 
+    def class_weights(self, resample: int) -> np.ndarray:
+        """Training rows as classes by cells."""
+        shape = self.n_classes, len(self.codes)
+        slots = np.ravel_multi_index((self.label, self.cell), shape)
+        return np.bincount(slots, self.drawn[resample], math.prod(shape)).reshape(shape)
 
+
+@dataclass(frozen=True)
 class TrainingSet:
-    """The cells of some resamples under one design; by default, calendar and district indicators.
+    """The cells of some resamples under one design.
 
-    Use it in a `with` block, which frees the cached blocks at its end.
+    `cells` has the encoded columns, `category`, its number `label` from 0, the entry's `rows`, and
+    per resample the arrays `drawn` and `held_out`. Use a training set in a `with` block, which
+    frees its cached `blocks` at the end.
     """
 
-    def __init__(self, resamples: Resamples, design: Design | None = None):
-        self.spark = resamples.rows.sparkSession
-        self.resamples = resamples
-        self.design = design or IndicatorDesign.fit(resamples.drawn_rows)
-
-        def per_resample(aggregate: str, name: str):
-            terms = (aggregate.format(f"draws[{index}]") for index in range(resamples.count))
-            return F.expr(f"array({', '.join(terms)})").alias(name)
-
-        cells = materialize(
-            self.design.encode(resamples.rows)
-            .groupBy(*self.design.encoded, "category")
-            .agg(per_resample("sum({})", "drawn"), per_resample("count_if({} = 0)", "held_out"))
-        )
+    resamples: Resamples
+    design: Design
+    classes: list[str]
+    cells: DataFrame
+    n_entries: int
+    blocks: RDD
+
+    @classmethod
+    def of(
+        cls, resamples: Resamples, features: Design | Factors = CALENDAR_AND_DISTRICT
+    ) -> TrainingSet:
+        """Aggregate the rows in one pass, under a fitted design or under factors.
+
+        The levels of factors are learned from the aggregate, so they cost no pass of their own.
+        """
+        if isinstance(features, Factors):
+            counts = _count_draws(resamples.rows, features.values(), resamples.count)
+            drawn = counts.where(F.array_max("drawn") > 0)
+            learned = IndicatorDesign.fit(drawn, features.as_columns())
+            design, cells = replace(learned, factors=features), learned.encode(counts)
+        else:
+            design = features
+            cells = _count_draws(design.encode(resamples.rows), design.encoded, resamples.count)
         entries = dict(collect_bounded(count_by(cells, "category"), MAX_CLASSES, "classes"))
         if not entries or None in entries:
             raise ValueError("training needs at least one row, and a category in every row")
-        self.classes = sorted(entries)
-        self.n_entries = sum(entries.values())
-        self.cells = cells.withColumn("label", level_number(F.col("category"), self.classes) - 1)
+        classes, n_entries = sorted(entries), sum(entries.values())
+        label = (level_number(F.col("category"), classes) - 1).alias("label")
+        cells = cells.select(*design.encoded, "category", label, "rows", "drawn", "held_out")
+        blocks = _cached_blocks(cells, design, len(classes), n_entries)
+        return cls(resamples, design, classes, cells, n_entries, blocks)
+
+    def of_all_rows(self) -> TrainingSet:
+        """The set in which every row trains once, made without reading the rows again."""
+        once = {"drawn": F.array("rows"), "held_out": F.array(F.lit(0))}
+        cells = self.cells.withColumns(once)
+        blocks = _cached_blocks(cells, self.design, len(self.classes), self.n_entries)
+        return replace(self, resamples=whole(self.resamples.rows), cells=cells, blocks=blocks)
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *error) -> None:
-        if "blocks" in vars(self):
-            self.blocks.unpersist()
-
-    @cached_property
-    def blocks(self) -> RDD:
-        """The cached blocks. A lost one is rebuilt from the cells' checkpoint.
+        self.blocks.unpersist()
 
-        They are an RDD, as in MLlib's own solvers, because a fit makes up to hundreds of short
-        passes, and planning a query for each would take longer than the pass.
-        """
-        ship_library(self.spark)
-        tasks = max(
-            min(cores(self.cells), math.ceil(self.n_entries / _LEAST_ENTRIES_PER_TASK)),
-            math.ceil(self.n_entries / _MOST_ENTRIES_PER_TASK),
-        )
-        packed = (
-            self.cells.drop("category")
-            .repartition(tasks, *self.design.spread_by)
-            .sortWithinPartitions(*self.design.spread_by, *self.design.encoded, "label")
-            .mapInArrow(partial(_pack, self.design, len(self.classes)), "block binary")
-        )
-        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-        return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    @property
+    def spark(self) -> SparkSession:
+        return self.cells.sparkSession
 
     def total(self, partial_sum: Callable[[Block], Any]) -> Any:
         return total(self.blocks, partial_sum)
@@ -152,6 +163,11 @@ class Sample:
     def moments(self) -> Moments:
         return self.training.moments[self.index]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The incidents themselves, each once."""
+        return self.training.resamples.drawn_rows(self.index)
+
     def random_codes(self, size: int, seed: int) -> np.ndarray:
         """Up to `size` distinct encoded rows, each as likely as its share of the training rows."""
         encoded, drawn = self.design.encoded, F.col("drawn")[self.index]
@@ -173,6 +189,41 @@ def _add(first: Any, second: Any) -> Any:
     return first + second
 
 
+def _count_draws(rows: DataFrame, features: Sequence[Column | str], resamples: int) -> DataFrame:
+    def per_resample(aggregate: str) -> Column:
+        terms = (aggregate.format(f"draws[{index}]") for index in range(resamples))
+        return F.expr(f"array({', '.join(terms)})")
+
+    return materialize(
+        rows.groupBy(*features, "category").agg(
+            F.count("*").alias("rows"),
+            per_resample("sum({})").alias("drawn"),
+            per_resample("count_if({} = 0)").alias("held_out"),
+        )
+    )
+
+
+def _cached_blocks(cells: DataFrame, design: Design, n_classes: int, n_entries: int) -> RDD:
+    """The cells as cached blocks. A lost block is rebuilt from the cells' checkpoint.
+
+    They are an RDD, as in MLlib's own solvers, because a fit makes up to hundreds of short
+    passes, and planning a query for each would take longer than the pass.
+    """
+    ship_library(cells.sparkSession)
+    tasks = max(
+        min(cores(cells), math.ceil(n_entries / _LEAST_ENTRIES_PER_TASK)),
+        math.ceil(n_entries / _MOST_ENTRIES_PER_TASK),
+    )
+    packed = (
+        cells.drop("category", "rows")
+        .repartition(tasks, *design.spread_by)
+        .sortWithinPartitions(*design.spread_by, *design.encoded, "label")
+        .mapInArrow(partial(_pack, design, n_classes), "block binary")
+    )
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _pack(
     design: Design, n_classes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.arrays import as_array, from_lists
 from blotter.cluster import materialize, ship_library, small_table
-from blotter.features.design import as_array, from_lists
 from blotter.functions.levels import level_at
 from blotter.models.classifiers import Classifier
 from blotter.models.fitting import Learner, Setting, fit_grid
@@ -24,13 +25,23 @@ GRADE_KEY = ["setting_no", "resample_no"]
 
 @dataclass(frozen=True)
 class Comparison:
-    """`grades` has n_held_out, accuracy, kappa and is_best per setting_no and resample_no."""
+    """`grades` has n_held_out, accuracy, kappa and is_best per setting_no and resample_no.
+
+    `best` is the winner's index in the grid, from 0.
+    """
 
     grades: DataFrame
     best: int
     confusion_of_best: DataFrame
 
 
+@dataclass(frozen=True)
+class Tuned(Comparison):
+    """A comparison, with the best setting's model for each resample."""
+
+    models: list[Classifier]
+
+
 def held_out_confusion(training: TrainingSet, models: Sequence[Sequence[Classifier]]) -> DataFrame:
     """Confusion counts per setting and resample, both from 1. Cells are scored, not rows."""
     counts = np.array(
@@ -58,8 +69,10 @@ def compare_settings(confusion: DataFrame, settings: int, resamples: int) -> Com
         .join(accuracy_kappa(confusion, GRADE_KEY), GRADE_KEY, "left")
         .fillna(0, ["n", "n_right"])
     )
-    winner = with_best(over_resamples(grades, ["setting_no"]), "setting_no").where("is_best").first()
-    is_best = F.col("setting_no") == (best_no := winner.setting_no if winner else 1)
+    summary = with_best(over_resamples(grades, ["setting_no"]), "setting_no")
+    winner = summary.where("is_best").first()
+    best_no = winner.setting_no if winner else 1
+    is_best = F.col("setting_no") == best_no
     return Comparison(
         grades.withColumnRenamed("n", "n_held_out").withColumn("is_best", is_best),
         best_no - 1,
@@ -67,14 +80,12 @@ def compare_settings(confusion: DataFrame, settings: int, resamples: int) -> Com
     )
 
 
-def tune(
-    training: TrainingSet, learner: Learner, grid: Sequence[Setting]
-) -> tuple[Comparison, list[Classifier]]:
-    """Fit and grade every setting on every resample. Also returns the best setting's models."""
+def tune(training: TrainingSet, learner: Learner, grid: Sequence[Setting]) -> Tuned:
+    """Fit and grade every setting on every resample."""
     models = fit_grid(training, learner, grid)
     confusion = held_out_confusion(training, models)
-    comparison = compare_settings(confusion, len(grid), training.resamples.count)
-    return comparison, models[comparison.best]
+    found = compare_settings(confusion, len(grid), training.resamples.count)
+    return Tuned(found.grades, found.best, found.confusion_of_best, models[found.best])
 
 
 def held_out_predictions(training: TrainingSet, models: Sequence[Classifier]) -> DataFrame:
@@ -107,19 +118,22 @@ def _confusion(model: Classifier, resample: int, block: Block) -> np.ndarray:
 
 
 def _score_held_out(
-    models, encoded: list[str], resamples: int, batches: Iterator[pa.RecordBatch]
+    models: Broadcast, encoded: list[str], resamples: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes, draws = as_array(batch, encoded), from_lists(batch["draws"], resamples)
         for resample, model in enumerate(models.value):
             rows = np.flatnonzero(draws[:, resample] == 0)
-            if len(rows):
-                scores = model.scores(codes[rows])
-                winners = model.winners(scores)
-                yield (
-                    batch.select(["id", "category"])
-                    .take(rows)
-                    .append_column("resample_no", np.full(len(rows), resample + 1, np.int32))
-                    .append_column("number", (winners + 1).astype(np.int32))
-                    .append_column("p_predicted", model.outputs(scores)[np.arange(len(rows)), winners])
-                )
+            if not len(rows):
+                continue
+            scores = model.scores(codes[rows])
+            winners = model.winners(scores)
+            yield pa.record_batch(
+                {
+                    "id": batch["id"].take(rows),
+                    "category": batch["category"].take(rows),
+                    "resample_no": np.full(len(rows), resample + 1, np.int32),
+                    "number": (winners + 1).astype(np.int32),
+                    "p_predicted": model.outputs(scores)[np.arange(len(rows)), winners],
+                }
+            )

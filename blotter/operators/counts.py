@@ -115,7 +115,8 @@ def crosstab_levels(counts: DataFrame, column: str) -> list:
 
 def wide_crosstab(counts: DataFrame, row: str, column: str, levels: Sequence) -> DataFrame:
     """One row per value of `row` and one column per level, with zeros for empty pairs."""
-    return counts.groupBy(row).pivot(column, list(levels)).sum("n").fillna(0, list(map(str, levels)))
+    wide = counts.groupBy(row).pivot(column, list(levels)).sum("n")
+    return wide.fillna(0, wide.columns[1:])
 
 
 def melt_crosstab(

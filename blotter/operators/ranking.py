@@ -56,9 +56,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     to be added up, and there is one of those per partition.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = materialize(
-        ordered.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    counted = materialize(ordered.withColumns(marks))
     ranges = counted.groupBy("_range").agg(F.count("*").alias("n"), F.max(name).alias("last"))
     shift = F.sum("n").over(Window.orderBy("_range")) - F.col("last")
     shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))

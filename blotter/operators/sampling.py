@@ -58,9 +58,8 @@ def deal(
         known = look_up(df.select("*", group), starts.select(group, "*").drop(*by), ["_group"])
     else:
         size, hashes = starts.first()
-        known = df.withColumns(
-            {"group_rows": F.lit(size).cast("long"), "_starts": array_literal(hashes, "array<long>")}
-        )
+        known = df.withColumn("group_rows", F.lit(size).cast("long"))
+        known = known.withColumn("_starts", array_literal(hashes, "array<long>"))
 
     def part(draw: int) -> Column:
         passed = (draws[draw] >= F.get(F.get("_starts", draw), cut) for cut in range(n_cuts))

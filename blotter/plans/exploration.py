@@ -66,6 +66,12 @@ def chosen_monthly_counts(
     return _calendar_counts(chosen, "year", "month")
 
 
+def category_monthly_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count every category per month and year: the series behind the trend and box charts."""
+    dated = having(load(spark, inputs, "incidents"), "category", "ts")
+    return _calendar_counts(dated, "category", "year", "month")
+
+
 def violent_time_counts(
     spark: SparkSession, inputs: Inputs, categories: Sequence[str] = VIOLENT
 ) -> DataFrame:
@@ -85,7 +91,8 @@ def violent_time_counts(
 def category_year_crosstab(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Cross-tabulate specific categories by year: written wide, returned long, zeros included."""
     wide, years = _category_by_year(load(spark, inputs, "incidents"))
-    return melt_crosstab(output_folder(spark, output).write("category_by_year", wide), "year", years)
+    written = output_folder(spark, output).write("category_by_year", wide)
+    return melt_crosstab(written, "year", years)
 
 
 def collar_yearly_totals(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
@@ -98,20 +105,23 @@ def collar_yearly_totals(spark: SparkSession, inputs: Inputs, output: Output = N
 
 def calendar_box_stats(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Show how monthly counts spread for each weekday, month of the year and hour of the day."""
-    counts = _calendar_counts(load(spark, inputs, "incidents"), "year", "month", "weekday_no", "hour")
+    incidents = load(spark, inputs, "incidents")
+    counts = _calendar_counts(incidents, "year", "month", "weekday_no", "hour")
     marked = output_folder(spark, output).write("monthly_counts", _monthly_by_period(counts))
     return box_stats(marked, ["facet", "period"])
 
 
 def top_category_year_box_stats(spark: SparkSession, inputs: Inputs, top: int = TOP) -> DataFrame:
     """Show year by year how the monthly counts of the commonest categories spread."""
-    counts = _calendar_counts(labelled(load(spark, inputs, "incidents")), "category", "year", "month")
+    incidents = labelled(load(spark, inputs, "incidents"))
+    counts = _calendar_counts(incidents, "category", "year", "month")
     return _yearly_boxes(in_top_categories(materialize(counts), top))
 
 
 def seasonal_zscores(spark: SparkSession, inputs: Inputs, top: int = TOP) -> DataFrame:
     """Put the monthly and hourly profiles of the commonest categories on one scale."""
-    counts = _calendar_counts(labelled(load(spark, inputs, "incidents")), "category", "month", "hour")
+    incidents = labelled(load(spark, inputs, "incidents"))
+    counts = _calendar_counts(incidents, "category", "month", "hour")
     return _seasonal_profiles(in_top_categories(materialize(counts), top))
 
 
@@ -120,6 +130,14 @@ def daily_context_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return contexts.daily_counts(load(spark, inputs, "incidents"))
 
 
+def contexts_to_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the unlabelled incidents' patrol contexts, with how much history each one has."""
+    asked = contexts.context_counts(load(spark, inputs, "unlabelled_incidents"))
+    known = contexts.context_counts(labelled(load(spark, inputs, "incidents")))
+    history = known.withColumnRenamed("n", "n_labelled")
+    return asked.join(history, list(contexts.CONTEXT), "left").fillna(0, ["n_labelled"])
+
+
 def dominant_category_by_context(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the category with the busiest single day in each patrol context."""
     return contexts.dominant_categories(load(spark, inputs, "incidents"))
@@ -134,7 +152,8 @@ def yearly_top_counts_export(
     `top` rows per year, so it is numbered and written in one piece.
     """
     out = output_folder(spark, output)
-    counts = _calendar_counts(labelled(load(spark, inputs, "incidents")), "category", "year")
+    incidents = labelled(load(spark, inputs, "incidents"))
+    counts = _calendar_counts(incidents, "category", "year")
     leading = having(in_top_categories(materialize(counts), top), "year")
     row_no = F.row_number().over(Window.orderBy("year", "category"))
     table = leading.select(row_no, "year", "category", "n")

@@ -86,7 +86,8 @@ def collar_medoid_centres(
     out = output_folder(spark, output)
     collars = load(spark, inputs, "categories").where(F.col("collar").isin(*COLLARS))
     incidents = located(load(spark, inputs, "incidents")).select("id", "category", "x", "y")
-    points = out.write("collar_points", look_up(incidents, collars, ["category"], "inner"), ["collar"])
+    collared = look_up(incidents, collars, ["category"], "inner")
+    points = out.write("collar_points", collared, ["collar"])
     centres = k_medoids(points, ["collar"], k).withColumnRenamed("group_rows", "collar_rows")
     return out.write("collar_centres", centres, ["collar"])
 
@@ -151,7 +152,8 @@ def hotspot_polygons(
     """Join the contours of every violent-offence map into polygons, written as a GeoJSON layer."""
     out = output_folder(spark, output)
     pages = _atlas_pages(load(spark, inputs, "incidents"), categories)
-    outlines = contours.contour_polygons(_exact_maps(pages, _ATLAS_KEY, grid), _ATLAS_KEY, grid, levels)
+    strips = _exact_maps(pages, _ATLAS_KEY, grid)
+    outlines = contours.contour_polygons(strips, _ATLAS_KEY, grid, levels)
     polygons = out.write("hotspot_polygons", outlines)
     with out.publishing("hotspot_layer") as path:
         contours.geojson_features(polygons).write.text(path)

@@ -95,7 +95,7 @@ def column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def pca_variance_shares(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell how much of the scaled indicator design's variance each principal component holds."""
-    with TrainingSet(unsupervised(load(spark, inputs, "incidents"))) as training:
+    with TrainingSet.of(unsupervised(load(spark, inputs, "incidents"))) as training:
         variances = training.moments[0].principal_variances()
     percents = 100 * variances / variances.sum()
     return small_table(

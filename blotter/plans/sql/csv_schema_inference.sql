@@ -25,7 +25,8 @@ WITH lines AS (
     WHERE line_no <> 1 AND len(fields) = len(names) AND as_names <> names
 ), typed AS (
     SELECT source, file_id, column_no, field, nullif(nullif(field, ''), 'NA') AS v,
-           CASE WHEN regexp_full_match(field, '[+-]?\d+') THEN try_cast(field AS BIGINT) END AS whole,
+           CASE WHEN regexp_full_match(field, '[+-]?\d+')
+                THEN try_cast(field AS BIGINT) END AS whole,
            CASE WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Inf')
                 THEN try_cast(field AS DOUBLE) END AS number,
            CASE WHEN regexp_full_match(field, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')

@@ -12,7 +12,8 @@ WITH points AS (
 ), steps AS (
     SELECT *, -122.47::DOUBLE + step * ((-122.37::DOUBLE + 122.47::DOUBLE) / 99) AS x,
            37.70::DOUBLE + step * ((37.81::DOUBLE - 37.70::DOUBLE) / 99) AS y
-    FROM (SELECT *, unnest(range(100))::INT AS step FROM sigmas WHERE sigma_x > 0 AND sigma_y > 0)
+    FROM (SELECT *, unnest(range(100))::INT AS step FROM sigmas
+          WHERE sigma_x > 0 AND sigma_y > 0)
 ), kernels AS (
     SELECT scope, step, x, y, 2 * pi() * sigma_x * sigma_y * n AS divisor,
            [exp(-0.5 * ((x - v) / sigma_x) ** 2) FOR v IN xs] AS along_x,

@@ -4,7 +4,8 @@ WITH ranked AS (
            row_number() OVER (ORDER BY count(*) DESC, category)::INT AS category_rank
     FROM incidents WHERE category IS NOT NULL GROUP BY category
 ), faceted AS (
-    SELECT category, unnest(['month', 'hour']) AS facet, unnest([month(ts), hour(ts)])::INT AS period
+    SELECT category, unnest(['month', 'hour']) AS facet,
+           unnest([month(ts), hour(ts)])::INT AS period
     FROM incidents JOIN ranked USING (category) WHERE category_rank <= 10 AND ts IS NOT NULL
 ), profiles AS (
     SELECT *, (n - avg(n) OVER own) / nullif(stddev_samp(n) OVER own, 0) AS z

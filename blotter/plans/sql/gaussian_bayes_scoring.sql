@@ -8,8 +8,8 @@ WITH both_tables AS (
            unnest(['any', 'year=' || year(ts), 'month=' || month(ts), 'hour=' || hour(ts),
                    'district=' || district, 'pair=' || district || '|' || year(ts),
                    'weekday=' ||
-                   list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday',
-                                  'Sunday'], day_of_week)]) AS feature
+                   list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday',
+                                  'Saturday', 'Sunday'], day_of_week)]) AS feature
     FROM both_tables
 ), counts AS (
     SELECT category AS label, feature, count(*) AS seen FROM ones

@@ -1,7 +1,8 @@
 -- Connected regions in which violent offences are over twice as dense as on average.
 WITH RECURSIVE points AS (
     SELECT 'ALL' AS scope, id, x, y FROM incidents
-    WHERE category IN ('ASSAULT', 'ROBBERY', 'SEX OFFENSES FORCIBLE') AND isfinite(x) AND isfinite(y)
+    WHERE category IN ('ASSAULT', 'ROBBERY', 'SEX OFFENSES FORCIBLE')
+      AND isfinite(x) AND isfinite(y)
 ), sigmas AS (
     SELECT scope, count(*) AS n,
            1.06 * least(stddev_samp(x), (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) / 1.34)
@@ -13,7 +14,8 @@ WITH RECURSIVE points AS (
 ), steps AS (
     SELECT *, -122.47::DOUBLE + step * ((-122.37::DOUBLE + 122.47::DOUBLE) / 199) AS x,
            37.70::DOUBLE + step * ((37.81::DOUBLE - 37.70::DOUBLE) / 199) AS y
-    FROM (SELECT *, unnest(range(200))::INT AS step FROM sigmas WHERE sigma_x > 0 AND sigma_y > 0)
+    FROM (SELECT *, unnest(range(200))::INT AS step FROM sigmas
+          WHERE sigma_x > 0 AND sigma_y > 0)
 ), kernels AS (
     SELECT scope, step, x, y, 2 * pi() * sigma_x * sigma_y * n AS divisor,
            [exp(-0.5 * ((x - v) / sigma_x) ** 2) FOR v IN xs] AS along_x,

@@ -1,7 +1,8 @@
 -- Every data line of the labelled exports, with its status and typed fields.
 WITH split AS (
     SELECT file_id, line_no,
-           line_text = '' OR regexp_matches(line_text, '^\x{FEFF}?(Dates|"Dates")(,|$)') AS is_skipped,
+           line_text = ''
+               OR regexp_matches(line_text, '^\x{FEFF}?(Dates|"Dates")(,|$)') AS is_skipped,
            CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
                 THEN [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
                       FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]

@@ -1,7 +1,8 @@
 -- Every data line of the unlabelled exports, with its status and typed fields.
 WITH split AS (
     SELECT file_id, line_no,
-           line_text = '' OR regexp_matches(line_text, '^\x{FEFF}?(Id|"Id")(,|$)') AS is_skipped,
+           line_text = ''
+               OR regexp_matches(line_text, '^\x{FEFF}?(Id|"Id")(,|$)') AS is_skipped,
            CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
                 THEN [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
                       FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
@@ -13,7 +14,8 @@ WITH split AS (
     FROM split
 ), typed AS (
     SELECT file_id, line_no, v,
-           CASE WHEN regexp_full_match(v[1], '[+-]?\d+') THEN try_cast(v[1] AS BIGINT) END AS id,
+           CASE WHEN regexp_full_match(v[1], '[+-]?\d+')
+                THEN try_cast(v[1] AS BIGINT) END AS id,
            CASE WHEN regexp_full_match(v[2], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
                 THEN try_cast(v[2] AS TIMESTAMP) END AS ts,
            CASE WHEN regexp_full_match(v[6], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Inf')

@@ -7,8 +7,8 @@ WITH both_tables AS (
     SELECT source, id, unnest([1, 2, 3, 4, 5, 6]) AS block,
            unnest(['', '', '', district, '', district]) AS name,
            unnest([year(ts),
-                   list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday',
-                                  'Sunday'], day_of_week),
+                   list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday',
+                                  'Saturday', 'Sunday'], day_of_week),
                    hour(ts), 0, month(ts), year(ts)]) AS number
     FROM both_tables
 ), layout AS (

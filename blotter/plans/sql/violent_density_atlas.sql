@@ -1,11 +1,12 @@
 -- Bandwidths, peak and mass of every violent-offence map.
 WITH faceted AS (
     SELECT id, category, x, y, unnest(['none', 'weekday', 'hour', 'month']) AS facet,
-           unnest([0, list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday',
-                                     'Sunday'], day_of_week),
+           unnest([0, list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday',
+                                     'Saturday', 'Sunday'], day_of_week),
                    hour(ts), month(ts)])::INT AS period
     FROM incidents
-    WHERE category IN ('ASSAULT', 'ROBBERY', 'SEX OFFENSES FORCIBLE') AND isfinite(x) AND isfinite(y)
+    WHERE category IN ('ASSAULT', 'ROBBERY', 'SEX OFFENSES FORCIBLE')
+      AND isfinite(x) AND isfinite(y)
 ), points AS (
     SELECT unnest(['ALL', category]) AS scope, * FROM faceted WHERE period IS NOT NULL
 ), sigmas AS (
@@ -19,7 +20,8 @@ WITH faceted AS (
 ), steps AS (
     SELECT *, -122.47::DOUBLE + step * ((-122.37::DOUBLE + 122.47::DOUBLE) / 199) AS x,
            37.70::DOUBLE + step * ((37.81::DOUBLE - 37.70::DOUBLE) / 199) AS y
-    FROM (SELECT *, unnest(range(200))::INT AS step FROM sigmas WHERE sigma_x > 0 AND sigma_y > 0)
+    FROM (SELECT *, unnest(range(200))::INT AS step FROM sigmas
+          WHERE sigma_x > 0 AND sigma_y > 0)
 ), kernels AS (
     SELECT scope, facet, period, step, x, y, 2 * pi() * sigma_x * sigma_y * n AS divisor,
            [exp(-0.5 * ((x - v) / sigma_x) ** 2) FOR v IN xs] AS along_x,

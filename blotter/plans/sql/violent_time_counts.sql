@@ -1,8 +1,8 @@
 -- Violent offences by weekday, hour, month and hour of weekday.
 WITH violent AS (
     SELECT unnest(['ALL', category]) AS scope, hour(ts)::INT AS hour, month(ts)::INT AS month,
-           list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday',
-                          'Sunday'], day_of_week) AS weekday_no
+           list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday',
+                          'Saturday', 'Sunday'], day_of_week) AS weekday_no
     FROM incidents WHERE category IN ('ASSAULT', 'ROBBERY', 'SEX OFFENSES FORCIBLE')
 )
 SELECT scope, facet, weekday_no, hour, month, count(*) AS n

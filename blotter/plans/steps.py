@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.cluster import side_by_side, spread
-from blotter.features.design import Design
 from blotter.functions.levels import array_literal
 from blotter.models.classifiers import Classifier, predict
 from blotter.models.fitting import Learner, Setting, fit
-from blotter.models.resampling import Resamples, whole
 from blotter.models.storage import save_model
 from blotter.models.training import TrainingSet
-from blotter.models.validation import Comparison, held_out_confusion, held_out_predictions
+from blotter.models.validation import Comparison, Tuned, held_out_confusion, held_out_predictions
 from blotter.operators import metrics
 from blotter.operators.selection import both_sources, labelled
 from blotter.sources.inputs import Inputs, load
@@ -30,42 +29,38 @@ def labelled_incidents(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def fit_and_keep(
-    out: OutputFolder, split: Resamples, learner: Learner, design: Design | None = None, **setting
+    out: OutputFolder, training: TrainingSet, learner: Learner, **setting: Any
 ) -> Classifier:
-    """Fit one model and store it in the output folder."""
-    with TrainingSet(split, design) as training:
+    """Fit the one model of a training set, which is then freed, and store it."""
+    with training:
         (model,) = fit(training, learner, **setting)
     save_model(out, model)
     return model
 
 
 def fit_and_grade(
-    out: OutputFolder, split: Resamples, learner: Learner, design: Design | None = None, **setting
+    out: OutputFolder, training: TrainingSet, learner: Learner, **setting: Any
 ) -> Classifier:
-    """Fit one model, store it, and report how it does on the split's held-out rows."""
-    with TrainingSet(split, design) as training:
+    """Like `fit_and_keep`, and report the held-out accuracy, kappa and confusion matrix."""
+    with training:
         (model,) = fit(training, learner, **setting)
-        report_held_out(out, held_out_confusion(training, [[model]]))
+        confusion = held_out_confusion(training, [[model]])
     save_model(out, model)
+    write_confusion(out, confusion)
+    out.report("held_out_grades", **metrics.accuracy_kappa(confusion).first().asDict())
     return model
 
 
 def keep_winner(
-    out: OutputFolder,
-    training: TrainingSet,
-    comparison: Comparison,
-    models: Sequence[Classifier],
-    learner: Learner,
-    setting: Setting,
+    out: OutputFolder, training: TrainingSet, tuned: Tuned, learner: Learner, setting: Setting
 ) -> None:
     """Write the best setting's held-out predictions and confusion, and refit it on all rows."""
-    everything = whole(training.resamples.rows)
     side_by_side(
         out.spark,
         [
-            lambda: fit_and_keep(out, everything, learner, training.design, **setting),
-            lambda: out.write("held_out_predictions", held_out_predictions(training, models)),
-            lambda: write_confusion(out, comparison.confusion_of_best),
+            lambda: fit_and_keep(out, training.of_all_rows(), learner, **setting),
+            lambda: out.write("held_out_predictions", held_out_predictions(training, tuned.models)),
+            lambda: write_confusion(out, tuned.confusion_of_best),
         ],
     )
     out.report("best_setting", **setting)
@@ -84,12 +79,6 @@ def submit(
     return scored(model, both_sources(rows, unlabelled))
 
 
-def report_held_out(out: OutputFolder, confusion: DataFrame) -> None:
-    """Report the accuracy and kappa of held-out confusion counts, and write their matrix."""
-    write_confusion(out, confusion)
-    out.report("held_out_grades", **metrics.accuracy_kappa(confusion).first().asDict())
-
-
 def write_confusion(out: OutputFolder, confusion: DataFrame) -> None:
     """Write pooled counts as a long table, and as a CSV matrix with predictions as its rows."""
     matrix = out.write("confusion", metrics.confusion_matrix(confusion))
@@ -98,8 +87,8 @@ def write_confusion(out: OutputFolder, confusion: DataFrame) -> None:
 
 def report_right_and_wrong(out: OutputFolder, name: str, predictions: DataFrame) -> None:
     outcomes = metrics.right_and_wrong(metrics.confusion_counts(predictions)).collect()
-    figures = {"right" if is_right else "wrong": {"n": n, "share": share} for is_right, n, share in outcomes}
-    out.report(name, **figures)
+    figures = {is_right: {"n": n, "share": share} for is_right, n, share in outcomes}
+    out.report(name, right=figures[True], wrong=figures[False])
 
 
 def with_settings(comparison: Comparison, grid: Sequence[Setting], **types: str) -> DataFrame:

@@ -28,14 +28,14 @@ def linear_svm_holdout(
 ) -> DataFrame:
     """Fit linear support-vector classifiers on the indicators and grade them on held-out rows."""
     out, split = output_folder(spark, output), holdout(steps.labelled_incidents(spark, inputs))
-    model = steps.fit_and_grade(out, split, linear_svm, cost=cost)
+    model = steps.fit_and_grade(out, TrainingSet.of(split), linear_svm, cost=cost)
     margin = F.col("p_predicted").alias("margin")
     return steps.scored(model, split.rows).select("id", "held_out", "observed", "predicted", margin)
 
 
 def rbf_sigma_range(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Suggest a range for sigma in the kernel exp(-sigma * d), from distances between incidents."""
-    with TrainingSet(unsupervised(load(spark, inputs, "incidents"))) as training:
+    with TrainingSet.of(unsupervised(load(spark, inputs, "incidents"))) as training:
         shares = [percentile / 100 for percentile in _PERCENTILES]
         distances = squared_distance_quantiles(training.samples[0], shares)
     rows = [(percentile, d, 1 / d) for percentile, d in zip(_PERCENTILES, distances)]
@@ -46,12 +46,13 @@ def rbf_svm_holdout(spark: SparkSession, inputs: Inputs, output: Output = None)
     """Fit radial-kernel classifiers at three costs and compare them on held-out incidents."""
     out, split = output_folder(spark, output), holdout(steps.labelled_incidents(spark, inputs))
     costs = list(COSTS.values())
-    with TrainingSet(split) as training:
+    with TrainingSet.of(split) as training:
         width = kernel_width(training.samples[0])
         models = fit_grid(training, rbf_svm, settings_grid(width=[width], cost=costs))
         comparison = compare_settings(held_out_confusion(training, models), len(costs), 1)
     accuracies = {costs[row.setting_no - 1]: row.accuracy for row in comparison.grades.collect()}
-    out.report("held_out_grades", width=width, accuracy=accuracies, best_cost=costs[comparison.best])
+    best_cost = costs[comparison.best]
+    out.report("held_out_grades", width=width, accuracy=accuracies, best_cost=best_cost)
     save_model(out, models[comparison.best][0])
 
     rows = spread(split.rows).withColumnRenamed("category", "observed")

@@ -59,7 +59,7 @@ def load_stream(
 
 
 def fingerprint(*tables: DataFrame) -> str:
-    """A digest of the tables' rows, in any order, that tells a resumed run its input is the same."""
+    """A digest of the tables' rows, in any order, by which a resumed run knows its input."""
     digests = (
         table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first() for table in tables
     )
@@ -92,7 +92,8 @@ def _from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "incidents":
         return _usable(with_position(parse_labelled(lines).drop("line_text"), order, "id"))
     if name == "unlabelled_incidents":
-        return _usable(with_id_status(materialize(parse_unlabelled(lines).drop("line_text")), order))
+        parsed = parse_unlabelled(lines).drop("line_text")
+        return _usable(with_id_status(materialize(parsed), order))
     return lines
 
 
@@ -108,6 +109,7 @@ def _from_archives(archives: DataFrame, name: str) -> DataFrame:
 
 def _usable(parsed: DataFrame) -> DataFrame:
     status = F.col("status")
-    for reason, n in parsed.where(~status.isin(*LOADED, "skipped")).groupBy(status).count().collect():
+    rejected = parsed.where(~status.isin(*LOADED, "skipped"))
+    for reason, n in rejected.groupBy(status).count().collect():
         log.warning("left out %d rows as %s; the ingest jobs keep them in quarantine", n, reason)
     return parsed.where(status.isin(*LOADED))

@@ -108,15 +108,17 @@ def load_unlabelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
     status = F.col("status")
     incidents = parsed.where(status.isin(*LOADED)).select(*LINE_KEY, *UNLABELLED_FIELDS)
     append_new(incidents, out, UNLABELLED, LINE_KEY)
-    rejected = parsed.where(~status.isin(*LOADED, "skipped"))
-    append_new(rejected.select(*LINE_KEY, "status", "line_text"), out, UNLABELLED_QUARANTINE, LINE_KEY)
+    rejected = parsed.select(*LINE_KEY, status, "line_text").where(~status.isin(*LOADED, "skipped"))
+    append_new(rejected, out, UNLABELLED_QUARANTINE, LINE_KEY)
     return parsed
 
 
 def parse_archives(archives: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The parsed lines of all archives, and a row with status 'unreadable' per damaged archive."""
     status = F.when(F.col("problem").isNull(), F.col("status")).otherwise("unreadable")
-    return parse(archive_lines(archives)).withColumn("status", status)
+    # An archive is opened by one task, but a large one's lines are parsed by many.
+    lines = archive_lines(archives).hint("rebalance")
+    return parse(lines).withColumn("status", status)
 
 
 def load_archives(archives: DataFrame, out: OutputFolder) -> DataFrame:

@@ -69,7 +69,8 @@ def _directed_segments(strips: DataFrame, by: Sequence[str], levels: int) -> Dat
     }
     case = sum((F.col(name) >= level).cast("int") * 2**bit for bit, name in enumerate(_CORNERS))
     cases = array_literal(
-        [_segments_of_case(bits) for bits in range(16)], "array<struct<start_edge:int,end_edge:int>>"
+        [_segments_of_case(bits) for bits in range(16)],
+        "array<struct<start_edge: int, end_edge: int>>",
     )
 
     def crossing(edge: Column) -> Column:

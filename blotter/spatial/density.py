@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.arrays import as_array, to_lists
 from blotter.cluster import cores, materialize, ship_library
-from blotter.features.design import as_array, to_lists
 from blotter.operators.counts import count_by
 from blotter.operators.joins import look_up
 from blotter.operators.quantiles import distribution, stacked, value_counts
@@ -115,7 +115,7 @@ def density_strips(
         look_up(points, maps, by, "inner")
         .repartition(tasks, "map_no", F.pmod(F.xxhash64("x", "y"), shards))
         .sortWithinPartitions("map_no")
-        .select("map_no", "x", "y", "sigma_x", "sigma_y", (F.col("n") / F.col("total")).alias("share"))
+        .selectExpr("map_no", "x", "y", "sigma_x", "sigma_y", "n / total as share")
         .mapInArrow(partial(_partial_strips, grid=grid), "map_no long, i int, part array<double>")
     )
     parts = F.collect_list("part")

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.arrays import as_array
 from blotter.cluster import materialize, ship_library
-from blotter.features.design import as_array
 from blotter.functions.draws import uniform
 from blotter.operators.joins import look_up
 from blotter.operators.sampling import SEED
@@ -36,7 +36,9 @@ def k_medoids(
     """
     by = list(by)
     points = materialize(
-        located(incidents).groupBy(*by, "x", "y").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        located(incidents)
+        .groupBy(*by, "x", "y")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
     )
     centres = F.array_sort(F.collect_list(F.struct("x", "y", "id"))).alias("centres")
     medoids = _sample_medoids(points, by, k, samples, sample_size, seed)
@@ -63,10 +65,8 @@ def k_medoids(
         .withColumn("place", F.dense_rank().over(best_first))
         .where(F.col("place") == 1)
         .join(candidates, [*by, "sample"])
-        .withColumn("centre", F.element_at("centres", F.col("centre_no")))
-        .select(
-            *by, "centre_no", "centre.id", "centre.x", "centre.y", "n", "group_rows", "mean_distance"
-        )
+        .select("*", F.inline(F.slice("centres", F.col("centre_no"), 1)))
+        .select(*by, "centre_no", "id", "x", "y", "n", "group_rows", "mean_distance")
     )
 
 

@@ -38,7 +38,8 @@ def stream_period_counts(
     out = output_folder(spark, output)
     incidents = load_stream(spark, inputs, "incidents", files_per_batch)
     complete = having(incidents, "ts", "district", "category")
-    counts = count_by(complete.withColumns({"year": F.year("ts"), "month": F.month("ts")}), *_PERIOD_KEY)
+    dated = complete.withColumns({"year": F.year("ts"), "month": F.month("ts")})
+    counts = count_by(dated, *_PERIOD_KEY)
 
     def store(changed: DataFrame, _: int) -> None:
         upsert(OutputFolder(changed.sparkSession, out.path), PERIOD_COUNTS, changed, _PERIOD_KEY)

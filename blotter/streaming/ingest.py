@@ -42,8 +42,9 @@ def stream_csv_ingest(
 def load_report(out: OutputFolder) -> DataFrame:
     """Per file, what became of its lines so far and the span of its incidents' times."""
     outcomes = {"loaded": INCIDENTS, "malformed": QUARANTINE, "skipped": SKIPPED}
+    columns = "file_id long, ts timestamp_ntz"
     loaded, malformed, skipped = (
-        out.read_appended(table, "file_id long, ts timestamp_ntz").withColumn("outcome", F.lit(name))
+        out.read_appended(table, columns).withColumn("outcome", F.lit(name))
         for name, table in outcomes.items()
     )
     counts = {name: F.count_if(F.col("outcome") == name) for name in outcomes}

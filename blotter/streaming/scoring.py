@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.models.bayes import categorical_bayes, context_design
+from blotter.features.indicators import PATROL_CONTEXT
+from blotter.models.bayes import categorical_bayes
 from blotter.models.classifiers import predict
 from blotter.models.fitting import fit
 from blotter.models.resampling import whole
@@ -35,7 +36,7 @@ def stream_bayes_scoring(
     out = output_folder(spark, output)
     if out.latest(MODEL) is None:
         rows = with_context(having(load(spark, inputs, "incidents"), "category", "district", "ts"))
-        with TrainingSet(whole(rows), context_design(rows)) as training:
+        with TrainingSet.of(whole(rows), PATROL_CONTEXT) as training:
             save_model(out, fit(training, categorical_bayes)[0])
     arriving = load_stream(spark, inputs, "unlabelled_incidents", files_per_batch)
     scored = predict(load_model(out), with_context(arriving)).select(

@@ -65,7 +65,7 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def against_the_rest(x: np.ndarray, y: np.ndarray, slope, curvature_bound: float) -> np.ndarray:
-    """Accelerated gradient descent on a summed loss of the margins plus half the squared weights."""
+    """Accelerated descent on a summed loss of the margins plus half the squared weights."""
     signs, bound = 2 * y - 1, curvature_bound * np.linalg.norm(x, 2) ** 2 + 1
     momentum = (np.sqrt(bound) - 1) / (np.sqrt(bound) + 1)
     weights = ahead = np.zeros((x.shape[1], y.shape[1]))

@@ -12,6 +12,7 @@ from blotter.features.indicators import IndicatorDesign
 from blotter.functions.levels import level_number
 from blotter.models.classifiers import predict
 from blotter.models.storage import load_model
+from blotter.operators.sampling import with_holdout
 from blotter.plans import linear, preparation, support_vectors
 from blotter.plans.steps import labelled_incidents
 from blotter.sources.submissions import read_submission
@@ -27,13 +28,19 @@ def own_class(probabilities, classes):
     return (probabilities * (ROWS.category.to_numpy()[:, None] == classes)).sum(axis=1)
 
 
+def logistic_by_hand(training):
+    (classes, y), x = targets(training), indicators(training, training)
+    return classes, by_hand.logistic_probabilities(x, y, indicators(training, ROWS))
+
+
 def mllib_probabilities(spark, town_dir, **penalty):
     rows = labelled_incidents(spark, town_dir)
     design = IndicatorDesign.fit(rows)
     label = level_number(F.col("category"), CLASSES.tolist()) - 1
-    points = design.encode(rows).select("id", design.vector().alias("features"), label.alias("label"))
+    points = design.encode(rows).withColumns({"features": design.vector(), "label": label})
     model = LogisticRegression(family="multinomial", maxIter=150, tol=1e-9, **penalty).fit(points)
-    return np.stack(frame(model.transform(points).select("id", vector_to_array("probability").alias("p"))).p)
+    scored = model.transform(points).select("id", vector_to_array("probability").alias("p"))
+    return np.stack(frame(scored).p)
 
 
 def test_logistic_submission(spark, town_dir, out):
@@ -50,8 +57,7 @@ def test_logistic_submission(spark, town_dir, out):
 def test_logistic_holdout_is_fitted_on_the_training_side_only(spark, town_dir, out):
     found = frame(linear.logistic_onehot_holdout(spark, town_dir, out))
     training = ROWS[~found.held_out]
-    classes, y = targets(training)
-    expected = by_hand.logistic_probabilities(indicators(training, training), y, indicators(training, ROWS))
+    classes, expected = logistic_by_hand(training)
     assert len(training) == len(ROWS) * 3 // 4
     np.testing.assert_allclose(found.p_predicted, expected.max(axis=1), atol=1e-5)
     np.testing.assert_allclose(found.p_observed, own_class(expected, classes), atol=1e-5)
@@ -63,6 +69,16 @@ def test_logistic_holdout_is_fitted_on_the_training_side_only(spark, town_dir, o
     assert confusion.n.to_dict() == held_out.groupby(["predicted", "observed"]).size().to_dict()
 
 
+def test_log_loss_of_both_halves(spark, town_dir):
+    found = frame(linear.logistic_log_loss(spark, town_dir), "held_out")
+    is_held_out = frame(with_holdout(labelled_incidents(spark, town_dir), 0.5)).held_out
+    classes, expected = logistic_by_hand(ROWS[~is_held_out])
+    losses = -np.log(own_class(expected, classes).clip(1e-15))
+    sides = [losses[~is_held_out].mean(), losses[is_held_out].mean()]
+    np.testing.assert_allclose(found.multiclass_loss, sides, rtol=1e-5)
+    assert (found.binary_sum_loss > found.multiclass_loss).all() and np.ptp(found.n) <= 1
+
+
 def test_numeric_logistic_scales_both_tables_by_the_training_side(spark, town_dir):
     found = frame(linear.logistic_numeric_submission(spark, town_dir), "source", "id")
     known, unknown = found[: len(ROWS)], found[len(ROWS) :]
@@ -95,7 +111,7 @@ def test_elastic_net_agrees_with_mllib_and_is_sparse(spark, town_dir, out):
     expected = mllib_probabilities(spark, town_dir, regParam=0.01, elasticNetParam=0.2)
     np.testing.assert_allclose(found.p_observed, own_class(expected, CLASSES), atol=2e-3)
 
-    written = out.read("weights").toPandas().pivot(index="feature", columns="category", values="weight")
+    written = out.read("weights").toPandas().set_index(["feature", "category"]).weight.unstack()
     weights = written.reindex(["(intercept)", *by_hand.indicator_names(ROWS)])
     rebuilt = by_hand.softmax(with_ones(indicators(ROWS, ROWS)) @ weights.fillna(0).to_numpy())
     np.testing.assert_allclose(found.p_predicted, rebuilt.max(axis=1))
@@ -111,7 +127,7 @@ def test_plain_logistic_comes_within_a_hundredth_of_the_lowest_loss(spark, town_
 def test_discriminant_folds_and_final_model(spark, town_dir, out):
     found = frame(linear.lda_cross_validation(spark, town_dir, out))
     for fold, own in found.groupby("fold"):
-        expected = by_hand.discriminant_posteriors(ROWS[found.fold != fold], ROWS[found.fold == fold])
+        expected = by_hand.discriminant_posteriors(ROWS[found.fold != fold], ROWS.loc[own.index])
         np.testing.assert_allclose(own.p_predicted, expected.max(axis=1), atol=1e-7)
     accuracy = (found.observed == found.predicted).groupby(found.fold).mean().mean()
     assert out.read_report("cross_validation")["mean_accuracy"] == pytest.approx(accuracy)
@@ -121,7 +137,8 @@ def test_discriminant_folds_and_final_model(spark, town_dir, out):
 
 
 def test_principal_components(spark, town_dir):
-    found, rows = frame(preparation.pca_variance_shares(spark, town_dir), "component"), town.rows("incidents")
+    found = frame(preparation.pca_variance_shares(spark, town_dir), "component")
+    rows = town.rows("incidents")
     singular = np.linalg.svd(by_hand.scaled_indicators(rows, rows), compute_uv=False)
     np.testing.assert_allclose(found.variance, singular**2 / (len(rows) - 1), atol=1e-9)
     assert found.cumulative_percent.iloc[-1] == pytest.approx(100)

@@ -6,7 +6,6 @@ import itertools
 import json
 
 import numpy as np
-import pytest
 
 from blotter.cluster import small_table
 from blotter.plans import maps
@@ -20,7 +19,8 @@ from tests.tables import frame, table, tuples
 def strips_of(spark, heights):
     rows = [("map", i, [float(height) for height in column]) for i, column in enumerate(heights)]
     span = (0.0, len(heights) - 1.0)
-    return small_table(spark, rows, "name string, i int, densities array<double>"), ["name"], Grid(len(heights), span, span)
+    strips = small_table(spark, rows, "name string, i int, densities array<double>")
+    return strips, ["name"], Grid(len(heights), span, span)
 
 
 def test_the_quick_surface_is_within_a_hundredth_of_the_exact_peak(spark, town_dir):
@@ -65,7 +65,8 @@ def test_the_layer_has_closed_rings_that_shrink_as_the_level_rises(spark, town_d
     features = [json.loads(line) for (line,) in layer]
     assert len(features) == len(polygons)
     for feature in features:
-        assert all(len(ring) > 3 and ring[0] == ring[-1] for ring in feature["geometry"]["coordinates"])
+        rings = feature["geometry"]["coordinates"]
+        assert all(len(ring) > 3 and ring[0] == ring[-1] for ring in rings)
 
 
 def test_medoids_are_incidents_and_nearly_the_best_three(spark, town_dir, out):
@@ -76,7 +77,7 @@ def test_medoids_are_incidents_and_nearly_the_best_three(spark, town_dir, out):
     for collar, own in rows.groupby("collar"):
         chosen = centres[centres.collar == collar]
         places = own.groupby(["x", "y"], as_index=False).id.min()
-        distances = np.hypot(*(places[axis].to_numpy()[:, None] - own[axis].to_numpy() for axis in "xy"))
+        distances = np.hypot(*(places[[axis]].to_numpy() - own[axis].to_numpy() for axis in "xy"))
         pairs = itertools.combinations(distances, 2)
         best = min(np.minimum(distances, np.minimum(*pair)).mean(axis=1).min() for pair in pairs)
         is_chosen = places.id.isin(chosen.id)

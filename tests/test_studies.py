@@ -25,9 +25,9 @@ COMMONEST_SHARE = town.labelled().category.value_counts(normalize=True).max()
 def test_a_resample_s_counts_train_like_its_copied_rows(spark, town_dir):
     rows = labelled_incidents(spark, town_dir)
     resamples, penalty = bootstrap(rows, 2), {"mixing": 0.5, "strength": 0.05}
-    copies = resamples.rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), resamples.draws[1])))
+    copies = resamples.rows.withColumn("copy", F.explode(F.array_repeat("id", resamples.draws[1])))
     found = []
-    for training in (TrainingSet(resamples), TrainingSet(whole(copies))):
+    for training in (TrainingSet.of(resamples), TrainingSet.of(whole(copies))):
         with training:
             found.append(frame(predict(fit(training, elastic_net, **penalty)[-1], rows)))
     np.testing.assert_allclose(found[0].p_observed, found[1].p_observed, atol=1e-4)
@@ -68,7 +68,8 @@ def test_the_study_runs_from_csv_files_and_redoes_only_what_is_missing(spark, tm
     # The incidents in these files are made up.
     inputs = {"incidents": tmp_path / "train.csv", "unlabelled_incidents": tmp_path / "test.csv"}
     inputs["incidents"].write_text(town.csv_text(town.incidents(400, 1)))
-    inputs["unlabelled_incidents"].write_text(town.csv_text(town.incidents(50, 2), town.UNLABELLED_HEADER))
+    unlabelled = town.csv_text(town.incidents(50, 2), town.UNLABELLED_HEADER)
+    inputs["unlabelled_incidents"].write_text(unlabelled)
     first = ["logistic_onehot_submission"]
 
     studies.full_study_run(spark, inputs, out, first)

@@ -152,16 +152,18 @@ def _lines(header: str) -> list[dict]:
         last.rsplit(",", 2)[0] + ",0x10,Infinity",
         "," + last.split(",", 1)[1],
         "9223372036854775808," + last.split(",", 1)[1],
-        *[last.replace(moment, bad) for bad in ("2013-02-29 01:00:00", "2013-02-03", "2013-02-03 24:00:00")],
+        last.replace(moment, "2013-02-29 01:00:00"),
+        last.replace(moment, "2013-02-03"),
+        last.replace(moment, "2013-02-03 24:00:00"),
     ]
     texts = [
-        ["﻿" + header, *good[1:], *spoilt],
+        ["\N{BYTE ORDER MARK}" + header, *good[1:], *spoilt],
         csv_text(incidents(60, 4), header, quote_all=True).splitlines(),
         [header],
         ['"no header', last],
     ]
     lines = [
-        {"file_id": file, "line_no": no, "exported_at": datetime(2012 + file % 2, 6, 1), "line_text": line}
+        dict(zip(TABLES["incident_lines"], (file, no, datetime(2012 + file % 2, 6, 1), line)))
         for file, text in enumerate(texts, 1)
         for no, line in enumerate(text, 1)
     ]
