@@ -24,6 +24,16 @@ def finite_or_zero(value: Column) -> Column:
     return F.when(is_finite(value), value.cast("double")).otherwise(0.0)
 
 
+def deviation(value: Column) -> Column:
+    """The sample deviation as an aggregate; null, not a rounding residue, for a constant."""
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+
+
+def single_precision(value: Column) -> Column:
+    """Rounded to about seven digits, so that distinct values stop growing with the rows."""
+    return F.coalesce(finite_or_null(value.cast("float").cast("double")), value)
+
+
 def cell_index(coordinate: Column, step: float = CELL_DEGREES) -> Column:
     """The nearest multiple of `step`, halves to even; null if no 64-bit integer holds it."""
     index = F.rint(coordinate / step)

@@ -137,7 +137,10 @@ class TrainingSet:
     @cached_property
     def moments(self) -> list[Moments]:
         """Per resample, from one pass."""
-        return [Moments(*sums) for sums in self.total(_moments)]
+        found = [Moments(*sums) for sums in self.total(_moments)]
+        if not all(moments.rows for moments in found):
+            raise ValueError("there are too few rows for every resample to have some to train on")
+        return found
 
     @property
     def samples(self) -> list[Sample]:

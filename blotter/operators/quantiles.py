@@ -7,15 +7,23 @@ distinct coordinates grow with the data. These operators never gather a group.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.cluster import materialize
 from blotter.functions.levels import array_literal
+from blotter.functions.numeric import deviation
+from blotter.operators.counts import count_by
+from blotter.operators.joins import look_up
 from blotter.operators.ranking import in_ranges, values_at_ranks
+from blotter.operators.selection import having
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_BRACKET_ACCURACY = 2_000
+
 
 def stacked(
     df: DataFrame, values: Mapping[str, Column], name: str, keep: Sequence[Column | str] = ()
@@ -28,13 +36,9 @@ def stacked(
     return df.select(*keep, F.inline(F.array(*entries)))
 
 
-def value_counts(values: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """Count each group's distinct values of `value`, laid out in sorted ranges.
-
-    This is the one pass over the data; `exact_quantiles` and `distribution` read its result.
-    """
-    n = F.count("*") if weight is None else F.sum(weight)
-    return in_ranges(values.groupBy(*by, "value").agg(n.alias("n")), [*by, "value"])
+def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count each group's distinct non-null values of `value`, laid out in sorted ranges."""
+    return in_ranges(count_by(having(values, "value"), *by, "value"), [*by, "value"])
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -52,37 +56,45 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], shares: Sequence[float
         position = p * (F.col("n") - 1)
         return low + (position - F.floor(position)) * (high - low)
 
-    picked = values_at_ranks(counts.where(F.col("value").isNotNull()), by, neighbouring_ranks)
+    picked = values_at_ranks(counts, by, neighbouring_ranks)
     return picked.select(*by, "n", F.transform(wanted, interpolated).alias("quantiles"))
 
 
-def distribution(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of `value_counts`: n, minimum, q1, median, mean, q3, maximum and the sample sd.
+def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact statistics of each group's `value`, from two scans and next to no shuffle.
 
-    Moments are summed about the median, which keeps them precise for coordinates, whose spread
-    is tiny beside their size, and makes the deviation of a constant exactly zero.
+    Returns `n_rows`, the number `n` of non-null values, and their minimum, q1, median, mean, q3,
+    maximum and sample deviation `sd` (null for a constant). The first scan's sketch puts a narrow
+    bracket around each quartile. The second moves all values outside the brackets onto their
+    ends, which changes no quartile and leaves under 1% of the distinct values to be ranked.
     """
-    group = F.struct(*by).alias("_group")
-    quartiles = exact_quantiles(counts, by, list(QUARTILES.values())).select(group, "quantiles")
-    known = counts.where(F.col("value").isNotNull()).select(group, "_range", "value", "n")
-    # Joining on the range as well keeps a large group spread over many tasks.
-    per_range = known.select("_group", "_range").distinct().join(quartiles, "_group")
-    median = F.col("quantiles")[1]
-    offset, n = F.col("value") - median, F.sum("n")
-    first, second = F.sum(F.col("n") * offset), F.sum(F.col("n") * offset * offset)
-    summary = (
-        known.join(per_range, ["_group", "_range"])
-        .groupBy("_group", "quantiles")
-        .agg(
-            n.alias("n"),
-            F.min("value").alias("minimum"),
-            *[F.col("quantiles")[index].alias(name) for index, name in enumerate(QUARTILES)],
-            (median + first / n).alias("mean"),
-            F.max("value").alias("maximum"),
-            F.sqrt(F.try_divide(second - first * first / n, n - 1)).alias("sd"),
+    value, margin = F.col("value"), 3 / _BRACKET_ACCURACY
+    rows = values.select(F.struct(*by).alias("_key"), value)
+    shares = [share + side * margin for share in QUARTILES.values() for side in (-1, 1)]
+    summary = materialize(
+        rows.groupBy("_key").agg(
+            F.count("*").alias("n_rows"),
+            F.count(value).alias("n"),
+            F.min(value).alias("minimum"),
+            F.avg(value).alias("mean"),
+            F.max(value).alias("maximum"),
+            deviation(value).alias("sd"),
+            F.percentile_approx(value, shares, _BRACKET_ACCURACY).alias("ends"),
         )
     )
-    return summary.select("_group.*", "n", "minimum", "q1", "median", "mean", "q3", "maximum", "sd")
+    ends = [F.col("ends")[index] for index in range(len(shares))]
+    # In a small group a bracket may hold less than the two ranks that a quartile lies between.
+    moved = F.when(value.isNull() | (F.col("n") < 2 * _BRACKET_ACCURACY), value)
+    for low, high in reversed(list(batched(ends, 2))):
+        moved = moved.when(value >= low, F.least(value, high))
+    bracketed = look_up(rows, summary.select("_key", "n", "ends"), ["_key"], "inner")
+    counts = value_counts(bracketed.withColumn("value", moved.otherwise(ends[0])), ["_key"])
+    found = exact_quantiles(counts, ["_key"], list(QUARTILES.values())).drop("n")
+    return (
+        summary.join(found, "_key", "left")
+        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUARTILES)})
+        .select("_key.*", "n_rows", "n", "minimum", "q1", "median", "mean", "q3", "maximum", "sd")
+    )
 
 
 def approximate_quartiles(values: DataFrame, by: Sequence[str], accuracy: int = 5000) -> DataFrame:

@@ -97,7 +97,7 @@ def violent_density_surfaces(
 ) -> DataFrame:
     """Estimate the density of violent offences on the zoomed map, pooled and per category."""
     violent = with_scopes(in_categories(load(spark, inputs, "incidents"), categories))
-    return density.grid_nodes(_exact_maps(violent, _SCOPE, grid), grid, DENSITY_FLOOR)
+    return density.grid_nodes(density.density_maps(violent, _SCOPE, grid), grid, DENSITY_FLOOR)
 
 
 def violent_density_atlas(
@@ -113,8 +113,8 @@ def violent_density_atlas(
     inside the window.
     """
     pages = _atlas_pages(load(spark, inputs, "incidents"), categories)
-    points = density.weighted_points(pages, _ATLAS_KEY)
-    sigmas = density.bandwidths(points, _ATLAS_KEY)
+    points = density.distinct_points(pages, _ATLAS_KEY)
+    sigmas = density.bandwidths(pages, _ATLAS_KEY)
     strips = materialize(density.density_strips(points, sigmas, _ATLAS_KEY, grid))
     nodes = density.grid_nodes(strips, grid, DENSITY_FLOOR)
     output_folder(spark, output).write("density_atlas", nodes, ["scope", "facet"])
@@ -126,9 +126,9 @@ def approx_density_surface(
     spark: SparkSession, inputs: Inputs, grid: Grid = COARSE_GRID
 ) -> DataFrame:
     """Estimate the density of all incidents from merged points, to what a drawn map can show."""
-    points = density.weighted_points(_pooled(load(spark, inputs, "incidents")), _SCOPE)
-    sigmas = density.bandwidths(points, _SCOPE)
-    merged = density.merge_close_points(points, sigmas, _SCOPE)
+    incidents = _pooled(load(spark, inputs, "incidents"))
+    sigmas = density.bandwidths(incidents, _SCOPE)
+    merged = density.merged_points(incidents, sigmas, _SCOPE)
     strips = density.density_strips(merged, sigmas, _SCOPE, grid)
     return density.grid_nodes(strips, grid).drop(*_SCOPE)
 
@@ -137,7 +137,7 @@ def density_contour_segments(
     spark: SparkSession, inputs: Inputs, levels: int = 9, grid: Grid = COARSE_GRID
 ) -> DataFrame:
     """Trace the lines of equal incident density that outline hot spots."""
-    strips = _exact_maps(_pooled(load(spark, inputs, "incidents")), _SCOPE, grid)
+    strips = density.density_maps(_pooled(load(spark, inputs, "incidents")), _SCOPE, grid)
     return contours.contour_segments(strips, _SCOPE, grid, levels).drop(*_SCOPE)
 
 
@@ -152,7 +152,7 @@ def hotspot_polygons(
     """Join the contours of every violent-offence map into polygons, written as a GeoJSON layer."""
     out = output_folder(spark, output)
     pages = _atlas_pages(load(spark, inputs, "incidents"), categories)
-    strips = _exact_maps(pages, _ATLAS_KEY, grid)
+    strips = density.density_maps(pages, _ATLAS_KEY, grid)
     outlines = contours.contour_polygons(strips, _ATLAS_KEY, grid, levels)
     polygons = out.write("hotspot_polygons", outlines)
     with out.publishing("hotspot_layer") as path:
@@ -165,13 +165,13 @@ def hotspot_regions(
 ) -> DataFrame:
     """List the separate hot spots of violent offences, with extent, peak and incident count."""
     violent = _pooled(in_categories(load(spark, inputs, "incidents"), categories))
-    points = density.weighted_points(violent, _SCOPE)
-    strips = density.density_strips(points, density.bandwidths(points, _SCOPE), _SCOPE, grid)
-    return hot_regions(density.grid_nodes(strips, grid), points, _SCOPE, grid).drop(*_SCOPE)
+    nodes = density.grid_nodes(density.density_maps(violent, _SCOPE, grid), grid)
+    return hot_regions(nodes, violent, _SCOPE, grid).drop(*_SCOPE)
 
 
 def _pooled(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("scope", F.lit(POOLED))
+    # A plain constant would be folded out of the join keys, turning hash joins into nested loops.
+    return incidents.withColumn("scope", F.explode(F.array(F.lit(POOLED))))
 
 
 def _atlas_pages(incidents: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -182,8 +182,3 @@ def _atlas_pages(incidents: DataFrame, categories: Sequence[str]) -> DataFrame:
         "month": F.month("ts"),
     }
     return with_scopes(with_facets(in_categories(incidents, categories), periods))
-
-
-def _exact_maps(incidents: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
-    points = density.weighted_points(incidents, by)
-    return density.density_strips(points, density.bandwidths(points, by), by, grid)

@@ -7,6 +7,7 @@ point, without losing or doubling a row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ from blotter.sources.csv_files import (
 from blotter.sources.outputs import OutputFolder
 from blotter.sources.schemas import LABELLED_FIELDS, UNLABELLED_FIELDS
 
+log = logging.getLogger(__name__)
+
 INCIDENTS = "incidents"
 QUARANTINE = "quarantine"
 UNLABELLED = "unlabelled_incidents"
@@ -33,6 +36,7 @@ UNLABELLED_QUARANTINE = "unlabelled_quarantine"
 ARCHIVED = "archived_incidents"
 ARCHIVED_QUARANTINE = "archived_quarantine"
 UNREADABLE_ARCHIVES = "unreadable_archives"
+_ID_COUNTER = "incident_ids"
 
 # A delivery of up to this many files is checked against only those files' stored rows.
 _LISTED_FILES = 1000
@@ -54,7 +58,7 @@ def append_new(rows: DataFrame, out: OutputFolder, table: str, key: Sequence[str
 
 
 def load_labelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
-    """Store well-formed lines as incidents, numbered on from the highest stored id.
+    """Store well-formed lines as incidents, each under an id that it keeps for good.
 
     Returns every distinct line with its status and fields.
     """
@@ -62,14 +66,26 @@ def load_labelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
     status = F.col("status")
     incidents = parsed.where(status.isin(*LOADED)).select(*LINE_KEY, *LABELLED_FIELDS)
     fresh = with_position(not_yet_stored(incidents, out, INCIDENTS, LINE_KEY), LINE_KEY, "id")
-    last_id = out.read_appended(INCIDENTS, "id long").agg(F.max("id")).first()[0] or 0
-    new_id = (F.col("id") + last_id).alias("id")
+    new_id = (F.col("id") + _reserve_ids(out, fresh.count())).alias("id")
     out.append(INCIDENTS, fresh.select(new_id, *LABELLED_FIELDS, *LINE_KEY))
     broken = parsed.where(status == "malformed").select(*LINE_KEY, "status", "line_text")
     append_new(broken, out, QUARANTINE, LINE_KEY)
     return parsed
 
 
+def _reserve_ids(out: OutputFolder, count: int) -> int:
+    """Take the next `count` ids and return the one before them.
+
+    They are taken before they are used, so a failed load leaves a gap but never a clash.
+    """
+    counter = out.latest(_ID_COUNTER)
+    last_id = counter.notes["last_id"] if counter else 0
+    if count:
+        with out.publishing(_ID_COUNTER, last_id=last_id + count):
+            log.info("new incidents get the ids %d to %d", last_id + 1, last_id + count)
+    return last_id
+
+
 def with_id_status(
     parsed: DataFrame, order: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from blotter.arrays import as_array, to_lists
 from blotter.cluster import cores, materialize, ship_library
 from blotter.operators.counts import count_by
 from blotter.operators.joins import look_up
-from blotter.operators.quantiles import distribution, stacked, value_counts
+from blotter.operators.quantiles import distribution, stacked
 from blotter.operators.selection import having, located
 
 # A map is split over further tasks for every this many incidents.
@@ -65,18 +65,12 @@ class Grid:
         return i.cast("int").alias("i"), j.cast("int").alias("j")
 
 
-def weighted_points(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each map's distinct finite points with their count `n`; a busy address is one row."""
-    return materialize(count_by(located(incidents), *by, "x", "y"))
-
-
-def bandwidths(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per map: `n`, and `sigma_x` and `sigma_y` by the normal-scale rule of thumb.
+def bandwidths(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per map: its `n` finite points, and `sigma_x` and `sigma_y` by the normal-scale rule.
 
     Both are null, and the map has no surface, if either would be zero or undefined.
     """
-    values = stacked(points, {"x": F.col("x"), "y": F.col("y")}, "axis", [*by, "n"])
-    axes = distribution(value_counts(values, [*by, "axis"], F.col("n")), [*by, "axis"])
+    values = stacked(located(incidents), {"x": F.col("x"), "y": F.col("y")}, "axis", by)
     scale = F.least("sd", (F.col("q3") - F.col("q1")) / 1.34)
     sigma = 1.06 * scale * F.pow("n", -0.2)
     is_drawable = F.bool_and(sigma > 0)
@@ -84,21 +78,31 @@ def bandwidths(points: DataFrame, by: Sequence[str]) -> DataFrame:
         F.when(is_drawable, F.max(F.when(F.col("axis") == axis, sigma))).alias(f"sigma_{axis}")
         for axis in "xy"
     ]
+    axes = distribution(values, [*by, "axis"])
     return materialize(axes.groupBy(*by).agg(F.max("n").alias("n"), *sigmas))
 
 
-def merge_close_points(points: DataFrame, sigmas: DataFrame, by: Sequence[str]) -> DataFrame:
+def distinct_points(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each map's finite points with their count `n`; a busy address is one row."""
+    return count_by(located(incidents), *by, "x", "y")
+
+
+def merged_points(incidents: DataFrame, sigmas: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fewer points that give nearly the same maps; their number follows area, not incidents."""
     cells = [F.rint(F.col(axis) / (F.col(f"sigma_{axis}") * _MERGE_CELL)) for axis in "xy"]
-    centres = [(F.sum(F.col("n") * F.col(axis)) / F.sum("n")).alias(axis) for axis in "xy"]
     return (
-        look_up(points, having(sigmas, "sigma_x").drop("n"), by, "inner")
+        look_up(located(incidents), having(sigmas, "sigma_x").drop("n"), by, "inner")
         .groupBy(*by, *cells)
-        .agg(*centres, F.sum("n").alias("n"))
-        .select(*points.columns)
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
+        .select(*by, "x", "y", "n")
     )
 
 
+def density_maps(incidents: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+    """The strips of one exact map per group of `by`, each with its own bandwidths."""
+    return density_strips(distinct_points(incidents, by), bandwidths(incidents, by), by, grid)
+
+
 def density_strips(
     points: DataFrame, sigmas: DataFrame, by: Sequence[str], grid: Grid
 ) -> DataFrame:
