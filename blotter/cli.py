@@ -10,8 +10,11 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from blotter.catalog import jobs
 from blotter.session import build_session
+from blotter.sources.inputs import is_given
 from blotter.sources.outputs import output_folder
 from blotter.sources.schemas import TABLES
 
@@ -21,14 +24,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser(known)
     given = parser.parse_args(arguments)
     job = known[given.job]
+    if unknown := dict(given.input).keys() - TABLES.keys():
+        parser.error(f"no input is called {min(unknown)}; there are {', '.join(TABLES)}")
     try:
-        inputs, options = _inputs(given.data, dict(given.input)), _options(job, dict(given.set))
+        options = _options(job, dict(given.set))
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(given.master)
+    inputs = _tables_in(spark, given.data) | dict(given.input)
     out = output_folder(spark, given.output)
     if "output" in inspect.signature(job).parameters:
         options["output"] = out
@@ -65,10 +71,9 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _inputs(folder: str | None, sources: Mapping[str, str]) -> dict[str, str]:
-    if unknown := sources.keys() - TABLES.keys():
-        raise ValueError(f"no input is called {min(unknown)}; there are {', '.join(TABLES)}")
-    return {**{name: f"{folder}/{name}.parquet" for name in TABLES if folder}, **sources}
+def _tables_in(spark: SparkSession, folder: str | None) -> dict[str, str]:
+    present = [name for name in TABLES if folder and is_given(spark, folder, name)]
+    return {name: f"{folder}/{name}.parquet" for name in present}
 
 
 def _options(job: Callable, texts: Mapping[str, str]) -> dict[str, Any]:

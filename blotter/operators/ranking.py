@@ -50,14 +50,18 @@ def with_running_totals(
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 along `order`, with a single range shuffle.
+    """Number all rows from 1 along `order`, with a single range shuffle."""
+    return numbered(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
 
-    Within a sorted partition, Spark's increasing id counts rows; only the partitions' sizes have
-    to be added up, and there is one of those per partition.
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Compute `df` once and number its rows from 1 as they lie, without a shuffle.
+
+    Within a partition, Spark's increasing id counts rows; only the partitions' sizes have to be
+    added up and broadcast, and there is one of those per partition.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    counted = materialize(ordered.withColumns(marks))
+    counted = materialize(df.withColumns(marks))
     ranges = counted.groupBy("_range").agg(F.count("*").alias("n"), F.max(name).alias("last"))
     shift = F.sum("n").over(Window.orderBy("_range")) - F.col("last")
     shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))

@@ -1,5 +1,12 @@
 """The groups of categories that the reports single out."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.cluster import small_table
+from blotter.sources.inputs import Inputs, is_given, load
+
 # Offences against the person.
 VIOLENT = ("ASSAULT", "ROBBERY", "SEX OFFENSES FORCIBLE")
 
@@ -9,6 +16,39 @@ CATCH_ALL = ("OTHER OFFENSES", "NON-CRIMINAL", "WARRANTS")
 # The default for jobs that let the caller choose: one rare and one common category.
 CHOSEN = ("SUICIDE", "LARCENY/THEFT")
 
-# The kinds of offence in the `categories` table, and the name for all the rest.
-COLLARS = ("WHITE COLLAR", "BLUE COLLAR")
+# The categories of each kind of offence, for use when no `categories` table is given.
+COLLARS = {
+    "WHITE COLLAR": (
+        "BAD CHECKS",
+        "BRIBERY",
+        "EMBEZZLEMENT",
+        "EXTORTION",
+        "FORGERY/COUNTERFEITING",
+        "FRAUD",
+        "SUSPICIOUS OCC",
+    ),
+    "BLUE COLLAR": (
+        "ARSON",
+        "ASSAULT",
+        "DISORDERLY CONDUCT",
+        "DRIVING UNDER THE INFLUENCE",
+        "KIDNAPPING",
+        "LARCENY/THEFT",
+        "LIQUOR LAWS",
+        "RECOVERED VEHICLE",
+        "ROBBERY",
+        "STOLEN PROPERTY",
+        "TRESPASS",
+        "VANDALISM",
+        "VEHICLE THEFT",
+    ),
+}
 NO_COLLAR = "OTHER"
+
+
+def collar_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each listed `category` with its `collar`."""
+    if is_given(spark, inputs, "categories"):
+        return load(spark, inputs, "categories")
+    pairs = [(category, collar) for collar, members in COLLARS.items() for category in members]
+    return small_table(spark, pairs, "category string, collar string")

@@ -33,7 +33,7 @@ from blotter.operators.selection import (
     with_taxonomy,
 )
 from blotter.operators.summaries import box_stats, with_outliers, with_zscores
-from blotter.plans.categories import CATCH_ALL, CHOSEN, NO_COLLAR, VIOLENT
+from blotter.plans.categories import CATCH_ALL, CHOSEN, NO_COLLAR, VIOLENT, collar_table
 from blotter.sources.inputs import Inputs, load
 from blotter.sources.outputs import Output, output_folder
 
@@ -98,7 +98,7 @@ def category_year_crosstab(spark: SparkSession, inputs: Inputs, output: Output =
 def collar_yearly_totals(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Compare white-collar, blue-collar and other offences year by year."""
     wide, years = _category_by_year(load(spark, inputs, "incidents"))
-    taxonomy = load(spark, inputs, "categories")
+    taxonomy = collar_table(spark, inputs)
     counts = with_taxonomy(melt_crosstab(wide, "year", years), taxonomy, "collar", NO_COLLAR)
     return total_by(output_folder(spark, output).write("collar_counts", counts), "collar", "year")
 

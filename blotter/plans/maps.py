@@ -15,7 +15,7 @@ from blotter.operators.quantiles import approximate_quartiles, stacked
 from blotter.operators.sampling import SEED, sample_rows
 from blotter.operators.selection import in_categories, labelled, located
 from blotter.operators.summaries import histograms
-from blotter.plans.categories import CHOSEN, COLLARS, VIOLENT
+from blotter.plans.categories import CHOSEN, COLLARS, VIOLENT, collar_table
 from blotter.sources.inputs import Inputs, load
 from blotter.sources.outputs import Output, output_folder
 from blotter.spatial import contours, density
@@ -84,7 +84,7 @@ def collar_medoid_centres(
 ) -> DataFrame:
     """Find the real locations that best stand for white-collar and for blue-collar offences."""
     out = output_folder(spark, output)
-    collars = load(spark, inputs, "categories").where(F.col("collar").isin(*COLLARS))
+    collars = collar_table(spark, inputs).where(F.col("collar").isin(*COLLARS))
     incidents = located(load(spark, inputs, "incidents")).select("id", "category", "x", "y")
     collared = look_up(incidents, collars, ["category"], "inner")
     points = out.write("collar_points", collared, ["collar"])

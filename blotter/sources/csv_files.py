@@ -21,11 +21,12 @@ LOADED = ("ok", "bad_value")
 _INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Any headed CSV table, with inferred types and NA for missing values."""
-    return spark.read.options(sep=separator, escape='"', nullValue="NA").csv(
-        path, header=True, inferSchema=True
-    )
+def read_csv(
+    spark: SparkSession, path: str, separator: str = ",", infer_types: bool = True
+) -> DataFrame:
+    """Any headed CSV table in which NA stands for a missing value."""
+    reader = spark.read.options(sep=separator, escape='"', nullValue="NA")
+    return reader.csv(path, header=True, inferSchema=infer_types)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +34,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A large file is read in parallel splits. Each split counts its own lines, and the sizes of
     the file's earlier splits are added on. `file_id` is a hash of `file_name`, the full path, so
-    it doesn't change when more files arrive.
+    it doesn't change when more files arrive. `position` numbers the lines through all the files.
     """
     raw = materialize(
         spark.read.text(path, recursiveFileLookup=True).select(
@@ -44,24 +45,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    lines_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = (
-        raw.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n"), F.max("counter").alias("last"))
-        .select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
+    splits = raw.groupBy("file_name", "split").agg(
+        F.count("*").alias("n"), F.max("counter").alias("last")
     )
-    return look_up(raw, shifts, ["file_name", "split"], "inner").select(
+    in_file = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
+    in_all = F.sum("n").over(Window.orderBy("file_name", "split"))
+    ends = splits.withColumns({"in_file": in_file, "in_all": in_all})
+    lines_to_end = F.col("last") - F.col("counter")
+    return look_up(raw, ends, ["file_name", "split"], "inner").select(
         F.xxhash64("file_name").alias("file_id"),
-        (F.col("counter") + F.col("shift")).alias("line_no"),
+        (F.col("in_file") - lines_to_end).alias("line_no"),
         "exported_at",
         "line_text",
         "file_name",
+        (F.col("in_all") - lines_to_end).alias("position"),
     )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, however often it was delivered."""
-    return lines.select(*LINE_KEY, "line_text").distinct()
+    """Each line once, however often it was delivered, and in order. One shuffle does both."""
+    in_ranges = lines.select(*LINE_KEY, "line_text").repartitionByRange(*LINE_KEY)
+    return in_ranges.distinct().sortWithinPartitions(*LINE_KEY)
 
 
 def parse_labelled(lines: DataFrame) -> DataFrame:

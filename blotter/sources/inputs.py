@@ -19,7 +19,7 @@ from blotter import files
 from blotter.cluster import materialize
 from blotter.operators.ranking import with_position
 from blotter.sources.archives import ARCHIVE_LINE_KEY, read_archives
-from blotter.sources.csv_files import LOADED, parse_labelled, parse_unlabelled, read_lines
+from blotter.sources.csv_files import LOADED, parse_labelled, parse_unlabelled, read_csv, read_lines
 from blotter.sources.loading import parse_archives, with_id_status
 from blotter.sources.schemas import TABLES, conform
 
@@ -39,6 +39,13 @@ def load(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return conform(table, TABLES[name], name)
 
 
+def is_given(spark: SparkSession, inputs: Inputs, name: str) -> bool:
+    """Whether an optional input is there."""
+    if isinstance(inputs, Mapping):
+        return name in inputs
+    return files.exists(spark, _source(inputs, name))
+
+
 def load_stream(
     spark: SparkSession, inputs: Inputs, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -86,15 +93,16 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if name == "categories":
-        return spark.read.options(escape='"', nullValue="NA").csv(path, header=True)
-    lines, order = read_lines(spark, path), ["file_name", "line_no"]
+    """A labelled export has no key, so an incident's id is the position of its line."""
     if name == "incidents":
-        return _usable(with_position(parse_labelled(lines).drop("line_text"), order, "id"))
+        parsed = parse_labelled(read_lines(spark, path)).drop("line_text", "file_name")
+        return _usable(materialize(parsed).withColumnRenamed("position", "id"))
     if name == "unlabelled_incidents":
-        parsed = parse_unlabelled(lines).drop("line_text")
-        return _usable(with_id_status(materialize(parsed), order))
-    return lines
+        parsed = parse_unlabelled(read_lines(spark, path)).drop("line_text", "file_name")
+        return _usable(with_id_status(materialize(parsed), ["position"]))
+    if "line_text" in TABLES[name]:
+        return read_lines(spark, path)
+    return read_csv(spark, path, infer_types=False)
 
 
 def _from_archives(archives: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.cluster import materialize
 from blotter.operators.joins import look_up
-from blotter.operators.ranking import with_position
+from blotter.operators.ranking import numbered
 from blotter.sources.archives import ARCHIVE_LINE_KEY, archive_lines
 from blotter.sources.csv_files import (
     LINE_KEY,
@@ -42,19 +42,18 @@ _ID_COUNTER = "incident_ids"
 _LISTED_FILES = 1000
 
 
-def not_yet_stored(rows: DataFrame, out: OutputFolder, table: str, key: Sequence[str]) -> DataFrame:
-    """The rows whose key, which starts with a file's id, is not in a growing table."""
-    if not out.has_appended(table):
-        return rows
-    stored = out.read_appended(table, rows.select(*key).schema)
-    delivered = [file for (file,) in rows.select(key[0]).distinct().take(_LISTED_FILES + 1)]
-    if len(delivered) <= _LISTED_FILES:
-        stored = stored.where(F.col(key[0]).isin(delivered))
-    return rows.join(stored, list(key), "left_anti")
+def in_files_of(rows: DataFrame, file_id: str) -> Column:
+    """A filter that a scan can push down, and that passes all stored rows of the rows' files."""
+    delivered = [file for (file,) in rows.select(file_id).distinct().take(_LISTED_FILES + 1)]
+    return F.col(file_id).isin(delivered) if len(delivered) <= _LISTED_FILES else F.lit(True)
 
 
 def append_new(rows: DataFrame, out: OutputFolder, table: str, key: Sequence[str]) -> None:
-    out.append(table, not_yet_stored(rows, out, table, key))
+    """Append the rows whose key, which starts with a file's id, the table doesn't hold yet."""
+    if out.has_appended(table):
+        stored = out.read_appended(table, rows.select(*key).schema)
+        rows = rows.join(stored.where(in_files_of(rows, key[0])), list(key), "left_anti")
+    out.append(table, rows)
 
 
 def load_labelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
@@ -62,15 +61,13 @@ def load_labelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
 
     Returns every distinct line with its status and fields.
     """
-    parsed = materialize(parse_labelled(distinct_lines(lines)))
-    status = F.col("status")
-    incidents = parsed.where(status.isin(*LOADED)).select(*LINE_KEY, *LABELLED_FIELDS)
-    fresh = with_position(not_yet_stored(incidents, out, INCIDENTS, LINE_KEY), LINE_KEY, "id")
-    new_id = (F.col("id") + _reserve_ids(out, fresh.count())).alias("id")
-    out.append(INCIDENTS, fresh.select(new_id, *LABELLED_FIELDS, *LINE_KEY))
+    parsed = numbered(parse_labelled(distinct_lines(lines)), "position")
+    status, new_id = F.col("status"), F.col("position") + _reserve_ids(out, parsed.count())
+    incidents = parsed.where(status.isin(*LOADED)).withColumn("id", new_id)
+    append_new(incidents.select(*LINE_KEY, "id", *LABELLED_FIELDS), out, INCIDENTS, LINE_KEY)
     broken = parsed.where(status == "malformed").select(*LINE_KEY, "status", "line_text")
     append_new(broken, out, QUARANTINE, LINE_KEY)
-    return parsed
+    return parsed.drop("position")
 
 
 def _reserve_ids(out: OutputFolder, count: int) -> int:
@@ -82,7 +79,7 @@ def _reserve_ids(out: OutputFolder, count: int) -> int:
     last_id = counter.notes["last_id"] if counter else 0
     if count:
         with out.publishing(_ID_COUNTER, last_id=last_id + count):
-            log.info("new incidents get the ids %d to %d", last_id + 1, last_id + count)
+            log.info("reserved the ids %d to %d", last_id + 1, last_id + count)
     return last_id
 
 

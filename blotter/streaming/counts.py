@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import materialize, small_table
+from blotter.cluster import small_table
 from blotter.operators.counts import count_by, top_categories, total_by
 from blotter.operators.selection import having
 from blotter.sources.csv_files import LINE_KEY, parse_labelled
 from blotter.sources.inputs import Inputs, load, load_stream
 from blotter.sources.outputs import Output, OutputFolder, output_folder
-from blotter.streaming.running import run
+from blotter.streaming.running import run, upsert
 
 PERIOD_COUNTS = "period_counts"
 YEARLY_COUNTS = "yearly_counts"
@@ -50,14 +48,6 @@ def stream_period_counts(
     return out.read(PERIOD_COUNTS)
 
 
-def upsert(out: OutputFolder, table: str, changed: DataFrame, key: Sequence[str]) -> None:
-    """Publish a summary table with the changed keys' rows replaced or added."""
-    if out.latest(table) is not None:
-        changed = materialize(changed)
-        changed = changed.unionByName(out.read(table).join(changed, list(key), "left_anti"))
-    out.write(table, changed)
-
-
 def yearly_counts_refresh(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Merge CSV exports into the stored yearly category counts, one export year at a time.
 

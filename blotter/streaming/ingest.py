@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from blotter.sources.csv_files import LINE_KEY
 from blotter.sources.inputs import Inputs, load_stream
-from blotter.sources.loading import INCIDENTS, QUARANTINE, append_new, load_labelled
+from blotter.sources.loading import INCIDENTS, QUARANTINE, append_new, in_files_of, load_labelled
 from blotter.sources.outputs import Output, OutputFolder, output_folder
-from blotter.streaming.running import run
+from blotter.streaming.running import run, upsert
 
 SKIPPED = "skipped_lines"
+LOAD_REPORT = "load_report"
 
 
 def stream_csv_ingest(
@@ -31,12 +32,15 @@ def stream_csv_ingest(
 
     def load_batch(lines: DataFrame, _: int) -> None:
         folder = OutputFolder(lines.sparkSession, out.path)
-        skipped = load_labelled(lines, folder).where(F.col("status") == "skipped")
-        append_new(skipped.select(*LINE_KEY), folder, SKIPPED, LINE_KEY)
+        parsed = load_labelled(lines, folder)
+        skipped = parsed.where(F.col("status") == "skipped").select(*LINE_KEY)
+        append_new(skipped, folder, SKIPPED, LINE_KEY)
+        touched = load_report(folder).where(in_files_of(parsed, "file_id"))
+        upsert(folder, LOAD_REPORT, touched, ["file_id"])
 
     lines = load_stream(spark, inputs, "incident_lines", files_per_batch)
     run(lines.writeStream.foreachBatch(load_batch), out, "ingest", every)
-    return out.write("load_report", load_report(out))
+    return out.read(LOAD_REPORT) if out.latest(LOAD_REPORT) else load_report(out)
 
 
 def load_report(out: OutputFolder) -> DataFrame:

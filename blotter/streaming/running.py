@@ -1,9 +1,13 @@
-"""Running a stream with its progress kept in the output folder, so that a restart goes on."""
+"""Running a stream into an output folder, which also keeps its progress for a restart."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.cluster import materialize
 from blotter.sources.outputs import OutputFolder
 
 
@@ -15,3 +19,11 @@ def run(writer: DataStreamWriter, out: OutputFolder, name: str, every: str | Non
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def upsert(out: OutputFolder, table: str, changed: DataFrame, key: Sequence[str]) -> None:
+    """Publish a summary table with the changed keys' rows replaced or added."""
+    if out.latest(table) is not None:
+        changed = materialize(changed)
+        changed = changed.unionByName(out.read(table).join(changed, list(key), "left_anti"))
+    out.write(table, changed)
