@@ -25,8 +25,8 @@ def finite_or_zero(value: Column) -> Column:
 
 
 def deviation(value: Column) -> Column:
-    """The sample deviation as an aggregate; null, not a rounding residue, for a constant."""
-    return F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+    """The sample deviation as an aggregate; null for a constant, and if it overflows."""
+    return F.when(F.min(value) < F.max(value), finite_or_null(F.stddev_samp(value)))
 
 
 def single_precision(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Labels derived from addresses and category names."""
+"""Labels derived from addresses and names."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def safe_name(label: Column) -> Column:
     return F.regexp_replace(prefixed, r"[^\p{L}0-9._]", ".")
 
 
+def folder_name(name: Column) -> Column:
+    """A name that any file system takes: `name` itself if it is short and plain, else its hash."""
+    return F.when(name.rlike(r"\A[a-z][a-z0-9_-]{0,60}\z"), name).otherwise(F.sha2(name, 256))
+
+
 def token(*parts: Column | str, separator: str = " ") -> Column:
     """Join constants and columns into one categorical level; null if any part is."""
     pieces = [piece for part in parts for piece in (F.lit(separator), F.lit(part).cast("string"))]

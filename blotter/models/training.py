@@ -37,9 +37,11 @@ from blotter.models.resampling import Resamples, whole
 from blotter.operators.counts import count_by
 
 _ENTRIES_PER_BLOCK = 30_000
-_LEAST_ENTRIES_PER_TASK = 2_500
 _MOST_ENTRIES_PER_TASK = 500_000
 
+# Sending and adding one more task's sums costs about as much as working through this many entries.
+_ENTRIES_PER_SUM = 300
+
 # Partial sums that one task, or the application itself, adds up.
 _FAN_IN = 32
 
@@ -213,10 +215,8 @@ def _cached_blocks(cells: DataFrame, design: Design, n_classes: int, n_entries:
     passes, and planning a query for each would take longer than the pass.
     """
     ship_library(cells.sparkSession)
-    tasks = max(
-        min(cores(cells), math.ceil(n_entries / _LEAST_ENTRIES_PER_TASK)),
-        math.ceil(n_entries / _MOST_ENTRIES_PER_TASK),
-    )
+    fastest = min(cores(cells), math.ceil(math.sqrt(n_entries / _ENTRIES_PER_SUM)))
+    tasks = max(fastest, math.ceil(n_entries / _MOST_ENTRIES_PER_TASK))
     packed = (
         cells.drop("category", "rows")
         .repartition(tasks, *design.spread_by)
