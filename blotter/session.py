@@ -13,16 +13,22 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Over TCP, every short Python task ends with a wait for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, every short Python task ends with a wait for a delayed acknowledgement. A cluster can
+# use these sockets too, once `spark.python.unix.domain.socket.dir` names a short enough path.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("blotter").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("blotter").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.arrays import as_array
@@ -44,7 +44,7 @@ def k_medoids(
     medoids = _sample_medoids(points, by, k, samples, sample_size, seed)
     candidates = materialize(medoids.groupBy(*by, "sample").agg(centres))
 
-    def distance_to(index: int):
+    def distance_to(index: int) -> Column:
         centre = F.get("centres", index)
         return F.hypot(F.col("x") - centre["x"], F.col("y") - centre["y"])
 

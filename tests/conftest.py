@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)

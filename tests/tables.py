@@ -31,6 +31,10 @@ def frame(df: DataFrame, *order: str) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(order or ["id"]), ignore_index=True)
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
