@@ -4,24 +4,36 @@ from __future__ import annotations
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame
 
 from blotter import plans, streaming
-from blotter.plans import steps
+
+JOB_MODULES = (
+    "plans.ingestion",
+    "plans.preparation",
+    "plans.exploration",
+    "plans.maps",
+    "plans.subsets",
+    "plans.linear",
+    "plans.neighbours",
+    "plans.bayes",
+    "plans.support_vectors",
+    "plans.networks",
+    "plans.boosting",
+    "plans.grading",
+    "plans.studies",
+    "streaming.ingest",
+    "streaming.counts",
+    "streaming.scoring",
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `spark` and `inputs` in the job packages, by name."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-        if module.name != steps.__name__
-    ]
+    """Every public function of `spark` and `inputs` in the job modules, by name."""
+    modules = [importlib.import_module(f"{__package__}.{name}") for name in JOB_MODULES]
     return {
         name: function
         for module in modules

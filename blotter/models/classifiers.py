@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -82,24 +84,30 @@ def predict(model: Classifier, df: DataFrame, probabilities: bool = False) -> Da
     Adds `predicted` and the model's outputs for it and for the row's own category, `p_predicted`
     and `p_observed`. With `probabilities`, all outputs are added as an array in class order.
     """
-    return _score_encoded(model, model.design.encode(df), probabilities).drop(*model.design.encoded)
+    encoded = model.design.encode(df)
+    return predict_encoded(model, encoded, probabilities).drop(*model.design.encoded)
 
 
-def predict_by_cell(model: Classifier, df: DataFrame) -> DataFrame:
-    """Like `predict` with probabilities, but each distinct feature row is scored only once.
+def per_cell(design: Design, df: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that `score` adds to encoded rows, giving it each distinct row only once.
 
     It pays for a model that is slow to evaluate on a design that has few distinct rows.
     """
-    encoded, rows = model.design.encoded, model.design.encode(df)
-    cells = rows.select(*encoded).distinct().repartition(cores(df))
-    scored = _score_encoded(model, cells, probabilities=True).drop("p_observed")
+    rows = design.encode(df)
+    cells = rows.select(*design.encoded).distinct().repartition(cores(df))
+    return look_up(rows, score(cells), design.encoded, "inner").drop(*design.encoded)
+
+
+def predict_by_cell(model: Classifier, df: DataFrame) -> DataFrame:
+    """The same as `predict` with probabilities, by way of `per_cell`."""
+    scored = per_cell(model.design, df, partial(predict_encoded, model, probabilities=True))
     category = _category(df)
     own = F.coalesce(F.get("probabilities", level_number(category, model.classes) - 1), F.lit(0.0))
-    joined = look_up(rows, scored, encoded, "inner").drop(*encoded)
-    return joined.withColumn("p_observed", F.when(category.isNotNull(), own))
+    return scored.withColumn("p_observed", F.when(category.isNotNull(), own))
 
 
-def _score_encoded(model: Classifier, df: DataFrame, probabilities: bool) -> DataFrame:
+def predict_encoded(model: Classifier, df: DataFrame, probabilities: bool = False) -> DataFrame:
+    """The same as `predict`, for rows that the model's design has already encoded."""
     ship_library(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
     fields = {"number": "int", "p_predicted": "double", "p_observed": "double"}

@@ -17,7 +17,7 @@ from blotter.cluster import materialize, ship_library, small_table
 from blotter.functions.levels import level_at
 from blotter.models.classifiers import Classifier
 from blotter.models.fitting import Learner, Setting, fit_grid
-from blotter.models.training import Block, TrainingSet
+from blotter.models.training import Block, Sample, TrainingSet
 from blotter.operators.metrics import accuracy_kappa, over_resamples, with_best
 
 GRADE_KEY = ["setting_no", "resample_no"]
@@ -44,21 +44,18 @@ class Tuned(Comparison):
 
 def held_out_confusion(training: TrainingSet, models: Sequence[Sequence[Classifier]]) -> DataFrame:
     """Confusion counts per setting and resample, both from 1. Cells are scored, not rows."""
-    counts = np.array(
-        training.total(
-            lambda block: [[_confusion(m, r, block) for r, m in enumerate(own)] for own in models]
-        )
-    )
-    setting, resample, predicted, observed = found = np.nonzero(counts)
-    classes = pa.array(training.classes)
-    table = {
-        "setting_no": pa.array(setting + 1, pa.int32()),
-        "resample_no": pa.array(resample + 1, pa.int32()),
-        "predicted": classes.take(predicted),
-        "observed": classes.take(observed),
-        "n": counts[found].astype(np.int64),
-    }
-    return training.spark.createDataFrame(pa.table(table))
+
+    def count(block: Block) -> list:
+        return [[_confusion(*own, block) for own in zip(row, block.held_out)] for row in models]
+
+    return _confusion_table(training, np.array(training.total(count)))
+
+
+def training_confusion(sample: Sample, model: Classifier) -> DataFrame:
+    """Confusion counts of a model on the rows that it was trained on."""
+    resample = sample.index
+    counts = sample.training.total(lambda block: _confusion(model, block.drawn[resample], block))
+    return _confusion_table(sample.training, counts[None, None]).drop(*GRADE_KEY)
 
 
 def compare_settings(confusion: DataFrame, settings: int, resamples: int) -> Comparison:
@@ -107,14 +104,28 @@ def held_out_predictions(training: TrainingSet, models: Sequence[Classifier]) ->
     )
 
 
-def _confusion(model: Classifier, resample: int, block: Block) -> np.ndarray:
+def _confusion_table(training: TrainingSet, counts: np.ndarray) -> DataFrame:
+    setting, resample, predicted, observed = found = np.nonzero(counts)
+    classes = pa.array(training.classes)
+    table = {
+        "setting_no": pa.array(setting + 1, pa.int32()),
+        "resample_no": pa.array(resample + 1, pa.int32()),
+        "predicted": classes.take(predicted),
+        "observed": classes.take(observed),
+        "n": counts[found].astype(np.int64),
+    }
+    return training.spark.createDataFrame(pa.table(table))
+
+
+def _confusion(model: Classifier, rows: np.ndarray, block: Block) -> np.ndarray:
+    """Predicted by observed classes, given how many rows of each entry are to be graded."""
     size = block.n_classes
-    entries = np.flatnonzero(block.held_out[resample])
+    entries = np.flatnonzero(rows)
     if not len(entries):
         return np.zeros((size, size))
     cells, cell = np.unique(block.cell[entries], return_inverse=True)
     pairs = model.winners(model.scores(block.codes[cells]))[cell] * size + block.label[entries]
-    return np.bincount(pairs, block.held_out[resample, entries], size**2).reshape(size, size)
+    return np.bincount(pairs, rows[entries], size**2).reshape(size, size)
 
 
 def _score_held_out(

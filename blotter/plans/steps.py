@@ -85,8 +85,8 @@ def write_confusion(out: OutputFolder, confusion: DataFrame) -> None:
     out.write_csv("confusion_matrix", metrics.confusion_sheet(matrix))
 
 
-def report_right_and_wrong(out: OutputFolder, name: str, predictions: DataFrame) -> None:
-    outcomes = metrics.right_and_wrong(metrics.confusion_counts(predictions)).collect()
+def report_right_and_wrong(out: OutputFolder, name: str, confusion: DataFrame) -> None:
+    outcomes = metrics.right_and_wrong(confusion).collect()
     figures = {is_right: {"n": n, "share": share} for is_right, n, share in outcomes}
     out.report(name, right=figures[True], wrong=figures[False])
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import small_table, spread
-from blotter.models.classifiers import predict
+from blotter.cluster import small_table
+from blotter.models.classifiers import per_cell, predict_encoded
 from blotter.models.fitting import fit_grid, settings_grid
 from blotter.models.kernel_svm import kernel_width, rbf_svm, squared_distance_quantiles
 from blotter.models.linear import linear_svm
@@ -55,8 +55,11 @@ def rbf_svm_holdout(spark: SparkSession, inputs: Inputs, output: Output = None)
     out.report("held_out_grades", width=width, accuracy=accuracies, best_cost=best_cost)
     save_model(out, models[comparison.best][0])
 
-    rows = spread(split.rows).withColumnRenamed("category", "observed")
-    for name, (model,) in zip(COSTS, models):
-        guess = F.col("predicted").alias(f"predicted_{name}")
-        rows = predict(model, rows).select(*rows.columns, guess)
+    def guesses(cells: DataFrame) -> DataFrame:
+        for name, (model,) in zip(COSTS, models):
+            guess = F.col("predicted").alias(f"predicted_{name}")
+            cells = predict_encoded(model, cells).select(*cells.columns, guess)
+        return cells
+
+    rows = per_cell(training.design, split.rows, guesses).withColumnRenamed("category", "observed")
     return rows.select("id", "held_out", "observed", *[f"predicted_{name}" for name in COSTS])

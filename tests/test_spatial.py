@@ -34,6 +34,18 @@ def test_the_quick_surface_is_within_a_hundredth_of_the_exact_peak(spark, town_d
     assert found.min() >= 0 and np.abs(found - exact).max() < 0.004 * exact.max()
 
 
+def test_quick_quartiles_are_coordinates_at_nearly_the_right_rank(spark, town_dir):
+    rows = town.labelled()
+    groups = dict(list(rows[np.isfinite(rows.x) & np.isfinite(rows.y)].groupby("category")))
+    found = maps.approx_coordinate_quartiles(spark, town_dir).collect()
+    assert len(found) == 2 * len(groups)
+    for category, axis, n, minimum, *quartiles, maximum in found:
+        values = np.sort(groups[category][axis])
+        assert (n, minimum, maximum) == (len(values), values[0], values[-1])
+        for share, value in zip((0.25, 0.5, 0.75), quartiles):
+            assert np.abs(np.flatnonzero(values == value) + 1 - share * n).min() <= 1
+
+
 def test_a_map_without_spread_is_listed_but_has_no_surface(spark):
     rows = [{"category": "ROBBERY", "x": -122.4, "y": 37.7 + step / 100} for step in range(4)]
     inputs = {"incidents": table(spark, "incidents", rows)}
