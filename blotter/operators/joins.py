@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,26 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 1000
 
 
+class LookupTable:
+    """A table with one or a few rows per key, computed once and measured.
+
+    If it is small it is broadcast, and the rows that are joined with it don't move. Otherwise
+    both sides are shuffled, with the most frequent keys of those rows salted.
+    """
+
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
+        self.table, self.keys = materialize(table), list(keys)
+        self.size = size_in_bytes(self.table)
+        self._is_small = self.size <= broadcast_bytes
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -24,15 +45,8 @@ def look_up(
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join `rows` with `table`, which has one or a few rows per key.
-
-    The table is computed once and measured. If it is small it is broadcast and `rows` doesn't
-    move. Otherwise both sides are shuffled, with the most frequent keys of `rows` salted.
-    """
-    table = materialize(table)
-    if size_in_bytes(table) <= broadcast_bytes:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    """Join `rows` with `table` as a `LookupTable` that is needed only once."""
+    return LookupTable(table, keys, broadcast_bytes).join(rows, how)
 
 
 def salted_join(
@@ -46,8 +60,9 @@ def salted_join(
     frequent = rows.groupBy(*keys).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot"))
     hot = F.broadcast(materialize(frequent.limit(HOT_KEYS)))
     last_salt = F.when(F.col("_hot").isNotNull(), salts - 1).otherwise(0)
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     # The input partition joins the hash so that even identical rows are dealt apart.
-    row_hash = F.hash(*rows.columns, F.spark_partition_id())
+    row_hash = F.hash(*hashable, F.spark_partition_id())
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(row_hash, last_salt + 1))
     copied = table.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), last_salt))

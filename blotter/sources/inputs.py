@@ -32,11 +32,13 @@ _CATALOG_PREFIX = "table:"
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
 
-def load(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """One input table, checked to have its expected columns."""
+def load(
+    spark: SparkSession, inputs: Inputs, name: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One input table, checked to have `columns`, by default those listed for its name."""
     source = _source(inputs, name)
     table = source if isinstance(source, DataFrame) else _read(spark, source, name)
-    return conform(table, TABLES[name], name)
+    return conform(table, columns or TABLES[name], name)
 
 
 def is_given(spark: SparkSession, inputs: Inputs, name: str) -> bool:
@@ -100,7 +102,7 @@ def _from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "unlabelled_incidents":
         parsed = parse_unlabelled(read_lines(spark, path)).drop("line_text", "file_name")
         return _usable(with_id_status(materialize(parsed), ["position"]))
-    if "line_text" in TABLES[name]:
+    if "line_text" in TABLES.get(name, ()):
         return read_lines(spark, path)
     return read_csv(spark, path, infer_types=False)
 
