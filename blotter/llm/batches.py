@@ -1,7 +1,7 @@
 """Applying Python code to a text column in batches of bounded size."""
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,12 @@ def small_batches(texts: pa.Array) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*starts, len(texts)]))
 
 
+def record_batch(rows: Iterable[Sequence], layout: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(layout)
+    arrays = [pa.array(column, field.type) for column, field in zip(columns, layout)]
+    return pa.record_batch(arrays, schema=layout)
+
+
 def decoded(text: bytes) -> str:
     """Spark doesn't check that strings are UTF-8, so broken sequences are replaced here."""
     return text.decode("utf-8", "replace")

@@ -6,11 +6,21 @@ as `NAME.parquet`, or a mapping from table names to sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact_dedup, line_templates, simhash, url_filter
-from blotter.llm.corpus import load_table
+from blotter.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    line_templates,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    url_filter,
+)
+from blotter.llm.corpus import fold, load_table
 from blotter.llm.url_filter import ALLOW, BLOCK
 from blotter.sources.inputs import Inputs
 
@@ -46,3 +56,67 @@ def simhash_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group at two differing bits."""
     found = simhash.near_duplicates(load_table(spark, inputs, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def packed_pieces(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    pieces = packing.pack_documents(load_table(spark, inputs, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def secret_spans(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Per document, each fixed pattern's count, a digest of their spans, and all spans found."""
+    docs = load_table(spark, inputs, "documents")
+    model = secret_scan.RandomnessModel.fit(secret_scan.labelled_samples(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(*kinds: str) -> Column:
+        spans = F.transform(of_kinds(*kinds), lambda f: F.concat_ws(":", f.kind, f.start, f.end))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *map(count, secret_scan.BASE_KINDS),
+        F.sha2(listed(*secret_scan.BASE_KINDS), 256).alias("base_sha256"),
+        listed(*secret_scan.KINDS).alias("spans"),
+        count(secret_scan.RANDOM),
+    )
+
+
+def quality_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Score every document, trusting those labelled good outside a held-out fifth."""
+    held_out = fold(5) == 0
+    trusted = load_table(spark, inputs, "labels").where(~held_out & (F.col("quality") == 1))
+    scored = quality.score_quality(load_table(spark, inputs, "documents"), trusted)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "class_prior")
+
+
+def benchmark_overlap(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Per document, how many words and benchmark items it shares in runs of ten words."""
+    found = decontamination.find_contamination(
+        load_table(spark, inputs, "documents").select("doc_id", "text"),
+        load_table(spark, inputs, "benchmark"),
+    )
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def language_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every document's language, learned from the documents outside a held-out quarter."""
+    docs, held_out = load_table(spark, inputs, "documents"), fold(4) == 2
+    model = language.fit_language_model(docs.where(~held_out))
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "language.*")
