@@ -6,6 +6,8 @@ as `NAME.parquet`, or a mapping from table names to sources.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,3 +122,8 @@ def language_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     identified = language.identify_language(docs, model)
     return identified.select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def defining_sql(query: str) -> str:
+    """A query's result as a plain statement in DuckDB's SQL, to which the tests hold it."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
