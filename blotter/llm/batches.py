@@ -40,9 +40,9 @@ def of_texts(
     return analyse_texts(utf8_text())
 
 
-def small_batches(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with at most `BATCH_BYTES` of text besides their first; no text is cut."""
-    batch_of_row = np.cumsum(pc.binary_length(texts), dtype=np.int64) // BATCH_BYTES
+def small_batches(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Runs of rows with at most `size` bytes of text besides their first; no text is cut."""
+    batch_of_row = np.cumsum(pc.binary_length(texts), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(batch_of_row, prepend=-1)).tolist()
     return itertools.starmap(slice, itertools.pairwise([*starts, len(texts)]))
 

@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.cluster import ship_library
-from blotter.llm.batches import decoded, record_batch, small_batches, utf8_text
-from blotter.llm.tokens import ID_TYPE, TextEncoder, read_tokenizer
+from blotter.llm.batches import record_batch, small_batches
+from blotter.llm.corpus import text_or_empty
+from blotter.llm.tokens import BATCH_BYTES, ID_TYPE, TextEncoder, read_tokenizer
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -37,6 +38,8 @@ PIECES = (
 _DOCUMENTS_PER_TASK = 2000
 _SEQUENCES_PER_TASK = 2**32
 
+_PIECES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -86,7 +89,8 @@ def pack_documents(
     spark = docs.sparkSession
     ship_library(spark)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    texts = docs.select(F.col("doc_id").cast("long"), utf8_text().alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     tasks = max(1, texts.count() // _DOCUMENTS_PER_TASK)
     ordered = texts.coalesce(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text")
     layout = to_arrow_schema(StructType.fromDDL(PIECES))
@@ -197,20 +201,20 @@ def _pack_partition(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, packer = TextEncoder(definition.value), SumOfSquaresPacker(settings)
     end = np.array(settings.end_id, ID_TYPE).tobytes()
-    sequence_ids = itertools.count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
 
-    def as_rows(windows: Iterator[Window]) -> Iterator[tuple]:
-        for window, sequence_id in zip(windows, sequence_ids):
+    def windows() -> Iterator[Window]:
+        for batch in batches:
+            for part in small_batches(batch["text"], BATCH_BYTES):
+                doc_ids, texts = batch[part].to_pydict().values()
+                for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
+                    length = len(ids) // ID_TYPE.itemsize + 1
+                    yield from packer.add(Piece(doc_id, 0, length, ids + end, length))
+        yield from packer.close()
+
+    def rows() -> Iterator[tuple]:
+        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
+        for sequence_id, window in enumerate(windows(), first_id):
             offsets = itertools.accumulate((piece.length for piece in window), initial=0)
             yield from ((*piece, sequence_id, offset) for piece, offset in zip(window, offsets))
 
-    def packed(batch: pa.RecordBatch) -> Iterator[Window]:
-        encoded = encoder.encode([decoded(text) for text in batch["text"].to_pylist()])
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-            length = len(ids) // ID_TYPE.itemsize + 1
-            yield from packer.add(Piece(doc_id, 0, length, ids + end, length))
-
-    for batch in batches:
-        for rows in small_batches(batch["text"]):
-            yield record_batch(as_rows(packed(batch[rows])), layout)
-    yield record_batch(as_rows(packer.close()), layout)
+    return (record_batch(some, layout) for some in itertools.batched(rows(), _PIECES_PER_BATCH))

@@ -5,22 +5,22 @@ from __future__ import annotations
 import itertools
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Unicode's White_Space characters. A byte-level tokenizer starts afresh wherever they follow
-# other text, so a word with the white space before it always has the same ids.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+# The more text is encoded together, the more of its words repeat.
+BATCH_BYTES = 16 * 2**20
 
-_CACHE_BYTES = 96 * 2**20
-_ENTRY_BYTES = 160
+_WORDS_AT_ONCE = 512
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> str:
@@ -29,41 +29,62 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens, remembering words where that can't change the ids."""
+    """Encodes texts without special tokens; each distinct word once, if that gives the same ids."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _splits_at_words(tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text, its ids as the bytes of an `ID_TYPE` array."""
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Per text of valid UTF-8, its ids as the bytes of an `ID_TYPE` array."""
         if not self._by_word:
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [_WORD.findall(text) for text in texts]
-        self._learn(list(set().union(*split).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in bulk; their lengths in bytes tell where the ids of each one end."""
-        groups = [list(group) for group in itertools.batched(words, 256)]
-        encoded = self._tokenizer.encode_batch_fast(groups, True, add_special_tokens=False)
-        ids = np.fromiter(itertools.chain.from_iterable(part.ids for part in encoded), ID_TYPE)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        ends = (np.searchsorted(self._token_bytes[ids].cumsum(), word_ends) + 1) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        bounds = itertools.pairwise([0, *ends.tolist()])
-        self._known.update(zip(words, [packed[start:end] for start, end in bounds]))
-        self._known_bytes += _ENTRY_BYTES * len(words) + 2 * len(packed)
+            yield from (self._ids([text.decode()]).tobytes() for text in texts)
+            return
+        joined, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        word_bounds = _word_bounds(np.frombuffer(joined, np.uint8), text_bounds)
+        words = _slices(joined, word_bounds, pa.large_string()).dictionary_encode()
+        ids_of_word = self._ids_per_word(words.dictionary)
+        for first, last in itertools.pairwise(np.searchsorted(word_bounds, text_bounds).tolist()):
+            ids = ids_of_word.take(words.indices[first:last])
+            yield ids.buffers()[2][: ids.total_values_length].to_pybytes()
+
+    def _ids_per_word(self, words: pa.Array) -> pa.Array:
+        """Encode words in bulk; their lengths in bytes tell where the ids of each one end."""
+        starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+        ids = np.concatenate([self._ids(words.slice(at, _WORDS_AT_ONCE).tolist()) for at in starts])
+        word_ends = np.cumsum(pc.binary_length(words))
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends) + 1
+        return _slices(ids, np.append(0, ends) * ID_TYPE.itemsize, pa.large_binary())
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([parts], True, add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
+
+
+def _word_bounds(text: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer is sure to start afresh.
+
+    They lie before a space or line feed that follows a visible character of one or two bytes,
+    and before a full stop or comma that follows a letter from a to z.
+    """
+    is_bound = np.zeros(len(text) + 1, bool)
+    lead, last, first = text[:-2], text[1:-1], text[2:]
+    is_bound[2:-1] = (last > ord(" ")) & (last <= ord("~")) | (lead > 0xC2)
+    is_bound[2:-1] &= (first == ord(" ")) | (first == ord("\n"))
+    is_mark = (first == ord(".")) | (first == ord(","))
+    is_bound[2:-1] |= is_mark & (last >= ord("a")) & (last <= ord("z"))
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
+def _slices(content: bytes | np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -74,6 +95,6 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(re.fullmatch("[!-~]+", token.content) for token in added)
+        and all(re.fullmatch("(?:(?![.,])[!-~])+", token.content) for token in added)
         and not any(token.lstrip or token.rstrip for token in added)
     )

@@ -24,7 +24,7 @@ from blotter.llm.tokens import ID_TYPE, TextEncoder, read_tokenizer
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.tables import plan_of
 
-FRAGMENTS = [*" \n\t\r\xa0\x85\x1c 　᠎a'é7.𝒳", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85\x1c 　᠎a'é7.,×𝒳", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -63,14 +63,15 @@ def fills(rows):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
-def test_remembering_words_does_not_change_the_ids(encoder, ids_of, texts):
-    assert list(map(unpacked, encoder.encode(texts))) == list(map(ids_of, texts))
+def test_encoding_word_by_word_does_not_change_the_ids(encoder, ids_of, texts):
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert list(map(unpacked, encoded)) == list(map(ids_of, texts))
 
 
 def test_other_tokenizers_get_whole_texts():
     definition = json.dumps({**json.loads(read_tokenizer()), "normalizer": {"type": "NFKD"}})
     expected = Tokenizer.from_str(definition).encode("ﬁne café", add_special_tokens=False).ids
-    assert unpacked(*TextEncoder(definition).encode(["ﬁne café"])) == expected
+    assert unpacked(*TextEncoder(definition).encode(["ﬁne café".encode()])) == expected
 
 
 @given(st.lists(st.integers(0, 3), min_size=9, max_size=9), st.integers(1, 10))
