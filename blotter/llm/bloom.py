@@ -21,6 +21,9 @@ _PAGE_BITS = 2**15  # the size of Spark's bitmap aggregate
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """`stored` is a one-row table of the bit array, and `bits` reads it as a scalar subquery."""
+
+    stored: DataFrame
     bits: Column
     size: int
     probes: int
@@ -40,18 +43,21 @@ class BloomFilter:
     def of_hashes(cls, hashes: DataFrame, size: int, probes: int, seed: int = 0) -> BloomFilter:
         """The filter in which the bits of a one-column table of `probe_hashes` are set."""
         position = F.pmod(hashes[0], F.lit(size))
-        pages = hashes.groupBy(F.floor(position / _PAGE_BITS)).agg(
-            F.bitmap_construct_agg(position % _PAGE_BITS)
+        every_page = hashes.sparkSession.range(0, math.ceil(size / _PAGE_BITS), 1, 1)
+        pages = (
+            hashes.select(F.floor(position / _PAGE_BITS), position % _PAGE_BITS)
+            .union(every_page.select("id", F.lit(None)))
+            .toDF("page", "bit")
+            .groupBy("page")
+            .agg(F.bitmap_construct_agg("bit").alias("bits"))
         )
-        bits = bytearray(math.ceil(size / 8))
-        for page, content in pages.collect():
-            start = page * len(content)
-            bits[start : start + len(content)] = content[: len(bits) - start]
-        return cls(F.lit(bytes(bits)), size, probes, seed)
+        joined = F.expr("listagg(bits) WITHIN GROUP (ORDER BY page)")
+        stored = materialize(pages.agg(F.substring(joined, 1, math.ceil(size / 8)).alias("bits")))
+        return cls(stored, stored.scalar(), size, probes, seed)
 
-    def behind_subquery(self, spark: SparkSession) -> BloomFilter:
-        """Keep the bits out of the text of query plans. Lambda functions can't probe the result."""
-        return replace(self, bits=materialize(spark.range(0, 1, 1, 1).select(self.bits)).scalar())
+    def as_literal(self) -> BloomFilter:
+        """The form that lambda functions can probe. It makes the text of query plans longer."""
+        return replace(self, bits=F.lit(self.stored.first().bits))
 
     def might_contain(self, key: Column) -> Column:
         return reduce(operator.and_, map(self._is_set, probe_hashes(key, self.probes, self.seed)))
@@ -97,7 +103,7 @@ class BloomCascade:
         while n_held:
             rate = min(error_rate, n_held / max(n_others, 1))
             probes = min(math.ceil(-math.log2(rate)), 8)
-            levels.append(BloomFilter.of_keys(held, n_held, rate, probes, seed=len(levels)))
+            levels.append(BloomFilter.of_keys(held, n_held, rate, probes, len(levels)).as_literal())
             if sum(level.size for level in levels) > max_bits:
                 raise TooLargeError(f"the list needs a cascade of more than {max_bits:,} bits")
             mistaken = others.where(levels[-1].might_contain(F.col("key")))

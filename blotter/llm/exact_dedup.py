@@ -58,4 +58,4 @@ def possibly_repeated(digests: DataFrame, cells_per_row: int, max_bits: int) ->
     twice = counters.where(F.col("count") > 1).select("cell")
     # Both sizes are powers of two, so a cell folds onto the very bit that its hash would probe.
     size = min(cells, 2 ** (max_bits.bit_length() - 1))
-    return BloomFilter.of_hashes(twice, size, _PROBES).behind_subquery(digests.sparkSession)
+    return BloomFilter.of_hashes(twice, size, _PROBES)

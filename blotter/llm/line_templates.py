@@ -116,7 +116,7 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     sizes = lines.groupBy("leaf").count()
     busy = materialize(sizes.where(F.col("count") >= tree.min_documents).select("leaf"))
-    is_busy = BloomFilter.of_keys(busy, busy.count(), 0.002).behind_subquery(docs.sparkSession)
+    is_busy = BloomFilter.of_keys(busy, busy.count(), 0.002)
     return (
         lines.where(is_busy.might_contain(F.col("leaf")))
         .select("key", "line_no", "leaf", _masked(F.array_join("tokens", " ")).alias("form"))
