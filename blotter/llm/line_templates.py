@@ -31,8 +31,9 @@ class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
     Lines share a leaf if their token counts and first `leading_tokens` agree. A token is fixed if
-    `min_documents` lines of the leaf have it in the same place. A line has a template if at least
-    `similarity` of its tokens are fixed, which recurs if `min_documents` documents have it.
+    `min_documents` lines of the leaf have it in the same place. A line of which `similarity` is
+    fixed by a majority of the leaf belongs to the leaf's main template. Any other line that has
+    that share of fixed tokens has them as its template. A template recurs in `min_documents`.
     """
 
     leading_tokens: int = 2
@@ -88,14 +89,15 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     template_of = lookup_table(templates.drop("template"), "leaf", "form_id")
     parsed = template_of.join(lines.drop("form"), "inner")
 
-    identity = ["leaf", "template_id"]
+    identity, wildcards = ["leaf", "template_id"], F.regexp_count("template", F.lit(r"<\*>"))
+    most_general = F.max(F.struct(wildcards, "template"))["template"]
     recurring = (
         parsed.select(*identity, "key")
         .distinct()
         .groupBy(*identity)
         .agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
         .where(F.col("n_documents") >= tree.min_documents)
-        .join(templates.select(*identity, "template").distinct(), identity)
+        .join(templates.groupBy(*identity).agg(most_general.alias("template")), identity)
     )
     found = lookup_table(recurring, *identity).join(parsed, "inner")
     return found.select("key", "line_no", "template", "n_documents", "first_key")
@@ -136,14 +138,21 @@ def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
         "leaf", "form_id", "n_lines", "pos", F.xxhash64("leaf", "pos", "col").alias("field")
     )
     votes = fields.groupBy("field").agg(F.sum("n_lines").alias("votes"))
-    elected = votes.where(F.col("votes") >= tree.min_documents).select("field")
-    fixed = lookup_table(elected, "field").join(fields, "left_semi")
-    places = fixed.groupBy("leaf", "form_id").agg(F.collect_list("pos").alias("fixed"))
+    elected = lookup_table(votes.where(F.col("votes") >= tree.min_documents), "field")
+    # Every line of a leaf votes for its first token, so the most votes are the leaf's size.
+    common = F.collect_list(F.struct("pos", "votes")).alias("common"), F.max("votes").alias("most")
+    tallies = elected.join(fields, "inner").groupBy("leaf", "form_id").agg(*common)
 
+    def is_enough(places: Column) -> Column:
+        return F.size(places) / F.size("tokens") >= tree.similarity
+
+    majority = F.filter("common", lambda field: 2 * field["votes"] > F.col("most"))["pos"]
     similar = (
-        forms.join(places, ["leaf", "form_id"])
-        .select("leaf", "form_id", "fixed", tokens.alias("tokens"))
-        .where(F.size("fixed") / F.size("tokens") >= tree.similarity)
+        forms.join(tallies, ["leaf", "form_id"])
+        .withColumn("tokens", tokens)
+        .withColumn("is_main", is_enough(majority))
+        .withColumn("fixed", F.when(F.col("is_main"), majority).otherwise(F.col("common.pos")))
+        .where(is_enough(F.col("common")))
     )
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "fixed")
     parts = F.concat(
@@ -151,9 +160,9 @@ def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
         F.transform(variable, lambda pos: _placed(pos, F.lit(WILDCARD))),
     )
     template = F.array_join(F.sort_array(parts)["token"], " ")
-    return similar.select("leaf", "form_id", template.alias("template")).withColumn(
-        "template_id", F.xxhash64("template")
-    )
+    generalised = similar.select("leaf", "form_id", "is_main", template.alias("template"))
+    template_id = F.when(F.col("is_main"), 0).otherwise(F.xxhash64("template"))
+    return generalised.select("leaf", "form_id", "template", template_id.alias("template_id"))
 
 
 def _placed(pos: Column, token: Column) -> Column:

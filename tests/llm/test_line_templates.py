@@ -33,12 +33,14 @@ def by_hand(rows, keep_first):
         tokens = tokens_of(line)
         return [(len(tokens), *tokens[:2], place, token) for place, token in enumerate(tokens)]
 
-    def template(line):
-        fixed = [field for field in fields(line) if votes[field] >= 3]
-        return tuple(fixed) if fixed and len(fixed) / len(tokens_of(line)) >= 0.6 else None
-
     def shape(line):
-        return template(line) and tuple(f for f in template(line) if f[-1] != "<*>" or f[-2] < 2)
+        own = fields(line)
+        fixed = [field for field in own if votes[field] >= 3]
+        if not fixed or len(fixed) / len(own) < 0.6:
+            return None
+        if sum(2 * votes[field] > votes[own[0]] for field in fixed) / len(own) >= 0.6:
+            return "main", own[0]
+        return tuple(field[-1] if field in fixed else "<*>" for field in own)
 
     lines = [(row, line) for row in set(rows) for line in (row[1] or "").split("\n")]
     votes, owners = Counter(field for _, line in lines for field in fields(line)), defaultdict(set)
@@ -65,6 +67,16 @@ def test_variable_fields_are_generalised(spark):
     ]
 
 
+def test_fields_with_few_or_lopsided_values_are_generalised_too(spark):
+    likes = [f"Our reader {a} likes this and so does {b}" for a in NAMES[:3] for b in NAMES[3:]]
+    edits = [f"Last edit by {name} today" for name in ["Ann"] * 9 + ["Zed"]]
+    found = recurring_lines(documents(spark, enumerate(likes + edits)), TREE)
+    assert tuples(found.groupBy("template").count()) == [
+        ("Last edit by <*> today", 10),
+        ("Our reader <*> likes this and so does <*>", 9),
+    ]
+
+
 def test_texts_match_a_plain_version_and_need_no_python(spark):
     docs = documents(spark, ROWS)
     found = drop_recurring_lines(docs, TREE)
