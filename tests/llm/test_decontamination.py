@@ -66,9 +66,8 @@ def test_the_search_finds_every_occurrence(unit, data):
     starts, lengths = np.array(data.draw(st.lists(span, min_size=1, max_size=8))).T
     source = text + b"a" * 50
     patterns = [source[start : start + length] for start, length in zip(starts, lengths)]
-    expected = [
-        (at, no) for at in range(len(text)) for no, p in enumerate(patterns) if text.startswith(p, at)
-    ]
+    places = range(len(text))
+    expected = [(i, no) for i in places for no, p in enumerate(patterns) if text.startswith(p, i)]
     assert sorted(PatternSet(source, starts, lengths).occurrences(text)) == expected
 
 

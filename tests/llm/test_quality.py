@@ -37,7 +37,7 @@ def test_prior_and_classes_are_recovered_without_negatives(prior):
 def test_the_risk_is_unbiased_and_its_gradient_right():
     positive, mixed, labels = clouds(0.6, 100_000)
     weights, nudge = np.array([-1.0, 0.5, 0.2]), np.array([0, 1e-6, 0])
-    here, there = (pu.risks(at, positive, mixed, labels.mean()) for at in (weights, weights + nudge))
+    here, there = (pu.risks(weights + by, positive, mixed, labels.mean()) for by in (0, nudge))
     assert here[1][0] == pytest.approx((pu.sigmoid(mixed @ weights) * ~labels).mean(), abs=0.002)
     for (risk, slope), (moved, _) in zip(here, there):
         assert moved - risk == pytest.approx(slope @ nudge, rel=1e-4)

@@ -40,7 +40,7 @@ def close_pairs(values, distance):
 @pytest.fixture(scope="module")
 def corpus():
     """Rows with their fingerprints and component ids, by comparing all pairs."""
-    edited = [(100 * seed + no, f"{prose(seed, 400)} {no}") for seed in range(5) for no in range(12)]
+    edited = [(100 * seed + n, f"{prose(seed, 400)} {n}") for seed in range(5) for n in range(12)]
     rows = [*edited, *[(600 + no, "One  TWO") for no in range(40)], (599, "one two"), *odd_rows()]
     marks = [plain_fingerprint(text) for _, text in rows]
     group = groups_of(marks, close_pairs(set(marks), 2))
