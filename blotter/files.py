@@ -34,18 +34,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The name of some visible file at or below a path or glob."""
-    system, location = _resolve(spark, pattern)
-    for match in system.globStatus(location) or []:
-        found = system.listFiles(match.getPath(), True)
-        while found.hasNext():
-            name = found.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-    return None
-
-
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file; an existing one is never overwritten."""
     system, location = _resolve(spark, path)

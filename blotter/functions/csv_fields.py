@@ -46,6 +46,11 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), undoubled).otherwise(field)
 
 
+def headings(line: Column) -> Column:
+    """The names in a header line; null if its quoting is broken."""
+    return F.transform(raw_fields(without_byte_order_mark(line)), unquoted)
+
+
 def field_text(field: Column) -> Column:
     """A raw field's text, untrimmed; null if it stands for a missing value, quoted or not."""
     is_missing = field.isin(*MISSING, *[f'"{text}"' for text in MISSING])

@@ -90,24 +90,27 @@ def violent_time_counts(
 
 def category_year_crosstab(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Cross-tabulate specific categories by year: written wide, returned long, zeros included."""
-    wide, years = _category_by_year(load(spark, inputs, "incidents"))
-    written = output_folder(spark, output).write("category_by_year", wide)
+    out = output_folder(spark, output)
+    wide, years = _category_by_year(load(spark, inputs, "incidents", rejects=out))
+    written = out.write("category_by_year", wide)
     return melt_crosstab(written, "year", years)
 
 
 def collar_yearly_totals(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Compare white-collar, blue-collar and other offences year by year."""
-    wide, years = _category_by_year(load(spark, inputs, "incidents"))
+    out = output_folder(spark, output)
+    wide, years = _category_by_year(load(spark, inputs, "incidents", rejects=out))
     taxonomy = collar_table(spark, inputs)
     counts = with_taxonomy(melt_crosstab(wide, "year", years), taxonomy, "collar", NO_COLLAR)
-    return total_by(output_folder(spark, output).write("collar_counts", counts), "collar", "year")
+    return total_by(out.write("collar_counts", counts), "collar", "year")
 
 
 def calendar_box_stats(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Show how monthly counts spread for each weekday, month of the year and hour of the day."""
-    incidents = load(spark, inputs, "incidents")
+    out = output_folder(spark, output)
+    incidents = load(spark, inputs, "incidents", rejects=out)
     counts = _calendar_counts(incidents, "year", "month", "weekday_no", "hour")
-    marked = output_folder(spark, output).write("monthly_counts", _monthly_by_period(counts))
+    marked = out.write("monthly_counts", _monthly_by_period(counts))
     return box_stats(marked, ["facet", "period"])
 
 
@@ -152,7 +155,7 @@ def yearly_top_counts_export(
     `top` rows per year, so it is numbered and written in one piece.
     """
     out = output_folder(spark, output)
-    incidents = labelled(load(spark, inputs, "incidents"))
+    incidents = labelled(load(spark, inputs, "incidents", rejects=out))
     counts = _calendar_counts(incidents, "category", "year")
     leading = having(in_top_categories(materialize(counts), top), "year")
     row_no = F.row_number().over(Window.orderBy("year", "category"))
@@ -168,7 +171,8 @@ def exploration_report(
 
     All the summaries are rolled up from one aggregate of the incidents.
     """
-    out, incidents = output_folder(spark, output), load(spark, inputs, "incidents")
+    out = output_folder(spark, output)
+    incidents = load(spark, inputs, "incidents", rejects=out)
     parts = "category", "year", "month", "weekday_no", "hour"
     counts = materialize(_calendar_counts(incidents, *parts))
     leading = in_top_categories(counts, top)

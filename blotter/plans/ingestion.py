@@ -19,7 +19,7 @@ def ingest_labelled_csv(spark: SparkSession, inputs: Inputs, output: Output = No
 
     Returns every data line with its status. A rerun adds no rows and keeps all ids.
     """
-    parsed = load_labelled(load(spark, inputs, "incident_lines"), output_folder(spark, output))
+    parsed, _ = load_labelled(load(spark, inputs, "incident_lines"), output_folder(spark, output))
     return parsed.where(F.col("status") != "skipped").select(*LINE_KEY, "status", *LABELLED_FIELDS)
 
 

@@ -18,14 +18,14 @@ from blotter.models.validation import Comparison, Tuned, held_out_confusion, hel
 from blotter.operators import metrics
 from blotter.operators.selection import both_sources, labelled
 from blotter.sources.inputs import Inputs, load
-from blotter.sources.outputs import OutputFolder
+from blotter.sources.outputs import Output, OutputFolder
 from blotter.sources.submissions import write_submission
 
 SCORE_COLUMNS = ["observed", "predicted", "p_observed", "p_predicted"]
 
 
-def labelled_incidents(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return labelled(load(spark, inputs, "incidents"))
+def labelled_incidents(spark: SparkSession, inputs: Inputs, rejects: Output = None) -> DataFrame:
+    return labelled(load(spark, inputs, "incidents", rejects=rejects))
 
 
 def fit_and_keep(
@@ -91,6 +91,19 @@ def report_right_and_wrong(out: OutputFolder, name: str, confusion: DataFrame) -
     out.report(name, right=figures[True], wrong=figures[False])
 
 
+def report_settings(
+    out: OutputFolder, comparison: Comparison, grid: Sequence[Setting]
+) -> list[dict[str, Any]]:
+    """Report and return every setting with its mean `accuracy` and `kappa` over the resamples."""
+    means = comparison.grades.groupBy("setting_no").agg(F.avg("accuracy"), F.avg("kappa"))
+    graded = [
+        {**grid[number - 1], "accuracy": accuracy, "kappa": kappa}
+        for number, accuracy, kappa in sorted(means.collect())
+    ]
+    out.report("settings", tried=graded, best=grid[comparison.best])
+    return graded
+
+
 def with_settings(comparison: Comparison, grid: Sequence[Setting], **types: str) -> DataFrame:
     """The comparison's grades, with the named parameters of each row's setting as columns."""
     place = F.col("setting_no") - 1

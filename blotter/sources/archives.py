@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.cluster import ship_library
+from blotter.sources.csv_files import file_identity
 
 ARCHIVE_LINE_KEY = ["archive_id", "member_name", "line_no"]
 
@@ -45,10 +46,10 @@ _DAMAGE = (
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files at or below `path` as an archive table, keyed by a hash of their paths."""
+    """The zip files at or below `path` as an archive table, keyed by their `file_identity`."""
     reader = spark.read.format("binaryFile")
-    return reader.load(path, pathGlobFilter="*.zip", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("archive_id"),
+    return reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True).select(
+        file_identity("path", F.col("content")).alias("archive_id"),
         F.col("path").alias("file_name"),
         F.col("content").alias("zip_bytes"),
     )

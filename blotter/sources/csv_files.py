@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.cluster import materialize
@@ -14,6 +14,8 @@ from blotter.sources.schemas import LABELLED_FIELDS, UNLABELLED_FIELDS
 
 LINE_KEY = ["file_id", "line_no"]
 
+CSV_GLOB = "*.[cC][sS][vV]{,.gz,.bz2,.zst}"
+
 # Statuses of the lines that become incidents.
 LOADED = ("ok", "bad_value")
 
@@ -30,14 +32,13 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files at or below `path`, numbered from 1 within each file.
+    """The lines of all CSV files at or below `path`, numbered from 1 within each `file_name`.
 
     A large file is read in parallel splits. Each split counts its own lines, and the sizes of
-    the file's earlier splits are added on. `file_id` is a hash of `file_name`, the full path, so
-    it doesn't change when more files arrive. `position` numbers the lines through all the files.
+    the file's earlier splits are added on. `position` numbers the lines through all the files.
     """
     raw = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, pathGlobFilter=CSV_GLOB, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
@@ -53,7 +54,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ends = splits.withColumns({"in_file": in_file, "in_all": in_all})
     lines_to_end = F.col("last") - F.col("counter")
     return look_up(raw, ends, ["file_name", "split"], "inner").select(
-        F.xxhash64("file_name").alias("file_id"),
         (F.col("in_file") - lines_to_end).alias("line_no"),
         "exported_at",
         "line_text",
@@ -62,6 +62,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_identity(path: str, content: Column) -> Column:
+    """A hash of a file's own name and its content.
+
+    So a file that has moved is known again, and a new export under an old name is a new file.
+    """
+    return F.xxhash64(F.substring_index(path, "/", -1), content)
+
+
+def with_file_ids(lines: DataFrame) -> DataFrame:
+    """Add the `file_identity` of each line's file as `file_id`."""
+    identity = file_identity("file_name", F.bit_xor(F.xxhash64("line_no", "line_text")))
+    ids = lines.groupBy("file_name").agg(identity.alias("file_id"))
+    return look_up(lines, ids, ["file_name"], "inner")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once, however often it was delivered, and in order. One shuffle does both."""
     in_ranges = lines.select(*LINE_KEY, "line_text").repartitionByRange(*LINE_KEY)
@@ -113,14 +128,10 @@ def infer_schemas(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> D
     key = list(file_key)
     text, is_first = F.col("line_text"), F.col("line_no") == 1
     lines = lines.select(*key, "line_no", "line_text").distinct()
-
-    def as_names(line):
-        fields = csv_fields.raw_fields(csv_fields.without_byte_order_mark(line))
-        return F.transform(fields, csv_fields.unquoted)
-
-    headers = lines.where(is_first).select(*key, as_names(text).alias("names"))
+    as_names = csv_fields.headings(text)
+    headers = lines.where(is_first).select(*key, as_names.alias("names"))
     first_name = F.replace(F.col("names")[0], F.lit('"'), F.lit('""'))
-    repeats_header = text.contains(first_name) & as_names(text).eqNullSafe(F.col("names"))
+    repeats_header = text.contains(first_name) & as_names.eqNullSafe(F.col("names"))
     values = (
         look_up(lines.where(~is_first), headers, key, "inner")
         .where(~repeats_header)

@@ -7,37 +7,38 @@ or a path to Parquet, headed CSV or zipped CSV files.
 
 from __future__ import annotations
 
-import logging
 import os
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import files
-from blotter.cluster import materialize
-from blotter.operators.ranking import with_position
-from blotter.sources.archives import ARCHIVE_LINE_KEY, read_archives
-from blotter.sources.csv_files import LOADED, parse_labelled, parse_unlabelled, read_csv, read_lines
-from blotter.sources.loading import parse_archives, with_id_status
+from blotter.sources.archives import read_archives
+from blotter.sources.csv_files import read_csv, read_lines, with_file_ids
+from blotter.sources.exports import CSV, EXPORTS, ZIP, export_kinds, read_exports
+from blotter.sources.outputs import Output, output_folder
 from blotter.sources.schemas import TABLES, conform
 
-log = logging.getLogger(__name__)
-
 Source = DataFrame | str | os.PathLike
 Inputs = Mapping[str, Source] | str | os.PathLike
 
 _CATALOG_PREFIX = "table:"
-_CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
 
 def load(
-    spark: SparkSession, inputs: Inputs, name: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    name: str,
+    columns: Mapping[str, str] | None = None,
+    rejects: Output = None,
 ) -> DataFrame:
-    """One input table, checked to have `columns`, by default those listed for its name."""
+    """One input table, checked to have `columns`, by default those listed for its name.
+
+    Lines of CSV exports that can't be used are published in the folder `rejects`.
+    """
     source = _source(inputs, name)
-    table = source if isinstance(source, DataFrame) else _read(spark, source, name)
+    table = source if isinstance(source, DataFrame) else _read(spark, source, name, rejects)
     return conform(table, columns or TABLES[name], name)
 
 
@@ -69,10 +70,13 @@ def load_stream(
 
 def fingerprint(*tables: DataFrame) -> str:
     """A digest of the tables' rows, in any order, by which a resumed run knows its input."""
-    digests = (
-        table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first() for table in tables
-    )
-    return " ".join(f"{rows}:{digest}" for rows, digest in digests)
+    digests = []
+    for table in tables:
+        # The hash skips nulls, so which values are null has to be hashed too.
+        nulls = F.array(*[table[name].isNull() for name in table.columns])
+        row_hash = F.xxhash64(nulls, *table.columns).cast("decimal(28)")
+        digests.append("{}:{}".format(*table.agg(F.count("*"), F.sum(row_hash)).first()))
+    return " ".join(digests)
 
 
 def _source(inputs: Inputs, name: str) -> DataFrame | str:
@@ -83,43 +87,17 @@ def _source(inputs: Inputs, name: str) -> DataFrame | str:
     return inputs[name] if isinstance(inputs[name], DataFrame) else os.fspath(inputs[name])
 
 
-def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, name: str, rejects: Output) -> DataFrame:
     if path.startswith(_CATALOG_PREFIX):
         return spark.table(path.removeprefix(_CATALOG_PREFIX))
-    sample = path if path.endswith(".parquet") else files.first_data_file(spark, path) or ""
-    if sample.endswith(".zip"):
-        return _from_archives(read_archives(spark, path), name)
-    if _CSV_NAME.search(sample):
-        return _from_csv(spark, path, name)
-    return spark.read.parquet(path)
-
-
-def _from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A labelled export has no key, so an incident's id is the position of its line."""
-    if name == "incidents":
-        parsed = parse_labelled(read_lines(spark, path)).drop("line_text", "file_name")
-        return _usable(materialize(parsed).withColumnRenamed("position", "id"))
-    if name == "unlabelled_incidents":
-        parsed = parse_unlabelled(read_lines(spark, path)).drop("line_text", "file_name")
-        return _usable(with_id_status(materialize(parsed), ["position"]))
+    if path.endswith(".parquet") or not (kinds := export_kinds(spark, path)):
+        return spark.read.parquet(path)
+    if name in EXPORTS:
+        return read_exports(output_folder(spark, rejects), path, kinds, name)
+    if kinds == {ZIP}:
+        return read_archives(spark, path)
+    if kinds != {CSV}:
+        raise ValueError(f"{name} can't be read from both CSV and zip files, as in {path}")
     if "line_text" in TABLES.get(name, ()):
-        return read_lines(spark, path)
+        return with_file_ids(read_lines(spark, path))
     return read_csv(spark, path, infer_types=False)
-
-
-def _from_archives(archives: DataFrame, name: str) -> DataFrame:
-    if name == "incidents":
-        parsed = parse_archives(archives, parse_labelled).drop("line_text")
-        return _usable(with_position(materialize(parsed), ARCHIVE_LINE_KEY, "id"))
-    if name == "unlabelled_incidents":
-        parsed = parse_archives(archives, parse_unlabelled).drop("line_text")
-        return _usable(with_id_status(materialize(parsed), ARCHIVE_LINE_KEY))
-    return archives
-
-
-def _usable(parsed: DataFrame) -> DataFrame:
-    status = F.col("status")
-    rejected = parsed.where(~status.isin(*LOADED, "skipped"))
-    for reason, n in rejected.groupBy(status).count().collect():
-        log.warning("left out %d rows as %s; the ingest jobs keep them in quarantine", n, reason)
-    return parsed.where(status.isin(*LOADED))

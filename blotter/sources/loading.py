@@ -8,12 +8,14 @@ point, without losing or doubling a row.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.cluster import materialize
+from blotter.cluster import materialize, small_table
 from blotter.operators.joins import look_up
 from blotter.operators.ranking import numbered
 from blotter.sources.archives import ARCHIVE_LINE_KEY, archive_lines
@@ -37,37 +39,61 @@ ARCHIVED = "archived_incidents"
 ARCHIVED_QUARANTINE = "archived_quarantine"
 UNREADABLE_ARCHIVES = "unreadable_archives"
 _ID_COUNTER = "incident_ids"
+_LOADS_BY_FILE = "loads_by_file"
 
-# A delivery of up to this many files is checked against only those files' stored rows.
-_LISTED_FILES = 1000
 
+class Load:
+    """One delivery on its way into the growing tables, each of which gets a subfolder for it.
 
-def in_files_of(rows: DataFrame, file_id: str) -> Column:
-    """A filter that a scan can push down, and that passes all stored rows of the rows' files."""
-    delivered = [file for (file,) in rows.select(file_id).distinct().take(_LISTED_FILES + 1)]
-    return F.col(file_id).isin(delivered) if len(delivered) <= _LISTED_FILES else F.lit(True)
+    A register lists the files of every load, before any of their rows is stored. A delivery is
+    compared only with the loads that had one of its files, so new files cost no reading at all.
+    """
+
+    def __init__(self, out: OutputFolder, file_ids: DataFrame) -> None:
+        self._out, self._name = out, f"load={uuid.uuid4()}"
+        self.files = file_ids.toDF("file_id").distinct()
+        self._related = [self._name]
+        if out.has_appended(_LOADS_BY_FILE):
+            register = out.read_appended(_LOADS_BY_FILE, "file_id long, folder string")
+            self._related += folders_with(register, self.files)
+        out.append(_LOADS_BY_FILE, self.files.withColumn("folder", F.lit(self._name)))
+
+    def stored(self, table: str, schema: str | StructType) -> DataFrame:
+        """A part of the table that holds all the rows that it has of this delivery's files."""
+        if folders := self._folders(table):
+            return self._out.spark.read.schema(schema).parquet(*folders)
+        return small_table(self._out.spark, [], schema)
+
+    def append_new(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
+        """Append the rows whose key, which includes a file's id, the table doesn't hold yet."""
+        if self._folders(table):
+            rows = rows.join(self.stored(table, rows.select(*key).schema), list(key), "left_anti")
+        self._out.append(f"{table}/{self._name}", rows)
+
+    def _folders(self, table: str) -> list[str]:
+        names = (f"{table}/{name}" for name in self._related)
+        return [f"{self._out.path}/{name}" for name in names if self._out.has_appended(name)]
 
 
-def append_new(rows: DataFrame, out: OutputFolder, table: str, key: Sequence[str]) -> None:
-    """Append the rows whose key, which starts with a file's id, the table doesn't hold yet."""
-    if out.has_appended(table):
-        stored = out.read_appended(table, rows.select(*key).schema)
-        rows = rows.join(stored.where(in_files_of(rows, key[0])), list(key), "left_anti")
-    out.append(table, rows)
+def folders_with(register: DataFrame, rows: DataFrame) -> list[str]:
+    """Each `folder` that a register lists for some `file_id` of `rows`; there is one per load."""
+    listed = register.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    return sorted(folder for (folder,) in listed.select("folder").distinct().collect())
 
 
-def load_labelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
+def load_labelled(lines: DataFrame, out: OutputFolder) -> tuple[DataFrame, Load]:
     """Store well-formed lines as incidents, each under an id that it keeps for good.
 
-    Returns every distinct line with its status and fields.
+    Returns every distinct line with its status and fields, and the load that stored them.
     """
     parsed = numbered(parse_labelled(distinct_lines(lines)), "position")
+    load = Load(out, parsed.select("file_id"))
     status, new_id = F.col("status"), F.col("position") + _reserve_ids(out, parsed.count())
     incidents = parsed.where(status.isin(*LOADED)).withColumn("id", new_id)
-    append_new(incidents.select(*LINE_KEY, "id", *LABELLED_FIELDS), out, INCIDENTS, LINE_KEY)
+    load.append_new(incidents.select(*LINE_KEY, "id", *LABELLED_FIELDS), INCIDENTS, LINE_KEY)
     broken = parsed.where(status == "malformed").select(*LINE_KEY, "status", "line_text")
-    append_new(broken, out, QUARANTINE, LINE_KEY)
-    return parsed.drop("position")
+    load.append_new(broken, QUARANTINE, LINE_KEY)
+    return parsed.drop("position"), load
 
 
 def _reserve_ids(out: OutputFolder, count: int) -> int:
@@ -118,11 +144,11 @@ def load_unlabelled(lines: DataFrame, out: OutputFolder) -> DataFrame:
     """Store one incident per id. Returns every distinct line with its status and fields."""
     stored = out.read_appended(UNLABELLED, "id long, file_id long, line_no long")
     parsed = with_id_status(materialize(parse_unlabelled(distinct_lines(lines))), LINE_KEY, stored)
-    status = F.col("status")
+    status, load = F.col("status"), Load(out, parsed.select("file_id"))
     incidents = parsed.where(status.isin(*LOADED)).select(*LINE_KEY, *UNLABELLED_FIELDS)
-    append_new(incidents, out, UNLABELLED, LINE_KEY)
+    load.append_new(incidents, UNLABELLED, LINE_KEY)
     rejected = parsed.select(*LINE_KEY, status, "line_text").where(~status.isin(*LOADED, "skipped"))
-    append_new(rejected, out, UNLABELLED_QUARANTINE, LINE_KEY)
+    load.append_new(rejected, UNLABELLED_QUARANTINE, LINE_KEY)
     return parsed
 
 
@@ -137,11 +163,11 @@ def parse_archives(archives: DataFrame, parse: Callable[[DataFrame], DataFrame])
 def load_archives(archives: DataFrame, out: OutputFolder) -> DataFrame:
     """Store the labelled incidents in zip archives, and return them."""
     parsed = materialize(parse_archives(archives, parse_labelled))
-    status, key = F.col("status"), ARCHIVE_LINE_KEY
+    status, key, load = F.col("status"), ARCHIVE_LINE_KEY, Load(out, parsed.select("archive_id"))
     incidents = parsed.where(status.isin(*LOADED)).select(*key, *LABELLED_FIELDS)
-    append_new(incidents, out, ARCHIVED, key)
+    load.append_new(incidents, ARCHIVED, key)
     broken = parsed.where(status == "malformed").select(*key, "status", "line_text")
-    append_new(broken, out, ARCHIVED_QUARANTINE, key)
+    load.append_new(broken, ARCHIVED_QUARANTINE, key)
     unreadable = parsed.where(status == "unreadable").select("archive_id", "problem")
-    append_new(unreadable, out, UNREADABLE_ARCHIVES, ["archive_id"])
+    load.append_new(unreadable, UNREADABLE_ARCHIVES, ["archive_id"])
     return incidents

@@ -29,6 +29,10 @@ UNLABELLED_FIELDS = {
     "y": "double",
 }
 
+# What line 1 of each kind of export calls those fields.
+LABELLED_HEADER = "Dates,Category,Descript,DayOfWeek,PdDistrict,Resolution,Address,X,Y".split(",")
+UNLABELLED_HEADER = "Id,Dates,DayOfWeek,PdDistrict,Address,X,Y".split(",")
+
 _LINES = {
     "file_id": "bigint",
     "line_no": "bigint",
@@ -56,6 +60,27 @@ TABLES = {
         "observed": "string",
         "predicted": "string",
     },
+    "stored_models": {
+        "model_id": "bigint",
+        "model_name": "string",
+        "kind": "string",
+        "last_round": "int",
+    },
+    "stored_weights": {
+        "model_id": "bigint",
+        "category": "string",
+        "feature": "string",
+        "weight": "double",
+    },
+    "stored_tree_nodes": {
+        "model_id": "bigint",
+        "round_no": "int",
+        "category": "string",
+        "path": "string",
+        "split_feature": "string",
+        "threshold": "double",
+        "leaf_value": "double",
+    },
 }
 
 

@@ -10,6 +10,7 @@ from blotter.operators.counts import count_by, top_categories, total_by
 from blotter.operators.selection import having
 from blotter.sources.csv_files import LINE_KEY, parse_labelled
 from blotter.sources.inputs import Inputs, load, load_stream
+from blotter.sources.loading import folders_with
 from blotter.sources.outputs import Output, OutputFolder, output_folder
 from blotter.streaming.running import run, upsert
 
@@ -82,6 +83,7 @@ def apply_delivery(out: OutputFolder, delivery: DataFrame) -> None:
     with out.publishing(YEARLY_COUNTS) as path:
         fresh.write.parquet(f"{path}/lines")
         added = out.spark.read.schema(_COUNTED_LINES).parquet(f"{path}/lines")
+        added.select("file_id").distinct().write.parquet(f"{path}/files")
         merged = before.unionByName(added.select("year", "category", F.lit(1).alias("n")))
         total_by(merged, "year", "category").write.parquet(f"{path}/counts")
 
@@ -94,7 +96,14 @@ def stored_yearly_counts(out: OutputFolder) -> DataFrame:
 
 
 def _uncounted(out: OutputFolder, lines: DataFrame) -> DataFrame:
-    ledger = [f"{edition.path}/lines" for edition in out.editions(YEARLY_COUNTS)]
-    if not ledger:
+    """Only the editions that counted some of the lines' own files are read."""
+    registers = [f"{edition.path}/files" for edition in out.editions(YEARLY_COUNTS)]
+    if not registers:
         return lines
+    edition = F.regexp_extract("_metadata.file_path", r"(\d+)/files/[^/]*$", 1)
+    register = out.spark.read.schema("file_id long").parquet(*registers)
+    numbers = folders_with(register.withColumn("folder", edition), lines)
+    if not numbers:
+        return lines
+    ledger = [f"{out.path}/{YEARLY_COUNTS}/{number}/lines" for number in numbers]
     return lines.join(out.spark.read.schema(_COUNTED_LINES).parquet(*ledger), LINE_KEY, "left_anti")

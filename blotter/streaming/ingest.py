@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from blotter.sources.csv_files import LINE_KEY
 from blotter.sources.inputs import Inputs, load_stream
-from blotter.sources.loading import INCIDENTS, QUARANTINE, append_new, in_files_of, load_labelled
+from blotter.sources.loading import INCIDENTS, QUARANTINE, Load, load_labelled
 from blotter.sources.outputs import Output, OutputFolder, output_folder
-from blotter.streaming.running import run, upsert
+from blotter.streaming.running import run
 
 SKIPPED = "skipped_lines"
-LOAD_REPORT = "load_report"
+FILE_REPORTS = "load_report"
+
+_FIGURES = (
+    "n_loaded long, n_malformed long, n_skipped long, n_undated long, "
+    "first_ts timestamp_ntz, last_ts timestamp_ntz"
+)
 
 
 def stream_csv_ingest(
@@ -30,25 +35,32 @@ def stream_csv_ingest(
     """
     out = output_folder(spark, output)
 
-    def load_batch(lines: DataFrame, _: int) -> None:
+    def load_batch(lines: DataFrame, batch_no: int) -> None:
         folder = OutputFolder(lines.sparkSession, out.path)
-        parsed = load_labelled(lines, folder)
+        parsed, load = load_labelled(lines, folder)
         skipped = parsed.where(F.col("status") == "skipped").select(*LINE_KEY)
-        append_new(skipped, folder, SKIPPED, LINE_KEY)
-        touched = load_report(folder).where(in_files_of(parsed, "file_id"))
-        upsert(folder, LOAD_REPORT, touched, ["file_id"])
+        load.append_new(skipped, SKIPPED, LINE_KEY)
+        folder.append(FILE_REPORTS, _report_on(load).withColumn("batch_no", F.lit(batch_no)))
 
     lines = load_stream(spark, inputs, "incident_lines", files_per_batch)
     run(lines.writeStream.foreachBatch(load_batch), out, "ingest", every)
-    return out.read(LOAD_REPORT) if out.latest(LOAD_REPORT) else load_report(out)
+    return load_report(out)
 
 
 def load_report(out: OutputFolder) -> DataFrame:
-    """Per file, what became of its lines so far and the span of its incidents' times."""
+    """Per file, what became of its lines so far and the span of its incidents' times.
+
+    A batch appends new lines for its own files only, and a file's latest line holds.
+    """
+    reports = out.read_appended(FILE_REPORTS, f"file_id long, batch_no int, {_FIGURES}")
+    latest = F.max_by(F.struct(*reports.columns[2:]), "batch_no").alias("latest")
+    return reports.groupBy("file_id").agg(latest).select("file_id", "latest.*")
+
+
+def _report_on(load: Load) -> DataFrame:
     outcomes = {"loaded": INCIDENTS, "malformed": QUARANTINE, "skipped": SKIPPED}
-    columns = "file_id long, ts timestamp_ntz"
     loaded, malformed, skipped = (
-        out.read_appended(table, columns).withColumn("outcome", F.lit(name))
+        load.stored(table, "file_id long, ts timestamp_ntz").withColumn("outcome", F.lit(name))
         for name, table in outcomes.items()
     )
     counts = {name: F.count_if(F.col("outcome") == name) for name in outcomes}
@@ -62,4 +74,5 @@ def load_report(out: OutputFolder) -> DataFrame:
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
+        .join(load.files, "file_id", "left_semi")
     )

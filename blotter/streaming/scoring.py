@@ -35,7 +35,8 @@ def stream_bayes_scoring(
     """
     out = output_folder(spark, output)
     if out.latest(MODEL) is None:
-        rows = with_context(having(load(spark, inputs, "incidents"), "category", "district", "ts"))
+        incidents = load(spark, inputs, "incidents", rejects=out)
+        rows = with_context(having(incidents, "category", "district", "ts"))
         with TrainingSet.of(whole(rows), PATROL_CONTEXT) as training:
             save_model(out, fit(training, categorical_bayes)[0])
     arriving = load_stream(spark, inputs, "unlabelled_incidents", files_per_batch)

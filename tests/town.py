@@ -58,7 +58,32 @@ _ODD_INCIDENTS = [
     {"x": -122.0, "y": 38.25},
     {"x": -122.4125, "y": 37.7475},
 ]
+_STORED = {
+    "stored_models": [(1, "a", "logistic", None), (2, "b", "boosted", 2), (3, "c", "boosted", 1)],
+    "stored_weights": [
+        *[(1, "A", "intercept", 0.5)] * 2,
+        (1, "A", "district_year=HILL|2015", 1.0),
+        (1, "A", "district=NOWHERE", 9.0),
+        (1, "A", "colour", 9.0),
+        (1, "B", "y", 2.0),
+        (1, "B", "weekday=Monday", -1.0),
+        (1, "a", "hour=7", math.nan),
+        (2, "A", "month=5", 0.125),
+    ],
+    "stored_tree_nodes": [
+        (2, 1, "A", "", "x", 1.0, None),
+        (2, 1, "A", "0", None, None, -1.0),
+        (2, 1, "A", "1", "hour=7", 0.5, None),
+        *[(2, 1, "A", "11", None, None, 2.0)] * 2,
+        (2, 1, "B", "", None, None, 0.25),
+        (2, 2, "B", "", "day", None, None),
+        (2, 2, "B", "1", None, None, 0.5),
+        (2, 2, "A", "0", None, None, 9.0),
+        (2, 3, "C", "", None, None, 9.0),
+    ],
+}
 _ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -231,6 +256,7 @@ def _tables() -> dict[str, pa.Table]:
         "categories": [{"category": name, "collar": COLLARS[name]} for name in reversed(COLLARS)],
         "score_sheets": _score_sheets(known[:60]),
         "tuning_predictions": _tuning_predictions(known[:60]),
+        **{name: [dict(zip(TABLES[name], row)) for row in own] for name, own in _STORED.items()},
     }
     return {
         name: pa.Table.from_pylist(
