@@ -19,6 +19,7 @@ class Splits:
     """The tests that a tree may use. Test s asks if `column[s]` is in bins `first[s]` to `last[s]`.
 
     Bins are numbered through all columns. `fill` is the bin that stands in for NONE per column.
+    `bin_of_code` gives the bin of every other code.
     """
 
     column: np.ndarray
@@ -28,6 +29,7 @@ class Splits:
     threshold: list[float | None]
     fill: np.ndarray
     bins: int
+    bin_of_code: np.ndarray
 
 
 class Design(Protocol):
@@ -39,7 +41,10 @@ class Design(Protocol):
 
     @property
     def spread_by(self) -> list[str]:
-        """The encoded columns by which training rows are best dealt out to tasks."""
+        """The encoded columns by which training rows are best dealt out to tasks.
+
+        None if encoded rows hardly ever repeat, so that they are best left where they are.
+        """
 
     @property
     def names(self) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -49,6 +50,12 @@ class Factors:
     def values(self) -> list[Column]:
         return [F.expr(factor.expression).alias(factor.name) for factor in self.singles]
 
+    def levels_as_text(self) -> dict[str, Column]:
+        """Per block, a row's level as it is written in the names of indicators."""
+        levels = {factor.name: F.expr(factor.expression).cast("string") for factor in self.singles}
+        pairs = {"_".join(pair): map(levels.get, pair) for pair in self.crosses}
+        return levels | {name: token(*members, separator="|") for name, members in pairs.items()}
+
     def as_columns(self) -> Factors:
         """The same factors in a table whose columns are their `values`."""
         return replace(self, singles=[replace(own, expression=own.name) for own in self.singles])
@@ -116,6 +123,11 @@ class IndicatorDesign:
     def width(self) -> int:
         return sum(len(levels) for levels in self.levels.values())
 
+    @property
+    def most_cells(self) -> int:
+        """How many distinct encoded rows there can be."""
+        return math.prod(len(levels) + 1 for levels in self.levels.values())
+
     @property
     def names(self) -> list[str]:
         return [
@@ -202,7 +214,7 @@ class IndicatorDesign:
     def splits(self) -> Splits:
         own, fill = np.arange(self.width), np.full(len(self.levels), NONE)
         thresholds = [None] * self.width
-        return Splits(self.block_of_column, own, own, self.names, thresholds, fill, self.width)
+        return Splits(self.block_of_column, own, own, self.names, thresholds, fill, self.width, own)
 
 
 def level_coverage(
@@ -210,8 +222,7 @@ def level_coverage(
 ) -> DataFrame:
     """Each block's levels as written in the two tables: counts, shares and where they occur."""
     counts = count_by(both_sources(labelled, unlabelled), "source", *factors.values())
-    levels = {name: F.col(name).cast("string") for name in factors.names}
-    levels |= {"_".join(pair): token(*map(F.col, pair), separator="|") for pair in factors.crosses}
+    levels = factors.as_columns().levels_as_text()
     sizes = {"labelled": labelled.count(), "unlabelled": unlabelled.count()}
     n = {name: F.sum(F.when(F.col("source") == name, F.col("n")).otherwise(0)) for name in sizes}
     status = (

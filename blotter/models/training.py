@@ -3,7 +3,8 @@
 One aggregation turns the incidents into *cells*: distinct encoded feature rows with their counts
 per category and resample. Nothing is lost, since every loss here is a sum over rows, and a hot
 key shrinks to one row before the shuffle. For indicator designs the number of cells is bounded
-by the levels, so after that pass the cost of a fit no longer grows with the incidents.
+by the levels, so after that pass the cost of a fit no longer grows with the incidents. Rows of
+continuous features hardly ever repeat, so each is its own cell and is never shuffled.
 
 The cells stay spread over the cluster, cached as blocks of arrays. A step of a fit sends out the
 current parameters and gets back a sum over all blocks, such as a gradient or a histogram.
@@ -15,7 +16,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any
 
 import numpy as np
@@ -25,12 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.arrays import as_array, from_lists
-from blotter.cluster import collect_bounded, cores, materialize, ship_library
+from blotter.cluster import collect_bounded, cores, materialize, ship_library, spread
 from blotter.features.design import Design
 from blotter.features.indicators import CALENDAR_AND_DISTRICT, Factors, IndicatorDesign
 from blotter.features.labels import MAX_CLASSES
 from blotter.features.matrix import Matrix
-from blotter.functions.draws import uniform
 from blotter.functions.levels import level_number
 from blotter.models.moments import Moments
 from blotter.models.resampling import Resamples, whole
@@ -45,6 +45,10 @@ _ENTRIES_PER_SUM = 300
 # Partial sums that one task, or the application itself, adds up.
 _FAN_IN = 32
 
+# The counts of a design with no more possible cells than this are about as small as a model's
+# parameters, however many incidents there are. They are fetched once, and steps need no jobs.
+_FEW_CELLS = 256
+
 
 @dataclass
 class Block:
@@ -104,9 +108,12 @@ class TrainingSet:
             drawn = counts.where(F.array_max("drawn") > 0)
             learned = IndicatorDesign.fit(drawn, features.as_columns())
             design, cells = replace(learned, factors=features), learned.encode(counts)
-        else:
-            design = features
+        elif (design := features).spread_by:
             cells = _count_draws(design.encode(resamples.rows), design.encoded, resamples.count)
+        else:
+            held_out = F.array(*[draw == 0 for draw in resamples.draws]).cast("array<int>")
+            single = {"rows": F.lit(1), "drawn": F.col("draws"), "held_out": held_out}
+            cells = design.encode(resamples.rows).withColumns(single)
         entries = dict(collect_bounded(count_by(cells, "category"), MAX_CLASSES, "classes"))
         if not entries or None in entries:
             raise ValueError("training needs at least one row, and a category in every row")
@@ -134,8 +141,14 @@ class TrainingSet:
         return self.cells.sparkSession
 
     def total(self, partial_sum: Callable[[Block], Any]) -> Any:
+        if _has_few_cells(self.design):
+            return reduce(_add, map(partial_sum, self._collected_blocks))
         return total(self.blocks, partial_sum)
 
+    @cached_property
+    def _collected_blocks(self) -> list[Block]:
+        return self.blocks.collect()
+
     @cached_property
     def moments(self) -> list[Moments]:
         """Per resample, from one pass."""
@@ -173,13 +186,6 @@ class Sample:
         """The incidents themselves, each once."""
         return self.training.resamples.drawn_rows(self.index)
 
-    def random_codes(self, size: int, seed: int) -> np.ndarray:
-        """Up to `size` distinct encoded rows, each as likely as its share of the training rows."""
-        encoded, drawn = self.design.encoded, F.col("drawn")[self.index]
-        wait = -F.log(uniform(seed, *encoded, "label")) / drawn
-        picked = self.training.cells.where(drawn > 0).orderBy(wait).limit(size).select(*encoded)
-        return np.unique(np.array(picked.collect()), axis=0)
-
 
 def total(parts: RDD, partial_sum: Callable[[Any], Any]) -> Any:
     """Add up `partial_sum`, which gives arrays or nested sequences of them, over an RDD."""
@@ -194,6 +200,10 @@ def _add(first: Any, second: Any) -> Any:
     return first + second
 
 
+def _has_few_cells(design: Design) -> bool:
+    return isinstance(design, IndicatorDesign) and design.most_cells <= _FEW_CELLS
+
+
 def _count_draws(rows: DataFrame, features: Sequence[Column | str], resamples: int) -> DataFrame:
     def per_resample(aggregate: str) -> Column:
         terms = (aggregate.format(f"draws[{index}]") for index in range(resamples))
@@ -209,22 +219,27 @@ def _count_draws(rows: DataFrame, features: Sequence[Column | str], resamples: i
 
 
 def _cached_blocks(cells: DataFrame, design: Design, n_classes: int, n_entries: int) -> RDD:
-    """The cells as cached blocks. A lost block is rebuilt from the cells' checkpoint.
+    """The cells as cached blocks. A lost block is rebuilt from the cells' checkpoint or scan.
 
     They are an RDD, as in MLlib's own solvers, because a fit makes up to hundreds of short
     passes, and planning a query for each would take longer than the pass.
     """
+    blocks = packed_cells(cells, design, n_classes, n_entries).rdd
+    return blocks.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def packed_cells(cells: DataFrame, design: Design, n_classes: int, n_entries: int) -> DataFrame:
+    """One pickled `Block` per row."""
     ship_library(cells.sparkSession)
-    fastest = min(cores(cells), math.ceil(math.sqrt(n_entries / _ENTRIES_PER_SUM)))
-    tasks = max(fastest, math.ceil(n_entries / _MOST_ENTRIES_PER_TASK))
-    packed = (
-        cells.drop("category", "rows")
-        .repartition(tasks, *design.spread_by)
-        .sortWithinPartitions(*design.spread_by, *design.encoded, "label")
-        .mapInArrow(partial(_pack, design, n_classes), "block binary")
-    )
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    cells = cells.drop("category", "rows")
+    if keys := design.spread_by:
+        fastest = min(cores(cells), math.ceil(math.sqrt(n_entries / _ENTRIES_PER_SUM)))
+        tasks = max(fastest, math.ceil(n_entries / _MOST_ENTRIES_PER_TASK))
+        dealt = cells.repartition(1 if _has_few_cells(design) else tasks, *keys)
+        dealt = dealt.sortWithinPartitions(*keys, *design.encoded, "label")
+    else:
+        dealt = spread(cells)
+    return dealt.mapInArrow(partial(_pack, design, n_classes), "block binary")
 
 
 def _pack(

@@ -7,6 +7,9 @@ from unittest.mock import Mock
 import pytest
 
 from blotter.cluster import shared_folder, spread
+from blotter.features.scaling import Scaler
+from blotter.models.resampling import whole
+from blotter.models.training import TrainingSet, packed_cells
 from blotter.operators.sampling import with_holdout
 from blotter.plans import exploration, maps, preparation
 from blotter.sources.csv_files import distinct_lines
@@ -48,3 +51,12 @@ def test_lines_are_made_distinct_and_sorted_in_one_shuffle(spark, town_dir):
 def test_only_a_scan_with_few_splits_is_spread(spark):
     many = spark.range(10, numPartitions=spark.sparkContext.defaultParallelism + 1)
     assert spread(many) is many and "Exchange" in plan_of(spread(many.coalesce(1)))
+
+
+def test_numeric_training_rows_are_packed_where_they_are_scanned(spark):
+    rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism + 1)
+    rows = rows.selectExpr("id / 7 as x", "string(id % 3) as category")
+    with TrainingSet.of(whole(rows), Scaler.fit(rows, {"x": "x"})) as training:
+        plan = plan_of(packed_cells(training.cells, training.design, 3, training.n_entries))
+        assert training.moments[0].class_rows.tolist() == [34, 33, 33]
+    assert "Range" in plan and "Exchange" not in plan and "Sort" not in plan
