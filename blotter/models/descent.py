@@ -20,14 +20,18 @@ type Objective = Callable[[np.ndarray], Steps[tuple]]
 
 _MEMORY = 12
 _PATIENCE = 4
+_RECONDITION_EVERY = 15
 _SUFFICIENT_DECREASE = 1e-4
 
 
 def newton(objective: Objective, start: np.ndarray, max_passes: int = 500) -> Steps[np.ndarray]:
-    """Damped Newton steps on a strictly convex loss, until no weight would move any more."""
+    """Damped Newton steps on a strictly convex loss, until no weight would move any more.
+
+    The objective gives its Hessian as a function, so only one of many fits holds it at a time.
+    """
     point, step = start, 1.0
     loss, gradient, hessian = yield from objective(point)
-    direction = -np.linalg.solve(hessian, gradient)
+    direction = -np.linalg.solve(hessian(), gradient)
     for _ in range(max_passes):
         slope = _dot(gradient, direction)
         if np.abs(direction).max() < 1e-3 or -step * slope < 1e-15 * loss:
@@ -36,7 +40,7 @@ def newton(objective: Objective, start: np.ndarray, max_passes: int = 500) -> St
         trial_loss, trial_gradient, hessian = yield from objective(trial)
         if trial_loss <= loss + _SUFFICIENT_DECREASE * step * slope:
             point, loss, gradient, step = trial, trial_loss, trial_gradient, 1.0
-            direction = -np.linalg.solve(hessian, gradient)
+            direction = -np.linalg.solve(hessian(), gradient)
         else:
             step *= _shrinkage(step * slope, trial_loss - loss)
     log.warning("Newton's method stopped after %d passes without converging", max_passes)
@@ -50,11 +54,13 @@ def quasi_newton(
     tolerance: float,
     max_passes: int = 2000,
     l1: np.ndarray | None = None,
+    recondition: Callable[[np.ndarray], Steps[Callable]] | None = None,
 ) -> Steps[np.ndarray]:
     """L-BFGS; with per-weight `l1` penalties, its orthant-wise form (Andrew and Gao, 2007).
 
-    `precondition` applies a rough inverse Hessian, which saves most of the passes. The search
-    ends when a few steps in a row together lower the loss by less than the relative `tolerance`.
+    `precondition` applies a rough inverse Hessian, which saves most of the passes. If the
+    curvature changes much on the way, `recondition` gives a new one for a point. The search ends
+    when a few steps in a row together lower the loss by less than the relative `tolerance`.
     """
 
     def evaluate(at: np.ndarray) -> Steps[tuple]:
@@ -67,7 +73,9 @@ def quasi_newton(
     point, step, pairs = start, 1.0, deque(maxlen=_MEMORY)
     loss, gradient, steepest = yield from evaluate(point)
     losses, direction = deque([loss], maxlen=_PATIENCE + 1), -precondition(steepest)
-    for _ in range(max_passes):
+    for pass_no in range(1, max_passes + 1):
+        if recondition and pass_no % _RECONDITION_EVERY == 0:
+            precondition = yield from recondition(point)
         trial = point + step * direction
         if l1 is not None:
             orthant = np.where(point == 0, -steepest, point)

@@ -3,13 +3,14 @@
 A *learner* is a function of a `Sample` and its own parameters. One that needs only the sample's
 moments returns its model at once. An iterative one is a generator: whenever it needs a sum over
 the data, it yields a function of a `Block` and is sent that function's total. The requests of
-all resamples and settings are answered by one Spark job, so tuning 225 models takes as many jobs
-as the slowest of them needs steps.
+many resamples and settings are answered by one Spark job, so tuning 225 models takes hardly more
+jobs than the slowest of them needs steps.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections import deque
 from collections.abc import Callable, Generator, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -21,6 +22,9 @@ type Steps[T] = Generator[Callable[[Block], Any], Any, T]
 type Learner = Callable[..., Classifier | Steps[Classifier]]
 type Setting = Mapping[str, Any]
 
+# What one task may be sent and send back in one pass.
+PASS_BYTES = 32 * 2**20
+
 
 def settings_grid(**choices: Iterable) -> list[Setting]:
     """Every combination of the choices, with the last parameter varying fastest."""
@@ -33,18 +37,37 @@ def fit(training: TrainingSet, learner: Learner, **setting: Any) -> list[Classif
 
 
 def fit_grid(
-    training: TrainingSet, learner: Learner, grid: Sequence[Setting]
+    training: TrainingSet, learner: Learner, grid: Sequence[Setting], pass_bytes: int = PASS_BYTES
 ) -> list[list[Classifier]]:
-    """Per setting, one model per resample."""
-    steps = together(
-        together(learner(sample, **setting) for sample in training.samples) for setting in grid
-    )
-    answer = None
-    try:
-        while True:
-            answer = training.total(steps.send(answer))
-    except StopIteration as finished:
-        return finished.value
+    """Per setting, one model per resample.
+
+    A pass serves the earliest unfinished fits whose requests and answers fit in `pass_bytes`, and
+    at least one. The others haven't started and hold no memory. No model depends on the budget.
+    """
+    fits = [learner(sample, **setting) for setting in grid for sample in training.samples]
+    waiting = deque(index for index, item in enumerate(fits) if isinstance(item, Generator))
+    requests, sizes = {}, {}
+
+    def advance(index: int, answer: Any) -> None:
+        try:
+            requests[index] = fits[index].send(answer)
+            sent = _array_bytes(requests[index])
+            sizes[index] = sent + max(sent, _array_bytes(answer))
+        except StopIteration as finished:
+            fits[index] = finished.value
+            requests.pop(index, None)
+            sizes.pop(index, None)
+
+    while waiting or requests:
+        if waiting and (not requests or sum(sizes.values()) < pass_bytes):
+            advance(waiting.popleft(), None)
+            continue
+        fitting = sum(total <= pass_bytes for total in itertools.accumulate(sizes.values()))
+        served = list(requests)[: max(fitting, 1)]
+        answers = training.total(partial(_answer_each, [requests[index] for index in served]))
+        for index, answer in zip(served, answers):
+            advance(index, answer)
+    return [list(own) for own in itertools.batched(fits, training.resamples.count)]
 
 
 def together[T](fits: Iterable[T | Steps[T]]) -> Steps[list[T]]:
@@ -68,3 +91,11 @@ def _in_step(fits: list) -> Steps[list]:
 
 def _answer_each(requests: list[Callable[[Block], Any]], block: Block) -> list:
     return [request(block) for request in requests]
+
+
+def _array_bytes(value: Any) -> int:
+    if isinstance(value, partial):
+        return _array_bytes(value.args)
+    if isinstance(value, (list, tuple)):
+        return sum(map(_array_bytes, value))
+    return getattr(value, "nbytes", 0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.levels import level_number
-from blotter.operators.counts import count_by, crosstab_levels
+from blotter.operators.counts import MAX_CROSSTAB_COLUMNS, count_by, crosstab_levels
 from blotter.operators.selection import having
 
 # Probabilities are kept this far from 0 and 1 before their logarithm is taken.
@@ -50,10 +50,15 @@ def _class_totals(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
 def confusion_matrix(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The full square matrix in long form: a row, possibly with n = 0, for every pair of classes.
 
-    Keys of `confusion` that are not in `by`, such as the resample, are pooled.
+    Keys of `confusion` that are not in `by`, such as the resample, are pooled. A group with
+    more classes than a cross-tabulation may have fails before they are gathered.
     """
+    is_bounded = F.count("*").over(Window.partitionBy(*by)) <= MAX_CROSSTAB_COLUMNS
+    too_many = F.raise_error(f"more than {MAX_CROSSTAB_COLUMNS:,} classes")
     pairs = (
         confusion.select(*by, F.explode(F.array("predicted", "observed")).alias("category"))
+        .distinct()
+        .withColumn("category", F.when(is_bounded, F.col("category")).otherwise(too_many))
         .groupBy(*by)
         .agg(F.collect_set("category").alias("classes"))
         .withColumn("predicted", F.explode("classes"))

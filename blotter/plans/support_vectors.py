@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import small_table
+from blotter.cluster import small_table, spread
 from blotter.models.classifiers import per_cell, predict_encoded
-from blotter.models.fitting import fit_grid, settings_grid
+from blotter.models.fitting import fit, fit_grid, settings_grid
 from blotter.models.kernel_svm import kernel_width, rbf_svm, squared_distance_quantiles
 from blotter.models.linear import linear_svm
-from blotter.models.resampling import holdout, unsupervised
+from blotter.models.resampling import bootstrap, holdout, unsupervised
 from blotter.models.storage import save_model
 from blotter.models.training import TrainingSet
-from blotter.models.validation import compare_settings, held_out_confusion
+from blotter.models.validation import compare_settings, held_out_confusion, tune
 from blotter.plans import steps
 from blotter.sources.inputs import Inputs, load
 from blotter.sources.outputs import Output, output_folder
@@ -27,7 +30,8 @@ def linear_svm_holdout(
     spark: SparkSession, inputs: Inputs, output: Output = None, cost: float = 1.0
 ) -> DataFrame:
     """Fit linear support-vector classifiers on the indicators and grade them on held-out rows."""
-    out, split = output_folder(spark, output), holdout(steps.labelled_incidents(spark, inputs))
+    out = output_folder(spark, output)
+    split = holdout(steps.labelled_incidents(spark, inputs, out))
     model = steps.fit_and_grade(out, TrainingSet.of(split), linear_svm, cost=cost)
     margin = F.col("p_predicted").alias("margin")
     return steps.scored(model, split.rows).select("id", "held_out", "observed", "predicted", margin)
@@ -42,13 +46,17 @@ def rbf_sigma_range(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return small_table(spark, rows, "percentile int, squared_distance double, sigma double")
 
 
-def rbf_svm_holdout(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
+def rbf_svm_holdout(
+    spark: SparkSession, inputs: Inputs, output: Output = None, landmarks: int = 400
+) -> DataFrame:
     """Fit radial-kernel classifiers at three costs and compare them on held-out incidents."""
-    out, split = output_folder(spark, output), holdout(steps.labelled_incidents(spark, inputs))
+    out = output_folder(spark, output)
+    split = holdout(steps.labelled_incidents(spark, inputs, out))
     costs = list(COSTS.values())
     with TrainingSet.of(split) as training:
         width = kernel_width(training.samples[0])
-        models = fit_grid(training, rbf_svm, settings_grid(width=[width], cost=costs))
+        learner = partial(rbf_svm, width=width, landmarks=landmarks)
+        models = fit_grid(training, learner, settings_grid(cost=costs))
         comparison = compare_settings(held_out_confusion(training, models), len(costs), 1)
     accuracies = {costs[row.setting_no - 1]: row.accuracy for row in comparison.grades.collect()}
     best_cost = costs[comparison.best]
@@ -63,3 +71,33 @@ def rbf_svm_holdout(spark: SparkSession, inputs: Inputs, output: Output = None)
 
     rows = per_cell(training.design, split.rows, guesses).withColumnRenamed("category", "observed")
     return rows.select("id", "held_out", "observed", *[f"predicted_{name}" for name in COSTS])
+
+
+def rbf_svm_tuning(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Output = None,
+    costs: Sequence[float] = tuple(COSTS.values()),
+    resamples: int = 25,
+    landmarks: int = 128,
+) -> DataFrame:
+    """Choose the radial-kernel classifier's cost by bootstrap accuracy, and refit the winner.
+
+    All fits share the kernel width of all rows. Each has its own scaling and `landmarks`.
+    """
+    out = output_folder(spark, output)
+    rows = steps.labelled_incidents(spark, inputs, out)
+    grid = settings_grid(cost=costs)
+    with (
+        TrainingSet.of(bootstrap(spread(rows), resamples)) as training,
+        training.of_all_rows() as everything,
+    ):
+        width = kernel_width(everything.samples[0])
+        learner = partial(rbf_svm, width=width, landmarks=landmarks)
+        tuned = tune(training, learner, grid)
+        save_model(out, *fit(everything, learner, **grid[tuned.best]))
+    steps.report_settings(out, tuned, grid)
+    sigma = F.lit(1 / width).alias("sigma")
+    return steps.with_settings(tuned, grid, cost="double").select(
+        "setting_no", "resample_no", "cost", sigma, "n_held_out", "accuracy", "is_best"
+    )

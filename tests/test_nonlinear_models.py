@@ -12,6 +12,7 @@ from blotter.features.indicators import DISTRICT, HOUR, Factors
 from blotter.models.classifiers import predict
 from blotter.models.discriminant import linear_discriminant, mixture_discriminant
 from blotter.models.fitting import fit
+from blotter.models.k_means import k_means
 from blotter.models.kernel_svm import rbf_svm
 from blotter.models.neural import neural_net
 from blotter.models.resampling import whole
@@ -55,7 +56,7 @@ def test_a_pattern_that_no_line_separates_is_learned_and_stored(spark, out, lear
 
 
 def test_the_network_stops_where_its_penalised_loss_is_flat(whole_town):
-    (model,) = fit(whole_town, neural_net, decay=1.0, tolerance=1e-10)
+    (model,) = fit(whole_town, neural_net, decay=1.0)
     x = by_hand.indicators(ROWS, ROWS)
     slopes = model.hidden[1:][np.argsort(model.design.names)]
     biases = model.hidden[0] + x.mean(axis=0) @ slopes
@@ -90,6 +91,25 @@ def test_a_mixture_of_one_is_the_linear_discriminant(whole_town):
     np.testing.assert_allclose(outputs(mixture, whole_town), outputs(linear, whole_town), atol=1e-9)
 
 
+def test_k_means_ends_at_a_fixed_point_and_more_starts_find_a_tighter_one():
+    random = np.random.default_rng(0)
+    columns, rows = random.integers(0, 5, (200, 3)) + [0, 5, 10], random.integers(1, 9, 200) * 1.0
+    x, costs = np.eye(15)[columns].sum(axis=1)[:, 1:], []
+    for starts in (1, 40):
+        sums = k_means(columns, rows, 15, 6, starts, np.random.default_rng(1))
+        distances = ((x[:, None] - sums[:, 1:] / sums[:, :1]) ** 2).sum(axis=2)
+        costs.append(rows @ distances.min(axis=1))
+        as_assigned = rows @ x.sum(axis=1) - (sums[:, 1:] ** 2 / sums[:, :1]).sum()
+        assert sums[:, 0].sum() == rows.sum() and costs[-1] == pytest.approx(as_assigned)
+    assert costs[1] < costs[0]
+
+
+def test_a_mixture_is_fitted_until_more_steps_change_nothing(whole_town):
+    (usual,) = fit(whole_town, mixture_discriminant, subclasses=4)
+    (longer,) = fit(whole_town, mixture_discriminant, subclasses=4, tolerance=1e-8)
+    np.testing.assert_allclose(outputs(usual, whole_town), outputs(longer, whole_town), atol=0.01)
+
+
 def test_with_every_row_a_landmark_the_kernel_machine_is_exact(whole_town):
     (model,) = fit(whole_town, rbf_svm, width=100.0, landmarks=len(ROWS), tolerance=1e-9)
     z, signs, margins = by_hand.scaled_indicators(ROWS, ROWS), 2 * Y - 1, outputs(model, whole_town)
@@ -125,3 +145,17 @@ def test_the_best_cost_is_the_most_accurate_on_held_out_rows(spark, town_dir, ou
     assert report["accuracy"] == pytest.approx(accuracies)
     assert accuracies[str(report["best_cost"])] == max(accuracies.values())
     assert max(accuracies.values()) > 2 * Y.mean(axis=0).max()
+
+
+def test_the_cost_is_chosen_by_bootstrap_and_refitted(spark, town_dir, out):
+    grades = support_vectors.rbf_svm_tuning(spark, town_dir, out, resamples=3).toPandas()
+    means, report = grades.groupby("cost").accuracy.mean(), out.read_report("settings")
+    assert len(grades) == 9 and set(grades.cost[grades.is_best]) == {means.idxmax()}
+    assert [own["accuracy"] for own in report["tried"]] == pytest.approx(means.tolist())
+    assert report["best"] == {"cost": means.idxmax()} and report["tried"][0]["kappa"] > 0.2
+
+    z = by_hand.scaled_indicators(ROWS, ROWS)
+    distances = ((z[:, None] - z) ** 2).sum(axis=2)
+    low, high = np.percentile(distances[distances > 0], [88, 92])
+    (sigma,) = set(grades.sigma)
+    assert low <= 1 / sigma <= high and 1 / load_model(out).design.width == sigma
