@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.cluster import materialize
 from blotter.functions.levels import array_literal
-from blotter.functions.numeric import deviation
+from blotter.functions.numeric import deviation, finite_or_null, single_precision
 from blotter.operators.counts import count_by
 from blotter.operators.joins import look_up
 from blotter.operators.ranking import in_ranges, values_at_ranks
@@ -41,7 +41,9 @@ def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return in_ranges(count_by(having(values, "value"), *by, "value"), [*by, "value"])
 
 
-def exact_quantiles(counts: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, by: Sequence[str], shares: Sequence[float], merge_equal: bool = False
+) -> DataFrame:
     """Per group of `value_counts`: `n` and `quantiles`, interpolated at position p * (n - 1)."""
     wanted = array_literal(shares, "double")
 
@@ -56,7 +58,7 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], shares: Sequence[float
         position = p * (F.col("n") - 1)
         return low + (position - F.floor(position)) * (high - low)
 
-    picked = values_at_ranks(counts, by, neighbouring_ranks)
+    picked = values_at_ranks(counts, by, neighbouring_ranks, merge_equal)
     return picked.select(*by, "n", F.transform(wanted, interpolated).alias("quantiles"))
 
 
@@ -97,6 +99,24 @@ def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def weighted_spread(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact `n`, `q1`, `q3` and `sd` of groups in which each finite `value` counts `n` times.
+
+    Also gives the number of `rows`. Values are only counted by their single-precision rounding,
+    whose variety doesn't grow with the data, and just those near a quartile are sorted.
+    """
+    value, n = F.col("value"), F.col("n")
+    ranged = values.withColumn("_range", single_precision(value))
+    quartiles = exact_quantiles(ranged, by, [0.25, 0.75], merge_equal=True).drop("n")
+    q1, q3 = (F.col("quantiles")[index] for index in range(2))
+    # Moments about a quartile lose no digits to a large mean.
+    squares = F.sum(n * (value - q1) ** 2) - F.sum(n * (value - q1)) ** 2 / F.sum(n)
+    sd = finite_or_null(F.sqrt(F.try_divide(squares, F.sum(n) - 1)))
+    figures = {"rows": F.count("*"), "n": F.sum(n), "q1": F.max(q1), "q3": F.max(q3), "sd": sd}
+    joined = look_up(values, quartiles, by, "inner")
+    return joined.groupBy(*by).agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
 def approximate_quartiles(values: DataFrame, by: Sequence[str], accuracy: int = 5000) -> DataFrame:
     """Quartiles of `value` from one pass, each within n / `accuracy` ranks of the exact one."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy)

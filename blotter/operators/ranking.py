@@ -70,13 +70,17 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 
 
 def values_at_ranks(
-    ranged: DataFrame, by: Sequence[str], ranks: Callable[[Column], Column]
+    ranged: DataFrame,
+    by: Sequence[str],
+    ranks: Callable[[Column], Column],
+    merge_equal: bool = False,
 ) -> DataFrame:
     """Find the values at given sorted positions of each group without sorting the group.
 
     `ranged` has the columns `by`, `value`, a row count `n` and `_range`, which never decreases
     with `value` inside a group. `ranks` maps a group's size to an array of positions from 1.
     Counting rows per range tells which ranges hold those positions, and only they are sorted.
+    If many rows may have the same value, `merge_equal` adds them up before that.
 
     Returns `by`, `n` (the group's size) and `picks`, a map from a position's index in the array
     to the value there. A position outside the group has no entry.
@@ -98,9 +102,11 @@ def values_at_ranks(
     )
     inside = Window.partitionBy("_group", "_range").orderBy("value")
     upto = F.sum("n").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    near = look_up(rows, wanted, ["_group", "_range"], "inner")
+    if merge_equal:
+        near = near.groupBy(*near.drop("n").columns).agg(F.sum("n").alias("n"))
     return (
-        look_up(rows, wanted, ["_group", "_range"], "inner")
-        .withColumn("upto", upto)
+        near.withColumn("upto", upto)
         .select("_group", "total", "value", "n", "upto", F.inline("wanted"))
         .where(F.col("rank").between(F.col("upto") - F.col("n") + 1, F.col("upto")))
         .groupBy("_group", F.col("total").alias("n"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import materialize
+from blotter.cluster import materialize, side_by_side
 from blotter.functions.calendar import weekday_number
 from blotter.operators.counts import POOLED, at_category_ranks, count_by, with_facets, with_scopes
 from blotter.operators.joins import look_up
@@ -40,10 +40,11 @@ def top_categories_map_points(
     spark: SparkSession, inputs: Inputs, output: Output = None, ranks: Sequence[int] = MAPPED_RANKS
 ) -> DataFrame:
     """Write the point layer of the leading categories."""
-    incidents = load(spark, inputs, "incidents")
+    out = output_folder(spark, output)
+    incidents = load(spark, inputs, "incidents", rejects=out)
     points = at_category_ranks(located(incidents), count_by(incidents, "category"), ranks)
     layer = points.select("id", "category", "category_rank", "x", "y")
-    return output_folder(spark, output).write("top_category_points", layer)
+    return out.write("top_category_points", layer)
 
 
 def chosen_categories_map_points(
@@ -62,9 +63,12 @@ def map_point_sample(
     return sample_rows(incidents, size, seed)
 
 
-def coordinate_histograms(spark: SparkSession, inputs: Inputs, bins: int = 30) -> DataFrame:
-    """Give the marginal histograms of longitude and latitude."""
-    return histograms(located(load(spark, inputs, "incidents")), ["x", "y"], bins)
+def coordinate_histograms(
+    spark: SparkSession, inputs: Inputs, bins: int = 30, categories: Sequence[str] | None = None
+) -> DataFrame:
+    """Give the marginal histograms of longitude and latitude, of all or of chosen categories."""
+    chosen = _chosen(load(spark, inputs, "incidents"), categories)
+    return histograms(located(chosen), ["x", "y"], bins)
 
 
 def approx_coordinate_quartiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -80,15 +84,21 @@ def grid_cell_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def collar_medoid_centres(
-    spark: SparkSession, inputs: Inputs, output: Output = None, k: int = 3
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Output = None,
+    k: int = 3,
+    samples: int = 5,
+    sample_size: int = 400,
 ) -> DataFrame:
     """Find the real locations that best stand for white-collar and for blue-collar offences."""
     out = output_folder(spark, output)
     collars = collar_table(spark, inputs).where(F.col("collar").isin(*COLLARS))
-    incidents = located(load(spark, inputs, "incidents")).select("id", "category", "x", "y")
-    collared = look_up(incidents, collars, ["category"], "inner")
+    incidents = located(load(spark, inputs, "incidents", rejects=out))
+    collared = look_up(incidents.select("id", "category", "x", "y"), collars, ["category"], "inner")
     points = out.write("collar_points", collared, ["collar"])
-    centres = k_medoids(points, ["collar"], k).withColumnRenamed("group_rows", "collar_rows")
+    found = k_medoids(points, ["collar"], k, samples, sample_size)
+    centres = found.withColumnRenamed("group_rows", "collar_rows")
     return out.write("collar_centres", centres, ["collar"])
 
 
@@ -96,8 +106,9 @@ def violent_density_surfaces(
     spark: SparkSession, inputs: Inputs, categories: Sequence[str] = VIOLENT, grid: Grid = FINE_GRID
 ) -> DataFrame:
     """Estimate the density of violent offences on the zoomed map, pooled and per category."""
-    violent = with_scopes(in_categories(load(spark, inputs, "incidents"), categories))
-    return density.grid_nodes(density.density_maps(violent, _SCOPE, grid), grid, DENSITY_FLOOR)
+    violent = in_categories(load(spark, inputs, "incidents"), categories)
+    points = with_scopes(density.distinct_points(violent, ["category"]))
+    return density.grid_nodes(density.density_maps(points, _SCOPE, grid), grid, DENSITY_FLOOR)
 
 
 def violent_density_atlas(
@@ -112,35 +123,72 @@ def violent_density_atlas(
     Each map has its own bandwidths and unit mass. The index gives its size, peak and the mass
     inside the window.
     """
-    pages = _atlas_pages(load(spark, inputs, "incidents"), categories)
-    points = density.distinct_points(pages, _ATLAS_KEY)
+    out = output_folder(spark, output)
+    pages = _atlas_pages(load(spark, inputs, "incidents", rejects=out), categories)
     sigmas = density.bandwidths(pages, _ATLAS_KEY)
-    strips = materialize(density.density_strips(points, sigmas, _ATLAS_KEY, grid))
+    strips = materialize(density.density_strips(pages, sigmas, _ATLAS_KEY, grid))
     nodes = density.grid_nodes(strips, grid, DENSITY_FLOOR)
-    output_folder(spark, output).write("density_atlas", nodes, ["scope", "facet"])
+    out.write("density_atlas", nodes, ["scope", "facet"])
     peaks = density.map_peaks(strips, _ATLAS_KEY, grid, DENSITY_FLOOR)
-    return sigmas.join(peaks, _ATLAS_KEY, "left")
+    return sigmas.drop("points").join(peaks, _ATLAS_KEY, "left")
 
 
 def approx_density_surface(
     spark: SparkSession, inputs: Inputs, grid: Grid = COARSE_GRID
 ) -> DataFrame:
     """Estimate the density of all incidents from merged points, to what a drawn map can show."""
-    incidents = _pooled(load(spark, inputs, "incidents"))
-    sigmas = density.bandwidths(incidents, _SCOPE)
-    merged = density.merged_points(incidents, sigmas, _SCOPE)
+    points = _pooled_points(load(spark, inputs, "incidents"))
+    sigmas = density.bandwidths(points, _SCOPE)
+    merged = density.merged_points(points, sigmas, _SCOPE)
     strips = density.density_strips(merged, sigmas, _SCOPE, grid)
     return density.grid_nodes(strips, grid).drop(*_SCOPE)
 
 
 def density_contour_segments(
-    spark: SparkSession, inputs: Inputs, levels: int = 9, grid: Grid = COARSE_GRID
+    spark: SparkSession,
+    inputs: Inputs,
+    levels: int = 9,
+    grid: Grid = COARSE_GRID,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Trace the lines of equal incident density that outline hot spots."""
-    strips = density.density_maps(_pooled(load(spark, inputs, "incidents")), _SCOPE, grid)
+    """Trace the lines of equal density that outline hot spots, of all or of chosen categories."""
+    points = _pooled_points(_chosen(load(spark, inputs, "incidents"), categories))
+    strips = density.density_maps(points, _SCOPE, grid)
     return contours.contour_segments(strips, _SCOPE, grid, levels).drop(*_SCOPE)
 
 
+def chosen_categories_map_report(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Output = None,
+    categories: Sequence[str] = CHOSEN,
+    levels: int = 9,
+    bins: int = 30,
+    grid: Grid = COARSE_GRID,
+) -> DataFrame:
+    """Write the points, density contours and marginal histograms of any chosen categories.
+
+    Returns a row per layer and step. For `x` and `y` that is a bin's lower edge and count. For
+    `contour` it is a level, the number of grid nodes that reach it and the length of its lines.
+    """
+    out = output_folder(spark, output)
+    chosen = located(in_categories(load(spark, inputs, "incidents", rejects=out), categories))
+    points = out.write("points", chosen.select("id", "category", "x", "y"))
+
+    def marginals() -> DataFrame:
+        written = out.write("histograms", histograms(points, ["x", "y"], bins).coalesce(1))
+        return written.select("axis", "bin_no", "lower_edge", "n", F.lit(None).cast("double"))
+
+    def outlines() -> DataFrame:
+        strips = materialize(density.density_maps(_pooled_points(points), _SCOPE, grid))
+        segments = out.write("contours", contours.contour_segments(strips, _SCOPE, grid, levels))
+        summary = contours.level_summary(strips, segments, _SCOPE, levels)
+        return summary.select(F.lit("contour"), "level_no", "level", "n_high", "line_length")
+
+    binned, traced = side_by_side(spark, [marginals, outlines])
+    return binned.union(traced).toDF("layer", "step_no", "threshold", "n", "line_length")
+
+
 def hotspot_polygons(
     spark: SparkSession,
     inputs: Inputs,
@@ -151,7 +199,7 @@ def hotspot_polygons(
 ) -> DataFrame:
     """Join the contours of every violent-offence map into polygons, written as a GeoJSON layer."""
     out = output_folder(spark, output)
-    pages = _atlas_pages(load(spark, inputs, "incidents"), categories)
+    pages = _atlas_pages(load(spark, inputs, "incidents", rejects=out), categories)
     strips = density.density_maps(pages, _ATLAS_KEY, grid)
     outlines = contours.contour_polygons(strips, _ATLAS_KEY, grid, levels)
     polygons = out.write("hotspot_polygons", outlines)
@@ -164,21 +212,27 @@ def hotspot_regions(
     spark: SparkSession, inputs: Inputs, categories: Sequence[str] = VIOLENT, grid: Grid = FINE_GRID
 ) -> DataFrame:
     """List the separate hot spots of violent offences, with extent, peak and incident count."""
-    violent = _pooled(in_categories(load(spark, inputs, "incidents"), categories))
+    violent = _pooled_points(in_categories(load(spark, inputs, "incidents"), categories))
     nodes = density.grid_nodes(density.density_maps(violent, _SCOPE, grid), grid)
     return hot_regions(nodes, violent, _SCOPE, grid).drop(*_SCOPE)
 
 
-def _pooled(incidents: DataFrame) -> DataFrame:
+def _chosen(incidents: DataFrame, categories: Sequence[str] | None) -> DataFrame:
+    return incidents if categories is None else in_categories(incidents, categories)
+
+
+def _pooled_points(incidents: DataFrame) -> DataFrame:
     # A plain constant would be folded out of the join keys, turning hash joins into nested loops.
-    return incidents.withColumn("scope", F.explode(F.array(F.lit(POOLED))))
+    return density.distinct_points(incidents).withColumn("scope", F.explode(F.array(F.lit(POOLED))))
 
 
 def _atlas_pages(incidents: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The distinct points, repeated for each page of the atlas only after they are counted."""
     periods = {
-        "none": F.lit(0),
         "weekday": weekday_number(F.col("day_of_week")),
         "hour": F.hour("ts"),
         "month": F.month("ts"),
     }
-    return with_scopes(with_facets(in_categories(incidents, categories), periods))
+    dated = in_categories(incidents, categories).withColumns(periods)
+    points = density.distinct_points(dated, ["category", *periods])
+    return with_scopes(with_facets(points, {"none": F.lit(0)} | {p: F.col(p) for p in periods}))

@@ -126,6 +126,25 @@ def contour_segments(
     )
 
 
+def level_summary(
+    strips: DataFrame, segments: DataFrame, by: Sequence[str], levels: int = 9
+) -> DataFrame:
+    """Per map and level of `contour_segments`: the `n_high` nodes that reach it; `line_length`."""
+    peak = F.max(F.array_max("densities")).over(Window.partitionBy(*by))
+    high = F.size(F.filter("densities", lambda density: density >= F.col("level")))
+    length = F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    lengths = segments.groupBy(*by, "level_no").agg(F.sum(length).alias("line_length"))
+    return (
+        strips.withColumn("peak", peak)
+        .withColumn("level_no", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+        .withColumn("level", F.col("level_no") * F.col("peak") / (levels + 1))
+        .groupBy(*by, "level_no", "level")
+        .agg(F.sum(high).alias("n_high"))
+        .join(lengths, [*by, "level_no"], "left")
+        .fillna(0.0, ["line_length"])
+    )
+
+
 def contour_polygons(
     strips: DataFrame, by: Sequence[str], grid: Grid, levels: int = 9
 ) -> DataFrame:

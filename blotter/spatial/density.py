@@ -18,6 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,18 @@ from blotter.arrays import as_array, to_lists
 from blotter.cluster import cores, materialize, ship_library
 from blotter.operators.counts import count_by
 from blotter.operators.joins import look_up
-from blotter.operators.quantiles import distribution, stacked
+from blotter.operators.quantiles import stacked, weighted_spread
 from blotter.operators.selection import having, located
 
-# A map is split over further tasks for every this many incidents.
-_POINTS_PER_SHARD = 10_000
+_POINTS_PER_TASK = 2_000_000
+
+# A smaller part of a map isn't worth a grid of its own.
+_LEAST_SHARD = 5_000
+
+# The grids of this many tasks are added up at a time.
+_FAN_IN = 256
+
+_PARTIAL_STRIPS = "task int, map_no long, i int, densities array<double>"
 
 # Points are merged within cells of this share of the bandwidth. Merging at their centre of mass
 # leaves an error of second order, at most 0.4% of a kernel's peak.
@@ -65,12 +73,20 @@ class Grid:
         return i.cast("int").alias("i"), j.cast("int").alias("j")
 
 
-def bandwidths(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per map: its `n` finite points, and `sigma_x` and `sigma_y` by the normal-scale rule.
+def distinct_points(incidents: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """The finite points with their count `n`, computed once; a busy address is one row.
+
+    This is the only scan of the incidents. Rows may then be repeated for the maps that they are in.
+    """
+    return materialize(count_by(located(incidents), *by, "x", "y"))
+
+
+def bandwidths(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per map: `n` incidents on so many `points`; `sigma_x` and `sigma_y` by the normal-scale rule.
 
     Both are null, and the map has no surface, if either would be zero or undefined.
     """
-    values = stacked(located(incidents), {"x": F.col("x"), "y": F.col("y")}, "axis", by)
+    values = stacked(points, {"x": F.col("x"), "y": F.col("y")}, "axis", [*by, "n"])
     scale = F.least("sd", (F.col("q3") - F.col("q1")) / 1.34)
     sigma = 1.06 * scale * F.pow("n", -0.2)
     is_drawable = F.bool_and(sigma > 0)
@@ -78,57 +94,59 @@ def bandwidths(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
         F.when(is_drawable, F.max(F.when(F.col("axis") == axis, sigma))).alias(f"sigma_{axis}")
         for axis in "xy"
     ]
-    axes = distribution(values, [*by, "axis"])
-    return materialize(axes.groupBy(*by).agg(F.max("n").alias("n"), *sigmas))
-
-
-def distinct_points(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each map's finite points with their count `n`; a busy address is one row."""
-    return count_by(located(incidents), *by, "x", "y")
+    sizes = F.max("n").alias("n"), F.max("rows").alias("points")
+    return materialize(weighted_spread(values, [*by, "axis"]).groupBy(*by).agg(*sizes, *sigmas))
 
 
-def merged_points(incidents: DataFrame, sigmas: DataFrame, by: Sequence[str]) -> DataFrame:
+def merged_points(points: DataFrame, sigmas: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fewer points that give nearly the same maps; their number follows area, not incidents."""
     cells = [F.rint(F.col(axis) / (F.col(f"sigma_{axis}") * _MERGE_CELL)) for axis in "xy"]
+    centre = [(F.sum(F.col("n") * F.col(axis)) / F.sum("n")).alias(axis) for axis in "xy"]
     return (
-        look_up(located(incidents), having(sigmas, "sigma_x").drop("n"), by, "inner")
+        look_up(points, having(sigmas, "sigma_x").drop("n"), by, "inner")
         .groupBy(*by, *cells)
-        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
+        .agg(*centre, F.sum("n").alias("n"))
         .select(*by, "x", "y", "n")
     )
 
 
-def density_maps(incidents: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+def density_maps(points: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     """The strips of one exact map per group of `by`, each with its own bandwidths."""
-    return density_strips(distinct_points(incidents, by), bandwidths(incidents, by), by, grid)
+    return density_strips(points, bandwidths(points, by), by, grid)
 
 
 def density_strips(
     points: DataFrame, sigmas: DataFrame, by: Sequence[str], grid: Grid
 ) -> DataFrame:
-    """Evaluate every map on the grid. Points outside the window count like any other."""
+    """Evaluate every map on the grid. Points outside the window count like any other.
+
+    The number of tasks follows the number of points, and a map's share of them its own points.
+    """
     ship_library(points.sparkSession)
-    tasks = cores(points)
     maps = materialize(
         having(sigmas, "sigma_x")
         .withColumnRenamed("n", "total")
         .withColumn("map_no", F.monotonically_increasing_id())
     )
-    shards = F.least(F.ceil(F.col("total") / _POINTS_PER_SHARD), F.lit(4 * tasks))
-    partial_strips = (
+    all_points = maps.agg(F.sum("points")).first()[0] or 0
+    tasks = max(cores(points), math.ceil(all_points / _POINTS_PER_TASK))
+    shards = F.ceil(F.col("points") / max(_LEAST_SHARD, all_points / (8 * tasks)))
+    strips = (
         look_up(points, maps, by, "inner")
         .repartition(tasks, "map_no", F.pmod(F.xxhash64("x", "y"), shards))
         .sortWithinPartitions("map_no")
         .selectExpr("map_no", "x", "y", "sigma_x", "sigma_y", "n / total as share")
-        .mapInArrow(partial(_partial_strips, grid=grid), "map_no long, i int, part array<double>")
+        .mapInArrow(partial(_partial_strips, grid=grid), _PARTIAL_STRIPS)
     )
-    parts = F.collect_list("part")
+    parts = F.collect_list("densities")
     added_up = F.aggregate(
         F.slice(parts, 2, F.size(parts)),
         parts[0],
         lambda total, part: F.zip_with(total, part, lambda a, b: a + b),
     )
-    strips = partial_strips.groupBy("map_no", "i").agg(added_up.alias("densities"))
+    team = F.floor(F.col("task") / _FAN_IN).alias("task")
+    for _ in range(math.ceil(math.log(tasks + 1, _FAN_IN))):
+        strips = strips.groupBy("map_no", "i", team).agg(added_up.alias("densities"))
     return strips.join(maps, "map_no").select(*by, "i", "densities")
 
 
@@ -181,8 +199,9 @@ def _partial_strips(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[p
 
     for map_no, parts in groupby(runs(), key=lambda run: run[0]):
         total = sum(surface(points) for _, points in parts)
-        columns = [np.full(grid.nodes, map_no), index.astype(np.int32), to_lists(total)]
-        yield pa.record_batch(columns, ["map_no", "i", "part"])
+        task = np.full(grid.nodes, TaskContext.get().partitionId(), np.int32)
+        columns = [task, np.full(grid.nodes, map_no), index.astype(np.int32), to_lists(total)]
+        yield pa.record_batch(columns, ["task", "map_no", "i", "densities"])
 
 
 def _normal_densities(nodes: np.ndarray, centres: np.ndarray, sigma: float) -> np.ndarray:

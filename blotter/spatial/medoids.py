@@ -1,12 +1,17 @@
-"""k-medoids for large point sets, in the manner of CLARA (Kaufman and Rousseeuw, 1990).
+"""k-medoids for large point sets: solved on samples, then improved by swaps on all points.
 
-Several small samples of each group are solved in parallel. Every sample's medoids are then
-graded on all points of the group, and the best set is kept.
+Several small samples of each group are solved in parallel, as in CLARA (Kaufman and Rousseeuw,
+1990), and graded on all points. The best set is then refined by local search (Lattanzi and Sohler,
+2019): new candidates are drawn from all points, every swap of one for a centre is graded on all
+points, and the best swap is taken, until none helps.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +19,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.arrays import as_array
-from blotter.cluster import materialize, ship_library
+from blotter.cluster import collect_bounded, materialize, ship_library, small_table
 from blotter.functions.draws import uniform
-from blotter.operators.joins import look_up
 from blotter.operators.sampling import SEED
-from blotter.operators.selection import located
+from blotter.operators.selection import having, located
+
+# Bounds everything that is collected or broadcast here.
+MAX_GROUPS = 1_000
+
+# Up to this rank, Spark picks each partition's first rows before it shuffles them for a window.
+_PARTIAL_TOP_LIMIT = 1_000
+
+# Distances are taken in units of 1 / _SHRINK, in which no sum over finite coordinates overflows.
+_SHRINK = 2.0**-80
+
+_CANDIDATES = 8
+
+
+class _Centre(NamedTuple):
+    x: float
+    y: float
+    id: int
+
+
+class _Graded(NamedTuple):
+    """Centres in order, their incidents' summed distance and how many each centre has."""
+
+    cost: float
+    centres: list[_Centre]
+    sizes: list[int]
 
 
 def k_medoids(
@@ -27,85 +56,154 @@ def k_medoids(
     k: int = 3,
     samples: int = 5,
     sample_size: int = 400,
+    tolerance: float = 0.002,
     seed: int = SEED,
 ) -> DataFrame:
     """Up to `k` real incident locations per group that lie close to all its incidents.
 
     One row per centre: `centre_no` (by x, then y), the lowest `id` there, x, y, the number `n` of
-    incidents nearest to it, and the group's `group_rows` and `mean_distance`.
+    incidents nearest to it, and the group's `group_rows` and `mean_distance`. Refining ends with
+    the first step that lowers that distance by less than the share `tolerance`.
     """
-    by = list(by)
+    if not k <= sample_size < _PARTIAL_TOP_LIMIT:
+        raise ValueError(f"a sample needs at least k and fewer than {_PARTIAL_TOP_LIMIT} points")
     points = materialize(
-        located(incidents)
-        .groupBy(*by, "x", "y")
+        located(having(incidents, *by))
+        .groupBy(F.struct(*by).alias("group"), "x", "y")
         .agg(F.count("*").alias("n"), F.min("id").alias("id"))
     )
-    centres = F.array_sort(F.collect_list(F.struct("x", "y", "id"))).alias("centres")
-    medoids = _sample_medoids(points, by, k, samples, sample_size, seed)
-    candidates = materialize(medoids.groupBy(*by, "sample").agg(centres))
-
-    def distance_to(index: int) -> Column:
-        centre = F.get("centres", index)
-        return F.hypot(F.col("x") - centre["x"], F.col("y") - centre["y"])
-
-    nearest = F.array_min("distances")
-    place = F.array_position("distances", nearest).cast("int")
-    clusters = (
-        look_up(points.drop("id"), candidates, by, "inner")
-        .withColumn("distances", F.array(*[distance_to(index) for index in range(k)]))
-        .groupBy(*by, "sample", place.alias("centre_no"))
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * nearest).alias("distance"))
-    )
-    one_sample = Window.partitionBy(*by, "sample")
-    # Ranked in single precision, so that the order of summation can't decide between equal sets.
-    best_first = Window.partitionBy(*by).orderBy(F.col("mean_distance").cast("float"), "sample")
+    best = _best_of(points, _sample_medoids(points, k, samples, sample_size, seed), k)
+    improving = best
+    for step in itertools.count():
+        improving = {group: own for group, own in improving.items() if own.cost}
+        if not improving:
+            break
+        found = _best_of(points, _swaps(points, improving, k, f"swap {seed} {step}"), k)
+        gains = {group: 1 - own.cost / best[group].cost for group, own in found.items()}
+        improving = {group: own for group, own in found.items() if gains[group] > tolerance}
+        best |= {group: min(own, best[group]) for group, own in found.items()}
+
+    rows = [
+        (group, number, centre.id, centre.x, centre.y, n, sum(sizes), cost / sum(sizes) / _SHRINK)
+        for group, (cost, centres, sizes) in best.items()
+        for number, (centre, n) in enumerate(zip(centres, sizes), 1)
+    ]
+    columns = "centre_no int, id long, x double, y double, n long, group_rows long"
+    found = _per_group(points, rows, f"{columns}, mean_distance double")
+    return found.select("group.*", *found.columns[1:])
+
+
+def priority_samples(points: DataFrame, importance: Column, size: int, seed: str) -> DataFrame:
+    """Per `group` and `sample`, the `size` first points in a random order that favours importance.
+
+    This is priority sampling (Duffield, Lund and Thorup, 2007).
+    """
+    by_priority = Window.partitionBy("group", "sample").orderBy(F.desc("priority"), "id")
     return (
-        clusters.withColumn("group_rows", F.sum("n").over(one_sample))
-        .withColumn("mean_distance", F.sum("distance").over(one_sample) / F.col("group_rows"))
-        .withColumn("place", F.dense_rank().over(best_first))
-        .where(F.col("place") == 1)
-        .join(candidates, [*by, "sample"])
-        .select("*", F.inline(F.slice("centres", F.col("centre_no"), 1)))
-        .select(*by, "centre_no", "id", "x", "y", "n", "group_rows", "mean_distance")
+        points.withColumn("importance", importance)
+        .withColumn("priority", F.col("importance") / uniform(seed, "sample", "id"))
+        .withColumn("turn", F.row_number().over(by_priority))
+        .where(F.col("turn") <= size)
     )
 
 
 def _sample_medoids(
-    points: DataFrame, by: list[str], k: int, samples: int, size: int, seed: int
-) -> DataFrame:
-    """Draw priority samples (Duffield, Lund and Thorup, 2007) of distinct points and solve each.
+    points: DataFrame, k: int, samples: int, size: int, seed: int
+) -> list[tuple[tuple, list[_Centre]]]:
+    """Each group's medoids of each of its samples.
 
     Busy and far-off points are the likeliest picks. A uniform sample would miss a small, distant
     cluster even when it holds much of the total distance.
     """
     ship_library(points.sparkSession)
-    n, x, y = F.col("n"), F.col("x"), F.col("y")
-    means = points.groupBy(*by).agg(
-        (F.sum(n * x) / F.sum(n)).alias("mean_x"), (F.sum(n * y) / F.sum(n)).alias("mean_y")
-    )
-    centred = look_up(points, means, by, "inner").select(
-        *points.columns, F.hypot(x - F.col("mean_x"), y - F.col("mean_y")).alias("away")
-    )
-    spreads = centred.groupBy(*by).agg((F.sum(n * F.col("away")) / F.sum(n)).alias("mean_away"))
-    importance = n * (1 + F.coalesce(F.try_divide("away", "mean_away"), F.lit(0.0)))
-    by_priority = Window.partitionBy(*by, "sample").orderBy(F.desc("priority"), "id")
-    drawn = (
-        look_up(centred, spreads, by, "inner")
-        .select(*points.columns, importance.alias("importance"))
-        .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
-        .withColumn("priority", F.col("importance") / uniform(f"medoids {seed}", "sample", "id"))
-        .withColumn("turn", F.row_number().over(by_priority))
-        .where(F.col("turn") <= size + 1)
-    )
+    n = F.col("n")
+
+    def with_means(df: DataFrame, **values: Column) -> DataFrame:
+        means = df.groupBy("group").agg(*[F.sum(n * value) / F.sum(n) for value in values.values()])
+        columns = ", ".join(f"{name} double" for name in values)
+        known = _per_group(points, collect_bounded(means, MAX_GROUPS, "groups"), columns)
+        return df.join(F.broadcast(known), "group")
+
+    x, y = F.col("x") * _SHRINK, F.col("y") * _SHRINK
+    away = F.hypot(x - F.col("mean_x"), y - F.col("mean_y"))
+    centred = with_means(with_means(points, mean_x=x, mean_y=y), mean_away=away)
+    importance = n * (1 + F.coalesce(F.try_divide(away, "mean_away"), F.lit(0.0)))
+    repeated = centred.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
+    drawn = priority_samples(repeated, importance, size + 1, f"medoids {seed}")
 
     def solve(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("turn")
         threshold = sample["priority"][size].as_py() if len(sample) > size else 0.0
-        x, y, n, importance = as_array(sample[:size], ["x", "y", "n", "importance"]).T
+        x, y = as_array(sample[:size], ["x", "y"]).T * _SHRINK
+        n, importance = as_array(sample[:size], ["n", "importance"]).T
         weights = n * np.maximum(1, threshold / importance)
         return sample.take(_best_medoids(np.hypot(x[:, None] - x, y[:, None] - y), weights, k))
 
-    return drawn.groupBy(*by, "sample").applyInArrow(solve, drawn.schema)
+    solved = defaultdict(list)
+    for row in drawn.groupBy("group", "sample").applyInArrow(solve, drawn.schema).collect():
+        solved[row.group, row.sample].append(_Centre(row.x, row.y, row.id))
+    return [(group, sorted(centres)) for (group, _), centres in solved.items()]
+
+
+def _swaps(
+    points: DataFrame, best: dict[tuple, _Graded], k: int, seed: str
+) -> list[tuple[tuple, list[_Centre]]]:
+    """Every set with one centre replaced by a candidate.
+
+    Some candidates are drawn from where the distance comes from, to find a missed cluster, and
+    as many from close to the centres, to shift them.
+    """
+    nearest, n = F.least(*_distances(k), F.lit(None)), F.col("n")
+    others = _with_trials(points, [(group, own.centres) for group, own in best.items()])
+    others = others.where(nearest > 0).withColumn("sample", F.explode(F.lit(["far", "near"])))
+    importance = F.when(F.col("sample") == "far", n * nearest).otherwise(n / nearest)
+    drawn = priority_samples(others, importance, _CANDIDATES, seed).select("group", "x", "y", "id")
+    return [
+        (group, sorted({*best[group].centres, _Centre(*place)} - {leaving}))
+        for group, *place in set(drawn.collect())
+        for leaving in best[group].centres
+    ]
+
+
+def _best_of(
+    points: DataFrame, trials: list[tuple[tuple, list[_Centre]]], k: int
+) -> dict[tuple, _Graded]:
+    """Grade sets of centres on all points of their groups, and keep each group's best."""
+    nearest = F.array_min("distances")
+    clusters = (
+        _with_trials(points, trials)
+        .withColumn("distances", F.array(*_distances(k)))
+        .groupBy("trial", F.array_position("distances", nearest) - 1)
+        .agg(F.sum("n"), F.sum(F.col("n") * nearest))
+    )
+    sizes, costs = np.zeros((len(trials), k), int), np.zeros((len(trials), k))
+    for trial, centre, n, distance in clusters.collect():
+        sizes[trial, centre], costs[trial, centre] = n, distance
+    graded = defaultdict(list)
+    for (group, centres), cost, own in zip(trials, costs.sum(axis=1), sizes.tolist()):
+        # Rounded, so that the order of summation can't decide between equally good sets.
+        graded[group].append(_Graded(float(f"{cost:.10e}"), centres, own))
+    return {group: min(sets) for group, sets in graded.items()}
+
+
+def _with_trials(points: DataFrame, trials: list[tuple[tuple, list[_Centre]]]) -> DataFrame:
+    rows = [
+        (group, number, [(centre.x * _SHRINK, centre.y * _SHRINK) for centre in centres])
+        for number, (group, centres) in enumerate(trials)
+    ]
+    table = _per_group(points, rows, "trial int, centres array<struct<x: double, y: double>>")
+    return points.join(F.broadcast(table), "group")
+
+
+def _distances(k: int) -> list[Column]:
+    """From a point to each of `centres`; null for those that a small group doesn't have."""
+    centres = [F.get("centres", index) for index in range(k)]
+    return [F.hypot(*[F.col(axis) * _SHRINK - own[axis] for axis in "xy"]) for own in centres]
+
+
+def _per_group(points: DataFrame, rows: Sequence[tuple], columns: str) -> DataFrame:
+    schema = f"{points.select('group').schema.toNullable().toDDL()}, {columns}"
+    return small_table(points.sparkSession, rows, schema)
 
 
 def _best_medoids(distances: np.ndarray, weights: np.ndarray, k: int) -> list[int]:

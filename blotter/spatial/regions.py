@@ -18,7 +18,7 @@ from blotter.spatial.density import Grid
 
 
 def hot_regions(
-    nodes: DataFrame, incidents: DataFrame, by: Sequence[str], grid: Grid, factor: float = 2.0
+    nodes: DataFrame, points: DataFrame, by: Sequence[str], grid: Grid, factor: float = 2.0
 ) -> DataFrame:
     """The separate regions in which a map is over `factor` times as dense as on average.
 
@@ -27,7 +27,7 @@ def hot_regions(
     """
     ship_library(nodes.sparkSession)
     nearest = grid.nearest_node(F.col("x"), F.col("y"))
-    per_node = count_by(in_window(incidents, grid.x_range, grid.y_range), *by, *nearest)
+    per_node = total_by(in_window(points, grid.x_range, grid.y_range), *by, *nearest)
     hot = (
         nodes.withColumn("mean", F.avg("density").over(Window.partitionBy(*by)))
         .where(F.col("density") > factor * F.col("mean"))

@@ -6,14 +6,18 @@ import itertools
 import json
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from blotter.cluster import small_table
 from blotter.plans import maps
+from blotter.sources.inputs import load
+from blotter.spatial import density
 from blotter.spatial.contours import contour_polygons, contour_segments
 from blotter.spatial.density import Grid
-from blotter.spatial.medoids import k_medoids
+from blotter.spatial.medoids import k_medoids, priority_samples
 from tests import by_hand, town
-from tests.tables import frame, table, tuples
+from tests.tables import frame, plan_of, table, tuples
 
 
 def strips_of(spark, heights):
@@ -23,13 +27,68 @@ def strips_of(spark, heights):
     return strips, ["name"], Grid(len(heights), span, span)
 
 
-def test_the_quick_surface_is_within_a_hundredth_of_the_exact_peak(spark, town_dir):
-    points = by_hand.numbers(town.rows("incidents"))[["x", "y"]].dropna().to_numpy()
+def exact_surface(rows, nodes):
+    points = by_hand.numbers(rows)[["x", "y"]].dropna().to_numpy()
     along_x, along_y = (
-        by_hand.normal_kernels(np.linspace(*span, 100), values, by_hand.bandwidth(values, 1.06))
+        by_hand.normal_kernels(np.linspace(*span, nodes), values, by_hand.bandwidth(values, 1.06))
         for values, span in zip(points.T, [(-122.47, -122.37), (37.70, 37.81)])
     )
-    exact = (along_x @ along_y.T / len(points)).ravel()
+    return along_x @ along_y.T / len(points)
+
+
+def test_surfaces_are_exact_from_one_scan_in_as_many_tasks_as_needed(spark, town_dir, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    scanned, incidents = spark.sparkContext.accumulator(0), load(spark, town_dir, "incidents")
+    monkeypatch.setattr(density, "_POINTS_PER_TASK", 10)
+    monkeypatch.setattr(density, "_LEAST_SHARD", 1)
+    monkeypatch.setattr(density, "_FAN_IN", 8)
+    inputs = {"incidents": incidents.mapInArrow(counted, incidents.schema)}
+    surfaces = maps.violent_density_surfaces(spark, inputs, ["ROBBERY"], Grid(20))
+    rows = town.rows("incidents").query("category == 'ROBBERY'")
+    places = len(by_hand.numbers(rows)[["x", "y"]].dropna().drop_duplicates())
+    assert f", {-(-2 * places // 10)}), REPARTITION_BY_NUM" in plan_of(surfaces)
+    found = frame(surfaces, "scope", "i", "j").density
+    np.testing.assert_allclose(found, np.tile(exact_surface(rows, 20).ravel(), 2), atol=1e-6)
+    assert scanned.value == len(town.rows("incidents"))
+
+
+def test_the_written_atlas_has_the_peaks_of_its_index(spark, town_dir, out):
+    page = ["scope", "facet", "period"]
+    index = maps.violent_density_atlas(spark, town_dir, out, grid=Grid(10)).dropna()
+    written = out.read("density_atlas").groupBy(page).agg(F.max("density"), F.count("*"))
+    assert tuples(written) == [(*row, 100) for row in tuples(index, *page, "peak_density")]
+
+
+def test_the_map_report_agrees_with_direct_computations(spark, town_dir, out):
+    report = frame(maps.chosen_categories_map_report(spark, town_dir, out), "layer", "step_no")
+    rows = town.rows("incidents").query("category == 'LARCENY/THEFT'")
+    points, surface = by_hand.numbers(rows)[["x", "y"]].dropna(), exact_surface(rows, 100)
+    for axis in "xy":
+        counts, edges = np.histogram(points[axis], 30)
+        assert report.n[report.layer == axis].tolist() == counts.tolist()
+        np.testing.assert_allclose(report.threshold[report.layer == axis], edges[:-1])
+
+    contour, levels = report[report.layer == "contour"], np.arange(1, 10) * surface.max() / 10
+    np.testing.assert_allclose(contour.threshold, levels)
+    assert contour.n.tolist() == [(surface >= level).sum() for level in levels]
+    lines = out.read("contours").toPandas()
+    lengths = np.hypot(lines.x2 - lines.x1, lines.y2 - lines.y1).groupby(lines.level_no).sum()
+    np.testing.assert_allclose(contour.line_length, lengths)
+    assert (out.read("points").count(), out.read("histograms").count()) == (len(points), 60)
+
+
+@pytest.mark.parametrize(("category", "n_rows"), [("Assault", 60), ("NEVER SEEN", 0)])
+def test_one_point_has_no_contours_and_none_no_report(spark, town_dir, category, n_rows):
+    report = maps.chosen_categories_map_report(spark, town_dir, categories=[category])
+    assert report.count() == n_rows
+
+
+def test_the_quick_surface_is_within_a_hundredth_of_the_exact_peak(spark, town_dir):
+    exact = exact_surface(town.rows("incidents"), 100).ravel()
     found = frame(maps.approx_density_surface(spark, town_dir), "i", "j").density
     assert found.min() >= 0 and np.abs(found - exact).max() < 0.004 * exact.max()
 
@@ -105,3 +164,25 @@ def test_medoids_find_a_tiny_far_cluster_and_cope_with_few_points(spark):
     rows = table(spark, "incidents", [dict(zip(("district", "x", "y"), place)) for place in places])
     centres = tuples(k_medoids(rows, ["district"]), "district", "centre_no", "x", "n")
     assert centres[2:] == [("many", 3, 1e5, 1), ("one", 1, 1.0, 3)]
+
+
+def test_swaps_on_all_points_repair_the_medoids_of_a_poor_sample(spark):
+    cloud = np.random.default_rng(0).normal(size=(3000, 2)) + np.tile([0, 9, 30], 1000)[:, None]
+    rows = table(spark, "incidents", [{"district": "A", "x": x, "y": y} for x, y in cloud])
+    found = k_medoids(rows, ["district"], samples=1, sample_size=3).first()
+    assert found.mean_distance < 1.1 * np.sqrt(np.pi / 2)
+
+
+def test_medoids_survive_huge_coordinates(spark):
+    places = [(1.7e308, 1e308)] * 3 + [(-1.7e308, 0.0), (0.0, 0.0), (1.0, 0.0), (3.0, 0.0)]
+    rows = table(spark, "incidents", [{"district": "A", "x": x, "y": y} for x, y in places])
+    centres = tuples(k_medoids(rows, ["district"]), "x", "n", "mean_distance")
+    distance = pytest.approx(3 / 7)
+    assert centres == [(-1.7e308, 1, distance), (1, 3, distance), (1.7e308, 3, distance)]
+
+
+def test_a_sample_is_picked_before_its_points_are_shuffled(spark):
+    points = spark.range(2000).withColumns({"group": F.col("id") % 2, "sample": F.col("id") % 3})
+    assert ", 1000, Partial" in plan_of(priority_samples(points, F.col("id"), 1000, "seed"))
+    with pytest.raises(ValueError, match="fewer than 1000"):
+        k_medoids(points, ["group"], sample_size=1000)
