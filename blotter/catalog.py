@@ -25,6 +25,7 @@ JOB_MODULES = (
     "plans.boosting",
     "plans.grading",
     "plans.studies",
+    "plans.rescoring",
     "streaming.ingest",
     "streaming.counts",
     "streaming.scoring",

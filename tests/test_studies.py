@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from blotter.models.classifiers import predict
 from blotter.models.families import FAMILIES
-from blotter.models.fitting import fit
+from blotter.models.fitting import fit, fit_grid, settings_grid
 from blotter.models.resampling import bootstrap, whole
 from blotter.models.softmax import elastic_net
 from blotter.models.storage import load_model
 from blotter.models.training import TrainingSet
-from blotter.plans import linear, networks, studies
+from blotter.plans import linear, networks, rescoring, studies
 from blotter.plans.steps import labelled_incidents
+from blotter.sources.inputs import fingerprint
 from blotter.sources.submissions import read_submission
 from tests import town
-from tests.tables import frame, tuples
+from tests.tables import frame, table, tuples
 
 COMMONEST_SHARE = town.labelled().category.value_counts(normalize=True).max()
 
@@ -38,7 +39,7 @@ def test_a_resample_s_counts_train_like_its_copied_rows(spark, town_dir):
     [
         (linear.elastic_net_tuning, {"resamples": 3}, ["mixing", "strength"]),
         (networks.neural_net_tuning, {"resamples": 3}, ["hidden_units", "decay"]),
-        (linear.mixture_discriminant_tuning, {"subclasses": [1, 2, 8]}, ["subclasses"]),
+        (linear.mixture_discriminant_tuning, {"resamples": 3}, ["subclasses"]),
     ],
 )
 def test_tuning_keeps_the_most_accurate_setting(spark, town_dir, out, job, options, parameters):
@@ -78,11 +79,40 @@ def test_the_study_runs_from_csv_files_and_redoes_only_what_is_missing(spark, tm
     assert summary.stage[summary.resumed].tolist() == first
     assert summary.accuracy.count() == 6 and summary.accuracy.min() > 1.5 * COMMONEST_SHARE
 
-    trained, rescored = out / first[0], out / "rescored"
-    studies.stored_model_submission(spark, inputs, rescored, trained=trained)
+    trained, rescored = out / first[0], out / "rescored/model_1"
+    rescoring.stored_model_submission(spark, inputs, out / "rescored", trained=trained)
     n_classes = len(load_model(trained).classes)
     before, after = (frame(read_submission(folder, n_classes)[1]) for folder in (trained, rescored))
     np.testing.assert_allclose(np.stack(after.probabilities), np.stack(before.probabilities))
 
     inputs["incidents"].write_text(town.csv_text(town.incidents(400, 3)))
     assert tuples(studies.full_study_run(spark, inputs, out, first), "resumed") == [(False,)]
+
+
+def test_other_settings_make_a_stage_run_again(spark, town_dir, out):
+    def resumed(**options) -> bool:
+        name = "train_holdout_split"
+        return studies.full_study_run(spark, town_dir, out, [name], {name: options}).first().resumed
+
+    assert [resumed(), resumed(seed=2), resumed(seed=2)] == [False, False, True]
+
+
+def test_a_fingerprint_tells_which_value_is_null(spark):
+    first, second = (table(spark, "incidents", [{axis: 5.0}]) for axis in "xy")
+    assert fingerprint(first) != fingerprint(second)
+    assert fingerprint(first.union(first)) != fingerprint(second.union(second))
+
+
+def test_a_tiny_memory_budget_gives_the_same_models(spark, town_dir, monkeypatch):
+    def counting(training, request):
+        served.append(len(request.args[0]))
+        return total(training, request)
+
+    grid, served, total = settings_grid(mixing=[0.5], strength=[0.2, 0.3]), [], TrainingSet.total
+    with TrainingSet.of(whole(labelled_incidents(spark, town_dir))) as training:
+        together = fit_grid(training, elastic_net, grid)
+        monkeypatch.setattr(TrainingSet, "total", counting)
+        one_by_one = fit_grid(training, elastic_net, grid, pass_bytes=1)
+    assert set(served) == {1}
+    for (first,), (second,) in zip(together, one_by_one, strict=True):
+        np.testing.assert_array_equal(first.weights, second.weights)
