@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     """The time zone has daylight saving, so that a job which depends on it fails its test."""
     settings = {
         "spark.driver.memory": "6g",
+        # Queries on tiny tables end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
