@@ -7,11 +7,14 @@ rows may be repeated, further columns are ignored, and an empty table passes thr
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontamination, language, line_templates, packing, simhash
 from blotter.llm.corpus import TABLES, load_table
+from blotter.session import build_session
 from blotter.sources.outputs import Output, output_folder
 from blotter.sources.schemas import conform
 
@@ -70,3 +73,20 @@ def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     return conform(docs, TABLES["documents"], "documents")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder in which each stage publishes its result")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
+    given = parser.parse_args()
+    spark = build_session(given.master)
+    out = output_folder(spark, given.output)
+    run(spark, given.tables, out)
+    for name, _ in STAGES:
+        print(f"{name}: {out.read(name).count():,} rows in {out.current(name).path}")
+
+
+if __name__ == "__main__":
+    main()
