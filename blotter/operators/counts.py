@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.cluster import collect_bounded
+from blotter.cluster import collect_bounded, small_table
 from blotter.functions.levels import array_literal
 from blotter.operators.ranking import with_running_totals
 
@@ -31,10 +31,20 @@ def total_by(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def pareto(counts: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add `rank` (by descending n, then `key`), `share` and `cumulative_share` within groups."""
-    sums = {"rank": F.lit(1), "covered": F.col("n")}
-    return with_running_totals(counts, [F.desc("n"), F.asc(key)], sums, by).select(
+def pareto(counts: DataFrame, key: str, by: Sequence[str] = (), few: int = 0) -> DataFrame:
+    """Add `rank` (by descending n, then `key`), `share` and `cumulative_share` within groups.
+
+    If there turn out to be at most `few` counts, they are ranked in one task and not in ranges.
+    """
+    order, sums = [F.desc("n"), F.asc(key)], {"rank": F.lit(1), "covered": F.col("n")}
+    if few and len(listed := counts.take(few + 1)) <= few:
+        group = Window.partitionBy(*by)
+        running = {name: F.sum(term).over(group.orderBy(*order)) for name, term in sums.items()}
+        short = small_table(counts.sparkSession, listed, counts.schema).coalesce(1)
+        ranked = short.withColumns(running | {"covered_total": F.sum("n").over(group)})
+    else:
+        ranked = with_running_totals(counts, order, sums, by)
+    return ranked.select(
         *counts.columns,
         "rank",
         (F.col("n") / F.col("covered_total")).alias("share"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.cluster import materialize, side_by_side
 from blotter.features.enrichment import enrich
+from blotter.features.labels import MAX_CLASSES
 from blotter.functions.calendar import weekday_number
 from blotter.functions.text import address_type
 from blotter.operators import contexts
@@ -209,7 +210,7 @@ def _calendar_counts(incidents: DataFrame, *keys: str) -> DataFrame:
 
 def _ranked_categories(counts: DataFrame) -> DataFrame:
     rank = F.col("rank").cast("int").alias("category_rank")
-    ranked = pareto(total_by(counts, "category"), "category")
+    ranked = pareto(total_by(counts, "category"), "category", few=MAX_CLASSES)
     return ranked.select("category", "n", rank, "share", "cumulative_share")
 
 

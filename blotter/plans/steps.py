@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import side_by_side, spread
+from blotter.cluster import materialize, side_by_side, spread
 from blotter.functions.levels import array_literal
 from blotter.models.classifiers import Classifier, predict
 from blotter.models.fitting import Learner, Setting, fit
@@ -75,8 +75,15 @@ def submit(
     out: OutputFolder, model: Classifier, rows: DataFrame, unlabelled: DataFrame
 ) -> DataFrame:
     """Write the model's submission, and return both tables with their predictions."""
-    write_submission(out, predict(model, spread(unlabelled), probabilities=True), model.classes)
-    return scored(model, both_sources(rows, unlabelled))
+    return both_sources(scored(model, rows), submitted(out, model, unlabelled))
+
+
+def submitted(out: OutputFolder, model: Classifier, unlabelled: DataFrame) -> DataFrame:
+    """Score the unlabelled incidents once, write the submission and return their scores."""
+    predicted = predict(model, spread(unlabelled), probabilities=True)
+    scores = materialize(predicted.select("id", "predicted", "p_predicted", "probabilities"))
+    write_submission(out, scores, model.classes)
+    return scores
 
 
 def write_confusion(out: OutputFolder, confusion: DataFrame) -> None:
