@@ -20,9 +20,11 @@ type Objective = Callable[[np.ndarray], Steps[tuple]]
 
 _MEMORY = 12
 _PATIENCE = 4
-_RECONDITION_EVERY = 15
 _SUFFICIENT_DECREASE = 1e-4
 
+# Curvature changes most in the first steps, so it is measured anew at ever longer intervals.
+_RECONDITION_AT = {round(10 * 1.5**turn) for turn in range(20)}
+
 
 def newton(objective: Objective, start: np.ndarray, max_passes: int = 500) -> Steps[np.ndarray]:
     """Damped Newton steps on a strictly convex loss, until no weight would move any more.
@@ -74,7 +76,7 @@ def quasi_newton(
     loss, gradient, steepest = yield from evaluate(point)
     losses, direction = deque([loss], maxlen=_PATIENCE + 1), -precondition(steepest)
     for pass_no in range(1, max_passes + 1):
-        if recondition and pass_no % _RECONDITION_EVERY == 0:
+        if recondition and pass_no in _RECONDITION_AT:
             precondition = yield from recondition(point)
         trial = point + step * direction
         if l1 is not None:
