@@ -17,6 +17,19 @@ from blotter.llm.corpus import text_or_empty
 # Working arrays take tens of bytes per byte of text, so tasks handle about this much at a time.
 BATCH_BYTES = 2**20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 12 * 2**20
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and make Spark's Arrow batches smaller unless the session sets their size.
+
+    A batch exists in several copies on its way to Python, and Spark's default suits narrow rows.
+    """
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
 
 def utf8_text() -> Column:
     """The bytes of `text`, which are none if it is null."""
@@ -27,7 +40,7 @@ def of_texts(
     spark: SparkSession, analyse: Callable[[list[bytes]], Sequence], returns: str
 ) -> Column:
     """A column of the type `returns`, for which `analyse` gives one value per text of a batch."""
-    ship_library(spark)
+    prepare_for_texts(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.cluster import ship_library
+from blotter.llm.batches import prepare_for_texts
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
@@ -34,7 +34,7 @@ def parse_files(
 
     A file is unpacked as a stream, so a task holds its packed bytes and a few records.
     """
-    ship_library(files.sparkSession)
+    prepare_for_texts(files.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

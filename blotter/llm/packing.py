@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.cluster import ship_library
-from blotter.llm.batches import record_batch, small_batches
+from blotter.llm.batches import prepare_for_texts, record_batch, small_batches
 from blotter.llm.corpus import text_or_empty
 from blotter.llm.tokens import BATCH_BYTES, ID_TYPE, TextEncoder, read_tokenizer
 
@@ -38,7 +37,7 @@ PIECES = (
 _DOCUMENTS_PER_TASK = 2000
 _SEQUENCES_PER_TASK = 2**32
 
-_PIECES_PER_BATCH = 1000
+_PIECES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ def pack_documents(
     packed, and a null id is carried along. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
@@ -205,8 +204,8 @@ def _pack_partition(
     def windows() -> Iterator[Window]:
         for batch in batches:
             for part in small_batches(batch["text"], BATCH_BYTES):
-                doc_ids, texts = batch[part].to_pydict().values()
-                for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
+                doc_ids, texts = batch[part].columns
+                for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts)):
                     length = len(ids) // ID_TYPE.itemsize + 1
                     yield from packer.add(Piece(doc_id, 0, length, ids + end, length))
         yield from packer.close()

@@ -20,8 +20,12 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The more text is encoded together, the more of its words repeat.
 BATCH_BYTES = 16 * 2**20
 
+_BYTES_AT_ONCE = 2**18
 _WORDS_AT_ONCE = 512
 
+# Arrow's own allocator keeps what it has freed, and a worker outlives its task.
+_MEMORY = pa.system_memory_pool()
+
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> str:
     """A tokenizer's definition, by default the byte-level BPE in the folder `TOKENIZER_DIR`."""
@@ -40,51 +44,64 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _splits_at_words(tokenizer)
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Per text of valid UTF-8, its ids as the bytes of an `ID_TYPE` array."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Per text of a binary array of valid UTF-8, its ids as the bytes of an `ID_TYPE` array."""
         if not self._by_word:
-            yield from (self._ids([text.decode()]).tobytes() for text in texts)
+            yield from (self._ids([text.as_py().decode()]).tobytes() for text in texts)
             return
-        joined, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        word_bounds = _word_bounds(np.frombuffer(joined, np.uint8), text_bounds)
-        words = _slices(joined, word_bounds, pa.large_string()).dictionary_encode()
-        ids_of_word = self._ids_per_word(words.dictionary)
-        for first, last in itertools.pairwise(np.searchsorted(word_bounds, text_bounds).tolist()):
-            ids = ids_of_word.take(words.indices[first:last])
+        _, offsets, content = texts.buffers()
+        offset_type = np.int64 if pa.types.is_large_binary(texts.type) else np.int32
+        text_bounds = np.frombuffer(offsets, offset_type)[texts.offset :][: len(texts) + 1]
+        word_bounds = _word_bounds(np.frombuffer(content, np.uint8), text_bounds)
+        words = pc.dictionary_encode(_slices(content, word_bounds), memory_pool=_MEMORY)
+        words_of_text = itertools.pairwise(word_bounds.searchsorted(text_bounds.astype(np.int32)))
+        del word_bounds
+        ids_of_word = self._ids_per_word(words.dictionary.view(pa.string()))
+        for first, last in words_of_text:
+            ids = pc.take(ids_of_word, words.indices[first:last], memory_pool=_MEMORY)
             yield ids.buffers()[2][: ids.total_values_length].to_pybytes()
 
     def _ids_per_word(self, words: pa.Array) -> pa.Array:
         """Encode words in bulk; their lengths in bytes tell where the ids of each one end."""
-        starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
-        ids = np.concatenate([self._ids(words.slice(at, _WORDS_AT_ONCE).tolist()) for at in starts])
-        word_ends = np.cumsum(pc.binary_length(words))
-        ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends) + 1
-        return _slices(ids, np.append(0, ends) * ID_TYPE.itemsize, pa.large_binary())
+        packed, bounds = bytearray(), np.zeros(len(words) + 1, np.int32)
+        lengths = pc.binary_length(words, memory_pool=_MEMORY).to_numpy()
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            ids = self._ids(words[some].tolist())
+            ends = self._token_bytes[ids].cumsum().searchsorted(lengths[some].cumsum()) + 1
+            bounds[1:][some] = len(packed) + ends * ID_TYPE.itemsize
+            packed += ids.tobytes()
+        return _slices(packed, bounds)
 
     def _ids(self, parts: list[str]) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([parts], True, add_special_tokens=False)
         return np.array(encoded.ids, ID_TYPE)
 
 
-def _word_bounds(text: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places where a byte-level tokenizer is sure to start afresh.
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and the places in them where a byte-level tokenizer starts afresh.
 
-    They lie before a space or line feed that follows a visible character of one or two bytes,
+    That is sure before a space or line feed that follows a visible character of one or two bytes,
     and before a full stop or comma that follows a letter from a to z.
     """
-    is_bound = np.zeros(len(text) + 1, bool)
-    lead, last, first = text[:-2], text[1:-1], text[2:]
-    is_bound[2:-1] = (last > ord(" ")) & (last <= ord("~")) | (lead > 0xC2)
-    is_bound[2:-1] &= (first == ord(" ")) | (first == ord("\n"))
-    is_mark = (first == ord(".")) | (first == ord(","))
-    is_bound[2:-1] |= is_mark & (last >= ord("a")) & (last <= ord("z"))
-    is_bound[text_bounds] = True
-    return np.flatnonzero(is_bound)
-
-
-def _slices(content: bytes | np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    found, end = [], int(text_bounds[-1])
+    for start in range(text_bounds[0], end, _BYTES_AT_ONCE):
+        part = content[start : min(start + _BYTES_AT_ONCE, end)]
+        lead, last, first = part[:-2], part[1:-1], part[2:]
+        is_bound = np.zeros(len(part), bool)
+        is_bound[2:] = (last > ord(" ")) & (last <= ord("~")) | (lead > 0xC2)
+        is_bound[2:] &= (first == ord(" ")) | (first == ord("\n"))
+        is_mark = (first == ord(".")) | (first == ord(","))
+        is_bound[2:] |= is_mark & (last >= ord("a")) & (last <= ord("z"))
+        inside = slice(*text_bounds.searchsorted([start, start + len(part)]))
+        is_bound[text_bounds[inside] - start] = True
+        found.append(np.flatnonzero(is_bound).astype(np.int32) + start)
+    return np.concatenate([*found, [end]], dtype=np.int32)
+
+
+def _slices(content: pa.Buffer | bytearray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:

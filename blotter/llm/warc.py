@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import ship_library
-from blotter.llm.batches import small_batches
+from blotter.llm.batches import prepare_for_texts, small_batches
 from blotter.llm.containers import parse_files, read_block, read_files, split_http
 
 RESPONSE, REVISIT, RESOURCE, WARCINFO = "response", "revisit", "resource", "warcinfo"
@@ -46,7 +45,7 @@ def write_warc(records: DataFrame, path: str, compression_level: int = 3) -> Non
     Each task writes one file through Spark's text writer, which works on any file system and
     commits a repeated task only once. So the files have Spark's names, but are gzipped WARC.
     """
-    ship_library(records.sparkSession)
+    prepare_for_texts(records.sparkSession)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

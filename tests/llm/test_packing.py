@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,14 +65,15 @@ def fills(rows):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
 def test_encoding_word_by_word_does_not_change_the_ids(encoder, ids_of, texts):
-    encoded = encoder.encode([text.encode() for text in texts])
+    encoded = encoder.encode(pa.array(["skipped", *texts], pa.binary())[1:])
     assert list(map(unpacked, encoded)) == list(map(ids_of, texts))
 
 
 def test_other_tokenizers_get_whole_texts():
     definition = json.dumps({**json.loads(read_tokenizer()), "normalizer": {"type": "NFKD"}})
     expected = Tokenizer.from_str(definition).encode("ﬁne café", add_special_tokens=False).ids
-    assert unpacked(*TextEncoder(definition).encode(["ﬁne café".encode()])) == expected
+    (ids,) = TextEncoder(definition).encode(pa.array(["ﬁne café"], pa.binary()))
+    assert unpacked(ids) == expected
 
 
 @given(st.lists(st.integers(0, 3), min_size=9, max_size=9), st.integers(1, 10))
