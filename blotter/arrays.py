@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import ctypes
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.linalg import lapack_lite
 
 
 def as_array(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -39,3 +42,20 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def in_steps(rows: np.ndarray, size: int) -> list[np.ndarray]:
     """One or more pieces of at most `size`, to keep a task's working arrays small."""
     return np.array_split(rows, len(rows) // size + 1)
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Keep NumPy's bundled OpenBLAS to one thread; with any other BLAS, do nothing.
+
+    Parameter-sized algebra gains nothing from more, and idle ones spin on cores that tasks need.
+    """
+    linked = ctypes.CDLL(lapack_lite.__file__)
+    names = [f"scipy_openblas_{verb}_num_threads64_" for verb in ("get", "set")]
+    get_threads, set_threads = (getattr(linked, name, lambda *_: None) for name in names)
+    before = get_threads()
+    set_threads(1)
+    try:
+        yield
+    finally:
+        set_threads(before)

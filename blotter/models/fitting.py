@@ -15,6 +15,7 @@ from collections.abc import Callable, Generator, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
+from blotter.arrays import one_blas_thread
 from blotter.models.classifiers import Classifier
 from blotter.models.training import Block, TrainingSet
 
@@ -36,6 +37,7 @@ def fit(training: TrainingSet, learner: Learner, **setting: Any) -> list[Classif
     return fit_grid(training, learner, [setting])[0]
 
 
+@one_blas_thread()
 def fit_grid(
     training: TrainingSet, learner: Learner, grid: Sequence[Setting], pass_bytes: int = PASS_BYTES
 ) -> list[list[Classifier]]:
