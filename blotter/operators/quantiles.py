@@ -17,7 +17,7 @@ from blotter.functions.levels import array_literal
 from blotter.functions.numeric import deviation, finite_or_null, single_precision
 from blotter.operators.counts import count_by
 from blotter.operators.joins import look_up
-from blotter.operators.ranking import in_ranges, values_at_ranks
+from blotter.operators.ranking import in_ranges, values_at_ranks, with_running_totals
 from blotter.operators.selection import having
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -62,6 +62,26 @@ def exact_quantiles(
     return picked.select(*by, "n", F.transform(wanted, interpolated).alias("quantiles"))
 
 
+def even_quantiles(counts: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """Per group of distinct values with counts `n`, each `quantile` that cuts it into equal parts.
+
+    They are interpolated as in `exact_quantiles`. There may be many, as each value works out from
+    its own ranks which quantiles it has a share in.
+    """
+    ranked = with_running_totals(counts, ["value"], {"upto": F.col("n")}, by)
+    before, after, last = F.col("upto") - F.col("n") - 1, F.col("upto"), F.col("upto_total") - 1
+    per_rank = parts / F.greatest(last, F.lit(1))
+    steps = F.sequence(F.floor(before * per_rank), F.ceil(after * per_rank))
+    position = F.col("step") / parts * last
+    share = F.least(position - before, after - position, F.lit(1.0))
+    return (
+        ranked.withColumn("step", F.explode(steps))
+        .where(F.col("step").between(1, parts - 1) & (share > 0))
+        .groupBy(*by, "step")
+        .agg(F.sum(share * F.col("value")).alias("quantile"))
+    )
+
+
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact statistics of each group's `value`, from two scans and next to no shuffle.
 
