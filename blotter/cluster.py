@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import re
 import tempfile
@@ -11,6 +12,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -116,6 +118,17 @@ def ship_library(spark: SparkSession) -> None:
         _contexts_with_library.add(context)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has imported so far from garbage collection. Call it in a task.
+
+    A reused worker collects after every task, and walking the modules of NumPy, Arrow and pandas
+    takes longer than a short task itself. What later tasks allocate is collected as usual.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.arrays import as_array, from_lists
-from blotter.cluster import collect_bounded, cores, materialize, ship_library, spread
+from blotter.cluster import collect_bounded, cores, materialize, settle_worker, ship_library, spread
 from blotter.features.design import Design
 from blotter.features.indicators import CALENDAR_AND_DISTRICT, Factors, IndicatorDesign
 from blotter.features.labels import MAX_CLASSES
@@ -189,11 +189,16 @@ class Sample:
 
 def total(parts: RDD, partial_sum: Callable[[Any], Any]) -> Any:
     """Add up `partial_sum`, which gives arrays or nested sequences of them, over an RDD."""
-    sums = parts.map(partial_sum)
+    sums = parts.mapPartitions(partial(_partial_sums, partial_sum))
     depth = math.ceil(math.log(parts.getNumPartitions(), _FAN_IN))
     return sums.reduce(_add) if depth <= 1 else sums.treeReduce(_add, depth)
 
 
+def _partial_sums(partial_sum: Callable[[Any], Any], parts: Iterator) -> Iterator:
+    settle_worker()
+    return (partial_sum(part) for part in parts)
+
+
 def _add(first: Any, second: Any) -> Any:
     if isinstance(first, (tuple, list)):
         return [_add(a, b) for a, b in zip(first, second, strict=True)]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 from unittest.mock import Mock
 
 import pytest
 
-from blotter.cluster import shared_folder, spread
+from blotter.cluster import shared_folder, ship_library, spread
 from blotter.features.scaling import Scaler
 from blotter.models.resampling import whole
-from blotter.models.training import TrainingSet, packed_cells
+from blotter.models.training import TrainingSet, packed_cells, total
 from blotter.operators.sampling import with_holdout
 from blotter.plans import exploration, maps, preparation
 from blotter.sources.csv_files import distinct_lines
@@ -60,3 +61,10 @@ def test_numeric_training_rows_are_packed_where_they_are_scanned(spark):
         plan = plan_of(packed_cells(training.cells, training.design, 3, training.n_entries))
         assert training.moments[0].class_rows.tolist() == [34, 33, 33]
     assert "Range" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_a_pass_settles_its_workers_but_not_the_application(spark):
+    ship_library(spark)
+    parts, frozen_here = spark.sparkContext.parallelize(range(4), 4), gc.get_freeze_count()
+    assert total(parts, lambda part: (part, int(gc.get_freeze_count() > 0))) == [6, 4]
+    assert gc.get_freeze_count() == frozen_here
