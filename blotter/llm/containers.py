@@ -16,11 +16,16 @@ from pyspark.sql.types import StructType
 
 from blotter.llm.batches import prepare_for_texts
 
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
 _BYTES_AT_ONCE = 4 * 2**20
 _RECORD_BYTES = 1000
 
+# Unpacking makes data about a thousand times as long at most.
+_PACKED_BYTES_AT_ONCE = 4 * 2**10
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file at a path or glob as `path` and `content`. Spark reads files of up to 2 GiB so."""
@@ -32,7 +37,8 @@ def parse_files(
 ) -> DataFrame:
     """The records that `parse` finds in each file, with its `path`.
 
-    A file is unpacked as a stream, so a task holds its packed bytes and a few records.
+    A file is unpacked as a stream, so a task holds its packed bytes and a few records. A corrupt
+    gzip member gives a row that names its `problem`, and the members after it are still read.
     """
     prepare_for_texts(files.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -73,8 +79,44 @@ def split_http(block: bytes) -> dict[str, bytes]:
 
 
 def _records(content: bytes, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
-    stream = io.BytesIO(content)
+    if not content.startswith(_GZIP_MAGIC):
+        yield from parse(io.BytesIO(content))
+        return
+    sound, resume_at = [], 0
+    for start, end in _corrupt_stretches(content):
+        yield {"problem": f"the packed bytes {start} to {end} are corrupt"}
+        sound.append(content[resume_at:start])
+        resume_at = end
     try:
-        yield from parse(gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream)
+        yield from parse(gzip.open(io.BytesIO(b"".join([*sound, content[resume_at:]]))))
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"problem": f"the rest of the file can't be unpacked: {error}"}
+
+
+def _corrupt_stretches(content: bytes) -> Iterator[tuple[int, int]]:
+    """The bounds of what lies between a file's sound gzip members, padding with zeros aside.
+
+    A member's checksum comes last, so it has to be tested before the member's record is believed.
+    A file without a sound member was probably packed in one piece, and is read as far as it goes.
+    """
+    start = sound_until = 0
+    while 0 <= start < len(content):
+        try:
+            end = _member_end(content, start)
+        except zlib.error:
+            start = content.find(_GZIP_MAGIC, start + 1)
+            continue
+        if any(content[sound_until:start]):
+            yield sound_until, start
+        start = sound_until = end
+    if sound_until and any(content[sound_until:]):
+        yield sound_until, len(content)
+
+
+def _member_end(content: bytes, start: int) -> int:
+    """Where the gzip member at `start` ends, or the file if that is cut off before."""
+    inflater, end = zlib.decompressobj(GZIP_FORMAT), start
+    while not inflater.eof and (packed := content[end : end + _PACKED_BYTES_AT_ONCE]):
+        inflater.decompress(packed)
+        end += len(packed)
+    return end - len(inflater.unused_data)

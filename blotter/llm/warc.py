@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import prepare_for_texts, small_batches
-from blotter.llm.containers import parse_files, read_block, read_files, split_http
+from blotter.llm.containers import GZIP_FORMAT, parse_files, read_block, read_files, split_http
 
 RESPONSE, REVISIT, RESOURCE, WARCINFO = "response", "revisit", "resource", "warcinfo"
 
@@ -36,7 +37,7 @@ RECORDS = (
 )
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_GZIP = 16 + zlib.MAX_WBITS
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 
 
 def write_warc(records: DataFrame, path: str, compression_level: int = 3) -> None:
@@ -82,25 +83,33 @@ def serialise(record: dict) -> bytes:
 
 
 def parse_warc(stream: BinaryIO) -> Iterator[dict]:
-    """Reading stops at a record whose bounds are broken, but goes on after a wrong digest."""
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield _record(stream)
-            elif line.strip():
+    """A damaged stretch gives one row with its `problem`; reading goes on at the next record."""
+    is_lost = False
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        header_start = stream.tell()
+        try:
+            if not _VERSION_LINE.fullmatch(line):
                 raise ValueError("no WARC version line")
-    except ValueError as error:
-        yield {"problem": f"{error} before byte {stream.tell()}"}
+            record = _record(stream)
+        except ValueError as error:
+            if not is_lost:
+                yield {"problem": f"{error} at byte {header_start - len(line)}"}
+            is_lost = True
+            stream.seek(header_start)
+        else:
+            is_lost = False
+            yield record
 
 
 def _record(stream: BinaryIO) -> dict:
-    fields = {}
-    while line := stream.readline().rstrip(b"\r\n"):
-        field, _, value = line.decode("utf-8", "replace").partition(":")
-        fields[field.lower()] = value.strip(" \t")
+    fields = _header_fields(stream)
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no Content-Length")
     block = read_block(stream, int(fields["content-length"]))
+    if stream.readline(2).strip(b"\r\n"):
+        raise ValueError("the record doesn't end at its declared length")
     record = {name: fields.get(field.lower()) for name, field in FIELDS.items()}
     record["payload_digest"] = _hex(record["payload_digest"])
     if _hex(fields.get("warc-block-digest")) not in (None, hashlib.sha1(block).hexdigest()):
@@ -109,13 +118,26 @@ def _record(stream: BinaryIO) -> dict:
     return record | (split_http(block) if is_http else {"http_header": b"", "payload": block})
 
 
+def _header_fields(stream: BinaryIO) -> dict[str, str]:
+    """Values by lower-case name. A line that starts with white space continues the one before."""
+    fields, name = {}, None
+    while line := stream.readline().rstrip(b"\r\n").decode("utf-8", "replace"):
+        if name and line[0] in " \t":
+            value = f"{fields[name]} {line.lstrip()}"
+        else:
+            field, _, value = line.partition(":")
+            name = field.lower()
+        fields[name] = value.strip(" \t")
+    return fields
+
+
 def _member(record: bytes, level: int) -> bytes:
     """A record's gzip member without its last byte, a zero that the writer adds as the line's end.
 
     That byte is the highest of the record's length. If it isn't zero, an empty member follows.
     """
-    member = zlib.compress(record, level, _GZIP)
-    return (member + zlib.compress(b"", level, _GZIP) if member[-1] else member)[:-1]
+    member = zlib.compress(record, level, GZIP_FORMAT)
+    return (member + zlib.compress(b"", level, GZIP_FORMAT) if member[-1] else member)[:-1]
 
 
 def _labelled(digest: bytes) -> str:
@@ -123,8 +145,12 @@ def _labelled(digest: bytes) -> str:
 
 
 def _hex(labelled: str | None) -> str | None:
-    """A labelled SHA-1 digest in base 32 or hex as bare hex; none for other algorithms."""
+    """A labelled SHA-1 digest in base 32 or hex as bare hex; none for other algorithms.
+
+    A malformed value is passed on, and matches no block.
+    """
     algorithm, _, value = (labelled or "").partition(":")
     if algorithm.lower() != "sha1":
         return None
-    return value.lower() if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
+    is_base_32 = re.fullmatch("[A-Za-z2-7]{32}", value)
+    return base64.b32decode(value, casefold=True).hex() if is_base_32 else value.lower()
