@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.arrays import joined_ranges
 from blotter.cluster import materialize
 from blotter.llm.batches import of_texts, utf8_text
 from blotter.llm.corpus import keyed_rows, lookup_table
@@ -75,35 +75,51 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 class BenchmarkIndex:
-    """The windows of some items as search patterns: words between single spaces."""
+    """The windows of some items as search patterns: words between single spaces.
+
+    A window that many items share is found once, and its items are looked up once per text.
+    """
 
     def __init__(self, items: Sequence[tuple[str, bytes]], window: int) -> None:
-        self.item_ids = [item_id for item_id, _ in items]
+        self.item_ids = np.array([item_id for item_id, _ in items], object)
         source, n_words = _spaced([text for _, text in items])
-        spaces = _space_positions(source)
+        spaces = _space_positions(source).astype(np.int32)
         n_windows = np.where(n_words > 0, np.maximum(n_words - window, 0) + 1, 0)
-        self.item_of = np.arange(len(items), dtype=np.int32).repeat(n_windows)
-        self.words_of = np.minimum(n_words, window).astype(np.int32)[self.item_of]
-        within_item = np.arange(len(self.item_of)) - _starts(n_windows)[self.item_of]
-        first = _starts(n_words + 1)[self.item_of] + within_item
+        item_of = np.arange(len(items), dtype=np.int32).repeat(n_windows)
+        self.words_of = np.minimum(n_words, window).astype(np.int32)[item_of]
+        first = joined_ranges(_starts(n_words + 1), n_windows)
         starts, ends = spaces[first], spaces[first + self.words_of] + 1
         self.patterns = PatternSet(source, starts, ends - starts)
+        by_original = np.argsort(self.patterns.originals, kind="stable")
+        self._originals, self._items = self.patterns.originals[by_original], item_of[by_original]
 
     def search(self, texts: list[bytes]) -> list[tuple[int, list[int], list[str]]]:
         """Per text its number of words, its hit words and the items that hit them."""
         joined, n_words = _spaced(texts)
         found = np.fromiter(self.patterns.occurrences(joined), np.dtype((np.int64, 2)))
-        space_no = np.searchsorted(_space_positions(joined), found[:, 0])
+        positions, windows = found[found[:, 0].argsort()].T
+        space_no = np.searchsorted(_space_positions(joined), positions)
         first_space = _starts(n_words + 1)
-        text_no = np.searchsorted(first_space, space_no, "right") - 1
-        starts = space_no - first_space[text_no]
-        ends, items = starts + self.words_of[found[:, 1]], self.item_of[found[:, 1]]
-
-        words, item_ids = defaultdict(set), defaultdict(set)
-        for no, start, end, item in zip(text_no.tolist(), starts, ends, items):
-            words[no].update(range(start, end))
-            item_ids[no].add(self.item_ids[item])
-        return [(n, sorted(words[no]), sorted(item_ids[no])) for no, n in enumerate(n_words)]
+        bounds = [*np.searchsorted(space_no, first_space), len(found)]
+
+        results = [(n, [], []) for n in n_words]
+        for no in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[no], bounds[no + 1])
+            hit = _covered(space_no[own] - first_space[no], self.words_of[windows[own]])
+            results[no] = n_words[no], hit.tolist(), self._items_with(windows[own])
+        return results
+
+    def _items_with(self, windows: np.ndarray) -> list[str]:
+        distinct = np.unique(windows).astype(self._originals.dtype)
+        firsts, ends = (self._originals.searchsorted(distinct, side) for side in ("left", "right"))
+        items = np.unique(self._items[joined_ranges(firsts, ends - firsts)])
+        return sorted(set(self.item_ids[items]))
+
+
+def _covered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sorted positions that lie in any of the ranges."""
+    closing = np.bincount(starts + lengths)
+    return np.flatnonzero((np.bincount(starts, minlength=len(closing)) - closing).cumsum())
 
 
 def _spaced(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:

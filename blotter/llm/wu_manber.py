@@ -3,16 +3,17 @@
 A window as long as the shortest pattern slides over the text. The hash of its last block tells,
 through a shift table, how far it can jump without passing an occurrence. Where it can't jump, that
 hash selects a bucket of patterns, their first block narrows it, and a comparison decides.
+Buckets are sorted, so that thousands of patterns with one opening take a few comparisons only.
 """
 
 from __future__ import annotations
 
+import itertools
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 
-from blotter.arrays import joined_ranges
-
 _LONGEST_WINDOW = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, for multiplicative hashing
 
@@ -21,7 +22,10 @@ _STRETCH = 512
 
 
 class PatternSet:
-    """Patterns that are given as slices of one byte string, which lets them overlap."""
+    """Patterns that are given as slices of one byte string, which lets them overlap.
+
+    Equal patterns are searched for as one. `originals` has, per pattern, the first that equals it.
+    """
 
     def __init__(self, source: bytes, starts: np.ndarray, lengths: np.ndarray) -> None:
         self.source, self.starts, self.lengths = source, starts, lengths
@@ -30,42 +34,59 @@ class PatternSet:
         self._tables = [
             _Tables(self, np.flatnonzero(size_class == each)) for each in np.unique(size_class)
         ]
+        self.originals = np.arange(len(starts), dtype=np.int32)
+        for tables in self._tables:
+            for bucket in map(tables.bucket, np.flatnonzero(np.diff(tables.bounds) > 1)):
+                bucket[:] = sorted(bucket, key=self.pattern)
+                for _, (first, *copies) in itertools.groupby(bucket, self.pattern):
+                    self.originals[copies] = first
+
+    def pattern(self, index: int) -> bytes:
+        return self.source[self.starts[index] : self.starts[index] + self.lengths[index]]
 
     def occurrences(self, text: bytes) -> Iterator[tuple[int, int]]:
-        """Every position at which a pattern starts, with that pattern's index, in no set order."""
-        source = memoryview(self.source)
+        """Every position at which a pattern starts, with its original's index, in no set order."""
         for tables in self._tables:
-            positions, patterns = tables.candidates(text)
-            starts = self.starts[patterns]
-            tests = np.column_stack([positions, patterns, starts, starts + self.lengths[patterns]])
-            for position, pattern, start, end in map(np.ndarray.tolist, tests):
-                if text.startswith(source[start:end], position):
-                    yield position, pattern
+            for position, bucket in tables.candidates(text):
+                there = text[position : position + self.lengths[bucket[0]]]
+                nearest = bucket[bisect_left(bucket, there, hi=len(bucket) - 1, key=self.pattern)]
+                if self.pattern(nearest) == there:
+                    yield position, nearest
 
 
 class _Tables:
+    """The shifts of one size class, and its buckets: patterns with equal hashes and lengths."""
+
     def __init__(self, patterns: PatternSet, members: np.ndarray) -> None:
-        self.window = min(int(patterns.lengths[members].min()), _LONGEST_WINDOW)
+        starts, lengths = patterns.starts[members], patterns.lengths[members]
+        self.window = min(int(lengths.min()), _LONGEST_WINDOW)
         self.block = min(8, (self.window + 1) // 2)
         self.last = self.window - self.block
         self.table_bits = min((8 * len(members) * (self.last + 1)).bit_length(), 24)
 
-        hashed, starts = _BlockHashes(patterns.source, self.block), patterns.starts[members]
+        hashed = _BlockHashes(patterns.source, self.block)
         self.shifts = np.full(2**self.table_bits, self.last + 1, np.uint8)
         for offset in range(self.last + 1):
             self.shifts[self._slots(hashed[starts + offset])] = self.last - offset
         keys = self._bucket_keys(hashed, starts)
-        order = np.argsort(keys)
-        self.keys, self.members = keys[order], members[order]
+        order = np.lexsort((lengths, keys))
+        keys, lengths, self.members = keys[order], lengths[order], members[order].astype(np.int32)
+        is_new = (keys[1:] != keys[:-1]) | (lengths[1:] != lengths[:-1])
+        self.bounds = np.flatnonzero(np.r_[True, is_new, True]).astype(np.int32)
+        self.keys = keys[self.bounds[:-1]]
+
+    def bucket(self, number: int) -> np.ndarray:
+        return self.members[self.bounds[number] : self.bounds[number + 1]]
 
-    def candidates(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Positions with the patterns that have to be compared there."""
+    def candidates(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
+        """Positions, each with a bucket of which one pattern may start there."""
         hashed = _BlockHashes(text, self.block)
         stops = self._stops(hashed, len(text) - self.window + 1)
         keys = self._bucket_keys(hashed, stops)
-        first = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, "right") - first
-        return stops.repeat(sizes), self.members[joined_ranges(first, sizes)]
+        firsts, ends = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        for stop, first, end in np.column_stack([stops, firsts, ends])[firsts < ends]:
+            for number in range(first, end):
+                yield stop, self.bucket(number)
 
     def _stops(self, hashed: _BlockHashes, n_positions: int) -> np.ndarray:
         """The window positions that the shift table can't rule out."""

@@ -68,7 +68,14 @@ def test_the_search_finds_every_occurrence(unit, data):
     patterns = [source[start : start + length] for start, length in zip(starts, lengths)]
     places = range(len(text))
     expected = [(i, no) for i in places for no, p in enumerate(patterns) if text.startswith(p, i)]
-    assert sorted(PatternSet(source, starts, lengths).occurrences(text)) == expected
+    searched = PatternSet(source, starts, lengths)
+    assert searched.originals.tolist() == [patterns.index(pattern) for pattern in patterns]
+    found = [
+        (position, copy)
+        for position, original in searched.occurrences(text)
+        for copy in np.flatnonzero(searched.originals == original)
+    ]
+    assert sorted(found) == expected
 
 
 TEXTS = st.lists(st.text("aAbé \n,\0", max_size=30), max_size=5)
@@ -82,6 +89,30 @@ def test_hits_follow_their_definition(texts, items, window):
     assert index.search([text.encode() for text in texts]) == expected
 
 
+OPENING = "which of the following statements about the passage is"
+
+
+@pytest.mark.parametrize(
+    ("items", "text"),
+    [
+        ([f"{OPENING} w{no} x{no}" for no in range(3000)], f"so {OPENING} w17 {OPENING} w2999 y"),
+        ([f"{OPENING} true x{no}" for no in range(3000)], f"{OPENING} true, {OPENING} true"),
+        (["0 " * 3000], "1 " + "0 " * 25),
+    ],
+    ids=["one opening", "one window in all items", "one word over and over"],
+)
+def test_a_crowded_bucket_takes_few_comparisons(monkeypatch, items, text):
+    def counting(patterns, index):
+        compared.append(index)
+        return pattern(patterns, index)
+
+    index = BenchmarkIndex([(str(no), item.encode()) for no, item in enumerate(items)], 10)
+    compared, pattern = [], PatternSet.pattern
+    monkeypatch.setattr(PatternSet, "pattern", counting)
+    assert index.search([text.encode()]) == [by_hand(text, enumerate(items), 10)]
+    assert 0 < len(compared) < 300
+
+
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 150])
 def test_odd_rows_in_one_shard_and_in_several(spark, shard_bytes):
     found = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS), 10, shard_bytes)
