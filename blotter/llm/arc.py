@@ -12,7 +12,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from blotter.llm.containers import parse_files, read_block, split_http
+from blotter.llm.containers import parse_files, read_block, read_record_end, split_http
 
 CAPTURES = (
     "path string, offset long, version int, url string, ip_address string, archive_date string, "
@@ -57,8 +57,8 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
             block = read_block(stream, int(fields.pop("length")))
             if fields["url"].startswith(VERSION_BLOCK):
                 version = _declared_version(block)
-            elif stream.readline(2) not in (*_BLANK_LINES, b""):
-                raise ValueError("the record doesn't end at its declared length")
+            else:
+                read_record_end(stream)
         except ValueError as error:
             if not is_lost:
                 yield {"offset": offset, "problem": str(error)}

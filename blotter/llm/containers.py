@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -15,17 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.llm.batches import prepare_for_texts
+from blotter.llm.gzip_members import GZIP_MAGIC, UnpackedFile
 
-GZIP_FORMAT = 16 + zlib.MAX_WBITS
-
-_GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
 _BYTES_AT_ONCE = 4 * 2**20
 _RECORD_BYTES = 1000
 
-# Unpacking makes data about a thousand times as long at most.
-_PACKED_BYTES_AT_ONCE = 4 * 2**10
-
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file at a path or glob as `path` and `content`. Spark reads files of up to 2 GiB so."""
@@ -59,14 +54,22 @@ def parse_files(
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
-    """Exactly `length` bytes. They are read in parts, so a false length reserves no memory."""
-    parts = []
-    while length > 0:
-        if not (part := stream.read(min(length, _BYTES_AT_ONCE))):
-            raise ValueError("the file ends before the record's declared length")
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
+    """Exactly `length` bytes. A long block's end is looked at first, as its length may be false."""
+    if length > _BYTES_AT_ONCE:
+        start = stream.tell()
+        stream.seek(min(start + length - 1, sys.maxsize))
+        read_block(stream, 1)
+        read_record_end(stream)
+        stream.seek(start)
+    if len(block := stream.read(length)) < length:
+        raise ValueError("the file ends before the record's declared length")
+    return block
+
+
+def read_record_end(stream: BinaryIO) -> None:
+    """A block is followed by the end of a line or of the file."""
+    if stream.readline(2) not in (b"\n", b"\r\n", b"\r", b""):
+        raise ValueError("the record doesn't end at its declared length")
 
 
 def split_http(block: bytes) -> dict[str, bytes]:
@@ -79,44 +82,13 @@ def split_http(block: bytes) -> dict[str, bytes]:
 
 
 def _records(content: bytes, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
-    if not content.startswith(_GZIP_MAGIC):
+    if not content.startswith(GZIP_MAGIC):
         yield from parse(io.BytesIO(content))
         return
-    sound, resume_at = [], 0
-    for start, end in _corrupt_stretches(content):
+    unpacked = UnpackedFile(content)
+    for start, end in unpacked.corrupt:
         yield {"problem": f"the packed bytes {start} to {end} are corrupt"}
-        sound.append(content[resume_at:start])
-        resume_at = end
     try:
-        yield from parse(gzip.open(io.BytesIO(b"".join([*sound, content[resume_at:]]))))
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        yield from parse(io.BufferedReader(unpacked))
+    except (EOFError, zlib.error) as error:
         yield {"problem": f"the rest of the file can't be unpacked: {error}"}
-
-
-def _corrupt_stretches(content: bytes) -> Iterator[tuple[int, int]]:
-    """The bounds of what lies between a file's sound gzip members, padding with zeros aside.
-
-    A member's checksum comes last, so it has to be tested before the member's record is believed.
-    A file without a sound member was probably packed in one piece, and is read as far as it goes.
-    """
-    start = sound_until = 0
-    while 0 <= start < len(content):
-        try:
-            end = _member_end(content, start)
-        except zlib.error:
-            start = content.find(_GZIP_MAGIC, start + 1)
-            continue
-        if any(content[sound_until:start]):
-            yield sound_until, start
-        start = sound_until = end
-    if sound_until and any(content[sound_until:]):
-        yield sound_until, len(content)
-
-
-def _member_end(content: bytes, start: int) -> int:
-    """Where the gzip member at `start` ends, or the file if that is cut off before."""
-    inflater, end = zlib.decompressobj(GZIP_FORMAT), start
-    while not inflater.eof and (packed := content[end : end + _PACKED_BYTES_AT_ONCE]):
-        inflater.decompress(packed)
-        end += len(packed)
-    return end - len(inflater.unused_data)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import prepare_for_texts, small_batches
-from blotter.llm.containers import GZIP_FORMAT, parse_files, read_block, read_files, split_http
+from blotter.llm.containers import parse_files, read_block, read_files, read_record_end, split_http
+from blotter.llm.gzip_members import GZIP_FORMAT
 
 RESPONSE, REVISIT, RESOURCE, WARCINFO = "response", "revisit", "resource", "warcinfo"
 
@@ -108,8 +109,7 @@ def _record(stream: BinaryIO) -> dict:
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no Content-Length")
     block = read_block(stream, int(fields["content-length"]))
-    if stream.readline(2).strip(b"\r\n"):
-        raise ValueError("the record doesn't end at its declared length")
+    read_record_end(stream)
     record = {name: fields.get(field.lower()) for name, field in FIELDS.items()}
     record["payload_digest"] = _hex(record["payload_digest"])
     if _hex(fields.get("warc-block-digest")) not in (None, hashlib.sha1(block).hexdigest()):
