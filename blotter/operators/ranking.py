@@ -21,6 +21,21 @@ def in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def first_in_groups(
+    df: DataFrame, order: Sequence[Column | str], size: int, by: Sequence[str]
+) -> DataFrame:
+    """Each group's first `size` rows in an `order` without ties, with their `turn` from 1.
+
+    Up to a size that the session sets, Spark picks each partition's first rows before it shuffles
+    them. Beyond that a window would gather whole groups, so they are ranked in ranges instead.
+    """
+    if size <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = df.withColumn("turn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        ranked = with_running_totals(df, order, {"turn": F.lit(1)}, by)
+    return ranked.where(F.col("turn") <= size).select(*df.columns, F.col("turn").cast("int"))
+
+
 def with_running_totals(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -15,20 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.arrays import as_array
 from blotter.cluster import collect_bounded, materialize, ship_library, small_table
 from blotter.functions.draws import uniform
+from blotter.operators.ranking import first_in_groups
 from blotter.operators.sampling import SEED
 from blotter.operators.selection import having, located
 
 # Bounds everything that is collected or broadcast here.
 MAX_GROUPS = 1_000
 
-# Up to this rank, Spark picks each partition's first rows before it shuffles them for a window.
-_PARTIAL_TOP_LIMIT = 1_000
+# One task holds the distances between all pairs of a sample's points.
+_SAMPLE_LIMIT = 1_000
 
 # Distances are taken in units of 1 / _SHRINK, in which no sum over finite coordinates overflows.
 _SHRINK = 2.0**-80
@@ -65,8 +66,8 @@ def k_medoids(
     incidents nearest to it, and the group's `group_rows` and `mean_distance`. Refining ends with
     the first step that lowers that distance by less than the share `tolerance`.
     """
-    if not k <= sample_size < _PARTIAL_TOP_LIMIT:
-        raise ValueError(f"a sample needs at least k and fewer than {_PARTIAL_TOP_LIMIT} points")
+    if not k <= sample_size < _SAMPLE_LIMIT:
+        raise ValueError(f"a sample needs at least k and fewer than {_SAMPLE_LIMIT} points")
     points = materialize(
         located(having(incidents, *by))
         .groupBy(F.struct(*by).alias("group"), "x", "y")
@@ -98,13 +99,9 @@ def priority_samples(points: DataFrame, importance: Column, size: int, seed: str
 
     This is priority sampling (Duffield, Lund and Thorup, 2007).
     """
-    by_priority = Window.partitionBy("group", "sample").orderBy(F.desc("priority"), "id")
-    return (
-        points.withColumn("importance", importance)
-        .withColumn("priority", F.col("importance") / uniform(seed, "sample", "id"))
-        .withColumn("turn", F.row_number().over(by_priority))
-        .where(F.col("turn") <= size)
-    )
+    priority = F.col("importance") / uniform(seed, "sample", "id")
+    drawn = points.withColumn("importance", importance).withColumn("priority", priority)
+    return first_in_groups(drawn, [F.desc("priority"), "id"], size, ["group", "sample"])
 
 
 def _sample_medoids(
