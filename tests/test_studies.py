@@ -65,6 +65,16 @@ def test_the_sweep_ranks_all_families_and_refits_none_that_is_done(spark, town_d
     assert {(out / name).current("confusion").number for name in FAMILIES} == {1}
 
 
+def test_the_sweep_tunes_by_bootstrap_when_asked(spark, town_dir, out):
+    name = "categorical_bayes"
+    for bootstraps, resamples in ((0, 2), (25, 25)):
+        board = studies.model_sweep_run(spark, town_dir, out, [name], bootstraps=bootstraps)
+        grades = (out / name).read("tuning").toPandas()
+        assert len(grades) == resamples * len(FAMILIES[name].grid)
+    training_rows = labelled_incidents(spark, town_dir).count() - board.first().n_held_out
+    assert grades.n_held_out.mean() == pytest.approx(training_rows / np.e, rel=0.05)
+
+
 def test_the_study_runs_from_csv_files_and_redoes_only_what_is_missing(spark, tmp_path, out):
     # The incidents in these files are made up.
     inputs = {"incidents": tmp_path / "train.csv", "unlabelled_incidents": tmp_path / "test.csv"}
