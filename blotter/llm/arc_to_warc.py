@@ -27,9 +27,10 @@ def convert_archives(
     the others revisit it. It is the one with the least `precedence`, an expression of the columns
     of `warc_records` that is by default the date. Nulls come last and the record id breaks ties.
 
-    The archives are read twice, so that only digests are shuffled and payloads never are. Damaged
-    stretches are listed in the table `rejected`. Null or empty files, or none, give no records, and
-    a repeated file gives its records again under the same ids.
+    A first reading of the archives shuffles only digests. Payloads are shuffled only if the list of
+    repeated ones is too large to broadcast. Damaged stretches are listed in the table `rejected`.
+    Null or empty files, or none, give no records, and a repeated file gives its records again under
+    the same ids.
     """
     out = output_folder(archives.sparkSession, output)
     records = warc_records(read_captures(archives))

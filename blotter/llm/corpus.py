@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.bloom import MAX_BITS, BloomFilter
 from blotter.operators.joins import LookupTable
 from blotter.sources.inputs import Inputs, load
 
@@ -24,6 +25,9 @@ TABLES = {
 # Executors that hold batches of long texts have less room for broadcasts than others.
 BROADCAST_BYTES = 16 * 2**20
 
+# With more keys, the largest Bloom filter would let over a sixth of all other rows through.
+_MOST_SIFTED_KEYS = MAX_BITS // 4
+
 
 def load_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return load(spark, inputs, name, TABLES[name])
@@ -47,6 +51,29 @@ def lookup_table(table: DataFrame, *keys: str) -> LookupTable:
     return LookupTable(table, keys, BROADCAST_BYTES)
 
 
+class Verdicts(LookupTable):
+    """What was decided about some documents, by `key`, to be joined with their whole rows.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent instead. Only the
+    rows that it lets through are shuffled, and the other texts stay where they are.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table, ["key"], BROADCAST_BYTES)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self._is_small or (count := self.table.count()) > _MOST_SIFTED_KEYS:
+            return super().join(rows, how)
+        # The id alone is probed, so that sifting has no text to hash.
+        doc_id = F.col("key.doc_id")
+        decided = BloomFilter.of_keys(self.table.select(doc_id), count, 0.01)
+        may_match = decided.might_contain(doc_id)
+        joined = super().join(rows.where(may_match), how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its id in decimal digits, modulo `folds`."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.cluster import materialize
 from blotter.llm.bloom import BloomFilter
-from blotter.llm.corpus import document_key, keyed_rows, lookup_table
+from blotter.llm.corpus import Verdicts, document_key, keyed_rows, lookup_table
 
 WILDCARD = "<*>"
 
@@ -63,7 +63,7 @@ def drop_recurring_lines(
         lines = lines.where(F.col("key") != F.col("first_key"))
     # A list is no longer than its own document.
     drops = lines.groupBy("key").agg(F.collect_list("line_no").alias("dropped"))
-    joined = lookup_table(drops, "key").join(keyed_rows(docs))
+    joined = Verdicts(drops).join(keyed_rows(docs))
     split = joined.select("row", "dropped", F.split("row.text", "\n").alias("lines"))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.cluster import materialize
 from blotter.llm.batches import of_texts
 from blotter.llm.components import connected_components
-from blotter.llm.corpus import document_key, keyed_rows, lookup_table
+from blotter.llm.corpus import Verdicts, document_key, keyed_rows, lookup_table
 
 BITS = 64
 SEED = 42
@@ -46,8 +46,8 @@ def drop_near_duplicates(
     """
     members = _grouped(docs, shingle_words, max_distance).where(F.col("first_key").isNotNull())
     copies = members.groupBy("key", (F.col("key") == F.col("first_key")).alias("stays")).count()
-    affected = lookup_table(copies.where(~F.col("stays") | (F.col("count") > 1)), "key")
-    repeated = lookup_table(affected.table.where("stays"), "key")
+    affected = Verdicts(copies.where(~F.col("stays") | (F.col("count") > 1)))
+    repeated = Verdicts(affected.table.where("stays"))
 
     rows = keyed_rows(docs)
     kept = affected.join(rows, "left_anti")
