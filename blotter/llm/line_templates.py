@@ -7,12 +7,14 @@ both become "Posted by <*> on <*> May".
 
 A log parser does that line by line, with a result that depends on their order. Here a leaf's lines
 vote instead: a token is fixed if enough of them have it at that position. That takes only counts,
-so a leaf may be of any size and is never gathered in one task.
+so a leaf may be of any size and is never gathered in one task. A leaf may hold many templates, so
+the lines that none has claimed vote again, until no line is left that could form one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +27,18 @@ WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 
+_FORM = ["leaf", "form_id"]
+_VOTER = [*_FORM, "group", "n_tokens", "n_lines"]
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    Lines share a leaf if their token counts and first `leading_tokens` agree. A token is fixed if
-    `min_documents` lines of the leaf have it in the same place. A line of which `similarity` is
-    fixed by a majority of the leaf belongs to the leaf's main template. Any other line that has
-    that share of fixed tokens has them as its template. A template recurs in `min_documents`.
+    Lines share a leaf if their token counts and first `leading_tokens` agree. A token is common if
+    `min_documents` of the voting lines have it in the same place. A line of which `similarity` is
+    common to a majority of them proposes their main template. Any other line proposes its most
+    common tokens, as many as make up that share. A template recurs in `min_documents`.
     """
 
     leading_tokens: int = 2
@@ -82,12 +87,12 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     it and the `first_key` among them.
     """
     lines = materialize(_lines_of_busy_leaves(docs, tree))
-    forms = lines.groupBy("leaf", "form_id").agg(
+    forms = lines.groupBy(*_FORM, "n_tokens").agg(
         F.first("form").alias("form"), F.count("*").alias("n_lines")
     )
-    templates = materialize(_templates(materialize(forms), tree))
+    templates = materialize(_templates(materialize(forms), lines.select(*_FORM, "key"), tree))
     template_of = lookup_table(templates.drop("template"), "leaf", "form_id")
-    parsed = template_of.join(lines.drop("form"), "inner")
+    parsed = template_of.join(lines.drop("form", "n_tokens"), "inner")
 
     identity, wildcards = ["leaf", "template_id"], F.regexp_count("template", F.lit(r"<\*>"))
     most_general = F.max(F.struct(wildcards, "template"))["template"]
@@ -96,7 +101,6 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
         .distinct()
         .groupBy(*identity)
         .agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
-        .where(F.col("n_documents") >= tree.min_documents)
         .join(templates.groupBy(*identity).agg(most_general.alias("template")), identity)
     )
     found = lookup_table(recurring, *identity).join(parsed, "inner")
@@ -123,7 +127,7 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         lines.where(is_busy.might_contain(F.col("leaf")))
         .select("key", "line_no", "leaf", _masked(F.array_join("tokens", " ")).alias("form"))
         .distinct()
-        .withColumn("form_id", F.xxhash64("form"))
+        .withColumns({"form_id": F.xxhash64("form"), "n_tokens": F.size(F.split("form", " "))})
     )
 
 
@@ -131,38 +135,124 @@ def _leaf_in_array(tree: TemplateTree) -> Column:
     return F.array(tree.leaf(F.col("tokens")))
 
 
-def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` and `template_id` of each distinct form that has enough fixed tokens."""
+def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template_id` of each form that has a recurring one, and the `template` it proposed."""
     tokens = F.split("form", " ")
-    fields = forms.select("leaf", "form_id", "n_lines", F.posexplode(tokens)).select(
-        "leaf", "form_id", "n_lines", "pos", F.xxhash64("leaf", "pos", "col").alias("field")
-    )
-    votes = fields.groupBy("field").agg(F.sum("n_lines").alias("votes"))
-    elected = lookup_table(votes.where(F.col("votes") >= tree.min_documents), "field")
-    # Every line of a leaf votes for its first token, so the most votes are the leaf's size.
-    common = F.collect_list(F.struct("pos", "votes")).alias("common"), F.max("votes").alias("most")
-    tallies = elected.join(fields, "inner").groupBy("leaf", "form_id").agg(*common)
-
-    def is_enough(places: Column) -> Column:
-        return F.size(places) / F.size("tokens") >= tree.similarity
-
-    majority = F.filter("common", lambda field: 2 * field["votes"] > F.col("most"))["pos"]
-    similar = (
-        forms.join(tallies, ["leaf", "form_id"])
-        .withColumn("tokens", tokens)
-        .withColumn("is_main", is_enough(majority))
-        .withColumn("fixed", F.when(F.col("is_main"), majority).otherwise(F.col("common.pos")))
-        .where(is_enough(F.col("common")))
+    fields = (
+        forms.withColumn("group", F.col("leaf"))
+        .select(*_VOTER, F.posexplode(tokens))
+        .select(*_VOTER, "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
     )
+    elections = [_election(fields, holders, tree, 0)]
+    while not (voters := _next_voters(elections[-1])).isEmpty():
+        fields = voters.select(*_VOTER, F.inline("common")).select(*_VOTER, "pos", "field")
+        elections.append(_election(fields, holders, tree, len(elections)))
+    claimed = reduce(DataFrame.unionByName, elections).where("is_elected")
+
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "fixed")
     parts = F.concat(
         F.transform("fixed", lambda pos: _placed(pos, F.col("tokens")[pos])),
         F.transform(variable, lambda pos: _placed(pos, F.lit(WILDCARD))),
     )
     template = F.array_join(F.sort_array(parts)["token"], " ")
-    generalised = similar.select("leaf", "form_id", "is_main", template.alias("template"))
-    template_id = F.when(F.col("is_main"), 0).otherwise(F.xxhash64("template"))
-    return generalised.select("leaf", "form_id", "template", template_id.alias("template_id"))
+    generalised = (
+        forms.join(claimed.select(*_FORM, "template_id", "fixed"), _FORM)
+        .withColumn("tokens", tokens)
+        .select(*_FORM, "template_id", template.alias("template"))
+    )
+    strays = elections[0].where("NOT is_elected").join(claimed, _FORM, "left_anti")
+    return generalised.unionByName(_adopted(strays, claimed), allowMissingColumns=True)
+
+
+def _election(fields: DataFrame, holders: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
+    """Each form's proposal, which `is_elected` if enough documents make the same one."""
+    proposals = materialize(_proposals(fields, tree, turn))
+    proposed = lookup_table(proposals.select(*_FORM, "template_id"), *_FORM)
+    elected = (
+        proposed.join(holders, "inner")
+        .groupBy("template_id")
+        .agg(F.count_distinct("key").alias("n_documents"))
+        .where(F.col("n_documents") >= tree.min_documents)
+        .select("template_id", F.lit(True).alias("is_elected"))
+    )
+    return lookup_table(elected, "template_id").join(proposals).fillna(False, ["is_elected"])
+
+
+def _proposals(fields: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
+    """The `template_id` and `fixed` places of each form with enough common fields in its `group`.
+
+    `common` lists those fields by falling votes, and `core` as many of them as a template needs.
+    Going by rank keeps a variable field's values out of it, however many votes they get.
+    """
+    fields = fields.withColumn("ballot", F.xxhash64("group", "field"))
+    votes = fields.groupBy("ballot").agg(F.sum("n_lines").alias("votes"))
+    counted = lookup_table(votes.where(F.col("votes") >= tree.min_documents), "ballot")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "pos", "field")))
+    # Every line of a group votes for its first token, so the most votes are the group's size.
+    common = ranked.alias("common"), F.max("votes").alias("most")
+    tallies = counted.join(fields, "inner").groupBy(*_VOTER).agg(*common)
+
+    needed = F.ceil(F.col("n_tokens") * F.lit(tree.similarity).cast("decimal(18, 17)")).cast("int")
+    majority = F.filter("common", lambda field: -2 * field["rank"] > F.col("most"))
+    as_common_as_core = F.filter("common", lambda field: field["rank"] <= F.col("weakest.rank"))
+    is_main = F.col("is_main")
+    return (
+        tallies.withColumn("needed", F.greatest(needed, F.lit(1)))
+        .where(F.size("common") >= F.col("needed"))
+        .withColumn("is_main", F.size(majority) >= F.col("needed"))
+        .withColumn("weakest", F.element_at("common", F.col("needed")))
+        .withColumn("core", F.sort_array(F.slice("common.field", 1, F.col("needed"))))
+        .withColumn("fixed", F.when(is_main, majority).otherwise(as_common_as_core)["pos"])
+        .withColumn("turn", F.lit(turn))
+        .withColumn(
+            "template_id",
+            F.when(is_main, F.xxhash64("group", "turn")).otherwise(F.xxhash64("core")),
+        )
+    )
+
+
+def _next_voters(election: DataFrame) -> DataFrame:
+    """The forms that an election left unclaimed, in the groups in which they vote next.
+
+    A group that elected a template votes again without its lines. One that elected none is split
+    by its lines' rarest common fields, which parts templates whose variable fields share values.
+    Either way every group shrinks, so the elections come to an end.
+    """
+    unclaimed = election.where("NOT is_elected")
+    if unclaimed.isEmpty():
+        return unclaimed
+    winners = election.where("is_elected").select("group", F.lit(True).alias("won")).distinct()
+    has_won, rarest = F.col("won").isNotNull(), F.element_at("common", -1)
+    group = F.when(has_won, F.col("group")).otherwise(F.xxhash64("group", rarest["field"]))
+    return materialize(
+        lookup_table(winners, "group")
+        .join(unclaimed)
+        .where(has_won | (-rarest["rank"] < F.col("most")))
+        .withColumn("group", group)
+        .select(*_VOTER, "common")
+    )
+
+
+def _adopted(strays: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The `template_id` of each unclaimed form that has the whole core of a claimed one.
+
+    Such a form proposed something else because one of its values is common in another template.
+    """
+    # A form with a core of a leaf's first main template has proposed that template itself.
+    cores = (
+        claimed.where((F.col("turn") > 0) | ~F.col("is_main"))
+        .groupBy("core")
+        .agg(F.min("weakest.field").alias("field"), F.min("template_id").alias("template_id"))
+    )
+    strays = materialize(strays.select(*_FORM, F.col("common.field").alias("fields")))
+    return (
+        lookup_table(cores, "field")
+        .join(strays.select(*_FORM, F.explode("fields").alias("field")), "inner")
+        .join(strays, _FORM)
+        .where(F.size(F.array_except("core", "fields")) == 0)
+        .groupBy(*_FORM)
+        .agg(F.min("template_id").alias("template_id"))
+    )
 
 
 def _placed(pos: Column, token: Column) -> Column:
