@@ -56,7 +56,8 @@ def drop_recurring_lines(
     """Remove from every `text` the lines whose template recurs across documents.
 
     With `keep_first`, a template's lines stay in the document with the smallest id, a null id
-    being smallest. A text that was copied many times then survives once.
+    being smallest, and in its exact copies. Identical texts thus stay identical, so that document
+    deduplication still finds them.
 
     Returns every row with all its columns, and sets `n_lines` (before) and `n_dropped`. Lines end
     at line feeds; those that stay are unchanged, and blank ones always stay. A null text stays
@@ -65,7 +66,7 @@ def drop_recurring_lines(
     """
     lines = recurring_lines(docs, tree)
     if keep_first:
-        lines = lines.where(F.col("key") != F.col("first_key"))
+        lines = lines.where(F.col("key.text_hash") != F.col("first_key.text_hash"))
     # A list is no longer than its own document.
     drops = lines.groupBy("key").agg(F.collect_list("line_no").alias("dropped"))
     joined = Verdicts(drops).join(keyed_rows(docs))

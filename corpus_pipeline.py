@@ -31,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line template in its first document only, and recount `n_chars`.
 
+    Exact copies of that document keep its lines too, so that the next stage removes them whole.
     A document that is left blank by this goes. One that was null or blank before stays.
     """
     shortened = line_templates.drop_recurring_lines(_documents(docs), keep_first=True)

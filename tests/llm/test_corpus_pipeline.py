@@ -42,5 +42,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, out):
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == left
 
 
+def test_a_copy_of_a_recurring_lines_first_holder_is_removed(spark):
+    footer = prose(99, 40, "bb")
+    texts = [f"{prose(no, 30, 'bb')}\n{footer}" for no in [*range(6), 0]]
+    rows = [(no, text, "bb", None, None) for no, text in enumerate(texts)]
+    shortened = corpus_pipeline.drop_template_lines(spark, small_table(spark, rows, SCHEMA), "")
+    kept = corpus_pipeline.drop_near_duplicates(spark, shortened, "").collect()
+    assert {row.doc_id: footer in row.text for row in kept} == {no: no == 0 for no in range(6)}
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).count() == 0

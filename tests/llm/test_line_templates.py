@@ -57,7 +57,7 @@ def by_hand(rows, keep_first):
             for line in before
             if not shape(line)
             or len(owners[shape(line)]) < 3
-            or (keep_first and in_order(owners[shape(line)])[0] == row)
+            or (keep_first and in_order(owners[shape(line)])[0][1] == row[1])
         ]
         yield row[0], row[1] and "\n".join(after), len(before), len(before) - len(after)
 
