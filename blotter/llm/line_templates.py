@@ -7,8 +7,8 @@ both become "Posted by <*> on <*> May".
 
 A log parser does that line by line, with a result that depends on their order. Here a leaf's lines
 vote instead: a token is fixed if enough of them have it at that position. That takes only counts,
-so a leaf may be of any size and is never gathered in one task. A leaf may hold many templates, so
-the lines that none has claimed vote again, until no line is left that could form one.
+so a leaf may be of any size, and only a small one is counted in one task. A leaf may hold many
+templates, so the lines that none has claimed vote again, until no line is left that could form one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.cluster import materialize
@@ -30,6 +30,10 @@ _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _FORM = ["leaf", "form_id"]
 _VOTER = [*_FORM, "group", "n_tokens", "n_lines"]
 
+# A group with more distinct lines or tokens than this has its votes counted by many tasks.
+_FORMS_PER_TASK = 256
+_TOKENS_PER_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -39,11 +43,20 @@ class TemplateTree:
     `min_documents` of the voting lines have it in the same place. A line of which `similarity` is
     common to a majority of them proposes their main template. Any other line proposes its most
     common tokens, as many as make up that share. A template recurs in `min_documents`.
+
+    Lines of over `long_tokens` tokens hardly agree by chance, so `min_documents_long` is enough
+    for them, both for a common token and for a recurring template.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    long_tokens: int = 50
+    min_documents_long: int = 2
+
+    def quorum(self, n_tokens: Column) -> Column:
+        if_long = min(self.min_documents_long, self.min_documents)
+        return F.when(n_tokens > self.long_tokens, if_long).otherwise(self.min_documents)
 
     def leaf(self, tokens: Column) -> Column:
         leading = F.array_join(F.slice(tokens, 1, self.leading_tokens), " ")
@@ -121,8 +134,8 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         # A generator keeps Spark from splitting the line again for each use of its leaf.
         .withColumn("leaf", F.explode(F.when(F.size("tokens") > 0, _leaf_in_array(tree))))
     )
-    sizes = lines.groupBy("leaf").count()
-    busy = materialize(sizes.where(F.col("count") >= tree.min_documents).select("leaf"))
+    sizes = lines.groupBy("leaf", tree.quorum(F.size("tokens")).alias("quorum")).count()
+    busy = materialize(sizes.where(F.col("count") >= F.col("quorum")).select("leaf"))
     is_busy = BloomFilter.of_keys(busy, busy.count(), 0.002)
     return (
         lines.where(is_busy.might_contain(F.col("leaf")))
@@ -139,15 +152,9 @@ def _leaf_in_array(tree: TemplateTree) -> Column:
 def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template_id` of each form that has a recurring one, and the `template` it proposed."""
     tokens = F.split("form", " ")
-    fields = (
-        forms.withColumn("group", F.col("leaf"))
-        .select(*_VOTER, F.posexplode(tokens))
-        .select(*_VOTER, "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
-    )
-    elections = [_election(fields, holders, tree, 0)]
+    elections = [_election(forms.withColumn("group", F.col("leaf")), holders, tree, 0)]
     while not (voters := _next_voters(elections[-1])).isEmpty():
-        fields = voters.select(*_VOTER, F.inline("common")).select(*_VOTER, "pos", "field")
-        elections.append(_election(fields, holders, tree, len(elections)))
+        elections.append(_election(voters, holders, tree, len(elections)))
     claimed = reduce(DataFrame.unionByName, elections).where("is_elected")
 
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "fixed")
@@ -165,40 +172,33 @@ def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> Data
     return generalised.unionByName(_adopted(strays, claimed), allowMissingColumns=True)
 
 
-def _election(fields: DataFrame, holders: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
+def _election(voters: DataFrame, holders: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     """Each form's proposal, which `is_elected` if enough documents make the same one."""
-    proposals = materialize(_proposals(fields, tree, turn))
-    proposed = lookup_table(proposals.select(*_FORM, "template_id"), *_FORM)
+    proposals = materialize(_proposals(voters, tree, turn))
+    proposed = lookup_table(proposals.select(*_FORM, "template_id", "n_tokens"), *_FORM)
     elected = (
         proposed.join(holders, "inner")
-        .groupBy("template_id")
+        .groupBy("template_id", "n_tokens")
         .agg(F.count_distinct("key").alias("n_documents"))
-        .where(F.col("n_documents") >= tree.min_documents)
+        .where(F.col("n_documents") >= tree.quorum(F.col("n_tokens")))
         .select("template_id", F.lit(True).alias("is_elected"))
     )
     return lookup_table(elected, "template_id").join(proposals).fillna(False, ["is_elected"])
 
 
-def _proposals(fields: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
+def _proposals(voters: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     """The `template_id` and `fixed` places of each form with enough common fields in its `group`.
 
     `common` lists those fields by falling votes, and `core` as many of them as a template needs.
     Going by rank keeps a variable field's values out of it, however many votes they get.
     """
-    fields = fields.withColumn("ballot", F.xxhash64("group", "field"))
-    votes = fields.groupBy("ballot").agg(F.sum("n_lines").alias("votes"))
-    counted = lookup_table(votes.where(F.col("votes") >= tree.min_documents), "ballot")
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "pos", "field")))
-    # Every line of a group votes for its first token, so the most votes are the group's size.
-    common = ranked.alias("common"), F.max("votes").alias("most")
-    tallies = counted.join(fields, "inner").groupBy(*_VOTER).agg(*common)
-
     needed = F.ceil(F.col("n_tokens") * F.lit(tree.similarity).cast("decimal(18, 17)")).cast("int")
     majority = F.filter("common", lambda field: -2 * field["rank"] > F.col("most"))
     as_common_as_core = F.filter("common", lambda field: field["rank"] <= F.col("weakest.rank"))
     is_main = F.col("is_main")
     return (
-        tallies.withColumn("needed", F.greatest(needed, F.lit(1)))
+        _tallies(voters, tree)
+        .withColumn("needed", F.greatest(needed, F.lit(1)))
         .where(F.size("common") >= F.col("needed"))
         .withColumn("is_main", F.size(majority) >= F.col("needed"))
         .withColumn("weakest", F.element_at("common", F.col("needed")))
@@ -212,6 +212,42 @@ def _proposals(fields: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     )
 
 
+def _tallies(voters: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each form's `common` fields by falling votes in its group, and the `most` votes among them.
+
+    A small group is counted in the task that gets its lines, so that its tokens aren't shuffled.
+    """
+    is_common = F.col("votes") >= tree.quorum(F.col("n_tokens"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "pos", "field")))
+    # Every line of a group votes for its first token, so the most votes are the group's size.
+    common = ranked.alias("common"), F.max("votes").alias("most")
+
+    is_large = (F.count("*") > _FORMS_PER_TASK) | (F.sum("n_tokens") > _TOKENS_PER_TASK)
+    sized = voters.groupBy("group").agg(is_large.alias("is_large"))
+    large = lookup_table(sized.where("is_large").select("group"), "group")
+    of_small = (
+        _fields(large.join(voters, "left_anti").repartition("group"))
+        .withColumn("votes", F.sum("n_lines").over(Window.partitionBy("field", "group")))
+        .where(is_common)
+        .groupBy(*_VOTER)
+        .agg(*common)
+    )
+    if not large.size:
+        return of_small
+    fields = _fields(large.join(voters, "inner")).withColumn("ballot", F.xxhash64("group", "field"))
+    votes = fields.groupBy("ballot", "n_tokens").agg(F.sum("n_lines").alias("votes"))
+    counted = lookup_table(votes.where(is_common).drop("n_tokens"), "ballot")
+    return of_small.unionByName(counted.join(fields, "inner").groupBy(*_VOTER).agg(*common))
+
+
+def _fields(voters: DataFrame) -> DataFrame:
+    """One row per token of a form, or per common field of one that has voted before."""
+    if "common" in voters.columns:
+        return voters.select(*_VOTER, F.inline("common")).drop("rank")
+    tokens = voters.select(*_VOTER, F.posexplode(F.split("form", " ")))
+    return tokens.select(*_VOTER, "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
+
+
 def _next_voters(election: DataFrame) -> DataFrame:
     """The forms that an election left unclaimed, in the groups in which they vote next.
 

@@ -36,7 +36,10 @@ URL_RULES = (
 
 
 def template_line_dedup(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every document's text without the lines whose template five or more documents share."""
+    """Every document's text without the lines whose template five or more documents share.
+
+    For lines of over 50 tokens, two documents are enough.
+    """
     docs = load_table(spark, inputs, "documents")
     return line_templates.drop_recurring_lines(docs.select("doc_id", "text"))
 

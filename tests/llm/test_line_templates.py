@@ -121,6 +121,15 @@ def test_templates_need_no_majority_and_may_share_their_values(spark):
     assert template_counts(spark, lines) == expected
 
 
+def test_long_lines_recur_from_two_documents(spark):
+    long, edited, short, alone = prose(1, 51), prose(2, 80), prose(3, 50), prose(4, 60)
+    shared = [long, long, f"{edited} yes", f"{edited} no", *[short] * 4, f"{alone}\n{alone}"]
+    rows = [(no, f"{prose(no, 200, 'bb')}\n{line}") for no, line in enumerate(shared)]
+    found = drop_recurring_lines(documents(spark, rows))
+    expected = [(no, prose(no, 200, "bb")) for no in range(4)] + rows[4:]
+    assert tuples(found, "doc_id", "text") == expected
+
+
 def test_texts_match_a_plain_version_and_need_no_python(spark):
     docs = documents(spark, ROWS)
     found = drop_recurring_lines(docs, TREE)
