@@ -1,3 +1,3 @@
 """Spark analytics for incident records: events that each have a time, a place and a category."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

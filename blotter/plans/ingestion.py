@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import spread
 from blotter.operators.selection import both_sources
 from blotter.sources.csv_files import LINE_KEY, infer_schemas
-from blotter.sources.inputs import Inputs, load
+from blotter.sources.inputs import Inputs, find_archives, load
 from blotter.sources.loading import load_archives, load_labelled, load_unlabelled
 from blotter.sources.outputs import Output, output_folder
 from blotter.sources.schemas import LABELLED_FIELDS, UNLABELLED_FIELDS
@@ -36,7 +35,7 @@ def ingest_unlabelled_csv(spark: SparkSession, inputs: Inputs, output: Output =
 
 def ingest_zipped_csv(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Load labelled incidents straight from zip archives; a damaged one is set aside."""
-    archives = spread(load(spark, inputs, "incident_archives"))
+    archives = find_archives(spark, inputs, "incident_archives")
     return load_archives(archives, output_folder(spark, output))
 
 

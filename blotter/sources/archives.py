@@ -1,35 +1,43 @@
-"""Zip archives of CSV exports. Archives are opened in parallel; their lines are parsed by Spark."""
+"""Zip archives of CSV exports, given as files or as the rows of a table.
+
+Of a file, first only the directory at its end is read. Its members are then dealt out to tasks,
+and each streams just its own byte range, so neither a row nor a task ever holds an archive.
+"""
 
 from __future__ import annotations
 
 import io
 import itertools
 import lzma
+import math
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from blotter.cluster import ship_library
+from blotter.cluster import cores, materialize, ship_library
+from blotter.sources import ranges
 from blotter.sources.csv_files import file_identity
 
 ARCHIVE_LINE_KEY = ["archive_id", "member_name", "line_no"]
 
-_LINES = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "member_name": pa.string(),
-        "line_no": pa.int64(),
-        "line_text": pa.string(),
-        "problem": pa.string(),
-    }
-)
-_LINES_PER_BATCH = 10_000
+_LINES = "archive_id long, member_name string, line_no long, line_text string, problem string"
+_MEMBERS = "file_name string, member_name string, size double, problem string"
+
+_ROWS_PER_BATCH = 10_000
+
+# Members get a task each, unless they are smaller than this on average.
+_BYTES_PER_TASK = 16 * 2**20
 
 # What the standard library raises on a damaged, encrypted or oddly compressed archive.
 _DAMAGE = (
@@ -45,58 +53,138 @@ _DAMAGE = (
 )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files at or below `path` as an archive table, keyed by their `file_identity`."""
+def list_archives(spark: SparkSession, path: str, by_content: bool = True) -> DataFrame:
+    """The `archive_id` and `file_name` of the zip files at or below `path`.
+
+    An id is the file's `file_identity`, or without `by_content` just a hash of its path. On a file
+    system that only Hadoop can read, the files are loaded whole instead, as `zip_bytes`.
+    """
     reader = spark.read.format("binaryFile")
-    return reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True).select(
-        file_identity("path", F.col("content")).alias("archive_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").alias("zip_bytes"),
-    )
+    found = reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
+    name, by_path = F.col("path").alias("file_name"), F.xxhash64("path")
+    if not all(ranges.is_reachable(file) for (file,) in found.select(name).take(1)):
+        identity = file_identity("path", F.col("content")) if by_content else by_path
+        return found.select(identity.alias("archive_id"), name, F.col("content").alias("zip_bytes"))
+    if not by_content:
+        return found.select(by_path.alias("archive_id"), name)
+    named = found.select(name, file_identity("path", F.lit(None)).alias("seed"))
+    return materialize(_mapped(named, _identified, "archive_id long, file_name string"))
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """The numbered lines of every CSV member.
+    """The numbered lines of every CSV member, of archives with `zip_bytes` or of listed files.
 
-    An archive that can't be read whole gives a single row instead, with the `problem`.
+    An archive that can't be read whole gives a single row instead, with the `problem`. A dry run
+    finds any damage before the first line is given out, and holds nothing in memory.
     """
-    ship_library(archives.sparkSession)
-    return archives.select("archive_id", "zip_bytes").mapInArrow(_unzip, from_arrow_schema(_LINES))
+    if "zip_bytes" in archives.columns:
+        return _mapped(archives.select("archive_id", "zip_bytes"), _lines_of_contents, _LINES)
+    listed = materialize(_mapped(archives.select("file_name"), _directories, _MEMBERS))
+    members = listed.where(F.col("problem").isNull())
+    count, size = members.agg(F.count("*"), F.sum("size")).first()
+    tasks = max(min(count, max(cores(members), math.ceil((size or 0) / _BYTES_PER_TASK))), 1)
+
+    def in_tasks(some: DataFrame, read: Callable, schema: str) -> DataFrame:
+        dealt = some.drop("size", "problem").repartition(tasks).sortWithinPartitions("file_name")
+        return _mapped(dealt, partial(_of_members, read), schema)
+
+    damage = in_tasks(members, _damage_of_member, "file_name string, problem string")
+    problems = listed.select(*damage.columns).dropna().union(damage)
+    damaged = materialize(problems.groupBy("file_name").agg(F.min("problem").alias("problem")))
+    sound = members.join(damaged, "file_name", "left_anti").join(archives, "file_name")
+    unreadable = damaged.join(archives, "file_name").drop("file_name")
+    lines = in_tasks(sound, _lines_of_member, _LINES)
+    return lines.unionByName(unreadable, allowMissingColumns=True)
+
+
+def _mapped(table: DataFrame, convert: Callable[[Iterator], Iterable], schema: str) -> DataFrame:
+    """Pass each partition through a function of tuples, and send its rows back in small batches."""
+    ship_library(table.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ([value.as_py() for value in row] for own in batches for row in zip(*own.columns))
+        for chunk in itertools.batched(convert(rows), _ROWS_PER_BATCH):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=layout)
+
+    return table.mapInArrow(in_batches, schema)
+
+
+def _identified(files: Iterable[tuple[str, int]]) -> Iterator[tuple[int, str]]:
+    """Carry the hash of a file's name on over its content, as Spark's `xxhash64` would."""
+    for name, seed in files:
+        digest = xxhash.xxh64(seed=seed % 2**64)
+        with ranges.open_file(name) as file:
+            while part := file.read1():
+                digest.update(part)
+        yield int.from_bytes(digest.digest(), signed=True), name
+
 
+def _directories(files: Iterable[tuple[str]]) -> Iterator[tuple]:
+    for (name,) in files:
+        try:
+            with ranges.open_file(name) as file, zipfile.ZipFile(file) as archive:
+                members = _members(archive)
+        except _DAMAGE as error:
+            yield name, None, None, _described(error)
+        else:
+            yield from ((name, own.filename, float(own.file_size), None) for own in members)
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (archive_id.as_py(), *line)
-        for batch in batches
-        for archive_id, content in zip(*batch.columns)
-        for line in _lines_or_problem(content.as_py())
-    )
-    for chunk in itertools.batched(rows, _LINES_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_LINES)
 
+def _of_members(read: Callable[..., Iterable[tuple]], members: Iterable[tuple]) -> Iterator[tuple]:
+    for name, own in itertools.groupby(members, itemgetter(0)):
+        with ranges.open_file(name) as file, zipfile.ZipFile(file) as archive:
+            for member in own:
+                yield from read(archive, *member)
 
-def _lines_or_problem(content: bytes) -> Iterator[tuple]:
-    # A dry run finds any damage before the first line is given out, and holds nothing in memory.
+
+def _damage_of_member(archive: zipfile.ZipFile, file_name: str, member: str) -> Iterator[tuple]:
+    if problem := _problem(_lines(archive, member)):
+        yield file_name, problem
+
+
+def _lines_of_member(archive: zipfile.ZipFile, _: str, member: str, archive_id: int) -> Iterator:
+    return ((archive_id, *line, None) for line in _lines(archive, member))
+
+
+def _lines_of_contents(archives: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
+    def all_lines(content: bytes) -> Iterator[tuple[str, int, str]]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for member in _members(archive):
+                yield from _lines(archive, member.filename)
+
+    for archive_id, content in archives:
+        if problem := _problem(all_lines(content)):
+            yield archive_id, None, None, None, problem
+        else:
+            yield from ((archive_id, *line, None) for line in all_lines(content))
+
+
+def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    if len(set(archive.namelist())) < len(archive.infolist()):
+        raise ValueError("a member name is repeated")
+    return archive.infolist()
+
+
+def _lines(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[str, int, str]]:
+    """A CSV member's lines. Any other member is only read, which checks it."""
+    with archive.open(name) as member:
+        if name.endswith(".csv"):
+            text = io.TextIOWrapper(member, "utf-8", newline="\n")
+            for line_no, line in enumerate(text, 1):
+                yield name, line_no, line.removesuffix("\r\n").removesuffix("\n")
+        else:
+            while member.read(2**20):
+                pass
+
+
+def _problem(lines: Iterator) -> str | None:
     try:
-        for _ in _lines(content):
-            pass
+        deque(lines, maxlen=0)
     except _DAMAGE as error:
-        yield None, None, None, f"{type(error).__name__}: {error}"
-    else:
-        yield from ((*line, None) for line in _lines(content))
-
-
-def _lines(content: bytes) -> Iterator[tuple[str, int, str]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = archive.namelist()
-        if len(set(names)) < len(names):
-            raise ValueError("a member name is repeated")
-        for name in names:
-            with archive.open(name) as member:
-                if name.endswith(".csv"):
-                    text = io.TextIOWrapper(member, "utf-8", newline="\n")
-                    for line_no, line in enumerate(text, 1):
-                        yield name, line_no, line.removesuffix("\r\n").removesuffix("\n")
-                else:
-                    while member.read(2**20):
-                        pass
+        return _described(error)
+    return None
+
+
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

@@ -14,7 +14,7 @@ from blotter.functions.csv_fields import headings
 from blotter.operators.counts import count_by
 from blotter.operators.joins import look_up
 from blotter.operators.ranking import with_position
-from blotter.sources.archives import read_archives
+from blotter.sources.archives import list_archives
 from blotter.sources.csv_files import LOADED, parse_labelled, parse_unlabelled, read_lines
 from blotter.sources.loading import parse_archives, with_id_status
 from blotter.sources.outputs import OutputFolder
@@ -85,7 +85,7 @@ def _parsed_lines(spark: SparkSession, path: str, kinds: Collection[str], table:
         lines = parse(read_lines(spark, path)).withColumn("member_name", F.lit(None).cast("string"))
         parts.append(materialize(lines.withColumn("line_text", text)))
     if ZIP in kinds:
-        archives = read_archives(spark, path).withColumn("archive_id", F.xxhash64("file_name"))
+        archives = list_archives(spark, path, by_content=False)
         lines = parse_archives(archives, parse).withColumn("line_text", F.coalesce("problem", text))
         named = look_up(lines, archives.select("archive_id", "file_name"), ["archive_id"])
         ordered = with_position(materialize(named), _PLACE, "position")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import files
-from blotter.sources.archives import read_archives
+from blotter.cluster import spread
+from blotter.sources.archives import list_archives
 from blotter.sources.csv_files import read_csv, read_lines, with_file_ids
 from blotter.sources.exports import CSV, EXPORTS, ZIP, export_kinds, read_exports
 from blotter.sources.outputs import Output, output_folder
@@ -42,6 +43,15 @@ def load(
     return conform(table, columns or TABLES[name], name)
 
 
+def find_archives(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """An input of zip archives for `archive_lines`: a table of them, or a list of their files."""
+    source = _source(inputs, name)
+    is_path = isinstance(source, str) and not source.startswith(_CATALOG_PREFIX)
+    if is_path and not source.endswith(".parquet") and export_kinds(spark, source) == {ZIP}:
+        return list_archives(spark, source)
+    return spread(load(spark, inputs, name))
+
+
 def is_given(spark: SparkSession, inputs: Inputs, name: str) -> bool:
     """Whether an optional input is there."""
     if isinstance(inputs, Mapping):
@@ -94,10 +104,8 @@ def _read(spark: SparkSession, path: str, name: str, rejects: Output) -> DataFra
         return spark.read.parquet(path)
     if name in EXPORTS:
         return read_exports(output_folder(spark, rejects), path, kinds, name)
-    if kinds == {ZIP}:
-        return read_archives(spark, path)
     if kinds != {CSV}:
-        raise ValueError(f"{name} can't be read from both CSV and zip files, as in {path}")
+        raise ValueError(f"{name} can't be read as a table from the zip files in {path}")
     if "line_text" in TABLES.get(name, ()):
         return with_file_ids(read_lines(spark, path))
     return read_csv(spark, path, infer_types=False)
