@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator, Sequence
+import dataclasses
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,33 @@ def in_steps(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return np.array_split(rows, len(rows) // size + 1)
 
 
+def array_bytes(value: Any) -> int:
+    """The size of the arrays in a model, a sequence or a partly applied function."""
+    if isinstance(value, partial):
+        return array_bytes(value.args)
+    if dataclasses.is_dataclass(value):
+        return array_bytes([getattr(value, field.name) for field in dataclasses.fields(value)])
+    if isinstance(value, (list, tuple)):
+        return sum(map(array_bytes, value))
+    return getattr(value, "nbytes", 0)
+
+
+def in_loads[T](
+    items: Iterable[T], budget: int, size: Callable[[T], int] = array_bytes
+) -> Iterator[list[T]]:
+    """Runs of items whose sizes add up to `budget` at most; a larger item is a run of its own."""
+    load, filled = [], 0
+    for item in items:
+        needed = size(item)
+        if load and filled + needed > budget:
+            yield load
+            load, filled = [], 0
+        load.append(item)
+        filled += needed
+    if load:
+        yield load
+
+
 @contextmanager
 def one_blas_thread() -> Iterator[None]:
     """Keep NumPy's bundled OpenBLAS to one thread; with any other BLAS, do nothing.

@@ -35,6 +35,10 @@ class Classifier(ABC):
     def scores(self, codes: np.ndarray) -> np.ndarray:
         """A rows-by-classes array for encoded rows; higher is likelier."""
 
+    @property
+    def has_probabilities(self) -> bool:
+        return True
+
     def outputs(self, scores: np.ndarray) -> np.ndarray:
         """What the model reports per class: probabilities, unless it has none."""
         return softmax(scores)
@@ -52,6 +56,10 @@ class LinearClassifier(Classifier):
     weights: np.ndarray
     link: Literal["softmax", "sigmoid", "identity"] = "softmax"
 
+    @property
+    def has_probabilities(self) -> bool:
+        return self.link != "identity"
+
     def scores(self, codes: np.ndarray) -> np.ndarray:
         return self.design.matrix(codes).times(self.weights)
 
