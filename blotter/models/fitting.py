@@ -15,7 +15,7 @@ from collections.abc import Callable, Generator, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from blotter.arrays import one_blas_thread
+from blotter.arrays import array_bytes, one_blas_thread
 from blotter.models.classifiers import Classifier
 from blotter.models.training import Block, TrainingSet
 
@@ -37,24 +37,33 @@ def fit(training: TrainingSet, learner: Learner, **setting: Any) -> list[Classif
     return fit_grid(training, learner, [setting])[0]
 
 
-@one_blas_thread()
 def fit_grid(
     training: TrainingSet, learner: Learner, grid: Sequence[Setting], pass_bytes: int = PASS_BYTES
 ) -> list[list[Classifier]]:
-    """Per setting, one model per resample.
+    """Per setting, one model per resample."""
+    fits = [learner(sample, **setting) for setting in grid for sample in training.samples]
+    models = finish(fits, training.total, pass_bytes)
+    return [list(own) for own in itertools.batched(models, training.resamples.count)]
+
+
+@one_blas_thread()
+def finish[T](
+    fits: Iterable[T | Steps[T]], total: Callable[[Callable], Any], pass_bytes: int = PASS_BYTES
+) -> list[T]:
+    """Run fits to their results, given how to `total` a function over the data.
 
     A pass serves the earliest unfinished fits whose requests and answers fit in `pass_bytes`, and
     at least one. The others haven't started and hold no memory. No model depends on the budget.
     """
-    fits = [learner(sample, **setting) for setting in grid for sample in training.samples]
+    fits = list(fits)
     waiting = deque(index for index, item in enumerate(fits) if isinstance(item, Generator))
     requests, sizes = {}, {}
 
     def advance(index: int, answer: Any) -> None:
         try:
             requests[index] = fits[index].send(answer)
-            sent = _array_bytes(requests[index])
-            sizes[index] = sent + max(sent, _array_bytes(answer))
+            sent = array_bytes(requests[index])
+            sizes[index] = sent + max(sent, array_bytes(answer))
         except StopIteration as finished:
             fits[index] = finished.value
             requests.pop(index, None)
@@ -66,10 +75,10 @@ def fit_grid(
             continue
         fitting = sum(total <= pass_bytes for total in itertools.accumulate(sizes.values()))
         served = list(requests)[: max(fitting, 1)]
-        answers = training.total(partial(_answer_each, [requests[index] for index in served]))
+        answers = total(partial(_answer_each, [requests[index] for index in served]))
         for index, answer in zip(served, answers):
             advance(index, answer)
-    return [list(own) for own in itertools.batched(fits, training.resamples.count)]
+    return fits
 
 
 def together[T](fits: Iterable[T | Steps[T]]) -> Steps[list[T]]:
@@ -93,11 +102,3 @@ def _in_step(fits: list) -> Steps[list]:
 
 def _answer_each(requests: list[Callable[[Block], Any]], block: Block) -> list:
     return [request(block) for request in requests]
-
-
-def _array_bytes(value: Any) -> int:
-    if isinstance(value, partial):
-        return _array_bytes(value.args)
-    if isinstance(value, (list, tuple)):
-        return sum(map(_array_bytes, value))
-    return getattr(value, "nbytes", 0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import bootstrap_count
-from blotter.operators.sampling import SEED, with_folds, with_holdout
+from blotter.operators.sampling import SEED, with_bags, with_folds, with_holdout
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,10 @@ class Resamples:
         """The training side of one resample, each row once."""
         return self.rows.where(F.col("draws")[resample] > 0)
 
+    def only(self, some: range) -> Resamples:
+        draws = F.slice("draws", some.start + 1, len(some))
+        return Resamples(self.rows.withColumn("draws", draws), len(some))
+
     def and_whole(self) -> Resamples:
         """These resamples and, last, one of all rows for the final model."""
         draws = F.array_append("draws", 1)
@@ -71,3 +75,9 @@ def cross_validation(
 
 def bootstrap(rows: DataFrame, times: int = 25, seed: int = SEED) -> Resamples:
     return Resamples.of(rows, [bootstrap_count(seed, no, "id") for no in range(1, times + 1)])
+
+
+def bags(rows: DataFrame, times: int, share: float = 0.5, seed: int = SEED) -> Resamples:
+    """Independent draws, without replacement, of exactly floor(share * n) rows each."""
+    drawn = with_bags(rows, times, share, seed).withColumnRenamed("bags", "draws")
+    return Resamples(drawn, times)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import Any
@@ -85,7 +85,7 @@ class TrainingSet:
 
     `cells` has the encoded columns, `category`, its number `label` from 0, the entry's `rows`, and
     per resample the arrays `drawn` and `held_out`. Use a training set in a `with` block, which
-    frees its cached `blocks` at the end.
+    frees its cached `blocks` at the end. A part of a set knows its `first` resample in the whole.
     """
 
     resamples: Resamples
@@ -94,6 +94,7 @@ class TrainingSet:
     cells: DataFrame
     n_entries: int
     blocks: RDD
+    first: int = 0
 
     @classmethod
     def of(
@@ -130,6 +131,19 @@ class TrainingSet:
         blocks = _cached_blocks(cells, self.design, len(self.classes), self.n_entries)
         return replace(self, resamples=whole(self.resamples.rows), cells=cells, blocks=blocks)
 
+    def only(self, some: range) -> TrainingSet:
+        """The part that has just these resamples. It shares the cached blocks."""
+        if len(some) == self.resamples.count:
+            return self
+        sides = {side: F.slice(side, some.start + 1, len(some)) for side in ("drawn", "held_out")}
+        return replace(
+            self,
+            resamples=self.resamples.only(some),
+            cells=self.cells.withColumns(sides),
+            blocks=self.blocks.map(partial(_with_resamples, slice(some.start, some.stop))),
+            first=self.first + some.start,
+        )
+
     def __enter__(self) -> TrainingSet:
         return self
 
@@ -145,6 +159,16 @@ class TrainingSet:
             return reduce(_add, map(partial_sum, self._collected_blocks))
         return total(self.blocks, partial_sum)
 
+    def once[T](self, compute: Callable[..., T], *arguments: Hashable) -> T:
+        """`compute(self, *arguments)`, worked out for the first fit that asks and then shared."""
+        if (compute, arguments) not in self._shared:
+            self._shared[compute, arguments] = compute(self, *arguments)
+        return self._shared[compute, arguments]
+
+    @cached_property
+    def _shared(self) -> dict[tuple, Any]:
+        return {}
+
     @cached_property
     def _collected_blocks(self) -> list[Block]:
         return self.blocks.collect()
@@ -205,6 +229,10 @@ def _add(first: Any, second: Any) -> Any:
     return first + second
 
 
+def _with_resamples(some: slice, block: Block) -> Block:
+    return replace(block, drawn=block.drawn[some], held_out=block.held_out[some])
+
+
 def _has_few_cells(design: Design) -> bool:
     return isinstance(design, IndicatorDesign) and design.most_cells <= _FEW_CELLS
 

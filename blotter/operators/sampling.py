@@ -112,6 +112,13 @@ def with_folds(
     return dealt.select(*df.columns, F.array(*numbers).cast("array<int>").alias("folds"))
 
 
+def with_bags(df: DataFrame, times: int, share: float = 0.5, seed: int = SEED) -> DataFrame:
+    """Add `bags`, an array in each place of which exactly floor(share * n) random rows have a 1."""
+    seeds = [f"bag {seed} {number}" for number in range(times)]
+    dealt = deal(df, lambda n: [_floor_share(n, share)], seeds)
+    return dealt.select(*df.columns, F.transform("parts", lambda part: 1 - part).alias("bags"))
+
+
 def sample_rows(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Exactly `size` random rows, or all if there are fewer."""
     dealt = deal(df, lambda n: [F.lit(size)], [f"sample {seed}"])
