@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.arrays import as_array, from_lists
+from blotter.arrays import as_array, from_lists, in_loads
 from blotter.cluster import materialize, ship_library, small_table
 from blotter.functions.levels import level_at
 from blotter.models.classifiers import Classifier
-from blotter.models.fitting import Learner, Setting, fit_grid
+from blotter.models.fitting import PASS_BYTES
 from blotter.models.training import Block, Sample, TrainingSet
 from blotter.operators.metrics import accuracy_kappa, over_resamples, with_best
 
@@ -35,39 +35,44 @@ class Comparison:
     confusion_of_best: DataFrame
 
 
-@dataclass(frozen=True)
-class Tuned(Comparison):
-    """A comparison, with the best setting's model for each resample."""
-
-    models: list[Classifier]
-
-
-def held_out_confusion(training: TrainingSet, models: Sequence[Sequence[Classifier]]) -> DataFrame:
-    """Confusion counts per setting and resample, both from 1. Cells are scored, not rows."""
+def held_out_confusion(
+    training: TrainingSet, models: Sequence[Sequence[Classifier]], traits: Sequence[str] = ()
+) -> DataFrame:
+    """Confusion counts per setting and resample, both from 1, beside the models' `traits`.
 
-    def count(block: Block) -> list:
-        return [[_confusion(*own, block) for own in zip(row, block.held_out)] for row in models]
-
-    return _confusion_table(training, np.array(training.total(count)))
+    Cells are scored, not rows, and a pass is sent no more models than fit its byte budget.
+    """
+    numbered = [(resample, model) for own in models for resample, model in enumerate(own)]
+    loads = (partial(_held_out_counts, load) for load in in_loads(numbered, PASS_BYTES))
+    counts = np.array([own for load in loads for own in training.total(load)])
+    values = {name: [[getattr(model, name) for model in own] for own in models] for name in traits}
+    return confusion_table(training, counts.reshape(len(models), -1, *counts.shape[1:]), **values)
 
 
 def training_confusion(sample: Sample, model: Classifier) -> DataFrame:
     """Confusion counts of a model on the rows that it was trained on."""
     resample = sample.index
     counts = sample.training.total(lambda block: _confusion(model, block.drawn[resample], block))
-    return _confusion_table(sample.training, counts[None, None]).drop(*GRADE_KEY)
+    return confusion_table(sample.training, counts[None, None]).drop(*GRADE_KEY)
 
 
-def compare_settings(confusion: DataFrame, settings: int, resamples: int) -> Comparison:
-    """Grade every setting on every resample. The best mean accuracy wins, ties to the first."""
-    every = [(s + 1, r + 1) for s in range(settings) for r in range(resamples)]
+def compare_settings(
+    confusion: DataFrame, settings: int, resamples: int, dropped: Mapping[int, int] | None = None
+) -> Comparison:
+    """Grade every setting on every resample. The best mean accuracy wins, ties to the first.
+
+    A setting whose index is in `dropped` has only that many resamples, and can't win.
+    """
+    dropped = dropped or {}
+    every = [(s + 1, r + 1) for s in range(settings) for r in range(dropped.get(s, resamples))]
+    of_fit = confusion.drop("predicted", "observed", "n").columns
     grades = materialize(
         small_table(confusion.sparkSession, every, "setting_no int, resample_no int")
-        .join(accuracy_kappa(confusion, GRADE_KEY), GRADE_KEY, "left")
+        .join(accuracy_kappa(confusion, of_fit), GRADE_KEY, "left")
         .fillna(0, ["n", "n_right"])
     )
-    summary = with_best(over_resamples(grades, ["setting_no"]), "setting_no")
-    winner = summary.where("is_best").first()
+    finishers = over_resamples(grades, ["setting_no"]).where(F.col("resamples") == resamples)
+    winner = with_best(finishers, "setting_no").where("is_best").first()
     best_no = winner.setting_no if winner else 1
     is_best = F.col("setting_no") == best_no
     return Comparison(
@@ -77,24 +82,19 @@ def compare_settings(confusion: DataFrame, settings: int, resamples: int) -> Com
     )
 
 
-def tune(training: TrainingSet, learner: Learner, grid: Sequence[Setting]) -> Tuned:
-    """Fit and grade every setting on every resample."""
-    models = fit_grid(training, learner, grid)
-    confusion = held_out_confusion(training, models)
-    found = compare_settings(confusion, len(grid), training.resamples.count)
-    return Tuned(found.grades, found.best, found.confusion_of_best, models[found.best])
-
-
 def held_out_predictions(training: TrainingSet, models: Sequence[Classifier]) -> DataFrame:
     """id, resample_no, observed, predicted and p_predicted for each time a row was held out."""
     ship_library(training.spark)
-    shared = training.spark.sparkContext.broadcast(list(models))
-    design, resamples = training.design, training.resamples
+    design, resamples, context = training.design, training.resamples, training.spark.sparkContext
     rows = design.encode(resamples.rows).select("id", "category", "draws", *design.encoded)
-    scored = rows.mapInArrow(
-        partial(_score_held_out, shared, design.encoded, resamples.count),
-        "id long, category string, resample_no int, number int, p_predicted double",
-    )
+    scans = [
+        rows.mapInArrow(
+            partial(_score_held_out, context.broadcast(load), design.encoded, resamples.count),
+            "id long, category string, resample_no int, number int, p_predicted double",
+        )
+        for load in in_loads(enumerate(models), PASS_BYTES)
+    ]
+    scored = reduce(DataFrame.union, scans)
     return scored.select(
         "id",
         "resample_no",
@@ -104,7 +104,11 @@ def held_out_predictions(training: TrainingSet, models: Sequence[Classifier]) ->
     )
 
 
-def _confusion_table(training: TrainingSet, counts: np.ndarray) -> DataFrame:
+def confusion_table(training: TrainingSet, counts: np.ndarray, **traits: Sequence) -> DataFrame:
+    """The long form of counts by setting, resample, predicted and observed class.
+
+    Each of `traits` is a further column, given by setting and resample.
+    """
     setting, resample, predicted, observed = found = np.nonzero(counts)
     classes = pa.array(training.classes)
     table = {
@@ -113,10 +117,15 @@ def _confusion_table(training: TrainingSet, counts: np.ndarray) -> DataFrame:
         "predicted": classes.take(predicted),
         "observed": classes.take(observed),
         "n": counts[found].astype(np.int64),
+        **{name: np.array(values)[setting, resample] for name, values in traits.items()},
     }
     return training.spark.createDataFrame(pa.table(table))
 
 
+def _held_out_counts(models: list[tuple[int, Classifier]], block: Block) -> list[np.ndarray]:
+    return [_confusion(model, block.held_out[resample], block) for resample, model in models]
+
+
 def _confusion(model: Classifier, rows: np.ndarray, block: Block) -> np.ndarray:
     """Predicted by observed classes, given how many rows of each entry are to be graded."""
     size = block.n_classes
@@ -133,7 +142,7 @@ def _score_held_out(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes, draws = as_array(batch, encoded), from_lists(batch["draws"], resamples)
-        for resample, model in enumerate(models.value):
+        for resample, model in models.value:
             rows = np.flatnonzero(draws[:, resample] == 0)
             if not len(rows):
                 continue

@@ -12,9 +12,10 @@ from blotter.cluster import materialize, side_by_side, spread
 from blotter.functions.levels import array_literal
 from blotter.models.classifiers import Classifier, predict
 from blotter.models.fitting import Learner, Setting, fit
+from blotter.models.search import Tuned
 from blotter.models.storage import save_model
 from blotter.models.training import TrainingSet
-from blotter.models.validation import Comparison, Tuned, held_out_confusion, held_out_predictions
+from blotter.models.validation import Comparison, held_out_confusion, held_out_predictions
 from blotter.operators import metrics
 from blotter.operators.selection import both_sources, labelled
 from blotter.sources.inputs import Inputs, load
@@ -101,13 +102,20 @@ def report_right_and_wrong(out: OutputFolder, name: str, confusion: DataFrame) -
 def report_settings(
     out: OutputFolder, comparison: Comparison, grid: Sequence[Setting]
 ) -> list[dict[str, Any]]:
-    """Report and return every setting with its mean `accuracy` and `kappa` over the resamples."""
+    """Report and return every setting with its mean `accuracy` and `kappa` over its resamples.
+
+    The report's `on_edge` names the parameters whose best value is the first or last of three or
+    more that were tried, so that a better one may lie outside the grid.
+    """
     means = comparison.grades.groupBy("setting_no").agg(F.avg("accuracy"), F.avg("kappa"))
     graded = [
         {**grid[number - 1], "accuracy": accuracy, "kappa": kappa}
         for number, accuracy, kappa in sorted(means.collect())
     ]
-    out.report("settings", tried=graded, best=grid[comparison.best])
+    best = grid[comparison.best]
+    tried = {name: sorted({setting[name] for setting in grid}) for name in best}
+    on_edge = [name for name, own in tried.items() if len(own) > 2 and best[name] not in own[1:-1]]
+    out.report("settings", tried=graded, best=best, on_edge=on_edge)
     return graded
 
 

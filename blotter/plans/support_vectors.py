@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.cluster import small_table, spread
-from blotter.models.classifiers import per_cell, predict_encoded
+from blotter.models.classifiers import Classifier, per_cell, predict_encoded
 from blotter.models.fitting import fit, fit_grid, settings_grid
-from blotter.models.kernel_svm import kernel_width, rbf_svm, squared_distance_quantiles
+from blotter.models.kernel_svm import (
+    KERNEL_ERROR,
+    kernel_width,
+    rbf_svm,
+    squared_distance_quantiles,
+)
 from blotter.models.linear import linear_svm
 from blotter.models.resampling import bootstrap, holdout, unsupervised
+from blotter.models.search import FULL_SEARCH, Race, tune
 from blotter.models.storage import save_model
 from blotter.models.training import TrainingSet
-from blotter.models.validation import compare_settings, held_out_confusion, tune
+from blotter.models.validation import compare_settings, held_out_confusion
 from blotter.plans import steps
 from blotter.sources.inputs import Inputs, load
-from blotter.sources.outputs import Output, output_folder
+from blotter.sources.outputs import Output, OutputFolder, output_folder
 
 COSTS = {"half": 0.5, "one": 1.0, "two": 2.0}
 
@@ -47,7 +53,7 @@ def rbf_sigma_range(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def rbf_svm_holdout(
-    spark: SparkSession, inputs: Inputs, output: Output = None, landmarks: int = 400
+    spark: SparkSession, inputs: Inputs, output: Output = None, kernel_error: float = KERNEL_ERROR
 ) -> DataFrame:
     """Fit radial-kernel classifiers at three costs and compare them on held-out incidents."""
     out = output_folder(spark, output)
@@ -55,13 +61,13 @@ def rbf_svm_holdout(
     costs = list(COSTS.values())
     with TrainingSet.of(split) as training:
         width = kernel_width(training.samples[0])
-        learner = partial(rbf_svm, width=width, landmarks=landmarks)
+        learner = partial(rbf_svm, width=width, kernel_error=kernel_error)
         models = fit_grid(training, learner, settings_grid(cost=costs))
         comparison = compare_settings(held_out_confusion(training, models), len(costs), 1)
     accuracies = {costs[row.setting_no - 1]: row.accuracy for row in comparison.grades.collect()}
     best_cost = costs[comparison.best]
     out.report("held_out_grades", width=width, accuracy=accuracies, best_cost=best_cost)
-    save_model(out, models[comparison.best][0])
+    _keep(out, models[comparison.best][0])
 
     def guesses(cells: DataFrame) -> DataFrame:
         for name, (model,) in zip(COSTS, models):
@@ -79,11 +85,13 @@ def rbf_svm_tuning(
     output: Output = None,
     costs: Sequence[float] = tuple(COSTS.values()),
     resamples: int = 25,
-    landmarks: int = 128,
+    kernel_error: float = KERNEL_ERROR,
+    race: Race = FULL_SEARCH,
 ) -> DataFrame:
     """Choose the radial-kernel classifier's cost by bootstrap accuracy, and refit the winner.
 
-    All fits share the kernel width of all rows. Each has its own scaling and `landmarks`.
+    All fits share the kernel width of all rows. Each has its own scaling, and as many landmarks as
+    it needs to reach `kernel_error`.
     """
     out = output_folder(spark, output)
     rows = steps.labelled_incidents(spark, inputs, out)
@@ -93,11 +101,17 @@ def rbf_svm_tuning(
         training.of_all_rows() as everything,
     ):
         width = kernel_width(everything.samples[0])
-        learner = partial(rbf_svm, width=width, landmarks=landmarks)
-        tuned = tune(training, learner, grid)
-        save_model(out, *fit(everything, learner, **grid[tuned.best]))
+        learner = partial(rbf_svm, width=width, kernel_error=kernel_error)
+        tuned = tune(training, learner, grid, race, out)
+        _keep(out, *fit(everything, learner, **grid[tuned.best]))
     steps.report_settings(out, tuned, grid)
     sigma = F.lit(1 / width).alias("sigma")
     return steps.with_settings(tuned, grid, cost="double").select(
         "setting_no", "resample_no", "cost", sigma, "n_held_out", "accuracy", "is_best"
     )
+
+
+def _keep(out: OutputFolder, model: Classifier) -> None:
+    """Store a kernel machine, and report how closely its landmarks reproduce the kernel."""
+    save_model(out, model)
+    out.report("kernel", landmarks=len(model.design.landmarks), error=model.design.error)

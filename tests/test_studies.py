@@ -10,6 +10,7 @@ from blotter.models.classifiers import predict
 from blotter.models.families import FAMILIES
 from blotter.models.fitting import fit, fit_grid, settings_grid
 from blotter.models.resampling import bootstrap, whole
+from blotter.models.search import FULL_SEARCH
 from blotter.models.softmax import elastic_net
 from blotter.models.storage import load_model
 from blotter.models.training import TrainingSet
@@ -68,7 +69,8 @@ def test_the_sweep_ranks_all_families_and_refits_none_that_is_done(spark, town_d
 def test_the_sweep_tunes_by_bootstrap_when_asked(spark, town_dir, out):
     name = "categorical_bayes"
     for bootstraps, resamples in ((0, 2), (25, 25)):
-        board = studies.model_sweep_run(spark, town_dir, out, [name], bootstraps=bootstraps)
+        options = {"bootstraps": bootstraps, "race": FULL_SEARCH}
+        board = studies.model_sweep_run(spark, town_dir, out, [name], **options)
         grades = (out / name).read("tuning").toPandas()
         assert len(grades) == resamples * len(FAMILIES[name].grid)
     training_rows = labelled_incidents(spark, town_dir).count() - board.first().n_held_out
