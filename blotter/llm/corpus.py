@@ -20,6 +20,7 @@ TABLES = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "labels": {"doc_id": "bigint", "quality": "int"},
     "benchmark": {"item_id": "string", "text": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 # Executors that hold batches of long texts have less room for broadcasts than others.

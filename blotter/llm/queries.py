@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
+    alignment,
+    chat_format,
     decontamination,
     exact_dedup,
     language,
     line_templates,
     packing,
+    periodic_runs,
     quality,
     secret_scan,
     simhash,
@@ -127,6 +130,83 @@ def language_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "language.*")
 
 
+def token_alignment(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up, and how usual its linked pairs are.
+
+    Tokens are linked where they end together. A text without tokens has zeros and an empty digest.
+    """
+    aligned = alignment.align_tokens(load_table(spark, inputs, "documents"), link="end")
+    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "cuts", "n_links": "link_a"}
+    digest = F.when(F.size("cuts") > 0, F.sha2("groups", 256)).otherwise("")
+    summary = aligned.select(
+        "doc_id",
+        *[F.size(listed).cast("long").alias(name) for name, listed in sizes.items()],
+        digest.alias("groups_sha256"),
+        "pairs",
+    )
+    supported = alignment.with_corpus_support(summary)
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs: their number, the most repetitive one, and two digests.
+
+    Of equally repetitive runs the first counts, and without any its four columns are null.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        is_more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(is_more, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = periodic_runs.collapse_runs(docs).withColumn(
+        "top", F.aggregate("runs", F.get("runs", 0), more_repetitive)
+    )
+    single_spaced = F.trim(F.regexp_replace("collapsed", r"\s{2,}|[\t-\r]", " "))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )
+
+
+def chat_read_back(turns: DataFrame, part_bytes: int = chat_format.PART_BYTES) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text as they are read back."""
+    template = chat_format.ChatTemplate()
+    parsed = chat_format.format_chats(turns, template, part_bytes).withColumns(
+        {
+            "turns": template.parse(F.col("text")),
+            "loss": template.masked_text(F.col("text"), F.col("loss_mask")),
+        }
+    )
+    lines = F.transform("turns", lambda own: F.concat_ws("\n", own.role, own.text, F.lit("")))
+    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("text")}
+    texts = {"lines": F.array_join(lines, ""), "loss": F.col("loss")}
+    parts = parsed.withColumns(counts | texts)
+    # A digest can't be merged from parts, so here alone a cut conversation is joined again.
+    joined = (
+        parts.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            *[F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part) {name}") for name in texts],
+        )
+    )
+    return joined.union(parts.where("is_whole").select(joined.columns)).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def defining_sql(query: str) -> str:
     """A query's result as a plain statement in DuckDB's SQL, to which the tests hold it."""
     return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")

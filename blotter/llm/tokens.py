@@ -33,10 +33,14 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens; each distinct word once, if that gives the same ids."""
+    """Encodes texts without special tokens; each distinct word once, if that gives the same ids.
 
-    def __init__(self, definition: str) -> None:
+    With `specials_as_text`, the string of a special token inside a text is ordinary text.
+    """
+
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()
