@@ -33,8 +33,10 @@ PIECES = (
     "sequence_id long, offset long"
 )
 
-# Each task ends on one partly filled sequence, so partitions with fewer documents are merged.
+# Each task ends on one partly filled sequence, so partitions that are small in both are merged.
+_BYTES_PER_TASK = 4 * 2**20
 _DOCUMENTS_PER_TASK = 2000
+
 _SEQUENCES_PER_TASK = 2**32
 
 _PIECES_PER_BATCH = 256
@@ -46,7 +48,7 @@ class PackingSettings:
 
     Windows that are still open at the end of a task, or once there are `max_open` of them, are
     closed together. As far as is needed to keep padding below the share `max_padding`, the emptiest
-    of them are first joined end to end and cut anew. At 1, only overlong documents are ever cut.
+    of them are first cut up to fill the others. At 1, only overlong documents are ever cut.
     """
 
     capacity: int = 2048
@@ -90,8 +92,7 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    tasks = max(1, texts.count() // _DOCUMENTS_PER_TASK)
-    ordered = texts.coalesce(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    ordered = _in_tasks(texts).sortWithinPartitions(F.xxhash64("doc_id"), "text")
     layout = to_arrow_schema(StructType.fromDDL(PIECES))
     return ordered.mapInArrow(partial(_pack_partition, definition, settings, layout), PIECES)
 
@@ -132,7 +133,7 @@ class SumOfSquaresPacker:
         if self._open >= self.settings.max_open:
             yield from self.close()
 
-    def best_level(self, size: int) -> int:
+    def best_level(self, size: int, may_open: bool = True) -> int:
         """The level of the window that a piece should join, 0 for a new one; ties to the fullest.
 
         A window that moves from a level with a windows to one with b adds (2b + 1) - (2a - 1) to
@@ -140,30 +141,38 @@ class SumOfSquaresPacker:
         """
         leaving, arriving = self.counts[: len(self.counts) - size], self.counts[size:]
         change = np.where(leaving > 0, 2 * (arriving - leaving + 1), math.inf)
-        change[0] = 2 * arriving[0] + 1
+        change[0] = 2 * arriving[0] + 1 if may_open else math.inf
         change[-1] -= 1
         return len(change) - 1 - int(change[::-1].argmin())
 
     def close(self) -> Iterator[Window]:
-        """Close all open windows: the fullest as they are while padding allows, the rest joined."""
-        capacity, loose = self.settings.capacity, []
-        for level in sorted(self._at_level, reverse=True):
-            for window in self._at_level.pop(level):
-                padding = self._padding + capacity - level
-                if padding <= self.settings.max_padding * (self._tokens + padding):
-                    self._padding = padding
-                    yield window
-                else:
-                    loose += window
-        self.counts[:] = self._open = 0
-        self._padding += -sum(piece.length for piece in loose) % capacity
-        yield from _end_to_end(loose, capacity)
-
-    def _place(self, piece: Piece) -> Iterator[Window]:
-        level, window = self.best_level(piece.length), []
-        if level:
-            window = self._at_level[level].pop()
-            self._count(level, -1)
+        """Close all open windows. While they would be padded too much, the emptiest is given up.
+
+        Its pieces are cut to the largest room in the others, and placed among them by the rule.
+        """
+        capacity, share = self.settings.capacity, self.settings.max_padding
+        room = int(self.counts @ np.arange(capacity, -1, -1))
+        while room >= capacity and (self._padding + room) * (1 - share) > share * self._tokens:
+            room -= capacity
+            for piece in self._take(self._lowest_level()):
+                while piece.length:
+                    fitting = piece.part(0, capacity - self._lowest_level())
+                    yield from self._place(fitting, may_open=False)
+                    piece = piece.part(fitting.length, piece.length)
+        self._padding += room
+        while self._open:
+            yield self._take(self._lowest_level())
+
+    def _lowest_level(self) -> int:
+        return int(np.flatnonzero(self.counts)[0])
+
+    def _take(self, level: int) -> Window:
+        self._count(level, -1)
+        return self._at_level[level].pop()
+
+    def _place(self, piece: Piece, may_open: bool = True) -> Iterator[Window]:
+        level = self.best_level(piece.length, may_open)
+        window = self._take(level) if level else []
         window.append(piece)
         level += piece.length
         if level == self.settings.capacity:
@@ -177,17 +186,14 @@ class SumOfSquaresPacker:
         self._open += change
 
 
-def _end_to_end(pieces: list[Piece], capacity: int) -> Iterator[Window]:
-    window, room = [], capacity
-    for piece in pieces:
-        if piece.length >= room:
-            yield [*window, piece.part(0, room)]
-            window, piece, room = [], piece.part(room, piece.length), capacity
-        if piece.length:
-            window.append(piece)
-            room -= piece.length
-    if window:
-        yield window
+def _in_tasks(texts: DataFrame) -> DataFrame:
+    """Merge no more partitions than would fit a task if each were as large as the largest."""
+    partitions = max(texts.rdd.getNumPartitions(), 1)
+    if texts.count() >= partitions * _DOCUMENTS_PER_TASK:
+        return texts
+    sizes = texts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("size"))
+    together = _BYTES_PER_TASK // (sizes.agg(F.max("size")).first()[0] or 1)
+    return texts.coalesce(math.ceil(partitions / max(together, 1)))
 
 
 def _pack_partition(

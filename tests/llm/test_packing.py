@@ -105,6 +105,28 @@ def test_the_rule_alone_wastes_little_and_cuts_nothing():
     assert sum(map(len, windows)) == 5000 and 100 * len(windows) < 1.01 * sum(lengths)
 
 
+def test_every_piece_gets_its_place_from_the_rule(monkeypatch):
+    def noting(packer, size, may_open):
+        level = best_level(packer, size, may_open)
+        chosen[level, size] += 1
+        return level
+
+    chosen, best_level = Counter(), SumOfSquaresPacker.best_level
+    monkeypatch.setattr(SumOfSquaresPacker, "best_level", noting)
+    lengths = random.Random(1).choices(range(40, 90), k=200)
+    windows = packed(lengths, capacity=100, max_padding=0)
+    sizes = [[p.length for p in window] for window in windows]
+    placed = Counter(at for own in sizes for at in zip(itertools.accumulate([0, *own]), own))
+    assert placed <= chosen and len(windows) == -(-sum(lengths) // 100)
+
+
+@pytest.mark.parametrize(("words", "tasks"), [(10, 1), (600_000, 4)])
+def test_tasks_follow_bytes_and_not_rows(spark, words, tasks):
+    text = f"repeat(id || ' ab', {words}) AS text"
+    docs = spark.range(0, 4, 1, 4).selectExpr("id AS doc_id", text)
+    assert pack_documents(docs).selectExpr("sequence_id >> 32").distinct().count() == tasks
+
+
 def test_the_sample_corpus_is_packed_whole_without_a_shuffle(spark, sample_dir, ids_of):
     found = queries.packed_pieces(spark, sample_dir)
     rows, done = sorted(found.collect()), defaultdict(int)
