@@ -4,40 +4,50 @@ from __future__ import annotations
 
 import numpy as np
 
+from blotter.arrays import joined_ranges
+
 # Keeps a product of two potentials within the range of single precision.
 _LOWEST_LOG_POTENTIAL = -30.0
 
 
 def forward_backward(
-    emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+    emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, stretch: int = 256
 ) -> tuple[np.ndarray, np.ndarray]:
     """The labels' marginal probabilities, and the expected number of each transition.
 
     `emissions` holds scores as labels by positions, chain after chain with the given `lengths`,
     and the marginals come in the same layout. `transitions` scores a label by the next one.
-    All chains advance together, so the number of array steps is the length of the longest.
+
+    All chains advance together, a long one as several stretches of at most `stretch` positions.
+    Each sweep hands its messages across the cuts and is repeated until they stay the same, which
+    gives the marginals of the uncut chain. As a chain soon forgets, twice is nearly always enough.
     """
-    steps, order = _by_step(lengths)
+    n_stretches = -(-lengths // stretch)
+    before = joined_ranges(np.zeros_like(lengths), n_stretches) * stretch
+    sizes = np.minimum(lengths.repeat(n_stretches) - before, stretch)
+    steps, order = _by_step(sizes)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    cuts = (sizes.cumsum() - sizes)[before > 0]
+    firsts, lasts = place[cuts], place[cuts - 1]
     potentials = _exp(emissions - emissions.max(axis=0))[:, order]
     moves = _exp(transitions - transitions.max())
 
-    forward = potentials.copy()
-    for earlier, now in zip([None, *steps], steps):
-        if earlier:
-            forward[:, now] *= moves.T @ forward[:, earlier][:, : now.stop - now.start]
-        forward[:, now] /= forward[:, now].sum(axis=0)
-
-    # Going back, a position's marginals follow from its forward ones and the next marginals.
-    marginals, pairs = forward, np.zeros_like(moves)
-    for earlier, now in reversed(list(zip(steps, steps[1:]))):
-        filtered = marginals[:, earlier][:, : now.stop - now.start]
-        surprise = marginals[:, now] / (moves.T @ filtered)
-        pairs += filtered @ surprise.T
-        filtered *= moves @ surprise
+    arriving, sent = None, np.ones((len(moves), len(cuts)), potentials.dtype)
+    while not _is_settled(arriving, sent):
+        arriving, forward = sent, potentials.copy()
+        forward[:, firsts] *= arriving
+        _filter(forward, moves, steps)
+        sent = moves.T @ forward[:, lasts]
 
-    in_text_order = np.empty_like(marginals)
-    in_text_order[:, order] = marginals
-    return in_text_order, pairs * moves
+    returning, sent = None, np.ones_like(sent)
+    while not _is_settled(returning, sent):
+        returning, marginals = sent, forward.copy()
+        marginals[:, lasts] *= returning
+        pairs = _smooth(marginals, moves, steps)
+        surprise = marginals[:, firsts] / arriving
+        sent = moves @ surprise
+    return marginals[:, place], (pairs + forward[:, lasts] @ surprise.T) * moves
 
 
 def gradients(
@@ -52,6 +62,29 @@ def gradients(
     return by_emission, by_transition
 
 
+def _filter(potentials: np.ndarray, moves: np.ndarray, steps: list[slice]) -> None:
+    """Turn each position's potentials into its probabilities given all that came before."""
+    for earlier, now in zip([None, *steps], steps):
+        if earlier:
+            potentials[:, now] *= moves.T @ potentials[:, earlier][:, : now.stop - now.start]
+        potentials[:, now] /= potentials[:, now].sum(axis=0)
+
+
+def _smooth(forward: np.ndarray, moves: np.ndarray, steps: list[slice]) -> np.ndarray:
+    """Going back, turn forward probabilities into marginals, and sum the pairs that they imply."""
+    pairs = np.zeros_like(moves)
+    for earlier, now in reversed(list(zip(steps, steps[1:]))):
+        filtered = forward[:, earlier][:, : now.stop - now.start]
+        surprise = forward[:, now] / (moves.T @ filtered)
+        pairs += filtered @ surprise.T
+        filtered *= moves @ surprise
+    return pairs
+
+
+def _is_settled(received: np.ndarray | None, sent: np.ndarray) -> bool:
+    return received is not None and np.allclose(sent, received, 100 * np.finfo(sent.dtype).eps, 0)
+
+
 def _by_step(lengths: np.ndarray) -> tuple[list[slice], np.ndarray]:
     """The positions ordered by their step, with longer chains first, and each step's slice."""
     longest_first = np.argsort(-lengths, kind="stable")

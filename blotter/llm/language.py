@@ -11,24 +11,21 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.arrays import joined_ranges
 from blotter.cluster import collect_bounded
 from blotter.llm import crf
 from blotter.llm.batches import decoded, of_texts
 from blotter.llm.corpus import is_drawn
 from blotter.llm.word_features import FEATURE_BITS, Vocabulary, Words
+from blotter.operators.ranking import first_in_groups
 
 UNDETERMINED = "und"
 
 # The model takes 1 MiB per language, and is sent to every executor.
 MAX_LANGUAGES = 256
 
-# A longer text is labelled as several chains of equal length, which bounds the number of steps.
-CHAIN_WORDS = 256
-
 _GUESS = "lang_pred: string, score: double"
 _SPANS = "spans: array<struct<start: long, end: long, lang: string>>"
 
@@ -76,7 +73,7 @@ class LanguageModel:
             return [(UNDETERMINED, 0.0, [])[: 2 + with_spans]] * len(texts)
         words = Words.of(texts)
         emissions = self.emissions(words.vocabulary)[:, words.numbers]
-        marginals, _ = crf.forward_backward(emissions, self.transitions, _chains(words.counts))
+        marginals, _ = crf.forward_backward(emissions, self.transitions, words.counts)
         labels, ends = [], words.counts.cumsum().tolist()
         for text, own in zip(texts, map(slice, [0, *ends], ends)):
             if not any(map(str.isalpha, text)):
@@ -130,15 +127,10 @@ def fit_language_model(
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
     shares = F.create_map(*[F.lit(v) for lang, n in sizes for v in (lang, documents / n)])
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
-    at_random = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "passage"), "passage")
-    sample = (
-        labelled.where(is_drawn(shares.cast("map<string, double>")[F.col("lang")]))
-        .select("lang", passage.alias("passage"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(at_random))
-        .where(F.col("rank") <= passages)
-        .toArrow()
-    )
+    drawn = labelled.where(is_drawn(shares.cast("map<string, double>")[F.col("lang")]))
+    candidates = drawn.select("lang", passage.alias("passage")).distinct()
+    at_random = [F.xxhash64(F.lit(seed), "passage"), "passage"]
+    sample = first_in_groups(candidates, at_random, passages, ["lang"]).toArrow()
     return train(sorted(zip(sample["lang"].to_pylist(), sample["passage"].to_pylist())), seed)
 
 
@@ -175,13 +167,6 @@ def _language(spark: SparkSession, model: LanguageModel, with_spans: bool) -> Co
     )
 
 
-def _chains(counts: np.ndarray) -> np.ndarray:
-    """The lengths of the chains into which texts with so many words are cut."""
-    pieces = -(-counts // CHAIN_WORDS)
-    place = joined_ranges(np.zeros_like(pieces), pieces)
-    return (counts.repeat(pieces) + place) // pieces.repeat(pieces)
-
-
 def _lexicons(texts: list[str], labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each language lists the words that recur in it. Rare ones would only be learned by heart."""
     listed = []

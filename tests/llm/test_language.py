@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -24,7 +25,8 @@ def model(spark):
     return language.fit_language_model(with_clashing_columns(small_table(spark, rows, LABELLED)))
 
 
-def test_forward_backward_matches_a_sum_over_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 256])
+def test_forward_backward_matches_a_sum_over_all_paths(stretch):
     random, lengths = np.random.default_rng(0), np.array([3, 1, 0, 5, 3])
     emissions, transitions = random.normal(0, 2, (3, 12)), random.normal(0, 2, (3, 3))
     marginals, pairs = np.zeros((3, 12)), np.zeros((3, 3))
@@ -34,7 +36,7 @@ def test_forward_backward_matches_a_sum_over_all_paths():
         for path, chance in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             marginals[path, places] += chance
             np.add.at(pairs, (path[:-1], path[1:]), chance)
-    found = crf.forward_backward(emissions, transitions, lengths)
+    found = crf.forward_backward(emissions, transitions, lengths, stretch)
     np.testing.assert_allclose(found[0], marginals)
     np.testing.assert_allclose(found[1], pairs)
 
@@ -60,6 +62,27 @@ def test_transitions_decide_a_word_that_two_languages_share(model):
     assert (model.transitions.argmax(axis=1) == range(3)).all()
 
 
+def test_a_long_text_is_scored_as_one_chain_of_its_words_scored_singly(model):
+    words = " ".join(prose(no, 3, "aa" if no % 3 else "bb") + " ta no" for no in range(150)).split()
+    emissions = np.hstack([model.emissions(Words.of([word]).vocabulary) for word in words]).T
+    forward, backward = np.zeros((2, *emissions.shape))
+    for at in range(1, len(words)):
+        earlier, later = forward[at - 1] + emissions[at - 1], backward[-at] + emissions[-at]
+        forward[at] = np.logaddexp.reduce(model.transitions.T + earlier, axis=1)
+        backward[-at - 1] = np.logaddexp.reduce(model.transitions + later, axis=1)
+    joint = forward + emissions + backward
+    expected = np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True)).T
+    marginals, _ = crf.forward_backward(emissions.T, model.transitions, np.array([len(words)]))
+    np.testing.assert_allclose(marginals, expected, atol=1e-4)
+    assert model.label([" ".join(words)]) == [("aa", pytest.approx(expected[0].mean(), abs=1e-4))]
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    parts = ("weights", "lexicon_weights", "transitions")
+    undecided = replace(model, **{name: 0 * getattr(model, name) for name in parts})
+    assert undecided.label(["ла ми"]) == [("aa", pytest.approx(1 / 3, abs=1e-4))]
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "12 €€ ́")])
     found = tuples(language.identify_language(docs, model), "doc_id", "language.lang_pred")
