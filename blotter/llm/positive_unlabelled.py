@@ -6,15 +6,19 @@ histograms; `quality` runs them over a corpus.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 
 _NEWTON_STEPS = 25
-_DESCENT_STEPS = 400
 _RATE = 0.02
 _CONFIDENCE = 0.1
 
+# The descent has converged when this many steps together lower the risk by less than this.
+_PATIENCE = 200
+_TOLERANCE = 1e-5
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(margins / 2))
@@ -82,15 +86,18 @@ def minimise_risk(
     zero, and the step then goes back up that estimate instead of down the whole risk.
     """
     decay = np.append(0.0, np.full(len(start) - 1, penalty))
-    weights, best, least = start, start, math.inf
+    weights, best, least, earlier = start, start, math.inf, math.inf
     momentum, energy = np.zeros_like(start), np.zeros_like(start)
-    for step in range(1, _DESCENT_STEPS + 1):
+    for step in itertools.count(1):
         (missed, missed_slope), (false, false_slope) = risks(weights, positive, unlabelled, prior)
         if (risk := missed + max(false, 0) + decay @ weights**2 / 2) < least:
             best, least = weights, risk
+        if step % _PATIENCE == 0:
+            if not least < earlier - _TOLERANCE:
+                return best
+            earlier = least
         gradient = (missed_slope + false_slope if false >= 0 else -false_slope) + decay * weights
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         scale = np.sqrt(energy / (1 - 0.99**step)) + 1e-12
         weights = weights - _RATE * momentum / (1 - 0.9**step) / scale
-    return best

@@ -55,7 +55,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = 20_000
 
     Returns one row per input row: `doc_id`, `score`, and the estimated `class_prior`. A score
     depends on the text alone, a null text being an empty one, so repeated rows score alike. Without
-    any trusted document every score is one half. An empty table gives no rows.
+    any trusted document every score is one half. A very long text is measured whole, and an empty
+    table gives no rows.
 
     The texts are read once. The weights are fitted on at most `sample_size` trusted and as many
     unlabelled texts, while the class prior is estimated from all of them.

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import zlib
 
 import numpy as np
@@ -34,6 +35,17 @@ def test_prior_and_classes_are_recovered_without_negatives(prior):
     assert ((mixed @ weights > 0) == labels).mean() > 0.96
 
 
+def test_the_descent_ends_at_the_least_risk_of_a_fine_grid():
+    def risk(weights):
+        (missed, _), (false, _) = pu.risks(np.array(weights), positive, mixed, 0.5)
+        return missed + max(false, 0) + 1e-4 * weights[1] ** 2 / 2
+
+    positive, mixed = (rows[:, :2] for rows in clouds(0.5, 500)[:2])
+    grid = itertools.product(np.linspace(-20, 0, 81), np.linspace(0, 12, 49))
+    fitted = pu.minimise_risk(np.zeros(2), positive, mixed, 0.5, 1e-4)
+    assert risk(fitted) < min(map(risk, grid)) + 1e-4
+
+
 def test_the_risk_is_unbiased_and_its_gradient_right():
     positive, mixed, labels = clouds(0.6, 100_000)
     weights, nudge = np.array([-1.0, 0.5, 0.2]), np.array([0, 1e-6, 0])
