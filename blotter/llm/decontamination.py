@@ -37,7 +37,7 @@ def find_contamination(
     Returns every row with all its columns, and sets `n_words`, `hit_words` (sorted positions from
     0) and `item_ids` (of the items with an occurring window, as sorted strings). Null texts have no
     words. Items that share an id count as one, a null id being the empty string. Repeated documents
-    get the same result, and either table may be empty.
+    get the same result, a very long text is searched whole, and either table may be empty.
 
     The benchmark is measured, and indexed in shards of about `shard_bytes` of text. The corpus is
     read once per shard; with one shard, as is usual, nothing is shuffled.

@@ -24,7 +24,8 @@ def exact_duplicates(
 
     Returns one row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`.
     A null text is an empty one. A repeated row counts each time, and its copies share one verdict.
-    A null id stays only in a group that has no other id. An empty table gives no rows.
+    A null id stays only in a group that has no other id. A very long text is digested whole, and
+    an empty table gives no rows.
     """
     digest = F.unhex(F.sha2(text_or_empty(), 256))
     digests = materialize(docs.select("doc_id", digest.alias("digest")))

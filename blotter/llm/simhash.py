@@ -30,7 +30,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Returns one row per input row: `doc_id`, `fingerprint` (its 64 bits as a long) and
     `component_id`, the smallest id in its group. Null and blank texts have the fingerprint zero,
     which is linked like any other. Repeated rows fall into one group. A null id names a group only
-    if that has no other. An empty table gives no rows.
+    if that has no other. Every shingle of a very long text votes. An empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     first = F.coalesce("first_key", "key")
