@@ -103,7 +103,7 @@ class BloomCascade:
         while n_held:
             rate = min(error_rate, n_held / max(n_others, 1))
             probes = min(math.ceil(-math.log2(rate)), 8)
-            levels.append(BloomFilter.of_keys(held, n_held, rate, probes, len(levels)).as_literal())
+            levels.append(BloomFilter.of_keys(held, n_held, rate, probes, len(levels)))
             if sum(level.size for level in levels) > max_bits:
                 raise TooLargeError(f"the list needs a cascade of more than {max_bits:,} bits")
             mistaken = others.where(levels[-1].might_contain(F.col("key")))
@@ -113,6 +113,9 @@ class BloomCascade:
             n_held, n_others = held.count(), n_held
         return cls(tuple(levels))
 
+    def as_literal(self) -> BloomCascade:
+        return BloomCascade(tuple(level.as_literal() for level in self.levels))
+
     def contains(self, key: Column) -> Column:
         """Exact for listed keys and those of the universe; any other may be taken for listed."""
         is_held = F.lit(False)

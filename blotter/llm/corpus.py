@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.bloom import MAX_BITS, BloomFilter
 from blotter.operators.joins import LookupTable
-from blotter.sources.inputs import Inputs, load
+from blotter.sources.inputs import Inputs, is_given, load
 
 TABLES = {
     "documents": {
@@ -23,6 +23,12 @@ TABLES = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
+# Inputs that a query uses if they are given.
+OPTIONAL_TABLES = {
+    "blocklist": {"host": "string"},
+    "labelled_tokens": {"token": "string", "is_random": "boolean"},
+}
+
 # Executors that hold batches of long texts have less room for broadcasts than others.
 BROADCAST_BYTES = 16 * 2**20
 
@@ -34,6 +40,13 @@ def load_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return load(spark, inputs, name, TABLES[name])
 
 
+def with_given(table: DataFrame, inputs: Inputs, name: str) -> DataFrame:
+    """A table together with the rows of the optional input of this name, if there is one."""
+    if not is_given(table.sparkSession, inputs, name):
+        return table
+    return table.unionByName(load(table.sparkSession, inputs, name, OPTIONAL_TABLES[name]))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

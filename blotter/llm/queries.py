@@ -25,7 +25,7 @@ from blotter.llm import (
     simhash,
     url_filter,
 )
-from blotter.llm.corpus import fold, load_table
+from blotter.llm.corpus import fold, load_table, with_given
 from blotter.llm.url_filter import ALLOW, BLOCK
 from blotter.sources.inputs import Inputs
 
@@ -53,10 +53,13 @@ def exact_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Allow or block every page by the crawl policy; where that is silent, block spam hosts."""
+    """Allow or block every page by the crawl policy.
+
+    Where that is silent, spam hosts are blocked, and those of the input `blocklist` if it is given.
+    """
     pages = load_table(spark, inputs, "pages")
-    rules, blocklist = url_filter.rule_table(spark, URL_RULES), url_filter.spam_hosts(pages)
-    judged = url_filter.judge_urls(pages, rules, blocklist)
+    blocklist = with_given(url_filter.spam_hosts(pages), inputs, "blocklist")
+    judged = url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES), blocklist)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -73,9 +76,13 @@ def packed_pieces(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Per document, each fixed pattern's count, a digest of their spans, and all spans found."""
+    """Per document, each fixed pattern's count, a digest of their spans, and all spans found.
+
+    The model learns from samples of the corpus, and from the input `labelled_tokens` if given.
+    """
     docs = load_table(spark, inputs, "documents")
-    model = secret_scan.RandomnessModel.fit(secret_scan.labelled_samples(docs))
+    samples = with_given(secret_scan.labelled_samples(docs), inputs, "labelled_tokens")
+    model = secret_scan.RandomnessModel.fit(samples)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

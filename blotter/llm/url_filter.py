@@ -5,13 +5,15 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import collect_bounded
+from blotter.cluster import collect_bounded, materialize
 from blotter.llm.bloom import BloomCascade
 
 ALLOW, BLOCK = "allow", "block"
@@ -21,6 +23,9 @@ SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam"
 
 MAX_RULE_SHAPES = 10_000
 
+# The rules' cascades are part of the plan, which holds some 500,000 rules. A blocklist's is not.
+_MAX_RULE_BITS = 2**23
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -39,15 +44,20 @@ def judge_urls(
     is then a projection: no page is shuffled, however many share a host.
 
     A null URL or one without `://` has an empty host and path and is allowed. Repeated pages are
-    judged alike, list rows with a null are ignored, and any of the tables may be empty.
+    judged alike, list rows with a null are ignored, and any of the tables may be empty. A very
+    long URL has no more keys than any other.
     """
     rules = rules.select(_lower(F.col("host")).alias("host"), "path", "verdict").dropna()
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
     located = with_host_and_path(pages)
     keys = _rule_keys(rules)
-    is_rule = BloomCascade.build(listed.select("key"), located.select(F.explode(keys)), error_rate)
-    blocks = listed.where(F.col("verdict") == BLOCK)
-    is_block = BloomCascade.build(blocks.select("key"), listed.select("key"), error_rate)
+
+    def cascade(members: DataFrame, universe: DataFrame) -> BloomCascade:
+        built = BloomCascade.build(members.select("key"), universe, error_rate, _MAX_RULE_BITS)
+        return built.as_literal()
+
+    is_rule = cascade(listed, located.select(F.explode(keys)))
+    is_block = cascade(listed.where(F.col("verdict") == BLOCK), listed.select("key"))
 
     fitting = F.transform(F.filter(keys, lambda key: is_rule.contains(key)), _by_precedence)
     ruled = located.withColumn("rule", F.array_max(fitting)["key"])
@@ -79,31 +89,43 @@ def spam_hosts(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame
 
 def _is_listed(located: DataFrame, blocklist: DataFrame, error_rate: float) -> Column:
     hosts = blocklist.select(_lower(F.col("host")).alias("host")).where(F.col("host") != "")
-    domains = _domains(hosts)
-    cascade = BloomCascade.build(hosts, located.select(F.explode(domains)), error_rate)
-    return F.exists(domains, lambda domain: cascade.contains(domain))
+    hosts = materialize(hosts)
+    domains = [_domain(depth) for depth in _depths(hosts)]
+    cascade = BloomCascade.build(hosts, located.select(F.explode(_array(domains))), error_rate)
+    hits = (domain.isNotNull() & cascade.contains(domain) for domain in domains)
+    return reduce(operator.or_, hits, F.lit(False))
 
 
 def _rule_keys(rules: DataFrame) -> Column:
     """Every domain of a URL with every prefix of its path that is as long as some rule's."""
-    lengths = F.filter(_shapes(rules, F.length("path")), lambda n: n <= F.length("path"))
+    listed = F.lit(_shapes(rules, F.length("path"))).cast("array<int>")
+    lengths = F.filter(listed, lambda n: n <= F.length("path"))
+    domains = F.array_compact(_array([_domain(depth) for depth in _depths(rules)]))
 
     def with_prefixes(domain: Column) -> Column:
         return F.transform(lengths, lambda n: F.concat(domain, F.left(F.col("path"), n)))
 
-    return F.flatten(F.transform(_domains(rules), with_prefixes))
+    return F.flatten(F.transform(domains, with_prefixes))
+
 
+def _domain(depth: int) -> Column:
+    """The last `depth` labels of a URL's host, or null if it has fewer."""
+    suffix = F.substring_index("host", ".", -depth)
+    is_deep_enough = F.substring_index("host", ".", 1 - depth) != F.col("host")
+    return suffix if depth == 1 else F.when(is_deep_enough, suffix)
 
-def _domains(listed: DataFrame) -> Column:
-    """The suffixes of a URL's host that have as many labels as some listed host."""
-    labels = F.split("host", r"\.")
-    depths = F.filter(_shapes(listed, F.size(labels)), lambda n: n <= F.size(labels))
-    return F.transform(depths, lambda n: F.array_join(F.slice(labels, -n, n), "."))
 
+def _depths(listed: DataFrame) -> list[int]:
+    return _shapes(listed, F.size(F.split("host", r"\.")))
 
-def _shapes(listed: DataFrame, size: Column) -> Column:
+
+def _shapes(listed: DataFrame, size: Column) -> list[int]:
     found = collect_bounded(listed.select(size).distinct(), MAX_RULE_SHAPES, "lengths of rules")
-    return F.lit(sorted(n for (n,) in found)).cast("array<int>")
+    return sorted(n for (n,) in found)
+
+
+def _array(strings: list[Column]) -> Column:
+    return F.array(*strings).cast("array<string>")
 
 
 def _by_precedence(key: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.cluster import TooLargeError, small_table
 from blotter.llm.bloom import BloomCascade
-from blotter.llm.queries import URL_RULES
+from blotter.llm.queries import URL_RULES, url_verdicts
 from blotter.llm.url_filter import judge_urls, rule_table, spam_hosts
 from tests.llm.corpora import with_clashing_columns
 from tests.tables import plan_of, tuples
@@ -68,6 +68,19 @@ def test_a_leaky_cascade_is_deep_but_exact(spark):
     assert tuples(everything.where(cascade.contains(F.col("id")))) == tuples(listed)
 
 
+def test_the_query_takes_a_large_blocklist_whose_bits_stay_out_of_the_plan(spark):
+    host = "concat('h', id, '.test')"
+    page = "id AS page_id", f"'http://www.' || {host} AS url", "'' AS html"
+    inputs = {
+        "pages": spark.range(200_000).selectExpr(*page),
+        "blocklist": spark.range(0, 600_000, 3).selectExpr(f"{host} AS host"),
+    }
+    judged = url_verdicts(spark, inputs)
+    levels = set(re.findall(r"[sS]ubquery#\d+, \[id=#\d+\]", plan_of(judged)))
+    assert len(levels) >= 3 and len(plan_of(judged)) < 100_000
+    assert judged.where("(verdict = 'block') != (page_id % 3 = 0)").isEmpty()
+
+
 def test_a_cascade_that_could_not_be_sent_to_tasks_is_refused(spark):
     with pytest.raises(TooLargeError):
         BloomCascade.build(spark.range(1000), spark.range(2000), max_bits=500)
