@@ -28,7 +28,10 @@ WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 _FORM = ["leaf", "form_id"]
-_VOTER = [*_FORM, "group", "n_tokens", "n_lines"]
+_VOTER = [*_FORM, "group", "n_tokens", "n_literals", "n_lines"]
+
+# Every line has the same field at this place, whose votes are therefore the size of the group.
+_HEAD_COUNT = -1
 
 # A group with more distinct lines or tokens than this has its votes counted by many tasks.
 _FORMS_PER_TASK = 256
@@ -44,6 +47,8 @@ class TemplateTree:
     common to a majority of them proposes their main template. Any other line proposes its most
     common tokens, as many as make up that share. A template recurs in `min_documents`.
 
+    Masked tokens count for nothing in this, so rows of figures that share no word are not alike.
+
     Lines of over `long_tokens` tokens hardly agree by chance, so `min_documents_long` is enough
     for them, both for a common token and for a recurring template.
     """
@@ -152,6 +157,7 @@ def _leaf_in_array(tree: TemplateTree) -> Column:
 def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template_id` of each form that has a recurring one, and the `template` it proposed."""
     tokens = F.split("form", " ")
+    forms = forms.withColumn("n_literals", F.size(F.array_remove(tokens, WILDCARD)))
     elections = [_election(forms.withColumn("group", F.col("leaf")), holders, tree, 0)]
     while not (voters := _next_voters(elections[-1])).isEmpty():
         elections.append(_election(voters, holders, tree, len(elections)))
@@ -192,7 +198,8 @@ def _proposals(voters: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     `common` lists those fields by falling votes, and `core` as many of them as a template needs.
     Going by rank keeps a variable field's values out of it, however many votes they get.
     """
-    needed = F.ceil(F.col("n_tokens") * F.lit(tree.similarity).cast("decimal(18, 17)")).cast("int")
+    share = F.lit(tree.similarity).cast("decimal(18, 17)")
+    needed = F.ceil(F.col("n_literals") * share).cast("int")
     majority = F.filter("common", lambda field: -2 * field["rank"] > F.col("most"))
     as_common_as_core = F.filter("common", lambda field: field["rank"] <= F.col("weakest.rank"))
     is_main = F.col("is_main")
@@ -218,8 +225,8 @@ def _tallies(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     A small group is counted in the task that gets its lines, so that its tokens aren't shuffled.
     """
     is_common = F.col("votes") >= tree.quorum(F.col("n_tokens"))
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "pos", "field")))
-    # Every line of a group votes for its first token, so the most votes are the group's size.
+    field = F.struct((-F.col("votes")).alias("rank"), "pos", "field")
+    ranked = F.sort_array(F.collect_list(F.when(F.col("pos") != _HEAD_COUNT, field)))
     common = ranked.alias("common"), F.max("votes").alias("most")
 
     is_large = (F.count("*") > _FORMS_PER_TASK) | (F.sum("n_tokens") > _TOKENS_PER_TASK)
@@ -241,11 +248,16 @@ def _tallies(voters: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _fields(voters: DataFrame) -> DataFrame:
-    """One row per token of a form, or per common field of one that has voted before."""
+    """One row per literal token of a form, or per common field of one that has voted before."""
     if "common" in voters.columns:
-        return voters.select(*_VOTER, F.inline("common")).drop("rank")
-    tokens = voters.select(*_VOTER, F.posexplode(F.split("form", " ")))
-    return tokens.select(*_VOTER, "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
+        head = F.expr(f"struct(0L AS rank, {_HEAD_COUNT} AS pos, 0L AS field)")
+        return voters.select(*_VOTER, F.inline(F.array_append("common", head))).drop("rank")
+    return (
+        voters.select(*_VOTER, F.posexplode(F.split(F.concat(F.lit(" "), "form"), " ")))
+        .where(F.col("col") != WILDCARD)
+        .withColumn("pos", F.col("pos") + _HEAD_COUNT)
+        .select(*_VOTER, "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
+    )
 
 
 def _next_voters(election: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ URL_RULES = (
 def template_line_dedup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every document's text without the lines whose template five or more documents share.
 
-    For lines of over 50 tokens, two documents are enough.
+    For lines of over 50 tokens, two documents are enough. So that no content leaves the corpus
+    altogether, a template's first document keeps it, as do that document's exact copies.
     """
     docs = load_table(spark, inputs, "documents")
-    return line_templates.drop_recurring_lines(docs.select("doc_id", "text"))
+    return line_templates.drop_recurring_lines(docs.select("doc_id", "text"), keep_first=True)
 
 
 def exact_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from blotter.llm import queries
+from blotter.llm.corpus import load_table
 from blotter.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.tables import plan_of, tuples
@@ -28,36 +31,63 @@ ROWS = [
 ]
 
 
-def by_hand(rows, keep_first):
-    def tokens_of(line):
-        return ["<*>" if re.search("[0-9]", t) else t for t in re.findall(r"\S+", line, re.ASCII)]
+def form_of(line):
+    return tuple("<*>" if re.search("[0-9]", t) else t for t in re.findall(r"\S+", line, re.ASCII))
 
-    def fields(line):
-        tokens = tokens_of(line)
-        return [(len(tokens), *tokens[:2], place, token) for place, token in enumerate(tokens)]
 
-    def shape(line):
-        own = fields(line)
-        fixed = [field for field in own if votes[field] >= 3]
-        if not fixed or len(fixed) / len(own) < 0.6:
-            return None
-        if sum(2 * votes[field] > votes[own[0]] for field in fixed) / len(own) >= 0.6:
-            return "main", own[0]
-        return tuple(field[-1] if field in fixed else "<*>" for field in own)
-
-    lines = [(row, line) for row in set(rows) for line in (row[1] or "").split("\n")]
-    votes, owners = Counter(field for _, line in lines for field in fields(line)), defaultdict(set)
-    for row, line in lines:
-        owners[shape(line)].add(row)
+def templates_by_hand(holders, quorum):
+    """Every election and the adoption, given the document of each line of each form."""
+    literals = {
+        form: [(pos, own, len(form), form[:2]) for pos, own in enumerate(form) if own != "<*>"]
+        for form in holders
+    }
+    voters = {form: ((len(form), form[:2]), fields) for form, fields in literals.items()}
+    templates, cores, strays = {}, {}, {}
+    for turn in itertools.takewhile(lambda _: voters, itertools.count()):
+        votes, proposers, won = Counter(), defaultdict(list), set()
+        for form, (group, fields) in voters.items():
+            ballots = [(group, field) for field in ["all", *fields]]
+            votes.update(dict.fromkeys(ballots, len(holders[form])))
+        for form, (group, fields) in voters.items():
+            ranked = sorted(fields, key=lambda field: (-votes[group, field], field))
+            common = [field for field in ranked if votes[group, field] >= quorum(form)]
+            if 0 < (needed := -(-3 * len(literals[form]) // 5)) <= len(common):
+                is_main = 2 * votes[group, common[needed - 1]] > votes[group, "all"]
+                core = frozenset(common[:needed])
+                proposers[(group, turn) if is_main else core].append((form, group, common, core))
+                strays.setdefault(form, set(common))
+        for template, proposals in proposers.items():
+            documents = {row for form, *_ in proposals for row in holders[form]}
+            for form, group, _, core in proposals:
+                if len(documents) >= quorum(form):
+                    templates[form] = cores[core] = template
+                    won.add(group)
+        voters = {
+            form: (group if group in won else (group, common[-1]), common)
+            for form, group, common, _ in itertools.chain(*proposers.values())
+            if form not in templates
+            and (group in won or votes[group, common[-1]] < votes[group, "all"])
+        }
+    adopted = {form: cores[c] for form, common in strays.items() for c in cores if c <= common}
+    return adopted | templates
+
+
+def by_hand(rows, keep_first, min_documents=3):
+    holders, owners = defaultdict(list), defaultdict(set)
+    for row in set(rows):
+        for line in (row[1] or "").split("\n"):
+            holders[form_of(line)].append(row)
+    templates = templates_by_hand(holders, lambda form: 2 if len(form) > 50 else min_documents)
+    for form, template in templates.items():
+        owners[template].update(holders[form])
 
     for row in rows:
         before = [] if row[1] is None else row[1].split("\n")
         after = [
             line
             for line in before
-            if not shape(line)
-            or len(owners[shape(line)]) < 3
-            or (keep_first and in_order(owners[shape(line)])[0][1] == row[1])
+            if not (template := templates.get(form_of(line)))
+            or (keep_first and in_order(owners[template])[0][1] == row[1])
         ]
         yield row[0], row[1] and "\n".join(after), len(before), len(before) - len(after)
 
@@ -147,5 +177,20 @@ def test_first_occurrences_can_stay_when_all_joins_are_salted(spark, never_broad
     assert (*ROWS[0], 4, 0) in rows
 
 
+def test_lines_of_figures_that_share_no_word_stay(spark):
+    unrelated = ["12 34 56 apples pears", "5mg 10ml 2x daily dose", "2020 4.5% 7bn revenue grew"]
+    unrelated += ["1 2 3 go now", "9 8 7 lift off", *[f"{no} {no}" for no in range(9)]]
+    logged = [f"{no}:00 {no} user {name} left" for no, name in enumerate(NAMES)]
+    assert template_counts(spark, unrelated + logged) == {"<*> <*> user <*> left": len(NAMES)}
+
+
+def test_the_query_matches_a_plain_version_and_keeps_a_copy_of_everything(spark, sample_dir):
+    rows = tuples(load_table(spark, sample_dir, "documents"), "doc_id", "text")
+    found = tuples(queries.template_line_dedup(spark, sample_dir))
+    assert found == in_order(by_hand(rows, keep_first=True, min_documents=5))
+    copied = {text for text, count in Counter(text for _, text in rows).items() if count > 1}
+    assert copied & {text for _, text, *_ in found} and sum(row[-1] for row in found) > 100
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
