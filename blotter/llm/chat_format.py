@@ -137,14 +137,14 @@ def format_chats(
     """
     fields = [F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")]
     role, text, level = F.col("role"), F.col("text"), F.col("level")
-    key, order = ["conv_id", "part", "is_whole"], [F.asc_nulls_last("turn"), role, text]
+    order = [F.asc_nulls_last("turn"), role, text]
     parts = _in_parts(turns.select("conv_id", "turn", *fields), order, template, part_bytes)
 
     def at_level(render: Callable[[Column, int], Column], field: Column) -> Column:
         plain, markers, initials = (render(field, own) for own in (PLAIN, MARKERS, INITIALS))
         return F.when(level == PLAIN, plain).when(level == MARKERS, markers).otherwise(initials)
 
-    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     closing, bounds = F.lit(template.closing), []
     for unit, measure in (("", F.length), ("byte_", F.octet_length)):
         body = measure("body")
@@ -154,17 +154,19 @@ def format_chats(
     trained_span = F.when(role.isin(list(template.trained_roles)), F.col("span"))
     return (
         # Rendering after the shuffle sends each text through it only once.
-        parts.repartition(*key)
+        parts.withColumn("key", F.struct("conv_id", "part", "is_whole"))
+        .repartition("key")
         .withColumn("level", template.least_escaping(role, text))
         .withColumn("header", at_level(template.header, role))
         .withColumn("body", at_level(template.body, text))
         .withColumn("span", F.struct(*bounds))
-        .groupBy(*key)
+        .groupBy("key")
         .agg(
             F.array_join(F.sort_array(F.collect_list(rendered))["text"], "").alias("text"),
             F.count_if(level != PLAIN).alias("n_escaped"),
             F.sort_array(F.collect_list(trained_span)).alias("loss_mask"),
         )
+        .select("key.*", "text", "n_escaped", "loss_mask")
     )
 
 
