@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from blotter.cluster import small_table
 from blotter.llm.corpus import TABLES
@@ -51,5 +53,18 @@ def test_a_copy_of_a_recurring_lines_first_holder_is_removed(spark):
     assert {row.doc_id: footer in row.text for row in kept} == {no: no == 0 for no in range(6)}
 
 
+@pytest.mark.parametrize(
+    ("name", "removed"),
+    [("line_dedup", []), ("near_dedup", [9001, 9002]), ("decontamination", []), ("packing", [])],
+)
+def test_a_later_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, removed):
+    rows = [(no, text, None, None, None) for no, text in odd_rows()]
+    docs = with_clashing_columns(small_table(spark, rows, SCHEMA))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, tables(spark, tmp_path, []))
+    left = {no for (no,) in found.select("doc_id").collect()}
+    assert [row[0] for row in rows if row[0] not in left] == removed
+    assert name == "packing" or found.dtypes == list(TABLES["documents"].items())
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).count() == 0
