@@ -13,6 +13,7 @@ templates, so the lines that none has claimed vote again, until no line is left
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -63,9 +64,9 @@ class TemplateTree:
         if_long = min(self.min_documents_long, self.min_documents)
         return F.when(n_tokens > self.long_tokens, if_long).otherwise(self.min_documents)
 
-    def leaf(self, tokens: Column) -> Column:
-        leading = F.array_join(F.slice(tokens, 1, self.leading_tokens), " ")
-        return F.xxhash64(F.size(tokens), _masked(leading))
+    def leaf(self, single_spaced: Column, n_tokens: Column) -> Column:
+        leading = F.substring_index(single_spaced, " ", self.leading_tokens)
+        return F.xxhash64(n_tokens, _masked(leading))
 
 
 def drop_recurring_lines(
@@ -80,7 +81,8 @@ def drop_recurring_lines(
     Returns every row with all its columns, and sets `n_lines` (before) and `n_dropped`. Lines end
     at line feeds; those that stay are unchanged, and blank ones always stay. A null text stays
     null and has no lines, and a text that loses all lines is empty. Repeated rows are one
-    document and get the same result. An empty table gives no rows.
+    document and get the same result. A very long text or line is taken whole like any other. An
+    empty table gives no rows.
     """
     lines = recurring_lines(docs, tree)
     if keep_first:
@@ -111,15 +113,17 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     )
     templates = materialize(_templates(materialize(forms), lines.select(*_FORM, "key"), tree))
     template_of = lookup_table(templates.drop("template"), "leaf", "form_id")
-    parsed = template_of.join(lines.drop("form", "n_tokens"), "inner")
+    parsed = template_of.join(lines.drop("form"), "inner")
 
     identity, wildcards = ["leaf", "template_id"], F.regexp_count("template", F.lit(r"<\*>"))
     most_general = F.max(F.struct(wildcards, "template"))["template"]
     recurring = (
-        parsed.select(*identity, "key")
+        parsed.select(*identity, "n_tokens", "key")
         .distinct()
-        .groupBy(*identity)
+        .groupBy(*identity, "n_tokens")
         .agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
+        .where(F.col("n_documents") >= tree.quorum(F.col("n_tokens")))
+        .drop("n_tokens")
         .join(templates.groupBy(*identity).agg(most_general.alias("template")), identity)
     )
     found = lookup_table(recurring, *identity).join(parsed, "inner")
@@ -132,33 +136,55 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     Most prose lines are alone in their leaves. A Bloom filter of the other leaves stops them at
     the scan, and the few that slip through are found to have no fixed token.
     """
+    line, n_tokens = F.col("line"), F.col("n_tokens")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     lines = (
         docs.select(document_key().alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("key", "line_no", F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("tokens"))
-        # A generator keeps Spark from splitting the line again for each use of its leaf.
-        .withColumn("leaf", F.explode(F.when(F.size("tokens") > 0, _leaf_in_array(tree))))
+        .withColumn("line", _single_spaced(line))
+        .withColumn("n_tokens", spaces + 1)
+        # A generator keeps Spark from parsing the line again for each use of its leaf.
+        .withColumn("leaf", F.explode(F.when(line != "", F.array(tree.leaf(line, n_tokens)))))
     )
-    sizes = lines.groupBy("leaf", tree.quorum(F.size("tokens")).alias("quorum")).count()
+    sizes = lines.groupBy("leaf", tree.quorum(n_tokens).alias("quorum")).count()
     busy = materialize(sizes.where(F.col("count") >= F.col("quorum")).select("leaf"))
     is_busy = BloomFilter.of_keys(busy, busy.count(), 0.002)
     return (
         lines.where(is_busy.might_contain(F.col("leaf")))
-        .select("key", "line_no", "leaf", _masked(F.array_join("tokens", " ")).alias("form"))
+        .select("key", "line_no", "leaf", n_tokens, _masked(line).alias("form"))
         .distinct()
-        .withColumns({"form_id": F.xxhash64("form"), "n_tokens": F.size(F.split("form", " "))})
+        .withColumn("form_id", F.xxhash64("form"))
     )
 
 
-def _leaf_in_array(tree: TemplateTree) -> Column:
-    return F.array(tree.leaf(F.col("tokens")))
+def _single_spaced(line: Column) -> Column:
+    """Few lines have other white space, and looking for it is much faster than a pattern."""
+    is_irregular = reduce(operator.or_, map(line.contains, ["  ", *"\t\v\f\r"]))
+    return F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template_id` of each form that may have a recurring one, and its `template`.
+
+    A form that is alone in its leaf would win every vote there, so it needs no election.
+    """
+    contested = forms.groupBy("leaf").count().where(F.col("count") > 1)
+    contested = lookup_table(contested.select("leaf"), "leaf")
+    literals = F.size(F.array_remove(F.split("form", " "), WILDCARD))
+    forms = forms.withColumn("n_literals", literals)
+    unopposed = contested.join(forms, "left_anti").where(F.col("n_literals") > 0)
+    return _elected(contested.join(forms, "left_semi"), holders, tree).union(
+        unopposed.select(*_FORM, F.col("leaf").alias("template_id"), "form")
+    )
+
+
+def _elected(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template_id` of each form that has a recurring one, and the `template` it proposed."""
-    tokens = F.split("form", " ")
-    forms = forms.withColumn("n_literals", F.size(F.array_remove(tokens, WILDCARD)))
+    forms, tokens = materialize(forms), F.split("form", " ")
     elections = [_election(forms.withColumn("group", F.col("leaf")), holders, tree, 0)]
+    # Only the forms that proposed something and lost can vote again.
+    losers = elections[0].where("NOT is_elected")
+    holders = materialize(lookup_table(losers.select(*_FORM), *_FORM).join(holders, "left_semi"))
     while not (voters := _next_voters(elections[-1])).isEmpty():
         elections.append(_election(voters, holders, tree, len(elections)))
     claimed = reduce(DataFrame.unionByName, elections).where("is_elected")
@@ -174,7 +200,7 @@ def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> Data
         .withColumn("tokens", tokens)
         .select(*_FORM, "template_id", template.alias("template"))
     )
-    strays = elections[0].where("NOT is_elected").join(claimed, _FORM, "left_anti")
+    strays = losers.join(claimed, _FORM, "left_anti")
     return generalised.unionByName(_adopted(strays, claimed), allowMissingColumns=True)
 
 
