@@ -1,7 +1,7 @@
 """Preparing web text for language-model training: converting, filtering, deduplicating, packing.
 
-The operators take a DataFrame with `doc_id` and `text`, or `page_id` and `url`. Any value may be
-null and any row may be repeated. Other columns never disturb them, whatever their names.
+The operators take a DataFrame of documents, of pages or of the turns of conversations. Any value
+may be null and any row may be repeated. Other columns never disturb them, whatever their names.
 `queries` applies each operator to its table with the settings used in production.
 
 Nothing else in the library depends on this package.
