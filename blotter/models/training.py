@@ -98,11 +98,16 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, resamples: Resamples, features: Design | Factors = CALENDAR_AND_DISTRICT
+        cls,
+        resamples: Resamples,
+        features: Design | Factors = CALENDAR_AND_DISTRICT,
+        lanes: int = 1,
     ) -> TrainingSet:
         """Aggregate the rows in one pass, under a fitted design or under factors.
 
         The levels of factors are learned from the aggregate, so they cost no pass of their own.
+        If several `lanes` will make passes at once, a small set is left in fewer tasks, so that
+        one lane's short passes don't queue behind another's.
         """
         if isinstance(features, Factors):
             counts = _count_draws(resamples.rows, features.values(), resamples.count)
@@ -121,7 +126,7 @@ class TrainingSet:
         classes, n_entries = sorted(entries), sum(entries.values())
         label = (level_number(F.col("category"), classes) - 1).alias("label")
         cells = cells.select(*design.encoded, "category", label, "rows", "drawn", "held_out")
-        blocks = _cached_blocks(cells, design, len(classes), n_entries)
+        blocks = _cached_blocks(cells, design, len(classes), n_entries, lanes)
         return cls(resamples, design, classes, cells, n_entries, blocks)
 
     def of_all_rows(self) -> TrainingSet:
@@ -251,22 +256,26 @@ def _count_draws(rows: DataFrame, features: Sequence[Column | str], resamples: i
     )
 
 
-def _cached_blocks(cells: DataFrame, design: Design, n_classes: int, n_entries: int) -> RDD:
+def _cached_blocks(
+    cells: DataFrame, design: Design, n_classes: int, n_entries: int, lanes: int = 1
+) -> RDD:
     """The cells as cached blocks. A lost block is rebuilt from the cells' checkpoint or scan.
 
     They are an RDD, as in MLlib's own solvers, because a fit makes up to hundreds of short
     passes, and planning a query for each would take longer than the pass.
     """
-    blocks = packed_cells(cells, design, n_classes, n_entries).rdd
+    blocks = packed_cells(cells, design, n_classes, n_entries, lanes).rdd
     return blocks.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def packed_cells(cells: DataFrame, design: Design, n_classes: int, n_entries: int) -> DataFrame:
+def packed_cells(
+    cells: DataFrame, design: Design, n_classes: int, n_entries: int, lanes: int = 1
+) -> DataFrame:
     """One pickled `Block` per row."""
     ship_library(cells.sparkSession)
     cells = cells.drop("category", "rows")
     if keys := design.spread_by:
-        fastest = min(cores(cells), math.ceil(math.sqrt(n_entries / _ENTRIES_PER_SUM)))
+        fastest = min(cores(cells), math.ceil(math.sqrt(n_entries / _ENTRIES_PER_SUM) / lanes))
         tasks = max(fastest, math.ceil(n_entries / _MOST_ENTRIES_PER_TASK))
         dealt = cells.repartition(1 if _has_few_cells(design) else tasks, *keys)
         dealt = dealt.sortWithinPartitions(*keys, *design.encoded, "label")
