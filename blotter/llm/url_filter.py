@@ -40,8 +40,8 @@ def judge_urls(
     host or a parent domain is a `host` of `blocklist`, and otherwise allowed.
 
     A URL can only be fitted by a few keys, each a suffix of its host and a prefix of its path.
-    Those of all pages are the universe against which the lists are encoded as cascades. Judging
-    is then a projection: no page is shuffled, however many share a host.
+    Those of all pages, gathered in one pass, are the universe against which the lists are encoded
+    as cascades. Judging is then a projection: no page is shuffled, however many share a host.
 
     A null URL or one without `://` has an empty host and path and is allowed. Repeated pages are
     judged alike, list rows with a null are ignored, and any of the tables may be empty. A very
@@ -50,18 +50,19 @@ def judge_urls(
     rules = rules.select(_lower(F.col("host")).alias("host"), "path", "verdict").dropna()
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
     located = with_host_and_path(pages)
-    keys = _rule_keys(rules)
+    path_lengths = _shapes(rules, F.length("path"))
+    keys, places = _rule_keys(_depths(rules), path_lengths), _places(located, path_lengths)
 
     def cascade(members: DataFrame, universe: DataFrame) -> BloomCascade:
         built = BloomCascade.build(members.select("key"), universe, error_rate, _MAX_RULE_BITS)
         return built.as_literal()
 
-    is_rule = cascade(listed, located.select(F.explode(keys)))
+    is_rule = cascade(listed, places.select(F.explode(keys)))
     is_block = cascade(listed.where(F.col("verdict") == BLOCK), listed.select("key"))
 
     fitting = F.transform(F.filter(keys, lambda key: is_rule.contains(key)), _by_precedence)
     ruled = located.withColumn("rule", F.array_max(fitting)["key"])
-    is_listed = F.lit(False) if blocklist is None else _is_listed(located, blocklist, error_rate)
+    is_listed = F.lit(False) if blocklist is None else _is_listed(places, blocklist, error_rate)
     rule = F.col("rule")
     is_blocked = F.when(rule.isNull(), is_listed).otherwise(is_block.contains(rule))
     return ruled.withColumn("verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW))
@@ -87,20 +88,26 @@ def spam_hosts(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame
     return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words))))
 
 
-def _is_listed(located: DataFrame, blocklist: DataFrame, error_rate: float) -> Column:
+def _places(located: DataFrame, path_lengths: list[int]) -> DataFrame:
+    """The distinct hosts, with as much of their paths as any rule looks at."""
+    start = F.substring("path", 1, max(path_lengths, default=0))
+    return materialize(located.select("host", start.alias("path")).distinct())
+
+
+def _is_listed(places: DataFrame, blocklist: DataFrame, error_rate: float) -> Column:
     hosts = blocklist.select(_lower(F.col("host")).alias("host")).where(F.col("host") != "")
     hosts = materialize(hosts)
     domains = [_domain(depth) for depth in _depths(hosts)]
-    cascade = BloomCascade.build(hosts, located.select(F.explode(_array(domains))), error_rate)
+    cascade = BloomCascade.build(hosts, places.select(F.explode(_array(domains))), error_rate)
     hits = (domain.isNotNull() & cascade.contains(domain) for domain in domains)
     return reduce(operator.or_, hits, F.lit(False))
 
 
-def _rule_keys(rules: DataFrame) -> Column:
+def _rule_keys(depths: list[int], path_lengths: list[int]) -> Column:
     """Every domain of a URL with every prefix of its path that is as long as some rule's."""
-    listed = F.lit(_shapes(rules, F.length("path"))).cast("array<int>")
+    listed = F.lit(path_lengths).cast("array<int>")
     lengths = F.filter(listed, lambda n: n <= F.length("path"))
-    domains = F.array_compact(_array([_domain(depth) for depth in _depths(rules)]))
+    domains = F.array_compact(_array([_domain(depth) for depth in depths]))
 
     def with_prefixes(domain: Column) -> Column:
         return F.transform(lengths, lambda n: F.concat(domain, F.left(F.col("path"), n)))

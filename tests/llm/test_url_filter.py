@@ -58,6 +58,20 @@ def test_verdicts_worked_by_hand_need_no_join(spark):
     assert not re.search("Join|Python|Arrow|Pandas", plan_of(judged))
 
 
+def test_pages_are_read_once_for_all_cascades_and_once_for_the_verdicts(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    urls = pages_of(spark, CASES).select("url").coalesce(1)
+    blocklist = small_table(spark, [("bad.org",)], "host string")
+    judge_urls(urls.mapInArrow(counted, urls.schema), rule_table(spark, RULES), blocklist).collect()
+    assert reads.value == 2 * len(CASES)
+
+
 def test_a_leaky_cascade_is_deep_but_exact(spark):
     universe = spark.range(4000)
     listed = spark.range(-70, 4000, 7)
