@@ -37,7 +37,7 @@ _BLANK_LINES = (b"\n", b"\r\n")
 
 
 def read_captures(archives: DataFrame) -> DataFrame:
-    """One row per record of plain or gzipped ARC files, given as `path` and `content`.
+    """One row per record of plain or gzipped ARC files, given by `path` or with their `content`.
 
     A damaged stretch gives one row that names its `problem` and `offset`, and reading goes on at
     the next header line. A null or empty file has no records.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.cluster import materialize
 from blotter.llm.arc import VERSION_BLOCK, read_captures
 from blotter.llm.corpus import lookup_table
-from blotter.llm.warc import RESOURCE, RESPONSE, REVISIT, WARCINFO, write_warc
+from blotter.llm.warc import FILE_BYTES, RESOURCE, RESPONSE, REVISIT, WARCINFO, write_warc
 from blotter.sources.outputs import Output, output_folder
 
 # The namespace of name-based UUIDs for URLs (RFC 4122).
@@ -20,8 +20,9 @@ def convert_archives(
     output: Output = None,
     min_revisit_bytes: int = 1000,
     precedence: Column | None = None,
+    max_file_bytes: int = FILE_BYTES,
 ) -> str:
-    """Publish ARC files, given as `path` and `content`, as WARC files, and return their folder.
+    """Publish ARC files, given by `path` or with their `content`, as WARC; return the folder.
 
     Of the responses with equal payloads of at least `min_revisit_bytes`, one is written whole and
     the others revisit it. It is the one with the least `precedence`, an expression of the columns
@@ -57,8 +58,9 @@ def convert_archives(
         "refers_to_uri": original["target_uri"],
         "refers_to_date": original["date"],
     }
+    converted = repeated.join(records.where(is_sound)).withColumns(revisiting)
     with out.publishing("warc") as path:
-        write_warc(repeated.join(records.where(is_sound)).withColumns(revisiting), path)
+        write_warc(converted, path, max_file_bytes=max_file_bytes)
     return path
 
 

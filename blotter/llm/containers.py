@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from blotter.llm.batches import prepare_for_texts
 from blotter.llm.gzip_members import GZIP_MAGIC, UnpackedFile
+from blotter.sources import ranges
 
 _END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
 _BYTES_AT_ONCE = 4 * 2**20
@@ -23,8 +24,15 @@ _RECORD_BYTES = 1000
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file at a path or glob as `path` and `content`. Spark reads files of up to 2 GiB so."""
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+    """The `path` of each file at a path or glob, dealt to tasks by size.
+
+    On a file system that only Hadoop can read, tasks can't fetch ranges themselves. There each file
+    comes with its whole `content`, which Spark allows up to 2 GiB.
+    """
+    found = spark.read.format("binaryFile").load(path)
+    if all(ranges.is_reachable(file) for (file,) in found.select("path").take(1)):
+        return found.select("path")
+    return found.select("path", "content")
 
 
 def parse_files(
@@ -32,8 +40,9 @@ def parse_files(
 ) -> DataFrame:
     """The records that `parse` finds in each file, with its `path`.
 
-    A file is unpacked as a stream, so a task holds its packed bytes and a few records. A corrupt
-    gzip member gives a row that names its `problem`, and the members after it are still read.
+    Unless the table holds their `content`, files are fetched range by range, so a task holds a few
+    records however large they are. A corrupt gzip member gives a row that names its `problem`, and
+    the members after it are still read. A failure of the storage fails the task, to be tried again.
     """
     prepare_for_texts(files.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -41,8 +50,8 @@ def parse_files(
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in _records(content.as_py() or b"", parse):
+            for path, file in _opened(batch):
+                for record in _records(file, parse):
                     rows.append({"path": path, **record})
                     size += _RECORD_BYTES + len(record.get("payload", b""))
                     if size >= _BYTES_AT_ONCE:
@@ -50,7 +59,8 @@ def parse_files(
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
 
-    return files.select("path", "content").mapInArrow(parse_all, schema)
+    columns = ["path", "content"] if "content" in files.columns else ["path"]
+    return files.select(columns).mapInArrow(parse_all, schema)
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -81,11 +91,21 @@ def split_http(block: bytes) -> dict[str, bytes]:
     return {"http_header": block[:cut], "payload": block[cut:]}
 
 
-def _records(content: bytes, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
-    if not content.startswith(GZIP_MAGIC):
-        yield from parse(io.BytesIO(content))
+def _opened(files: pa.RecordBatch) -> Iterator[tuple[str | None, BinaryIO]]:
+    for row, path in enumerate(files["path"].to_pylist()):
+        if "content" in files.column_names:
+            yield path, io.BytesIO(files["content"][row].as_py() or b"")
+        elif path is not None:
+            with ranges.open_file(path) as file:
+                yield path, file
+
+
+def _records(file: BinaryIO, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
+    if file.read(len(GZIP_MAGIC)) != GZIP_MAGIC:
+        file.seek(0)
+        yield from parse(file)
         return
-    unpacked = UnpackedFile(content)
+    unpacked = UnpackedFile(file)
     for start, end in unpacked.corrupt:
         yield {"problem": f"the packed bytes {start} to {end} are corrupt"}
     try:

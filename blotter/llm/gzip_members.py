@@ -3,6 +3,7 @@
 A member's checksum comes last, so a first pass tests every member before its content is believed.
 That pass also notes where unpacking can be taken up again: at each member, and every few megabytes
 within a long one. A reader that goes back after a damaged record never starts the file over.
+The packed file is only ever read by ranges, so it may be far larger than memory.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 GZIP_MAGIC = b"\x1f\x8b"
@@ -43,12 +44,12 @@ class UnpackedFile(io.RawIOBase):
     it goes. Reading on from there raises `EOFError` or `zlib.error`.
     """
 
-    def __init__(self, packed: bytes) -> None:
-        self._packed = packed
-        self._stretches, self._failure = _sound_members(packed)
-        bounds = [0, *(bound for own in self._stretches for bound in own[:2]), len(packed)]
+    def __init__(self, packed: BinaryIO) -> None:
+        self._packed, size = packed, packed.seek(0, io.SEEK_END)
+        self._stretches, self._failure = _sound_members(packed, size)
+        bounds = [0, *(bound for own in self._stretches for bound in own[:2]), size]
         gaps = itertools.batched(bounds, 2) if self._stretches else ()
-        self.corrupt = [(start, end) for start, end in gaps if any(packed[start:end])]
+        self.corrupt = [gap for gap in gaps if not _is_padding(packed, *gap)]
         if not self._stretches:
             self._stretches, self._failure = _member(packed, 0)
         self._offsets = list(itertools.accumulate((own.size for own in self._stretches), initial=0))
@@ -79,23 +80,23 @@ class UnpackedFile(io.RawIOBase):
         return len(part)
 
     def _unpack(self, stretch: _Stretch) -> bytes:
-        return stretch.inflater().decompress(self._packed[stretch.start : stretch.end])
+        return stretch.inflater().decompress(_between(self._packed, stretch.start, stretch.end))
 
 
-def _sound_members(packed: bytes) -> tuple[list[_Stretch], Exception | None]:
+def _sound_members(packed: BinaryIO, size: int) -> tuple[list[_Stretch], Exception | None]:
     """The stretches of all members that aren't corrupt, and the error if the last is cut off."""
     stretches, failure, start = [], None, 0
-    while 0 <= start < len(packed):
+    while start < size:
         member, error = _member(packed, start)
         if isinstance(error, zlib.error):
-            start = packed.find(GZIP_MAGIC, start + 1)
+            start = _next_magic(packed, start + 1, size)
         else:
             stretches += member
             failure, start = error, member[-1].end
     return stretches, failure
 
 
-def _member(packed: bytes, start: int) -> tuple[list[_Stretch], Exception | None]:
+def _member(packed: BinaryIO, start: int) -> tuple[list[_Stretch], Exception | None]:
     """The stretches of the member at `start` as far as they can be unpacked, and why no further."""
     stretches, resumed, failure = [], _new_inflater, None
     inflater, end, size = resumed(), start, 0
@@ -104,10 +105,28 @@ def _member(packed: bytes, start: int) -> tuple[list[_Stretch], Exception | None
             if size >= _STRETCH_BYTES:
                 stretches.append(_Stretch(start, end, size, resumed))
                 start, size, resumed = end, 0, inflater.copy().copy
-            if not (part := packed[end : end + _PACKED_BYTES_AT_ONCE]):
+            if not (part := _between(packed, end, end + _PACKED_BYTES_AT_ONCE)):
                 raise EOFError("it ends within a gzip member")
             size += len(inflater.decompress(part))
             end += len(part) - len(inflater.unused_data)
     except (EOFError, zlib.error) as error:
         failure = error
     return [*stretches, _Stretch(start, end, size, resumed)], failure
+
+
+def _next_magic(packed: BinaryIO, start: int, size: int) -> int:
+    """The first place from `start` on where a member might begin, or else the file's end."""
+    for place in range(start, size, _PACKED_BYTES_AT_ONCE - len(GZIP_MAGIC) + 1):
+        if (found := _between(packed, place, place + _PACKED_BYTES_AT_ONCE).find(GZIP_MAGIC)) >= 0:
+            return place + found
+    return size
+
+
+def _is_padding(packed: BinaryIO, start: int, end: int) -> bool:
+    cuts = itertools.chain(range(start, end, _PACKED_BYTES_AT_ONCE), [end])
+    return not any(any(_between(packed, *part)) for part in itertools.pairwise(cuts))
+
+
+def _between(packed: BinaryIO, start: int, end: int) -> bytes:
+    packed.seek(start)
+    return packed.read(end - start)

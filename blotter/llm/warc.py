@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -37,26 +37,38 @@ RECORDS = (
     "http_header binary, payload binary, problem string"
 )
 
+FILE_BYTES = 256 * 2**20
+
+_BUNDLE_BYTES = 2 * 2**20
+_EMPTY_MEMBER = zlib.compress(b"", wbits=GZIP_FORMAT)
+
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 
 
-def write_warc(records: DataFrame, path: str, compression_level: int = 3) -> None:
+def write_warc(
+    records: DataFrame, path: str, compression_level: int = 3, max_file_bytes: int = FILE_BYTES
+) -> None:
     """Write records, with the columns of `FIELDS`, `http_header` and `payload`, to a new folder.
 
-    Each task writes one file through Spark's text writer, which works on any file system and
-    commits a repeated task only once. So the files have Spark's names, but are gzipped WARC.
+    Tasks write through Spark's text writer, which works on any file system and commits a repeated
+    task only once. So the files have Spark's names, but are gzipped WARC. That writer starts a new
+    file after a number of lines, so it is given bundles of members of a known size as its lines.
+    No record is split, and only its last one can take a file beyond `max_file_bytes`.
     """
     prepare_for_texts(records.sparkSession)
+    bundle_bytes = min(_BUNDLE_BYTES, max_file_bytes)
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in small_batches(batch["payload"]):
-                packed = [_member(serialise(r), compression_level) for r in batch[rows].to_pylist()]
-                yield pa.record_batch([pa.array(packed, pa.binary())], ["member"])
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[rows] for batch in batches for rows in small_batches(batch["payload"]))
+        plain = (serialise(record) for part in parts for record in part.to_pylist())
+        members = (zlib.compress(record, compression_level, GZIP_FORMAT) for record in plain)
+        for bundle in _bundles(members, bundle_bytes):
+            yield pa.record_batch([pa.array([_line(bundle)], pa.binary())], ["line"])
 
-    lines = records.select(*FIELDS, "http_header", "payload").mapInArrow(members, "member binary")
-    lines.select(F.col("member").cast("string")).write.text(path, "none", lineSep="\0")
+    lines = records.select(*FIELDS, "http_header", "payload").mapInArrow(as_lines, "line binary")
+    writer = lines.select(F.col("line").cast("string")).write
+    writer.option("maxRecordsPerFile", max_file_bytes // bundle_bytes).text(path, "none", "\0")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -131,13 +143,31 @@ def _header_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _member(record: bytes, level: int) -> bytes:
-    """A record's gzip member without its last byte, a zero that the writer adds as the line's end.
+def _bundles(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Gzip members joined up to `size` bytes.
+
+    A longer member is a bundle by itself, and empty ones stand for the others that it would fill.
+    """
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > size:
+            yield bytes(bundle)
+            bundle.clear()
+        if len(member) > size:
+            yield member
+            yield from [_EMPTY_MEMBER] * (len(member) // size)
+        else:
+            bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
+def _line(bundle: bytes) -> bytes:
+    """A bundle without its last byte, a zero that the writer adds as the line's end.
 
-    That byte is the highest of the record's length. If it isn't zero, an empty member follows.
+    That byte is the highest of the last record's length. If it isn't zero, an empty member follows.
     """
-    member = zlib.compress(record, level, GZIP_FORMAT)
-    return (member + zlib.compress(b"", level, GZIP_FORMAT) if member[-1] else member)[:-1]
+    return (bundle + _EMPTY_MEMBER if bundle[-1] else bundle)[:-1]
 
 
 def _labelled(digest: bytes) -> str:

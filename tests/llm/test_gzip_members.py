@@ -16,10 +16,11 @@ from blotter.llm import gzip_members
 from blotter.llm.arc import parse_arc
 from blotter.llm.containers import read_block
 from blotter.llm.gzip_members import UnpackedFile
+from blotter.sources.ranges import open_file
 
 
 def opened(packed: bytes) -> io.BufferedReader:
-    return io.BufferedReader(UnpackedFile(packed))
+    return io.BufferedReader(UnpackedFile(io.BytesIO(packed)))
 
 
 def noise(size: int) -> bytes:
@@ -49,6 +50,27 @@ def test_a_corrupt_member_is_left_out():
     assert stream.read() == noise(100) + noise(300)
 
 
+@pytest.mark.parametrize("gap", [*range(4092, 4100), 20_000])
+def test_the_next_member_is_found_after_damage_of_any_length(gap):
+    member = gzip.compress(noise(100))
+    stream = opened(member + bytes(gap - 1) + b"x" + member)
+    assert stream.raw.corrupt == [(len(member), len(member) + gap)]
+    assert stream.read() == noise(100) * 2
+
+
+def test_a_file_is_unpacked_in_far_less_memory_than_its_packed_size(tmp_path):
+    plain = random.Random(0).randbytes(2**20)
+    (path := tmp_path / "large.gz").write_bytes(gzip.compress(plain) * 48)
+    tracemalloc.start()
+    try:
+        with open_file(str(path)) as file:
+            stream = io.BufferedReader(UnpackedFile(file))
+            assert all(stream.read(len(plain)) == plain for _ in range(48)) and not stream.read()
+        assert tracemalloc.get_traced_memory()[1] < 12 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(("ending", "error"), [(b"", EOFError), (b"checksum", zlib.error)])
 def test_a_damaged_file_in_one_piece_is_read_as_far_as_it_goes(ending, error):
     stream = opened(gzip.compress(noise(30_000), mtime=0)[:-8] + ending)
