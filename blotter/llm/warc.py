@@ -57,7 +57,9 @@ def write_warc(
     No record is split, and only its last one can take a file beyond `max_file_bytes`.
     """
     prepare_for_texts(records.sparkSession)
-    bundle_bytes = min(_BUNDLE_BYTES, max_file_bytes)
+    line_bytes = min(_BUNDLE_BYTES, max_file_bytes)
+    if (bundle_bytes := line_bytes - len(_EMPTY_MEMBER)) < 1:
+        raise ValueError(f"no record fits a file of {max_file_bytes} bytes")
 
     def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in small_batches(batch["payload"]))
@@ -68,7 +70,7 @@ def write_warc(
 
     lines = records.select(*FIELDS, "http_header", "payload").mapInArrow(as_lines, "line binary")
     writer = lines.select(F.col("line").cast("string")).write
-    writer.option("maxRecordsPerFile", max_file_bytes // bundle_bytes).text(path, "none", "\0")
+    writer.option("maxRecordsPerFile", max_file_bytes // line_bytes).text(path, "none", "\0")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
