@@ -1,9 +1,13 @@
-"""Bloom filters that are built by an aggregate and probed by a column expression."""
+"""Bloom filters that are built by an aggregate and probed by a column expression.
+
+All the bits of a key lie in one 64-bit word (Putze et al. 2007). That takes a somewhat larger array
+than scattered bits do, but a probe reads it only once. Spark gives every task a copy of the array
+for each place where an expression reads it, so the filter takes far less memory this way.
+"""
 
 from __future__ import annotations
 
 import math
-import operator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -16,6 +20,11 @@ from blotter.cluster import TooLargeError, materialize
 # has more false positives, which cost time but never change a result.
 MAX_BITS = 2**30
 
+WORD_BITS = 64
+
+# One hash has enough bits for this many places in a word.
+_MAX_PROBES = 10
+
 _PAGE_BITS = 2**15  # the size of Spark's bitmap aggregate
 
 
@@ -34,18 +43,18 @@ class BloomFilter:
         cls, keys: DataFrame, count: int, error_rate: float, probes: int = 4, seed: int = 0
     ) -> BloomFilter:
         """The filter of a one-column table with `count` distinct values."""
-        needed = -probes * count / math.log1p(-(error_rate ** (1 / probes)))
-        size = min(max(math.ceil(needed), 64), MAX_BITS)
-        hashes = probe_hashes(keys[0], probes, seed)
-        return cls.of_hashes(keys.select(F.explode(F.array(*hashes))), size, probes, seed)
+        words = max(math.ceil(count / _keys_per_word(error_rate, probes)), 1)
+        size = min(words * WORD_BITS, MAX_BITS)
+        cells = keys.select(F.explode(cells_of(keys[0], size, probes, seed)))
+        return cls.of_cells(cells, size, probes, seed)
 
     @classmethod
-    def of_hashes(cls, hashes: DataFrame, size: int, probes: int, seed: int = 0) -> BloomFilter:
-        """The filter in which the bits of a one-column table of `probe_hashes` are set."""
-        position = F.pmod(hashes[0], F.lit(size))
-        every_page = hashes.sparkSession.range(0, math.ceil(size / _PAGE_BITS), 1, 1)
+    def of_cells(cls, cells: DataFrame, size: int, probes: int, seed: int = 0) -> BloomFilter:
+        """The filter of a one-column table of `cells_of`, made for this size or a multiple."""
+        position = cells[0] % size
+        every_page = cells.sparkSession.range(0, math.ceil(size / _PAGE_BITS), 1, 1)
         pages = (
-            hashes.select(F.floor(position / _PAGE_BITS), position % _PAGE_BITS)
+            cells.select(F.floor(position / _PAGE_BITS), position % _PAGE_BITS)
             .union(every_page.select("id", F.lit(None)))
             .toDF("page", "bit")
             .groupBy("page")
@@ -60,16 +69,44 @@ class BloomFilter:
         return replace(self, bits=F.lit(self.stored.first().bits))
 
     def might_contain(self, key: Column) -> Column:
-        return reduce(operator.and_, map(self._is_set, probe_hashes(key, self.probes, self.seed)))
-
-    def _is_set(self, probe_hash: Column) -> Column:
-        position = F.pmod(probe_hash, F.lit(self.size)).cast("int")
-        byte = F.substring(self.bits, F.shiftright(position, 3) + 1, F.lit(1))
-        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), position % 8) == 1
-
-
-def probe_hashes(key: Column, probes: int, seed: int = 0) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), F.lit(probe), key) for probe in range(probes)]
+        word_no, places = _word_and_places(key, self.size, self.probes, self.seed)
+        stored = F.substring(self.bits, (8 * word_no + 1).cast("int"), F.lit(8))
+        word = F.conv(F.hex(stored), 16, -10).cast("long")
+        # Read as a number, the word has its first byte highest.
+        shifts = [place.bitwiseXOR(56).cast("int") for place in places]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts]
+        mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+        return F.bitwise_not(word).bitwiseAND(mask) == 0
+
+
+def cells_of(key: Column, size: int, probes: int, seed: int = 0) -> Column:
+    """The distinct bits that a key sets in a filter of `size` bits, a whole number of words."""
+    word_no, places = _word_and_places(key, size, probes, seed)
+    return F.array_distinct(F.array(*[word_no * WORD_BITS + place for place in places]))
+
+
+def _word_and_places(key: Column, size: int, probes: int, seed: int) -> tuple[Column, list[Column]]:
+    if not 1 <= probes <= _MAX_PROBES:
+        raise ValueError(f"a key can set from 1 to {_MAX_PROBES} bits, but not {probes}")
+    of_word, of_places = (F.xxhash64(F.lit(seed), F.lit(use), key) for use in range(2))
+    places = [F.shiftright(of_places, 6 * no).bitwiseAND(WORD_BITS - 1) for no in range(probes)]
+    return F.pmod(of_word, F.lit(size // WORD_BITS)), places
+
+
+def _keys_per_word(error_rate: float, probes: int) -> float:
+    """About the highest mean load that keeps to the error rate. A word's own load is Poisson."""
+
+    def errors(mean: float) -> float:
+        chance, total = math.exp(-mean), 0.0
+        for load in range(1, 2 * WORD_BITS):
+            chance *= mean / load
+            total += chance * (1 - (1 - 1 / WORD_BITS) ** (load * probes)) ** probes
+        return total
+
+    mean = WORD_BITS / probes
+    while errors(mean) > error_rate:
+        mean *= 0.95
+    return mean
 
 
 @dataclass(frozen=True)

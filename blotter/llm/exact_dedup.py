@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cluster import materialize
-from blotter.llm.bloom import MAX_BITS, BloomFilter, probe_hashes
+from blotter.llm.bloom import MAX_BITS, WORD_BITS, BloomFilter, cells_of
 from blotter.llm.corpus import lookup_table, text_or_empty
 
 _PROBES = 2
@@ -53,10 +53,10 @@ def possibly_repeated(digests: DataFrame, cells_per_row: int, max_bits: int) ->
     Each row raises two cells of a counting Bloom filter, which grows with the table and stays
     distributed. The cells that reach two are few, so they can be folded into a bounded bit array.
     """
-    cells = 2 ** (cells_per_row * digests.count()).bit_length()
-    raised = [F.pmod(probe, F.lit(cells)) for probe in probe_hashes(F.col("digest"), _PROBES)]
-    counters = digests.select(F.explode(F.array(*raised)).alias("cell")).groupBy("cell").count()
+    cells = max(2 ** (cells_per_row * digests.count()).bit_length(), WORD_BITS)
+    raised = cells_of(F.col("digest"), cells, _PROBES)
+    counters = digests.select(F.explode(raised).alias("cell")).groupBy("cell").count()
     twice = counters.where(F.col("count") > 1).select("cell")
     # Both sizes are powers of two, so a cell folds onto the very bit that its hash would probe.
     size = min(cells, 2 ** (max_bits.bit_length() - 1))
-    return BloomFilter.of_hashes(twice, size, _PROBES)
+    return BloomFilter.of_cells(twice, size, _PROBES)

@@ -24,7 +24,7 @@ SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam"
 MAX_RULE_SHAPES = 10_000
 
 # The rules' cascades are part of the plan, which holds some 500,000 rules. A blocklist's is not.
-_MAX_RULE_BITS = 2**23
+_MAX_RULE_BITS = 2**24
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
