@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cluster import materialize
+from blotter.cluster import cores, materialize
 from blotter.llm.bloom import MAX_BITS, WORD_BITS, BloomFilter, cells_of
 from blotter.llm.corpus import lookup_table, text_or_empty
 
 _PROBES = 2
 
+# At 32 cells a row, a page lists some 16,000 marks at most.
+_PAGE_CELLS = 2**18
+
+# Digests are small, and the more of them a task marks, the fuller are the pages that it sends.
+_ROWS_PER_TASK = 2**21
+
 
 def exact_duplicates(
     docs: DataFrame, cells_per_row: int = 32, max_bits: int = MAX_BITS
@@ -50,13 +58,44 @@ def exact_duplicates(
 def possibly_repeated(digests: DataFrame, cells_per_row: int, max_bits: int) -> BloomFilter:
     """A filter that holds every `digest` that occurs twice, and few others.
 
-    Each row raises two cells of a counting Bloom filter, which grows with the table and stays
-    distributed. The cells that reach two are few, so they can be folded into a bounded bit array.
+    Each row hits two cells of a Bloom filter that grows with the table and stays distributed. The
+    cells that are hit twice are few, so they can be folded into a small and bounded bit array.
     """
-    cells = max(2 ** (cells_per_row * digests.count()).bit_length(), WORD_BITS)
-    raised = cells_of(F.col("digest"), cells, _PROBES)
-    counters = digests.select(F.explode(raised).alias("cell")).groupBy("cell").count()
-    twice = counters.where(F.col("count") > 1).select("cell")
-    # Both sizes are powers of two, so a cell folds onto the very bit that its hash would probe.
-    size = min(cells, 2 ** (max_bits.bit_length() - 1))
+    rows = digests.count()
+    cells = _power_of_two_above(cells_per_row * rows)
+    tasks = max(cores(digests), math.ceil(rows / _ROWS_PER_TASK))
+    hits = F.explode(cells_of(F.col("digest"), cells, _PROBES)).alias("cell")
+    twice = materialize(cells_hit_twice(digests.coalesce(tasks).select(hits)))
+    # All sizes are powers of two, so a cell folds onto the very bit that its digest would probe.
+    wanted = _power_of_two_above(cells_per_row * twice.count())
+    size = min(cells, wanted, _power_of_two_above(max_bits // 2))
     return BloomFilter.of_cells(twice, size, _PROBES)
+
+
+def cells_hit_twice(hits: DataFrame) -> DataFrame:
+    """Each `cell` that occurs more than once. A task shuffles one record per page, not per hit.
+
+    A task sorts its hits and marks them as even and odd in turn. A cell that it has seen gets one
+    mark, and one that it has seen twice gets both, however often it is hit. Marks carry their
+    task's number, so a cell is repeated exactly if the merged page has two marks for it.
+
+    A task hits few of a page's cells, so a page is a list of marks. As a bitmap, every task would
+    send the whole filter, and the shuffle would grow with the square of the table.
+    """
+    witness = 2 * F.spark_partition_id().cast("long") + F.monotonically_increasing_id() % 2
+    mark = witness * _PAGE_CELLS + F.col("cell") % _PAGE_CELLS
+    return (
+        hits.sortWithinPartitions("cell")
+        .select(F.expr(f"cell div {_PAGE_CELLS}").alias("page"), mark.alias("mark"))
+        .groupBy("page")
+        .agg(F.collect_set("mark").alias("marks"))
+        .select("page", F.explode("marks").alias("mark"))
+        .groupBy("page", (F.col("mark") % _PAGE_CELLS).alias("place"))
+        .count()
+        .where(F.col("count") > 1)
+        .select((F.col("page") * _PAGE_CELLS + F.col("place")).alias("cell"))
+    )
+
+
+def _power_of_two_above(bits: int) -> int:
+    return max(2 ** bits.bit_length(), WORD_BITS)

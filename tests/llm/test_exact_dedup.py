@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from blotter.cluster import materialize, small_table
 from blotter.llm.bloom import MAX_BITS
-from blotter.llm.exact_dedup import exact_duplicates, possibly_repeated
+from blotter.llm.exact_dedup import cells_hit_twice, exact_duplicates, possibly_repeated
 from tests.llm.corpora import documents, in_order, odd_rows
 from tests.tables import plan_of, tuples
 
@@ -48,5 +51,25 @@ def test_the_filter_passes_all_repeated_digests_and_few_others(spark):
         assert set(range(200)) <= ids and len(ids) < 500
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_merged_pages_give_exactly_the_repeated_cells_in_one_shuffle(spark, partitions):
+    draw = random.Random(0).randrange
+    cells = [draw(300) * 2**33 + draw(40) for _ in range(6000)] + [5] * 3001
+    hits = materialize(small_table(spark, zip(cells), "cell long").repartition(partitions))
+    found = cells_hit_twice(hits)
+    assert re.findall(r"hashpartitioning\(([a-z]+)#\d+L, \d+\)", plan_of(found)) == ["page"]
+    assert plan_of(found).count("hashpartitioning") == 1 and "partial_collect_set" in plan_of(found)
+    assert tuples(found) == sorted((cell,) for cell, count in Counter(cells).items() if count > 1)
+
+
+def test_the_filter_grows_with_the_repeats_and_keeps_its_bound(spark):
+    def size(distinct, max_bits=MAX_BITS):
+        digests = spark.range(20_000).select((F.col("id") % distinct).alias("digest"))
+        return possibly_repeated(digests, 32, max_bits).size
+
+    assert 16 * size(20_000) <= size(10_000)
+    assert size(10_000, 5000) == size(10_000, 4096) == 4096
+
+
 def test_no_documents(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
