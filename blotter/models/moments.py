@@ -9,20 +9,15 @@ import numpy as np
 
 
 @dataclass(frozen=True)
-class Moments:
-    """X'X, and per class the sums of X and of its squares. Index 0 is the intercept.
+class ClassMoments:
+    """Per class, the sums of X and of its squares. Index 0 is the intercept."""
 
-    Standardised features Z are never written out, which would make sparse rows dense. As Z is
-    X @ T for a small matrix T, weights and sums are converted instead.
-    """
-
-    gram: np.ndarray
     class_sums: np.ndarray
     class_squares: np.ndarray
 
     @property
     def rows(self) -> float:
-        return self.gram[0, 0]
+        return self.class_rows.sum()
 
     @property
     def class_rows(self) -> np.ndarray:
@@ -33,6 +28,17 @@ class Moments:
         """The numbers of the classes that have training rows."""
         return np.flatnonzero(self.class_rows)
 
+
+@dataclass(frozen=True)
+class Moments(ClassMoments):
+    """The sums per class, and X'X.
+
+    Standardised features Z are never written out, which would make sparse rows dense. As Z is
+    X @ T for a small matrix T, weights and sums are converted instead.
+    """
+
+    gram: np.ndarray
+
     @cached_property
     def means(self) -> np.ndarray:
         return self.gram[0, 1:] / self.rows

@@ -32,7 +32,7 @@ from blotter.features.indicators import CALENDAR_AND_DISTRICT, Factors, Indicato
 from blotter.features.labels import MAX_CLASSES
 from blotter.features.matrix import Matrix
 from blotter.functions.levels import level_number
-from blotter.models.moments import Moments
+from blotter.models.moments import ClassMoments, Moments
 from blotter.models.resampling import Resamples, whole
 from blotter.operators.counts import count_by
 
@@ -181,10 +181,14 @@ class TrainingSet:
     @cached_property
     def moments(self) -> list[Moments]:
         """Per resample, from one pass."""
-        found = [Moments(*sums) for sums in self.total(_moments)]
-        if not all(moments.rows for moments in found):
-            raise ValueError("there are too few rows for every resample to have some to train on")
-        return found
+        return _trainable([Moments(*sums) for sums in self.total(_moments)])
+
+    @cached_property
+    def class_moments(self) -> Sequence[ClassMoments]:
+        """The part of the moments that grows with the features, and not with their pairs."""
+        if "moments" in vars(self):
+            return self.moments
+        return _trainable([ClassMoments(*sums) for sums in self.total(_class_moments)])
 
     @property
     def samples(self) -> list[Sample]:
@@ -210,6 +214,10 @@ class Sample:
     def moments(self) -> Moments:
         return self.training.moments[self.index]
 
+    @property
+    def class_moments(self) -> ClassMoments:
+        return self.training.class_moments[self.index]
+
     @property
     def rows(self) -> DataFrame:
         """The incidents themselves, each once."""
@@ -319,12 +327,22 @@ def _compact(counts: pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(values, np.min_scalar_type(-int(values.max()) - 1))
 
 
-def _moments(block: Block) -> list[tuple[np.ndarray, ...]]:
+def _class_moments(block: Block) -> list[list[np.ndarray]]:
     powers = block.x, block.x.squared()
     return [
-        (
-            block.x.gram(block.weights(resample)),
-            *[x.group_sums(block.cell, block.label, drawn, block.n_classes) for x in powers],
-        )
-        for resample, drawn in enumerate(block.drawn)
+        [x.group_sums(block.cell, block.label, drawn, block.n_classes) for x in powers]
+        for drawn in block.drawn
     ]
+
+
+def _moments(block: Block) -> list[list[np.ndarray]]:
+    return [
+        [*by_class, block.x.gram(block.weights(resample))]
+        for resample, by_class in enumerate(_class_moments(block))
+    ]
+
+
+def _trainable[M: ClassMoments](found: list[M]) -> list[M]:
+    if not all(moments.rows for moments in found):
+        raise ValueError("there are too few rows for every resample to have some to train on")
+    return found
