@@ -65,6 +65,15 @@ def lookup_table(table: DataFrame, *keys: str) -> LookupTable:
     return LookupTable(table, keys, BROADCAST_BYTES)
 
 
+def working_table(table: DataFrame, *keys: str) -> LookupTable:
+    """A `lookup_table` for an operator that makes dozens, each with a share of the room.
+
+    A broadcast is built in the application as a hash table of several times its rows' size, and
+    stays there until it is garbage collected.
+    """
+    return LookupTable(table, keys, BROADCAST_BYTES // 16)
+
+
 class Verdicts(LookupTable):
     """What was decided about some documents, by `key`, to be joined with their whole rows.
 

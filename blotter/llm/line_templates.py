@@ -16,13 +16,14 @@ from __future__ import annotations
 import operator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.cluster import materialize
+from blotter.cluster import Store, materialize, scratch_tables
 from blotter.llm.bloom import BloomFilter
-from blotter.llm.corpus import Verdicts, document_key, keyed_rows, lookup_table
+from blotter.llm.corpus import Verdicts, document_key, keyed_rows, working_table
 
 WILDCARD = "<*>"
 
@@ -30,12 +31,13 @@ _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 _FORM = ["leaf", "form_id"]
 _VOTER = [*_FORM, "group", "n_tokens", "n_literals", "n_lines"]
+_TEMPLATE = ["leaf", "template_id"]
 
 # Every line has the same field at this place, whose votes are therefore the size of the group.
 _HEAD_COUNT = -1
 
-# A group with more distinct lines or tokens than this has its votes counted by many tasks.
-_FORMS_PER_TASK = 256
+# A group with more lines or tokens than this has its votes counted by many tasks.
+_LINES_PER_TASK = 256
 _TOKENS_PER_TASK = 2**18
 
 
@@ -69,6 +71,13 @@ class TemplateTree:
         return F.xxhash64(n_tokens, _masked(leading))
 
 
+class _Election(NamedTuple):
+    """The forms whose proposal enough documents have made, and those whose proposal failed."""
+
+    winners: DataFrame
+    losers: DataFrame
+
+
 def drop_recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
@@ -84,7 +93,7 @@ def drop_recurring_lines(
     document and get the same result. A very long text or line is taken whole like any other. An
     empty table gives no rows.
     """
-    lines = recurring_lines(docs, tree)
+    lines = recurring_lines(docs, tree, with_text=False)
     if keep_first:
         lines = lines.where(F.col("key.text_hash") != F.col("first_key.text_hash"))
     # A list is no longer than its own document.
@@ -101,33 +110,46 @@ def drop_recurring_lines(
     return split.select(row.alias("row")).select("row.*")
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), with_text: bool = True
+) -> DataFrame:
     """One row per line with a recurring template.
 
-    It has the document's `key`, the `line_no` from 0, the `template`, the `n_documents` that have
-    it and the `first_key` among them.
+    It has the document's `key`, the `line_no` from 0, the `n_documents` that have the template and
+    the `first_key` among them. `with_text` adds the `template` itself.
+
+    A form that is alone in its leaf would win every vote there, so it needs no election. Only the
+    others' text is shuffled, and all further steps work on hashes.
     """
-    lines = materialize(_lines_of_busy_leaves(docs, tree))
-    forms = lines.groupBy(*_FORM, "n_tokens").agg(
-        F.first("form").alias("form"), F.count("*").alias("n_lines")
-    )
-    templates = materialize(_templates(materialize(forms), lines.select(*_FORM, "key"), tree))
-    template_of = lookup_table(templates.drop("template"), "leaf", "form_id")
-    parsed = template_of.join(lines.drop("form"), "inner")
-
-    identity, wildcards = ["leaf", "template_id"], F.regexp_count("template", F.lit(r"<\*>"))
-    most_general = F.max(F.struct(wildcards, "template"))["template"]
-    recurring = (
-        parsed.select(*identity, "n_tokens", "key")
-        .distinct()
-        .groupBy(*identity, "n_tokens")
-        .agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
-        .where(F.col("n_documents") >= tree.quorum(F.col("n_tokens")))
-        .drop("n_tokens")
-        .join(templates.groupBy(*identity).agg(most_general.alias("template")), identity)
-    )
-    found = lookup_table(recurring, *identity).join(parsed, "inner")
-    return found.select("key", "line_no", "template", "n_documents", "first_key")
+    with scratch_tables(docs.sparkSession) as store:
+        lines = store(_lines_of_busy_leaves(docs, tree)).withColumn("group", F.col("leaf"))
+        has_rivals = (F.min("form_id") < F.max("form_id")).alias("has_rivals")
+        leaves = lines.groupBy("group").agg(has_rivals, _is_large())
+        contested = materialize(leaves.where("has_rivals"))
+        may_vote = BloomFilter.of_keys(contested.select("group"), contested.count(), 0.01)
+        is_voting = may_vote.might_contain(F.col("group"))
+        voting = lines.where(is_voting)
+        unopposed = lines.where(~is_voting & F.col("has_literal"))
+        unopposed = unopposed.withColumn("template_id", F.col("leaf"))
+        elected = _elected(voting, contested, tree, store)
+
+        place = ["key", "line_no", "leaf", "n_tokens"]
+        template_of = working_table(elected.drop("fixed"), *_FORM)
+        voted = template_of.join(voting.select(*place, "form_id"), "inner").drop("form_id")
+        parsed = materialize(voted.unionByName(unopposed.select(*place, "template_id")).distinct())
+        recurring = (
+            parsed.select(*_TEMPLATE, "n_tokens", "key")
+            .distinct()
+            .groupBy(*_TEMPLATE, "n_tokens")
+            .agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
+            .where(F.col("n_documents") >= tree.quorum(F.col("n_tokens")))
+            .drop("n_tokens")
+        )
+        if with_text:
+            recurring = recurring.join(_template_texts(voting, elected, unopposed), _TEMPLATE)
+        found = working_table(recurring, *_TEMPLATE).join(parsed, "inner")
+    text = ["template"] if with_text else []
+    return found.select("key", "line_no", *text, "n_documents", "first_key")
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -149,11 +171,12 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     sizes = lines.groupBy("leaf", tree.quorum(n_tokens).alias("quorum")).count()
     busy = materialize(sizes.where(F.col("count") >= F.col("quorum")).select("leaf"))
     is_busy = BloomFilter.of_keys(busy, busy.count(), 0.002)
+    all_masked = F.rtrim(F.repeat(F.lit(f"{WILDCARD} "), n_tokens))
     return (
         lines.where(is_busy.might_contain(F.col("leaf")))
         .select("key", "line_no", "leaf", n_tokens, _masked(line).alias("form"))
-        .distinct()
         .withColumn("form_id", F.xxhash64("form"))
+        .withColumn("has_literal", F.col("form") != all_masked)
     )
 
 
@@ -163,62 +186,67 @@ def _single_spaced(line: Column) -> Column:
     return F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _templates(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template_id` of each form that may have a recurring one, and its `template`.
+def _elected(lines: DataFrame, leaves: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
+    """The `template_id` of each form that has a recurring one, and its proposal's `fixed` places.
 
-    A form that is alone in its leaf would win every vote there, so it needs no election.
+    A form that was adopted has none of its own.
     """
-    contested = forms.groupBy("leaf").count().where(F.col("count") > 1)
-    contested = lookup_table(contested.select("leaf"), "leaf")
-    literals = F.size(F.array_remove(F.split("form", " "), WILDCARD))
-    forms = forms.withColumn("n_literals", literals)
-    unopposed = contested.join(forms, "left_anti").where(F.col("n_literals") > 0)
-    return _elected(contested.join(forms, "left_semi"), holders, tree).union(
-        unopposed.select(*_FORM, F.col("leaf").alias("template_id"), "form")
-    )
-
-
-def _elected(forms: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template_id` of each form that has a recurring one, and the `template` it proposed."""
-    forms, tokens = materialize(forms), F.split("form", " ")
-    elections = [_election(forms.withColumn("group", F.col("leaf")), holders, tree, 0)]
+    holders = lines.select(*_FORM, "key")
+    elections = [_election(_tallies(lines, leaves, tree), holders, tree, 0, store)]
     # Only the forms that proposed something and lost can vote again.
-    losers = elections[0].where("NOT is_elected")
-    holders = materialize(lookup_table(losers.select(*_FORM), *_FORM).join(holders, "left_semi"))
-    while not (voters := _next_voters(elections[-1])).isEmpty():
-        elections.append(_election(voters, holders, tree, len(elections)))
-    claimed = reduce(DataFrame.unionByName, elections).where("is_elected")
-
+    losers = elections[0].losers
+    holders = materialize(working_table(losers.select(*_FORM), *_FORM).join(holders, "left_semi"))
+    while not (voters := _next_voters(elections[-1], store)).isEmpty():
+        tallies = _tallies(voters, voters.groupBy("group").agg(_is_large()), tree)
+        elections.append(_election(tallies, holders, tree, len(elections), store))
+    claimed = reduce(DataFrame.unionByName, [election.winners for election in elections])
+    adopted = _adopted(losers, claimed).join(claimed, _FORM, "left_anti")
+    proposed = claimed.select(*_FORM, "template_id", "fixed")
+    return proposed.unionByName(adopted, allowMissingColumns=True)
+
+
+def _template_texts(voting: DataFrame, elected: DataFrame, unopposed: DataFrame) -> DataFrame:
+    """Each `template` as the most general of its forms' proposals."""
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "fixed")
     parts = F.concat(
         F.transform("fixed", lambda pos: _placed(pos, F.col("tokens")[pos])),
         F.transform(variable, lambda pos: _placed(pos, F.lit(WILDCARD))),
     )
-    template = F.array_join(F.sort_array(parts)["token"], " ")
-    generalised = (
-        forms.join(claimed.select(*_FORM, "template_id", "fixed"), _FORM)
-        .withColumn("tokens", tokens)
-        .select(*_FORM, "template_id", template.alias("template"))
+    proposed = (
+        voting.select(*_FORM, "form")
+        .distinct()
+        .join(elected.where(F.col("fixed").isNotNull()), _FORM)
+        .withColumn("tokens", F.split("form", " "))
+        .select(*_TEMPLATE, F.array_join(F.sort_array(parts)["token"], " ").alias("template"))
     )
-    strays = losers.join(claimed, _FORM, "left_anti")
-    return generalised.unionByName(_adopted(strays, claimed), allowMissingColumns=True)
-
-
-def _election(voters: DataFrame, holders: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
-    """Each form's proposal, which `is_elected` if enough documents make the same one."""
-    proposals = materialize(_proposals(voters, tree, turn))
-    proposed = lookup_table(proposals.select(*_FORM, "template_id", "n_tokens"), *_FORM)
-    elected = (
+    wildcards = F.regexp_count("template", F.lit(r"<\*>"))
+    most_general = F.max(F.struct(wildcards, "template"))["template"].alias("template")
+    texts = proposed.union(unopposed.select(*_TEMPLATE, "form"))
+    return texts.groupBy(*_TEMPLATE).agg(most_general)
+
+
+def _election(
+    tallies: DataFrame, holders: DataFrame, tree: TemplateTree, turn: int, store: Store
+) -> _Election:
+    """Each form's proposal, which is elected if enough documents make the same one."""
+    proposals = store(_proposals(tallies, tree, turn))
+    proposed = working_table(proposals.select(*_FORM, "template_id", "n_tokens"), *_FORM)
+    failed = (
         proposed.join(holders, "inner")
         .groupBy("template_id", "n_tokens")
         .agg(F.count_distinct("key").alias("n_documents"))
-        .where(F.col("n_documents") >= tree.quorum(F.col("n_tokens")))
-        .select("template_id", F.lit(True).alias("is_elected"))
+        .where(F.col("n_documents") < tree.quorum(F.col("n_tokens")))
     )
-    return lookup_table(elected, "template_id").join(proposals).fillna(False, ["is_elected"])
+    failed = working_table(failed.select("template_id"), "template_id")
+    # A form with a core of a leaf's first main template has proposed that template itself.
+    core = F.when((F.col("turn") > 0) | ~F.col("is_main"), F.col("core")).alias("core")
+    if_won = proposals.select(*_FORM, "group", "template_id", "fixed", "weakest.field", core)
+    if_lost = proposals.select(*_VOTER, "template_id", "common", "most")
+    winners, losers = failed.join(if_won, "left_anti"), failed.join(if_lost, "left_semi")
+    return _Election(store(winners), store(losers))
 
 
-def _proposals(voters: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
+def _proposals(tallies: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     """The `template_id` and `fixed` places of each form with enough common fields in its `group`.
 
     `common` lists those fields by falling votes, and `core` as many of them as a template needs.
@@ -230,8 +258,7 @@ def _proposals(voters: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     as_common_as_core = F.filter("common", lambda field: field["rank"] <= F.col("weakest.rank"))
     is_main = F.col("is_main")
     return (
-        _tallies(voters, tree)
-        .withColumn("needed", F.greatest(needed, F.lit(1)))
+        tallies.withColumn("needed", F.greatest(needed, F.lit(1)))
         .where(F.size("common") >= F.col("needed"))
         .withColumn("is_main", F.size(majority) >= F.col("needed"))
         .withColumn("weakest", F.element_at("common", F.col("needed")))
@@ -245,7 +272,13 @@ def _proposals(voters: DataFrame, tree: TemplateTree, turn: int) -> DataFrame:
     )
 
 
-def _tallies(voters: DataFrame, tree: TemplateTree) -> DataFrame:
+def _is_large() -> Column:
+    """An aggregate that tells whether a group's votes have to be counted by many tasks."""
+    is_large = (F.count("*") > _LINES_PER_TASK) | (F.sum("n_tokens") > _TOKENS_PER_TASK)
+    return is_large.alias("is_large")
+
+
+def _tallies(voters: DataFrame, groups: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each form's `common` fields by falling votes in its group, and the `most` votes among them.
 
     A small group is counted in the task that gets its lines, so that its tokens aren't shuffled.
@@ -255,9 +288,7 @@ def _tallies(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.when(F.col("pos") != _HEAD_COUNT, field)))
     common = ranked.alias("common"), F.max("votes").alias("most")
 
-    is_large = (F.count("*") > _FORMS_PER_TASK) | (F.sum("n_tokens") > _TOKENS_PER_TASK)
-    sized = voters.groupBy("group").agg(is_large.alias("is_large"))
-    large = lookup_table(sized.where("is_large").select("group"), "group")
+    large = working_table(groups.where("is_large").select("group"), "group")
     of_small = (
         _fields(large.join(voters, "left_anti").repartition("group"))
         .withColumn("votes", F.sum("n_lines").over(Window.partitionBy("field", "group")))
@@ -269,38 +300,41 @@ def _tallies(voters: DataFrame, tree: TemplateTree) -> DataFrame:
         return of_small
     fields = _fields(large.join(voters, "inner")).withColumn("ballot", F.xxhash64("group", "field"))
     votes = fields.groupBy("ballot", "n_tokens").agg(F.sum("n_lines").alias("votes"))
-    counted = lookup_table(votes.where(is_common).drop("n_tokens"), "ballot")
+    counted = working_table(votes.where(is_common).drop("n_tokens"), "ballot")
     return of_small.unionByName(counted.join(fields, "inner").groupBy(*_VOTER).agg(*common))
 
 
 def _fields(voters: DataFrame) -> DataFrame:
-    """One row per literal token of a form, or per common field of one that has voted before."""
+    """One row per literal token of the lines' forms, or per common field of earlier voters."""
     if "common" in voters.columns:
         head = F.expr(f"struct(0L AS rank, {_HEAD_COUNT} AS pos, 0L AS field)")
         return voters.select(*_VOTER, F.inline(F.array_append("common", head))).drop("rank")
     return (
-        voters.select(*_VOTER, F.posexplode(F.split(F.concat(F.lit(" "), "form"), " ")))
+        voters.groupBy("group", *_FORM, "n_tokens", "form")
+        .agg(F.count_distinct("key", "line_no").alias("n_lines"))
+        .withColumn("n_literals", F.size(F.array_remove(F.split("form", " "), WILDCARD)))
+        .select(*_VOTER, F.posexplode(F.split(F.concat(F.lit(" "), "form"), " ")))
         .where(F.col("col") != WILDCARD)
         .withColumn("pos", F.col("pos") + _HEAD_COUNT)
         .select(*_VOTER, "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
     )
 
 
-def _next_voters(election: DataFrame) -> DataFrame:
+def _next_voters(election: _Election, store: Store) -> DataFrame:
     """The forms that an election left unclaimed, in the groups in which they vote next.
 
     A group that elected a template votes again without its lines. One that elected none is split
     by its lines' rarest common fields, which parts templates whose variable fields share values.
     Either way every group shrinks, so the elections come to an end.
     """
-    unclaimed = election.where("NOT is_elected")
+    unclaimed = election.losers
     if unclaimed.isEmpty():
         return unclaimed
-    winners = election.where("is_elected").select("group", F.lit(True).alias("won")).distinct()
+    winners = election.winners.select("group").intersect(unclaimed.select("group"))
     has_won, rarest = F.col("won").isNotNull(), F.element_at("common", -1)
     group = F.when(has_won, F.col("group")).otherwise(F.xxhash64("group", rarest["field"]))
-    return materialize(
-        lookup_table(winners, "group")
+    return store(
+        working_table(winners.withColumn("won", F.lit(True)), "group")
         .join(unclaimed)
         .where(has_won | (-rarest["rank"] < F.col("most")))
         .withColumn("group", group)
@@ -309,19 +343,18 @@ def _next_voters(election: DataFrame) -> DataFrame:
 
 
 def _adopted(strays: DataFrame, claimed: DataFrame) -> DataFrame:
-    """The `template_id` of each unclaimed form that has the whole core of a claimed one.
+    """The `template_id` of each losing form that has the whole core of a claimed one.
 
     Such a form proposed something else because one of its values is common in another template.
     """
-    # A form with a core of a leaf's first main template has proposed that template itself.
     cores = (
-        claimed.where((F.col("turn") > 0) | ~F.col("is_main"))
+        claimed.where(F.col("core").isNotNull())
         .groupBy("core")
-        .agg(F.min("weakest.field").alias("field"), F.min("template_id").alias("template_id"))
+        .agg(F.min("field").alias("field"), F.min("template_id").alias("template_id"))
     )
-    strays = materialize(strays.select(*_FORM, F.col("common.field").alias("fields")))
+    strays = strays.select(*_FORM, F.col("common.field").alias("fields"))
     return (
-        lookup_table(cores, "field")
+        working_table(cores, "field")
         .join(strays.select(*_FORM, F.explode("fields").alias("field")), "inner")
         .join(strays, _FORM)
         .where(F.size(F.array_except("core", "fields")) == 0)

@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from blotter.llm import queries
+from blotter import files
+from blotter.llm import corpus, queries
 from blotter.llm.corpus import load_table
 from blotter.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
+from blotter.operators.joins import LookupTable
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.tables import plan_of, tuples
 
@@ -192,5 +194,35 @@ def test_the_query_matches_a_plain_version_and_keeps_a_copy_of_everything(spark,
     assert copied & {text for _, text, *_ in found} and sum(row[-1] for row in found) > 100
 
 
+def test_all_broadcast_tables_together_fit_the_room_for_one(spark, monkeypatch):
+    join, sent = LookupTable.join, []
+
+    def noting(table, rows, how="left"):
+        sent.append(table.size * table._is_small)
+        return join(table, rows, how)
+
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 16_000)
+    monkeypatch.setattr(LookupTable, "join", noting)
+    lines = [f"{prose(no // 2, 60)} {NAMES[no % 2]}" for no in range(300)]
+    assert recurring_lines(documents(spark, enumerate(lines))).count() == len(lines)
+    assert sum(sent) <= corpus.BROADCAST_BYTES
+
+
+def test_no_copy_of_the_lines_text_stays_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    docs, kept = documents(spark, ROWS[:16]), []
+    checkpoint, temporary = type(docs).checkpoint, files.temporary_folder
+
+    def noting(table):
+        kept.append(table.schema.simpleString())
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(docs), "checkpoint", noting)
+    monkeypatch.setattr(files, "temporary_folder", lambda *_: temporary(spark, str(tmp_path)))
+    found = drop_recurring_lines(docs, TREE)
+    assert kept and not [schema for schema in kept if "string" in schema]
+    assert not list(tmp_path.iterdir())
+    assert sum(row.n_dropped for row in found.collect()) == 13
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
