@@ -66,5 +66,20 @@ def test_a_later_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, removed)
     assert name == "packing" or found.dtypes == list(TABLES["documents"].items())
 
 
+def test_the_line_stage_keeps_no_text_alive_for_later_stages(spark, monkeypatch):
+    rows = [(no, f"{prose(no, 9)}\nPage {no} of 9", "aa", None, None) for no in range(6)]
+    docs, kept = small_table(spark, rows, SCHEMA), []
+    checkpoint = type(docs).checkpoint
+
+    def noting(table):
+        kept.append(table.schema.simpleString())
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(docs), "checkpoint", noting)
+    shortened = corpus_pipeline.drop_template_lines(spark, docs, "")
+    assert [row.doc_id for row in shortened.collect() if "Page" in row.text] == [0]
+    assert kept and not [schema for schema in kept if "string" in schema]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).count() == 0
