@@ -130,6 +130,25 @@ def test_steps_summed_over_small_pieces_give_the_clusters_of_whole_categories(
     assert {row.is_alone for row in pieces} == {True, False}
 
 
+def test_only_as_many_categories_hold_centres_as_fit_a_pass(spark, town_dir, monkeypatch):
+    moving, most = set(), []
+
+    def watched(group, **settings):
+        moving.add(group)
+        most.append(len(moving))
+        sums = yield from k_means(group, **settings)
+        moving.remove(group)
+        return sums
+
+    monkeypatch.setattr(clustering, "CELLS_PER_PIECE", 60)
+    with TrainingSet.of(whole(labelled_incidents(spark, town_dir))) as training:
+        at_once = best_starts(training, 2, starts=3)
+        monkeypatch.setattr(clustering, "PASS_BYTES", 1)
+        monkeypatch.setattr(clustering, "k_means", watched)
+        np.testing.assert_array_equal(best_starts(training, 2, starts=3), at_once)
+    assert len(most) > 1 and max(most) == 1
+
+
 def test_a_mixture_tells_if_its_steps_ran_out(whole_town):
     (cut_short,) = fit(whole_town, mixture_discriminant, subclasses=4, max_steps=1)
     (finished,) = fit(whole_town, mixture_discriminant, subclasses=4)
