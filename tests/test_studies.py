@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +130,17 @@ def test_a_tiny_memory_budget_gives_the_same_models(spark, town_dir, monkeypatch
     assert set(served) == {1}
     for (first,), (second,) in zip(together, one_by_one, strict=True):
         np.testing.assert_array_equal(first.weights, second.weights)
+
+
+def test_lanes_share_one_memory_budget(spark, town_dir):
+    def learner(sample, number):
+        running.add(number)
+        most[sample.training.lanes] = max(len(running), most.get(sample.training.lanes, 0))
+        yield partial(lambda weights, block: weights, np.zeros(50))
+        running.remove(number)
+
+    running, most = set(), {}
+    for lanes in (1, 4):
+        with TrainingSet.of(whole(labelled_incidents(spark, town_dir)), lanes=lanes) as training:
+            fit_grid(training, learner, settings_grid(number=range(8)), pass_bytes=8 * 800)
+    assert most == {1: 8, 4: 2}
