@@ -18,7 +18,7 @@ from typing import Any
 
 from blotter.arrays import array_bytes, one_blas_thread
 from blotter.models.classifiers import Classifier
-from blotter.models.training import Block, TrainingSet
+from blotter.models.training import Block, TrainingSet, sized
 
 type Steps[T] = Generator[Callable[[Block], Any], Any, T]
 type Learner = Callable[..., Classifier | Steps[Classifier]]
@@ -62,13 +62,15 @@ def finish[T](
     """
     fits = list(fits)
     waiting = deque(index for index, item in enumerate(fits) if isinstance(item, Generator))
-    requests, sizes = {}, {}
+    requests, sizes, answer_sizes = {}, {}, {}
 
     def advance(index: int, answer: Any) -> None:
         try:
             requests[index] = fits[index].send(answer)
             sent = array_bytes(requests[index])
-            sizes[index] = sent + max(sent, array_bytes(answer))
+            expected = max(sent, array_bytes(answer))
+            sizes[index] = sent + expected
+            answer_sizes[index] = math.inf if answer is None else expected
         except StopIteration as finished:
             fits[index] = finished.value
             requests.pop(index, None)
@@ -81,8 +83,9 @@ def finish[T](
             continue
         fitting = sum(total <= pass_bytes for total in itertools.accumulate(sizes.values()))
         served = list(requests)[: max(fitting, 1)]
-        answers = total(partial(_answer_each, [requests[index] for index in served]))
-        for index, answer in zip(served, answers):
+        asked = partial(_answer_each, [requests[index] for index in served])
+        size = sum(answer_sizes[index] for index in served)
+        for index, answer in zip(served, total(sized(asked, size))):
             advance(index, answer)
     return fits
 

@@ -17,6 +17,7 @@ import pickle
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -45,6 +46,10 @@ _ENTRIES_PER_SUM = 300
 # Partial sums that one task, or the application itself, adds up.
 _FAN_IN = 32
 
+# A pass sends the application its tasks' own sums only if that costs no more than this. It saves
+# a stage, which matters to fits of many short passes.
+_DIRECT_BYTES = 2**20
+
 # The counts of a design with no more possible cells than this are about as small as a model's
 # parameters, however many incidents there are. They are fetched once, and steps need no jobs.
 _FEW_CELLS = 256
@@ -226,15 +231,41 @@ class Sample:
 
 
 def total(parts: RDD, partial_sum: Callable[[Any], Any]) -> Any:
-    """Add up `partial_sum`, which gives arrays or nested sequences of them, over an RDD."""
-    sums = parts.mapPartitions(partial(_partial_sums, partial_sum))
-    depth = math.ceil(math.log(parts.getNumPartitions(), _FAN_IN))
-    return sums.reduce(_add) if depth <= 1 else sums.treeReduce(_add, depth)
+    """Add up `partial_sum`, which gives arrays or nested sequences of them, over an RDD.
+
+    Unless they are `sized` and small, the tasks' sums are added on the executors. The application
+    then gets one sum of the parameters' size, however many tasks there are.
+    """
+    tasks, size = parts.getNumPartitions(), getattr(partial_sum, "sum_bytes", math.inf)
+    sums = parts.mapPartitionsWithIndex(partial(_task_sum, partial_sum))
+    if tasks == 1 or (tasks <= _FAN_IN and size * (tasks - 1) <= _DIRECT_BYTES):
+        return reduce(_add, sums.values().collect())
+    while tasks > 1:
+        tasks = math.ceil(tasks / _FAN_IN)
+        sums = sums.repartition(tasks).mapPartitions(_merged_sum)
+    (merged,) = sums.values().collect()
+    sums.cleanShuffleDependencies()
+    return merged
+
+
+def sized(partial_sum: partial, sum_bytes: float) -> partial:
+    """Tell `total` about how large a sum that many tasks contribute to will be."""
+    partial_sum.sum_bytes = sum_bytes
+    return partial_sum
+
+
+def _task_sum(partial_sum: Callable[[Any], Any], task: int, parts: Iterator) -> Iterator[tuple]:
+    settle_worker()
+    sums = map(partial_sum, parts)
+    for first in sums:
+        yield task, reduce(_add, sums, first)
 
 
-def _partial_sums(partial_sum: Callable[[Any], Any], parts: Iterator) -> Iterator:
+def _merged_sum(sums: Iterator[tuple]) -> Iterator[tuple]:
+    """Add in the order of the tasks, so that rounding doesn't depend on which sum came first."""
     settle_worker()
-    return (partial_sum(part) for part in parts)
+    if ordered := sorted(sums, key=itemgetter(0)):
+        yield ordered[0][0], reduce(_add, map(itemgetter(1), ordered))
 
 
 def _add(first: Any, second: Any) -> Any:

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 
 from blotter.session import build_session
 from blotter.sources.outputs import OutputFolder
@@ -60,3 +62,17 @@ def many_partitions(spark):
     yield
     for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch) -> list[int]:
+    """The size of what each pass over an RDD has sent to the application."""
+    sizes, collect = [], RDD.collect
+
+    def measuring(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measuring)
+    return sizes

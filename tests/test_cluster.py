@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from blotter.cluster import shared_folder, ship_library, spread
@@ -68,3 +69,13 @@ def test_a_pass_settles_its_workers_but_not_the_application(spark):
     parts, frozen_here = spark.sparkContext.parallelize(range(4), 4), gc.get_freeze_count()
     assert total(parts, lambda part: (part, int(gc.get_freeze_count() > 0))) == [6, 4]
     assert gc.get_freeze_count() == frozen_here
+
+
+def test_a_large_sum_reaches_the_application_once_and_is_added_in_order(spark, collected_bytes):
+    def gradient(part: int) -> np.ndarray:
+        return np.random.default_rng(part).normal(size=50_000)
+
+    ship_library(spark)
+    found = total(spark.sparkContext.parallelize(range(10), 12), gradient)
+    np.testing.assert_array_equal(found, sum(map(gradient, range(10))))
+    assert sum(collected_bytes) < 1.1 * found.nbytes
