@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import materialize, side_by_side, spread
+from blotter.cluster import side_by_side, spread
 from blotter.functions.levels import array_literal
 from blotter.models.classifiers import Classifier, predict
 from blotter.models.fitting import Learner, Setting, fit
@@ -80,9 +80,12 @@ def submit(
 
 
 def submitted(out: OutputFolder, model: Classifier, unlabelled: DataFrame) -> DataFrame:
-    """Score the unlabelled incidents once, write the submission and return their scores."""
+    """Write the submission and return the scores of the unlabelled incidents.
+
+    They are many times the size of their rows, so they are worked out anew instead of being kept.
+    """
     predicted = predict(model, spread(unlabelled), probabilities=True)
-    scores = materialize(predicted.select("id", "predicted", "p_predicted", "probabilities"))
+    scores = predicted.select("id", "predicted", "p_predicted", "probabilities")
     write_submission(out, scores, model.classes)
     return scores
 

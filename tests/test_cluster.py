@@ -13,7 +13,7 @@ from blotter.features.scaling import Scaler
 from blotter.models.resampling import whole
 from blotter.models.training import TrainingSet, packed_cells, total
 from blotter.operators.sampling import with_holdout
-from blotter.plans import exploration, maps, preparation
+from blotter.plans import exploration, linear, maps, preparation
 from blotter.sources.csv_files import distinct_lines
 from blotter.sources.inputs import load
 from tests.tables import plan_of
@@ -79,3 +79,8 @@ def test_a_large_sum_reaches_the_application_once_and_is_added_in_order(spark, c
     found = total(spark.sparkContext.parallelize(range(10), 12), gradient)
     np.testing.assert_array_equal(found, sum(map(gradient, range(10))))
     assert sum(collected_bytes) < 1.1 * found.nbytes
+
+
+def test_submitted_probabilities_are_not_kept_in_a_second_copy(spark, town_dir, out):
+    plan = plan_of(linear.logistic_onehot_submission(spark, town_dir, out))
+    assert "unlabelled_incidents.parquet" in plan and "ExistingRDD" not in plan
