@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from blotter.cluster import Store, materialize, scratch_tables
 from blotter.llm.bloom import BloomFilter
 from blotter.llm.corpus import Verdicts, document_key, keyed_rows, working_table
+from blotter.operators.joins import shuffle_join
 
 WILDCARD = "<*>"
 
@@ -146,7 +147,8 @@ def recurring_lines(
             .drop("n_tokens")
         )
         if with_text:
-            recurring = recurring.join(_template_texts(voting, elected, unopposed), _TEMPLATE)
+            texts = _template_texts(voting, elected, unopposed)
+            recurring = shuffle_join(recurring, texts, _TEMPLATE)
         found = working_table(recurring, *_TEMPLATE).join(parsed, "inner")
     text = ["template"] if with_text else []
     return found.select("key", "line_no", *text, "n_documents", "first_key")
@@ -200,7 +202,8 @@ def _elected(lines: DataFrame, leaves: DataFrame, tree: TemplateTree, store: Sto
         tallies = _tallies(voters, voters.groupBy("group").agg(_is_large()), tree)
         elections.append(_election(tallies, holders, tree, len(elections), store))
     claimed = reduce(DataFrame.unionByName, [election.winners for election in elections])
-    adopted = _adopted(losers, claimed).join(claimed, _FORM, "left_anti")
+    strays = shuffle_join(losers.select(*_FORM, "common"), claimed, _FORM, "left_anti")
+    adopted = _adopted(store(strays), claimed)
     proposed = claimed.select(*_FORM, "template_id", "fixed")
     return proposed.unionByName(adopted, allowMissingColumns=True)
 
@@ -212,10 +215,9 @@ def _template_texts(voting: DataFrame, elected: DataFrame, unopposed: DataFrame)
         F.transform("fixed", lambda pos: _placed(pos, F.col("tokens")[pos])),
         F.transform(variable, lambda pos: _placed(pos, F.lit(WILDCARD))),
     )
+    forms = voting.select(*_FORM, "form").distinct()
     proposed = (
-        voting.select(*_FORM, "form")
-        .distinct()
-        .join(elected.where(F.col("fixed").isNotNull()), _FORM)
+        shuffle_join(forms, elected.where(F.col("fixed").isNotNull()), _FORM)
         .withColumn("tokens", F.split("form", " "))
         .select(*_TEMPLATE, F.array_join(F.sort_array(parts)["token"], " ").alias("template"))
     )
@@ -330,7 +332,7 @@ def _next_voters(election: _Election, store: Store) -> DataFrame:
     unclaimed = election.losers
     if unclaimed.isEmpty():
         return unclaimed
-    winners = election.winners.select("group").intersect(unclaimed.select("group"))
+    winners = shuffle_join(*[forms.select("group").distinct() for forms in election], ["group"])
     has_won, rarest = F.col("won").isNotNull(), F.element_at("common", -1)
     group = F.when(has_won, F.col("group")).otherwise(F.xxhash64("group", rarest["field"]))
     return store(
@@ -353,10 +355,9 @@ def _adopted(strays: DataFrame, claimed: DataFrame) -> DataFrame:
         .agg(F.min("field").alias("field"), F.min("template_id").alias("template_id"))
     )
     strays = strays.select(*_FORM, F.col("common.field").alias("fields"))
+    fields = strays.select(*_FORM, F.explode("fields").alias("field"))
     return (
-        working_table(cores, "field")
-        .join(strays.select(*_FORM, F.explode("fields").alias("field")), "inner")
-        .join(strays, _FORM)
+        shuffle_join(working_table(cores, "field").join(fields, "inner"), strays, _FORM)
         .where(F.size(F.array_except("core", "fields")) == 0)
         .groupBy(*_FORM)
         .agg(F.min("template_id").alias("template_id"))

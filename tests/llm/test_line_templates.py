@@ -208,6 +208,22 @@ def test_all_broadcast_tables_together_fit_the_room_for_one(spark, monkeypatch):
     assert sum(sent) <= corpus.BROADCAST_BYTES
 
 
+def test_spark_broadcasts_no_table_of_forms_on_its_own(spark, monkeypatch):
+    def noting(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        # A salted join's list of hot keys has a fixed length.
+        if "_hot" not in right.columns:
+            strategies.add(re.search(r"\w+Join", plan_of(joined)).group())
+        return joined
+
+    docs, strategies = documents(spark, ROWS[:16]), set()
+    join = type(docs).join
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(type(docs), "join", noting)
+    assert sum(row.n_dropped for row in drop_recurring_lines(docs, TREE).collect()) == 13
+    assert strategies == {"SortMergeJoin"}
+
+
 def test_no_copy_of_the_lines_text_stays_in_the_shared_folder(spark, monkeypatch, tmp_path):
     docs, kept = documents(spark, ROWS[:16]), []
     checkpoint, temporary = type(docs).checkpoint, files.temporary_folder
