@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from blotter.cluster import TooLargeError
-from blotter.features.indicators import DISTRICT, HOUR, Factors
+from blotter.features.indicators import DISTRICT, HOUR, Factors, IndicatorDesign
 from blotter.models import k_means as clustering
-from blotter.models import kernel_svm
+from blotter.models import kernel_svm, neural
 from blotter.models import training as training_module
 from blotter.models.classifiers import predict
 from blotter.models.discriminant import linear_discriminant, mixture_discriminant
@@ -22,7 +22,7 @@ from blotter.models.kernel_svm import choose_landmarks, rbf_svm
 from blotter.models.neural import neural_net
 from blotter.models.resampling import bootstrap, whole
 from blotter.models.storage import load_model, save_model
-from blotter.models.training import TrainingSet
+from blotter.models.training import Block, TrainingSet
 from blotter.plans import networks, support_vectors
 from blotter.plans.steps import labelled_incidents
 from tests import by_hand, town
@@ -79,6 +79,25 @@ def test_the_network_stops_where_its_penalised_loss_is_flat(whole_town):
     assert max(abs(loss(fitted + step) - loss(fitted - step)) / 2e-5 for step in nudges) < 0.02
 
 
+def test_full_cells_give_the_same_gradient_from_one_sweep_over_their_entries(monkeypatch):
+    def counting(slots, *others):
+        sweeps.append(len(slots))
+        return bincount(slots, *others)
+
+    random, sweeps, bincount = np.random.default_rng(0), [], np.bincount
+    design = IndicatorDesign(Factors([DISTRICT]), {"district": list(map(str, range(900)))})
+    cell, label = np.nonzero(random.random((900, 30)) < 0.6)
+    drawn = random.integers(0, 9, (1, len(cell)))
+    block = Block(design, 30, np.arange(900)[:, None], cell, label, drawn, drawn == 0)
+    layers = random.normal(size=(901, 2)), random.normal(size=(3, 30))
+    monkeypatch.setattr(np, "bincount", counting)
+    by_table = neural._backpropagate(0, *layers, block)
+    assert sweeps.count(len(cell)) == 1
+    monkeypatch.setattr(neural, "_FEW_ENTRIES", len(cell))
+    for found, expected in zip(by_table, neural._backpropagate(0, *layers, block), strict=True):
+        np.testing.assert_allclose(found, expected, rtol=1e-10)
+
+
 def test_the_network_submission_beats_the_class_shares(spark, town_dir, out):
     found = frame(networks.neural_net_submission(spark, town_dir, out), "source", "id")
     known = found[: len(ROWS)]
