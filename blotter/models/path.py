@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from blotter.models.classifiers import LinearClassifier
-from blotter.models.fitting import Setting, Steps, fit_grid
+from blotter.models.fitting import Portable, Setting, Steps, fit_grid
 from blotter.models.softmax import SoftmaxProblem
-from blotter.models.training import Sample, TrainingSet
+from blotter.models.training import Sample, Summary, TrainingSet
 from blotter.models.validation import held_out_confusion
 
 MIXINGS = (0.0, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0)
@@ -40,6 +41,23 @@ def trace_path(
     sample: Sample, mixing: float, strengths: Sequence[float], tolerance: float = 1e-7
 ) -> Steps[dict[float, PathPoint]]:
     """The optimum of `elastic_net` at each of some positive strengths."""
+    return Portable(partial(_trace_path, mixing, strengths, tolerance), sample.summary)
+
+
+def try_along_paths(training: TrainingSet, grid: Sequence[Setting]) -> DataFrame:
+    """A search's trial of elastic nets, with one path per mixing and resample."""
+    paths: dict[float, list[float]] = {}
+    for setting in grid:
+        paths.setdefault(setting["mixing"], []).append(setting["strength"])
+    asked = [{"mixing": mixing, "strengths": strengths} for mixing, strengths in paths.items()]
+    traced = dict(zip(paths, fit_grid(training, trace_path, asked)))
+    models = [[path[own["strength"]].model for path in traced[own["mixing"]]] for own in grid]
+    return held_out_confusion(training, models)
+
+
+def _trace_path(
+    mixing: float, strengths: Sequence[float], tolerance: float, sample: Summary
+) -> Steps[dict[float, PathPoint]]:
     problem, points, trail = SoftmaxProblem(sample), {}, []
     weights = problem.intercepts_only
     loss, gradient = yield from problem.log_loss(weights)
@@ -67,17 +85,6 @@ def trace_path(
     return points
 
 
-def try_along_paths(training: TrainingSet, grid: Sequence[Setting]) -> DataFrame:
-    """A search's trial of elastic nets, with one path per mixing and resample."""
-    paths: dict[float, list[float]] = {}
-    for setting in grid:
-        paths.setdefault(setting["mixing"], []).append(setting["strength"])
-    asked = [{"mixing": mixing, "strengths": strengths} for mixing, strengths in paths.items()]
-    traced = dict(zip(paths, fit_grid(training, trace_path, asked)))
-    models = [[path[own["strength"]].model for path in traced[own["mixing"]]] for own in grid]
-    return held_out_confusion(training, models)
-
-
 def _extrapolated(trail: list[tuple], strength: float, last: np.ndarray) -> np.ndarray:
     """Carry the last two optima on in a line over the log of the strength, keeping their signs."""
     if len(trail) < 2:
